@@ -1,0 +1,128 @@
+"""A small snapshot full of awkward rows, and one without any. All of it is made up for the tests."""
+
+import json
+import random
+from datetime import datetime, timedelta
+from pathlib import Path
+
+import pyarrow as pa
+import pyarrow.parquet as pq
+
+from tests.helpers import dump_name, hour_at
+
+# Nine days that include a weekend and the night in which clocks go forward in the tests' zone.
+START = datetime(2024, 3, 3, 20)
+HOURS = 200
+
+DOMAINS = ["en", "en.m", "en.m.m.b", "en.mu", "m", "m.m", "", "EN", 'q,"x', None]
+PAGES = [
+    *("Home", "Alpha", "alpha", "", "\\N", "null", '"Open', '"Quoted"', "A\\B", "Köln,_Dom"),
+    *("tab\there", " padded ", "two\nlines", "carriage\rreturn", "🦉", "～", "x" * 3000),
+    *("Café", "Café", "Caf%C3%A9", "caf%c3%a9", "100%", "%FF", "A+B", "A%20B", "%2541"),
+    *("Forum:Help", "Forum:", ":Lead", "Mars:_A_History", "a:b:c", "ΟΔΟΣ_Σ", "İzmir_İzmir", None),
+    *(f"Tail_{number}" for number in range(30)),
+]
+MALFORMED_LINES = ["", "en short 1", "en a b 1 0", "en X 2147483648 0", f"{'d' * 21} X 1 0"]
+
+_INT, _LONG, _TEXT, _TIME = pa.int32(), pa.int64(), pa.string(), pa.timestamp("us")
+_COLUMNS = {
+    "main_page_view": dict(date=_INT, hour=_INT, domain=_TEXT, page=_TEXT, page_view_count=_INT),
+    "file_track": dict(file_name=_TEXT, date=_INT, hour=_INT),
+    "blacklist_domains": dict(domain=_TEXT, page=_TEXT),
+    "blacklist_lines": dict(line_id=_LONG, line=_TEXT),
+    "dump_files": dict(file_name=_TEXT, published_at=_TIME),
+    "dump_lines": dict(line_id=_LONG, file_name=_TEXT, line=_TEXT),
+    "run_requests": dict(request_id=_LONG, requested_at=_TIME, conf=_TEXT),
+    "report_files": dict(file_name=_TEXT, written_at=_TIME, size_bytes=_LONG),
+}
+
+
+def write_empty_snapshot(folder: Path) -> str:
+    return _write(folder, {})
+
+
+def write_odd_snapshot(folder: Path) -> str:
+    rng = random.Random(7)
+    loaded = [hour_at(n, START) for n in range(HOURS) if n not in (3, 4, 5, 6, 50, 171)]
+    blacklist = [("en", "Home"), ("en", "Home"), (None, "Tail_1"), ("en", None), ("", ""), ("x", "y")]
+    edition = ["en Home", "de Tail_2", "de Tail_2", " \\N", "", "en\tAlpha", "en Alpha 1", "en 🦉"]
+    reports = [(f"{date}_{hour}.csv", rng.choice([0, 29, 30, 900])) for date, hour in loaded[::3]]
+    reports += [("20240304_0.csv", 29), ("20240304_07.csv", 29), ("20240230_1.csv", 29)]
+    return _write(
+        folder,
+        {
+            "main_page_view": _fact(rng),
+            "file_track": [(dump_name(*hour), *hour) for hour in loaded],
+            "blacklist_domains": blacklist,
+            "blacklist_lines": list(enumerate(edition)),
+            "run_requests": _requests(),
+            "report_files": [(name, START, size) for name, size in reports],
+            **_source(rng),
+        },
+    )
+
+
+def _fact(rng: random.Random) -> list[tuple]:
+    rows = []
+    for offset in set(range(HOURS)) - {4, 5, 60, 171}:
+        hour = hour_at(offset, START)
+        rows += [(*hour, "bot", "Steady", 150 + offset % 7)] * (offset % 41 != 0)
+        for _ in range(90):
+            domain = "en" if rng.random() < 0.6 else rng.choice(DOMAINS)
+            count = rng.choice([1, 1, 1, 1, 2, 3, 120, 0, -4, None])
+            rows += [(*hour, domain, rng.choice(PAGES), count)] * rng.choice([1, 1, 1, 2])
+    return rows + [(*hour_at(30, START), "en", "Alpha", 2**31 - 1)] * 3
+
+
+def _source(rng: random.Random) -> dict[str, list[tuple]]:
+    pages = [page for page in PAGES if page is not None and not set(page) & set(" \r\n")]
+
+    def sound_lines() -> list[str]:
+        counts = ["1", "1", "+2", "007", "0", "-3", "2147483647"]
+        domains = ["en", "en", "en", "", 'q,"x']
+        return [f"{rng.choice(domains)} {rng.choice(pages)} {rng.choice(counts)} 0" for _ in range(99)]
+
+    files = {
+        3: sound_lines(),
+        4: sound_lines() + MALFORMED_LINES,
+        10: sound_lines(),
+        11: [],
+        12: sound_lines() + [""],
+        50: ["en Home 5 0", "de Home 1 0"],
+        HOURS: sound_lines(),
+        HOURS + 1: [],
+        HOURS + 7: sound_lines(),
+    }
+    named = {dump_name(*hour_at(offset, START)): lines for offset, lines in files.items()}
+    for name in ("pageviews-20240312-240000.gz", "pageviews-20240230-010000.gz", "notes.tmp"):
+        named[name] = sound_lines()
+    published = [START + timedelta(hours=HOURS + rng.uniform(-2, 9)) for _ in named]
+    listing = list(zip(named, published))
+    named[dump_name(*hour_at(HOURS + 2, START))] = sound_lines()
+    lines = [(name, line) for name, content in named.items() for line in content]
+    return {"dump_files": listing, "dump_lines": [(3 * n, *row) for n, row in enumerate(lines)]}
+
+
+def _requests() -> list[tuple]:
+    fields = ("start_date", "start_hour", "end_date", "end_hour")
+    ranges = [
+        (20240303, 22, "20240304", "09"),
+        (20240303, 22, "20240304", "09"),
+        (20240305, 0, 20240311, 0),
+        (20231230, 23, 20240301, 1),
+        (20240305, 5, 20240305, 5),
+        (20240306, 5, 20240305, 5),
+        (20240230, 1, 20240301, 1),
+        (20240305, 1, 20240305, 24),
+    ]
+    confs = [json.dumps(dict(zip(fields, values))) for values in ranges]
+    confs += [None, "{}", "{}", "[]", '{"start_date":', '{"start_date": 20240305}']
+    times = [START + timedelta(hours=HOURS + 8, minutes=59), datetime(2024, 3, 10, 2, 30)]
+    return [(100 - n, times[n % 2], conf) for n, conf in enumerate(confs)]
+
+
+def _write(folder: Path, tables: dict[str, list[tuple]]) -> str:
+    for name, columns in _COLUMNS.items():
+        records = [dict(zip(columns, row, strict=True)) for row in tables.get(name, [])]
+        pq.write_table(pa.Table.from_pylist(records, pa.schema(columns)), folder / f"{name}.parquet")
+    return str(folder)

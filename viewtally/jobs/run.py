@@ -47,7 +47,7 @@ def run_reports(
     slots = materialize(requested_hours(ranges))
 
     manifest = dump_manifest(slots, source_address(spark, source))
-    with shared_folder(spark).temporary_folder("landing") as landing:
+    with shared_folder(spark).temporary_folder("fetched") as landing:
         fetches = fetch_dumps(pending_files(manifest, store.ledger.read()), landing, fetch_policy)
         loads = ingest(store, landing, on_malformed)
 

@@ -17,6 +17,8 @@ from viewtally.schemas import HOUR_KEY, PAGE_KEY
 from viewtally.storage.scratch import materialize
 
 _PERIOD_HOURS = 4
+# By chance alone, the lowest of six equal rates comes out this many standard errors too low.
+_LOWEST_OF_SIX = 1.27
 # The human trough, as a share of the mean rate, that a domain is assumed to have before its own
 # pages say otherwise, and the number of pages that this assumption is worth.
 _USUAL_TROUGH = 0.4
@@ -71,10 +73,11 @@ def _robot_rates(rows: DataFrame, ledger: DataFrame, blacklist: DataFrame) -> Da
     rates = F.array(*(F.try_divide(views_where(_period() == p), F.lit(loaded[p])) for p in periods))
     views, listed, trough = F.col("views"), F.col("listed"), F.col("trough")
     mean_rate = views / sum(loaded)
+    chance_dip = _LOWEST_OF_SIX * F.sqrt(len(periods) / views)
     pages = materialize(
         rows.groupBy(*PAGE_KEY)
         .agg(total_views(), rates.alias("rates"))
-        .withColumn("trough", F.array_min("rates") / mean_rate)
+        .withColumn("trough", F.array_min("rates") / mean_rate * (1 + chance_dip))
         .join(blacklist.select("page", F.lit(True).alias("listed")).distinct(), "page", "left")
         .fillna({"listed": False})
     )

@@ -73,14 +73,14 @@ def fetch_dumps(
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield _fetch_batch(dict(zip(batch.file_name, batch.url)), landing, policy)
+            yield copy_with_retries(dict(zip(batch.file_name, batch.url)), landing, policy)
 
     shares = manifest.select("file_name", "url").repartition(policy.connections, "file_name")
     return materialize(shares.mapInPandas(fetch, _STATUS))
 
 
-def _fetch_batch(urls: dict[str, str], landing: Location, policy: FetchPolicy) -> pd.DataFrame:
-    # All files get their turn before any is tried again, so that they share each wait.
+def copy_with_retries(urls: dict[str, str], landing: Location, policy: FetchPolicy) -> pd.DataFrame:
+    """Copy a task's files. All get their turn before any is tried again, and so share each wait."""
     outcomes = {}
     for attempt in range(1, policy.attempts + 1):
         if attempt > 1 and urls:

@@ -55,8 +55,16 @@ class StreamIngest(StreamJob):
 
 
 def stream_ingest(
-    store: Store, landing: Location | str, on_malformed: OnMalformed = OnMalformed.REJECT
-) -> None:
-    """Load what has landed since the stream last ran, then stop."""
+    store: Store,
+    landing: Location | str,
+    on_malformed: OnMalformed = OnMalformed.REJECT,
+    every: str | None = None,
+) -> DataFrame:
+    """Load what has landed since the last run and, with ``every``, keep doing so at that interval.
+
+    Returns the dumps that the stream has refused so far.
+    """
     store.ensure_tables()
-    StreamIngest(store, landing, on_malformed).catch_up(watch_dumps(store.spark, landing))
+    job = StreamIngest(store, landing, on_malformed)
+    job.run(watch_dumps(store.spark, landing), every)
+    return job.refused.read()

@@ -51,9 +51,9 @@ class StreamJob(ABC):
                 for name, writer in self.sinks(stream).items()
             ]
 
-    def catch_up(self, stream: DataFrame) -> None:
-        """Work through all that has arrived since the last run, then stop."""
-        queries = self.start(stream)
+    def run(self, stream: DataFrame, every: str | None = None) -> None:
+        """Like :meth:`start`, but wait for the job to end."""
+        queries = self.start(stream, every)
         try:
             for query in queries:
                 query.awaitTermination()

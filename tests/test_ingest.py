@@ -13,6 +13,7 @@ from tests.helpers import (
 from viewtally.jobs.corrections import reload_corrected_hours
 from viewtally.jobs.ingest import OnMalformed, UnsoundDumpError, account_for_lines, ingest
 from viewtally.jobs.prepare import import_tables
+from viewtally.operators.joins import BROADCAST_SETTING
 
 DATE = 20210501
 
@@ -79,6 +80,27 @@ def test_a_stopped_load_is_invisible_and_then_replaced(store, landing, monkeypat
     assert store.ledger.read().count() == 2 and store.quarantine.read().isEmpty()
 
 
+@pytest.mark.parametrize("broadcast_bytes", ["1000000", "0"])
+def test_a_large_dump_is_stored_whole_by_several_tasks(
+    spark, store, landing, monkeypatch, configure, broadcast_bytes
+):
+    monkeypatch.setattr("viewtally.jobs.ingest.LINES_PER_TASK", 100)
+    configure(
+        {
+            BROADCAST_SETTING: broadcast_bytes,
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "200",
+        }
+    )
+    import_tables(store, blacklist=blacklist_of(spark, "Page_0"))
+    write_dump(landing, DATE, 0, [f"en Page_{number % 10} 1 0" for number in range(1000)])
+
+    ingest(store, landing)
+
+    assert bag(store.rows(), "page") == {(f"Page_{number}",): 100 for number in range(1, 10)}
+    assert len(store.fact.read().inputFiles()) > 1
+
+
 def test_corrected_editions_replace_only_their_own_hours(spark, store, landing):
     hours = [(DATE, hour) for hour in range(4)]
     fact = fact_of(spark, [(*hour, "en", "Old", 2) for hour in hours])

@@ -1,11 +1,15 @@
 import json
+import re
+from calendar import monthrange
 from datetime import datetime, timedelta, timezone
+from itertools import chain, product
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.helpers import bag, frame, hour_at
 from viewtally import schemas
+from viewtally.functions.clock import DATE_PATTERN
 from viewtally.plans.requests import hour_slots, requested_hours, resolve_ranges, single_request
 
 NOW = datetime(2021, 5, 2, 7, 30)
@@ -44,6 +48,14 @@ def test_each_faulty_request_gets_its_first_error(spark):
     assert all((row.start_ts is None) == (row.end_ts is None) == bool(row.error) for row in rows)
 
 
+def test_the_date_pattern_accepts_exactly_the_real_days():
+    every_day = product((0, 1, 2023, 2024), range(14), range(33))
+    leap_days = product(range(10_000), [2], [29])
+    for year, month, day in chain(every_day, leap_days):
+        is_real = year > 0 and 1 <= month <= 12 and 1 <= day <= monthrange(year, month)[1]
+        assert bool(re.fullmatch(DATE_PATTERN, f"{year:04}{month:02}{day:02}")) == is_real
+
+
 def test_a_request_without_fields_covers_the_last_24_whole_hours(spark):
     in_tokyo = datetime(2021, 5, 2, 16, 30, tzinfo=timezone(timedelta(hours=9)))
     for now in (NOW, in_tokyo):

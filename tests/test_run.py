@@ -90,7 +90,7 @@ def test_the_blacklist_is_seeded_only_while_it_is_empty(spark, tmp_path, blackli
     blacklist_file.write_text("en Other\n")
     prepare_store(store, blacklist_file)
     assert bag(store.blacklist.read()) == {("en", "Home"): 1}
-    assert bag(store.refused_blacklist_lines.read()) == {("no entry here",): 1}
+    assert bag(store.refused_entries.read()) == {("no entry here",): 1}
 
 
 def test_the_command_line_runs_jobs_and_queries(spark, tmp_path, mirror, blacklist_file, capsys):

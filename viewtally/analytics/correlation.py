@@ -4,7 +4,6 @@ import math
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +17,8 @@ from viewtally.storage.scratch import materialize
 
 TILE_PAGES = 4096
 
-_BUCKETS_PER_TILE = 4
+_BUCKETS_PER_TILE = 2
+_FIRST_LOOK_PAGES = 512
 _RECALL_AT_THRESHOLD = 0.95
 _MATCH_KEY = ["match_domain", "match_page"]
 _MATCHES = "domain STRING, page STRING, match_domain STRING, match_page STRING, correlation DOUBLE"
@@ -34,36 +34,35 @@ def approx_similar_pages(
 ) -> DataFrame:
     """For each busy page, up to ``k`` pages of any domain that correlate with it at least so much.
 
-    Random hyperplanes (Charikar, 2002) put pages into buckets, so that a pair right at the
-    threshold shares one with a chance of 95%, and a closer pair more surely. A crowded bucket is
-    cut into tiles. Most pages of a crowd find their ``k`` matches in their own tile; only the
-    others are compared with the rest of the bucket. Correlations are exact.
+    Random hyperplanes (Charikar, 2002) put pages into the buckets of several hash tables, so that
+    a pair right at the threshold shares one with a chance of 95%, and a closer pair more surely.
+    Pages first look around in one small tile, where those in a crowd of similar series find their
+    ``k`` matches at once. All others search the whole of each of their buckets. Correlations are
+    exact.
     """
     timeline = Timeline.of(ledger)
     tile_size = timeline.tile_size(tile_pages)
     series = materialize(timeline.series(viewed(fact, ledger), min_views))
     buckets = _buckets(timeline, series.count() * _BUCKETS_PER_TILE / tile_size, min_correlation)
-    pages = materialize(series.withColumn("buckets", buckets)).select(
-        *PAGE_KEY, "points", F.explode("buckets").alias("bucket")
-    )
+    pages = materialize(series.select(*PAGE_KEY, "points", buckets.alias("buckets")))
 
     def best_matches(tile: pa.Table) -> pa.Table:
         return _best_matches(timeline, tile, k, min_correlation)
 
-    def best_of(matches: DataFrame) -> DataFrame:
-        once = matches.groupBy(*PAGE_KEY, *_MATCH_KEY).agg(F.max("correlation").alias("correlation"))
-        return top_k(once, PAGE_KEY, [F.desc("correlation"), *_MATCH_KEY], k)
-
-    nearby = within_tiles(pages, "bucket", tile_size).applyInArrow(best_matches, _MATCHES)
-    found = materialize(best_of(nearby))
+    in_first = pages.select(*PAGE_KEY, "points", F.get("buckets", 0).alias("bucket"))
+    first_look = within_tiles(in_first, "bucket", min(tile_size, _FIRST_LOOK_PAGES))
+    nearby = materialize(first_look.applyInArrow(best_matches, _MATCHES))
 
-    crowded = materialize(pages.groupBy("bucket").count().where(F.col("count") > tile_size))
-    if crowded.isEmpty():
-        return found.drop("rank")
-    crowd = join_lookup(pages, crowded, ["bucket"], "left_semi")
-    wanting = crowd.join(found.where(F.col("rank") == k), PAGE_KEY, "left_anti")
-    further = across_tiles(wanting, crowd, "bucket", tile_size).applyInArrow(best_matches, _MATCHES)
-    return best_of(found.drop("rank").unionByName(further)).drop("rank")
+    in_all = materialize(pages.join(nearby.groupBy(*PAGE_KEY).count(), PAGE_KEY, "left")).select(
+        *PAGE_KEY,
+        "points",
+        (F.zeroifnull("count") < k).alias("is_probe"),
+        F.explode("buckets").alias("bucket"),
+    )
+    further = across_tiles(in_all, "bucket", tile_size).applyInArrow(best_matches, _MATCHES)
+    matches = nearby.unionByName(further).groupBy(*PAGE_KEY, *_MATCH_KEY)
+    once = matches.agg(F.max("correlation").alias("correlation"))
+    return top_k(once, PAGE_KEY, [F.desc("correlation"), *_MATCH_KEY], k).drop("rank")
 
 
 def co_trending_groups(
@@ -87,7 +86,8 @@ def co_trending_groups(
     def spanning_links(tile: pa.Table) -> pa.Table:
         return _spanning_links(timeline, tile, min_correlation)
 
-    tiles = across_tiles(series, series, "domain", timeline.tile_size(tile_pages))
+    probes = series.withColumn("is_probe", F.lit(True))
+    tiles = across_tiles(probes, "domain", timeline.tile_size(tile_pages))
     links = tiles.applyInArrow(spanning_links, "domain STRING, a STRING, b STRING")
     components = connected_components(links).withColumnRenamed("node", "page")
     return describe_groups(series.drop("points").join(components, PAGE_KEY)).drop("group_views")
@@ -114,29 +114,26 @@ def _buckets(timeline: Timeline, wanted_buckets: float, min_correlation: float)
 def _best_matches(timeline: Timeline, tile: pa.Table, k: int, threshold: float) -> pa.Table:
     found = []
     for probes, members, correlations in timeline.correlations(tile):
-        # One more than wanted, because a page finds itself.
-        keep = min(k + 1, len(members))
+        hopeful = correlations.max(axis=1) >= threshold
+        probes, correlations = probes[hopeful], correlations[hopeful]
+        keep = min(k, len(members))
         best = np.argpartition(correlations, -keep, axis=1)[:, -keep:]
         values = np.take_along_axis(correlations, best, axis=1)
         row, place = np.nonzero(values >= threshold)
         found.append((probes[row], members[best[row, place]], np.minimum(values[row, place], 1)))
-    own, other, correlation = map(np.concatenate, zip(*found))
+    nothing = (np.zeros(0, int), np.zeros(0, int), np.zeros(0))
+    own, other, correlation = map(np.concatenate, zip(nothing, *found))
     names = tile.select(PAGE_KEY)
     columns = [*names.take(own).columns, *names.take(other).columns, correlation]
-    matches = pa.table(columns, [*PAGE_KEY, *_MATCH_KEY, "correlation"])
-    differs = [pc.field(a) != pc.field(b) for a, b in zip(PAGE_KEY, _MATCH_KEY)]
-    return matches.filter(differs[0] | differs[1])
+    return pa.table(columns, [*PAGE_KEY, *_MATCH_KEY, "correlation"])
 
 
 def _spanning_links(timeline: Timeline, tile: pa.Table, threshold: float) -> pa.Table:
     """At most one link per page, connecting what all the tile's links connect."""
-    encoded = tile["page"].combine_chunks().dictionary_encode()
-    pages, node = encoded.dictionary, encoded.indices.to_numpy()
-    nodes = roots = np.arange(len(pages))
+    rows = roots = np.arange(len(tile))
     for probes, members, correlations in timeline.correlations(tile):
-        row, column = np.nonzero(correlations >= threshold)
-        a, b = np.append(nodes, node[probes[row]]), np.append(roots, node[members[column]])
-        roots = component_roots(a, b, len(pages))
-    linked = np.flatnonzero(roots != nodes)
-    domain = pa.repeat(tile["domain"][0], len(linked))
-    return pa.table({"domain": domain, "a": pages.take(roots[linked]), "b": pages.take(linked)})
+        probe, member = np.nonzero(correlations >= threshold)
+        a, b = np.append(rows, probes[probe]), np.append(roots, members[member])
+        roots = component_roots(a, b, len(tile))
+    links = pa.table({"domain": tile["domain"], "a": tile["page"].take(roots), "b": tile["page"]})
+    return links.filter(roots != rows)

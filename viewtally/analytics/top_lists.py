@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from viewtally.functions import clock
 from viewtally.functions.titles import is_mobile, site_of
-from viewtally.operators.joins import calendar_sized
+from viewtally.operators.joins import calendar_sized, join_lookup
 from viewtally.operators.ranking import REPORT_SIZE, most_viewed, top_k
 from viewtally.operators.views import (
     active_hours,
@@ -17,6 +17,7 @@ from viewtally.operators.views import (
     views_where,
 )
 from viewtally.schemas import HOUR_KEY, PAGE_KEY
+from viewtally.storage.scratch import materialize
 
 _HALF_DAY = 12
 
@@ -86,12 +87,14 @@ def top_pages_rolling_day(fact: DataFrame, k: int = REPORT_SIZE) -> DataFrame:
         f"sum(CASE age WHEN 0 THEN upto_{n} WHEN 1 THEN views ELSE views - upto_{n} END)"
         for n in offsets
     )
-    windows = (
+    spans = (
         halves.repartition(*PAGE_KEY)
         .withColumn("age", F.explode(F.lit([0, 1, 2])))
         .groupBy(*PAGE_KEY, (F.col("half") + F.col("age")).alias("half"))
         .agg(F.array(*map(F.expr, parts)).alias("windows"))
-        .join(floors, ["domain", "half"], "left")
+    )
+    windows = (
+        join_lookup(spans, materialize(floors), ["domain", "half"], "left")
         .select(*PAGE_KEY, "half", "floor", F.posexplode("windows").alias("offset", "views"))
         .where(F.col("views") >= F.ifnull("floor", F.lit(1)))
         .withColumn("epoch_hour", F.col("half") * _HALF_DAY + F.col("offset"))

@@ -11,6 +11,15 @@ from viewtally.functions import ColumnOrName, as_column
 
 HOURS_PER_DAY = 24
 
+_DAY_OF_ANY_YEAR = (
+    "(?:0[1-9]|1[0-2])(?:0[1-9]|1[0-9]|2[0-8])|(?:0[13-9]|1[0-2])(?:29|30)|(?:0[13578]|1[02])31"
+)
+_MULTIPLE_OF_FOUR = "(?:0[48]|[2468][048]|[13579][26])"
+_LEAP_YEAR = f"[0-9]{{2}}{_MULTIPLE_OF_FOUR}|{_MULTIPLE_OF_FOUR}00"
+
+DATE_PATTERN = f"(?:(?!0000)[0-9]{{4}}(?:{_DAY_OF_ANY_YEAR})|(?:{_LEAP_YEAR})0229)"
+"""A real day as YYYYMMDD. Matching it is several times cheaper than trying to parse a date."""
+
 
 def epoch_day(date: ColumnOrName = "date") -> Column:
     """Days from 1970-01-01 to a YYYYMMDD date."""
@@ -61,12 +70,6 @@ def is_weekend(date: ColumnOrName = "date") -> Column:
     return F.weekday(F.date_from_unix_date(epoch_day(date))) >= 5
 
 
-def is_date_text(text: Column) -> Column:
-    """Whether text is eight ASCII digits that name a real day as YYYYMMDD."""
-    dashed = F.concat_ws("-", text.substr(1, 4), text.substr(5, 2), text.substr(7, 2))
-    return text.rlike(r"\A(?!0000)[0-9]{8}\z") & dashed.try_cast("date").isNotNull()
-
-
 def hour_bit(hour: ColumnOrName = "hour") -> Column:
     """An hour as one bit. ``bit_or`` folds such bits into the set of a day's hours."""
     return F.call_function("shiftleft", F.lit(1), as_column(hour))

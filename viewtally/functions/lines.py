@@ -11,7 +11,10 @@ from viewtally.functions import ColumnOrName, as_column
 
 MAX_DOMAIN_LENGTH = 20
 
-_SHAPE = rf"\A[^ ]{{0,{MAX_DOMAIN_LENGTH}}}+ [^ ]*+ [+-]?[0-9]++ [+-]?[0-9]++\z"
+_DOMAIN_AND_PAGE = rf"\A[^ ]{{0,{MAX_DOMAIN_LENGTH}}}+ [^ ]*+ "
+_ANY_NUMBERS = _DOMAIN_AND_PAGE + r"[+-]?[0-9]++ [+-]?[0-9]++\z"
+# Nine digits always fit in 32 bits, which settles nearly every line without a cast.
+_SMALL_NUMBERS = _DOMAIN_AND_PAGE + r"[0-9]{1,9}+ [0-9]{1,9}+\z"
 
 
 def line_fields(line: ColumnOrName = "line") -> dict[str, Column]:
@@ -30,12 +33,9 @@ def line_fields(line: ColumnOrName = "line") -> dict[str, Column]:
 
 def is_well_formed(line: ColumnOrName = "line") -> Column:
     """Whether a line has four fields, a short enough domain and two signed 32-bit integers."""
-    fields = line_fields(line)
-    return (
-        as_column(line).rlike(_SHAPE)
-        & fields["page_view_count"].isNotNull()
-        & fields["bytes"].isNotNull()
-    )
+    line, fields = as_column(line), line_fields(line)
+    numbers_fit = fields["page_view_count"].isNotNull() & fields["bytes"].isNotNull()
+    return line.rlike(_SMALL_NUMBERS) | (line.rlike(_ANY_NUMBERS) & numbers_fit)
 
 
 def malformation(line: ColumnOrName = "line") -> Column:

@@ -4,14 +4,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from viewtally.functions import ColumnOrName, as_column
-from viewtally.functions.clock import is_date_text
+from viewtally.functions.clock import DATE_PATTERN
 
 # Dumps are named pageviews-YYYYMMDD-HH0000.gz; reports YYYYMMDD_H.csv, the hour not padded.
 DUMP_FORMAT = "pageviews-%08d-%02d0000.gz"
-DUMP_PATTERN = r"\Apageviews-[0-9]{8}-([01][0-9]|2[0-3])0000\.gz\z"
+DUMP_PATTERN = rf"\Apageviews-{DATE_PATTERN}-([01][0-9]|2[0-3])0000\.gz\z"
 DUMP_GLOB = "pageviews-*.gz"
 REPORT_FORMAT = "%08d_%d.csv"
-REPORT_PATTERN = r"\A[0-9]{8}_(1?[0-9]|2[0-3])\.csv\z"
+REPORT_PATTERN = rf"\A{DATE_PATTERN}_(1?[0-9]|2[0-3])\.csv\z"
 
 
 def dump_name(date: ColumnOrName = "date", hour: ColumnOrName = "hour") -> Column:
@@ -27,8 +27,7 @@ def dump_source_path(file_name: ColumnOrName = "file_name") -> Column:
 
 def is_dump_name(file_name: ColumnOrName = "file_name") -> Column:
     """Whether a name is exactly that of a dump, with a real date and hour."""
-    name = as_column(file_name)
-    return name.rlike(DUMP_PATTERN) & is_date_text(name.substr(11, 8))
+    return as_column(file_name).rlike(DUMP_PATTERN)
 
 
 def dump_hour(file_name: ColumnOrName = "file_name") -> dict[str, Column]:
@@ -44,8 +43,7 @@ def report_name(date: ColumnOrName = "date", hour: ColumnOrName = "hour") -> Col
 
 def is_report_name(file_name: ColumnOrName = "file_name") -> Column:
     """Whether a name is exactly that of a report, with a real date and hour."""
-    name = as_column(file_name)
-    return name.rlike(REPORT_PATTERN) & is_date_text(name.substr(1, 8))
+    return as_column(file_name).rlike(REPORT_PATTERN)
 
 
 def report_hour(file_name: ColumnOrName = "file_name") -> dict[str, Column]:

@@ -46,4 +46,5 @@ def purge_blacklisted_pages(store: Store, blacklist: DataFrame | None = None) ->
 
 def _rewrite_without(table: Table, affected: DataFrame, blacklist: DataFrame) -> None:
     if partitions := table.partitions_of(affected):
-        table.replace_partitions(drop_blacklisted(table.read(partitions), blacklist), partitions)
+        kept = drop_blacklisted(table.read(partitions), blacklist, regroup_by=table.partition_by)
+        table.replace_partitions(kept, partitions)

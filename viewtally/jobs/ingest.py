@@ -15,6 +15,8 @@ from viewtally.storage.location import Location
 from viewtally.storage.scratch import materialize
 from viewtally.storage.store import Store
 
+LINES_PER_TASK = 2_000_000
+
 
 class OnMalformed(StrEnum):
     """What a malformed line costs."""
@@ -53,8 +55,7 @@ def load_dumps(
     on_malformed = OnMalformed(on_malformed)
     outcomes = judge_dumps(pending_files(dumps, store.ledger.read()), landing, on_malformed)
     accepted = outcomes.where(F.col("status") == "loaded")
-    if not accepted.isEmpty():
-        store_dumps(store, landing, accepted)
+    if store_dumps(store, landing, accepted):
         store.record_loaded(accepted)
     return outcomes
 
@@ -75,18 +76,34 @@ def judge_dumps(dumps: DataFrame, landing: Location | str, on_malformed: OnMalfo
     return outcomes
 
 
-def store_dumps(store: Store, landing: Location | str, accepted: DataFrame) -> None:
-    """Replace the fact and quarantine rows of the hours of judged dumps. The ledger is not told."""
-    rows = to_fact(read_dump_lines(store.spark, landing, accepted))
-    store.write_fact(drop_blacklisted(rows, store.blacklist.read()), accepted)
+def store_dumps(store: Store, landing: Location | str, accepted: DataFrame) -> bool:
+    """Replace the fact and quarantine rows of the hours of judged dumps, if there are any.
 
-    flawed = accepted.where(F.col("malformed_lines") > 0)
-    if store.quarantine.location.exists() or not flawed.isEmpty():
-        lines = read_pageviews(store.spark, landing, flawed)
-        store.quarantine.replace_partitions(
-            lines.where(F.col("reject_reason").isNotNull()),
-            store.quarantine.partitions_of(accepted),
-        )
+    Reading, parsing, filtering and writing run as one stage. The ledger is not told.
+    """
+    dumps = accepted.collect()
+    if not dumps:
+        return False
+    hours = [(dump.date, dump.hour) for dump in dumps]
+
+    lines = read_dump_lines(store.spark, landing, [dump.file_name for dump in dumps])
+    if max(dump.total_lines for dump in dumps) > LINES_PER_TASK:
+        lines = _in_pieces(lines)
+    allowed = drop_blacklisted(to_fact(lines), store.blacklist.read(), regroup_by=HOUR_KEY)
+    store.write_fact(allowed, hours)
+
+    flawed = [dump.file_name for dump in dumps if dump.malformed_lines]
+    if flawed or store.quarantine.location.exists():
+        judged = read_pageviews(store.spark, landing, flawed)
+        store.quarantine.replace_partitions(judged.where(F.col("reject_reason").isNotNull()), hours)
+    return True
+
+
+def _in_pieces(lines: DataFrame) -> DataFrame:
+    """Deal lines out in runs, so that the one task that reads a large dump only has to unzip it."""
+    # A file is always read in the same order, so a retried task cuts the same pieces.
+    piece = F.floor(F.monotonically_increasing_id() / LINES_PER_TASK)
+    return lines.withColumn("piece", piece).repartition("piece")
 
 
 def account_for_lines(store: Store, outcomes: DataFrame) -> DataFrame:

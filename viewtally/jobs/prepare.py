@@ -1,11 +1,15 @@
 """Setting a store up, from nothing or from the tables of an earlier system."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from viewtally.schemas import HOUR_KEY
 from viewtally.sources.blacklist import is_entry, parse_blacklist, read_blacklist_lines
 from viewtally.storage.location import Location
 from viewtally.storage.store import Store
 
+_LANES = 4
+
 
 def prepare_store(store: Store, blacklist_file: Location | str | None = None) -> None:
     """Create absent tables and, given a blacklist file, seed the blacklist from it."""
@@ -17,12 +21,12 @@ def prepare_store(store: Store, blacklist_file: Location | str | None = None) ->
 def seed_blacklist(store: Store, blacklist_file: Location | str) -> bool:
     """Fill the blacklist from its file, only while it has no rows. Tell whether it was filled.
 
-    Lines that are no entries are set aside in ``store.refused_blacklist_lines``.
+    Lines that are no entries are set aside in ``store.refused_entries``.
     """
     if not store.blacklist.read().isEmpty():
         return False
     lines = read_blacklist_lines(store.spark, blacklist_file)
-    store.refused_blacklist_lines.publish(lines.where(~is_entry()))
+    store.refused_entries.publish(lines.where(~is_entry()))
     store.blacklist.publish(parse_blacklist(lines))
     return True
 
@@ -38,7 +42,10 @@ def import_tables(
     if blacklist is not None:
         store.blacklist.publish(blacklist)
     if fact is not None:
-        store.fact.replace_partitions(fact)
+        # An hour that fills many input splits is written by several tasks, even if its rows are so
+        # alike that they shuffle as too few bytes for Spark to split them.
+        laned = fact.withColumn("lane", F.spark_partition_id() % _LANES)
+        store.write_fact(laned.hint("rebalance", *HOUR_KEY, "lane"))
     if ledger is not None:
         store.record_loaded(ledger)
     return store

@@ -35,22 +35,23 @@ def score_blacklist_candidates(
         )
     )
     entries = blacklist.select("page", F.lit(True).alias("listed")).distinct()
-    pages = materialize(
+    labelled = (
         titles.join(entries, "page", "left")
         .fillna({"listed": False})
         .withColumn("held_out", F.pmod(F.xxhash64("page"), F.lit(100)) < held_out_percent)
         .withColumn("label", F.col("listed").cast("double"))
     )
     columns = ["page", "views", "listed", "held_out"]
-    base_rate = pages.where(~F.col("held_out")).agg(F.zeroifnull(F.avg("label"))).first()[0]
+    pages = materialize(_with_features(labelled).select(*columns, "label", "features"))
+    training = pages.where(~F.col("held_out"))
+    base_rate = training.agg(F.zeroifnull(F.avg("label"))).first()[0]
     if base_rate in (0, 1):
         return pages.select(*columns, F.lit(base_rate).alias("score"))
 
-    points = _with_features(pages)
     # Unscaled features let the penalty hold back the many tokens that occur only once or twice.
     learner = LogisticRegression(regParam=1e-3, standardization=False, maxIter=30, tol=1e-4)
-    model = learner.fit(points.where(~F.col("held_out")))
-    return model.transform(points).select(*columns, vector_to_array("probability")[1].alias("score"))
+    score = vector_to_array("probability")[1].alias("score")
+    return learner.fit(training).transform(pages).select(*columns, score)
 
 
 def _with_features(pages: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ domain. The shallower a page's own trough, the larger its automated share. Becau
 own quietest part, readers in another time zone are not mistaken for robots.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewtally.functions.clock import HOURS_PER_DAY
@@ -25,7 +25,7 @@ _USUAL_TROUGH = 0.4
 _USUAL_TROUGH_PAGES = 5
 # Below about this many views, a page's trough is mostly noise.
 _TELLING_VIEWS = 200
-# An unlisted page is taken for human up to this estimated share, since rhythms differ by topic.
+# Rhythms differ by topic, so a measured share counts for nothing up to this and fully from twice it.
 _TOLERATED_SHARE = 0.3
 
 
@@ -62,7 +62,7 @@ def estimate_human_views(fact: DataFrame, ledger: DataFrame, blacklist: DataFram
     )
 
 
-def _period():
+def _period() -> Column:
     return (F.col("hour") / _PERIOD_HOURS).cast("int")
 
 
@@ -73,28 +73,28 @@ def _robot_rates(rows: DataFrame, ledger: DataFrame, blacklist: DataFrame) -> Da
     rates = F.array(*(F.try_divide(views_where(_period() == p), F.lit(loaded[p])) for p in periods))
     views, listed, trough = F.col("views"), F.col("listed"), F.col("trough")
     mean_rate = views / sum(loaded)
-    chance_dip = _LOWEST_OF_SIX * F.sqrt(len(periods) / views)
+    lowest_rate = F.array_min("rates") * (1 + _LOWEST_OF_SIX * F.sqrt(len(periods) / views))
     pages = materialize(
         rows.groupBy(*PAGE_KEY)
         .agg(total_views(), rates.alias("rates"))
-        .withColumn("trough", F.array_min("rates") / mean_rate * (1 + chance_dip))
+        .withColumn("trough", F.least(lowest_rate / mean_rate, F.lit(1.0)))
         .join(blacklist.select("page", F.lit(True).alias("listed")).distinct(), "page", "left")
         .fillna({"listed": False})
     )
 
-    telling = F.when(~listed & (views >= _TELLING_VIEWS), trough)
-    pooled = (F.zeroifnull(F.sum(telling)) + _USUAL_TROUGH * _USUAL_TROUGH_PAGES) / (
-        F.count(telling) + _USUAL_TROUGH_PAGES
-    )
-    domains = pages.groupBy("domain").agg(F.round(pooled, 6).alias("human_trough"))
+    # The median ignores robots that are not listed yet. Two decimals keep its state small.
+    telling = F.when(~listed & (views >= _TELLING_VIEWS), F.round(trough, 2))
+    weight = F.count(telling) / (F.count(telling) + _USUAL_TROUGH_PAGES)
+    pooled = weight * F.zeroifnull(F.median(telling)) + (1 - weight) * _USUAL_TROUGH
+    domains = pages.groupBy("domain").agg(pooled.alias("human_trough"))
 
     measured = (trough - F.col("human_trough")) / (1 - F.col("human_trough"))
-    evident = F.greatest((measured - _TOLERATED_SHARE) / (1 - _TOLERATED_SHARE), F.lit(0.0))
+    evident = F.greatest(F.least(measured, 2 * (measured - _TOLERATED_SHARE)), F.lit(0.0))
     # A ledger that lacks part of the day cannot show a rhythm, which leaves only the prior.
     trust = views / (views + _TELLING_VIEWS) if all(loaded) else F.lit(0.0)
     share = trust * evident + (1 - trust) * listed.cast("int")
     return (
-        pages.join(domains, "domain")
+        join_lookup(pages, materialize(domains), ["domain"], "inner")
         .where(share > 0)
         .select(*PAGE_KEY, "rates", (share * mean_rate).alias("robot_rate"))
     )

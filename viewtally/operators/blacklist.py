@@ -5,7 +5,7 @@ Text is compared exactly, and a null in either side matches nothing.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewtally.operators.joins import join_lookup
@@ -13,13 +13,18 @@ from viewtally.schemas import PAGE_KEY
 
 
 def drop_blacklisted(
-    rows: DataFrame, blacklist: DataFrame, on: Sequence[str] = ("page",)
+    rows: DataFrame,
+    blacklist: DataFrame,
+    on: Sequence[str] = ("page",),
+    regroup_by: Sequence[str] = (),
 ) -> DataFrame:
     """Drop the rows of listed pages, by default in every domain.
 
     With ``on=("domain", "page")`` a page is dropped only in the domain it is listed for.
+    Rows that come grouped by the columns in ``regroup_by`` stay so, however large the blacklist.
     """
-    return join_lookup(rows, blacklist.select(*on), list(on), "left_anti").select(*rows.columns)
+    kept = join_lookup(rows, blacklist.select(*on), list(on), "left_anti", regroup_by)
+    return kept.select(*rows.columns)
 
 
 def only_blacklisted(rows: DataFrame, blacklist: DataFrame) -> DataFrame:
@@ -40,7 +45,7 @@ def compare_editions(old: DataFrame, new: DataFrame) -> DataFrame:
             *PAGE_KEY, F.lit(not is_new).alias("in_old"), F.lit(is_new).alias("in_new")
         )
 
-    def verdict(both: str, only_new: str, only_old: str):
+    def verdict(both: str, only_new: str, only_old: str) -> Column:
         in_old, in_new = F.bool_or("in_old"), F.bool_or("in_new")
         return F.when(in_old & in_new, both).when(in_new, only_new).otherwise(only_old)
 

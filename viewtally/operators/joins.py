@@ -1,5 +1,7 @@
 """The two places where the library asks for a broadcast, each with its bound."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,20 +20,24 @@ def calendar_sized(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows)
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, on: list[str], how: str) -> DataFrame:
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, on: list[str], how: str, regroup_by: Sequence[str] = ()
+) -> DataFrame:
     """Left or inner join of many rows, possibly with a hot key, to a lookup that grows too.
 
     The lookup is measured. If it fits in ``spark.viewtally.lookupBroadcastBytes`` it is broadcast
     and ``rows`` do not move. Otherwise both sides are shuffled on a salted key. The salt spreads a
     hot key, and since no later step can reuse a salted partitioning, adaptive execution is always
     free to split the key further. It is a hash of the row, so a retried task salts alike.
+    Rows that had to move are brought together again by the columns in ``regroup_by``.
     """
     limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
     if _size_in_bytes(lookup) <= limit:
         return rows.join(F.broadcast(lookup), on, how)
     salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(_SALTS)))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-    return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
+    joined = salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
+    return joined.hint("rebalance", *regroup_by) if regroup_by else joined
 
 
 def _size_in_bytes(rows: DataFrame) -> int:

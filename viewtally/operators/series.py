@@ -61,49 +61,63 @@ class Timeline:
         return dense / np.linalg.norm(dense, axis=1, keepdims=True)
 
     def correlations(self, tile: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Block by block: row numbers of some probes and of all members, and their correlations."""
+        """Block by block: row numbers of some probes and of all members, and their correlations.
+
+        A page is no match for itself; that cell holds minus infinity.
+        """
         vectors = self.unit_vectors(tile["points"])
-        probes, members = (np.flatnonzero(tile[role]) for role in ("is_probe", "is_member"))
+        is_probe, is_member = tile["is_probe"].to_numpy(), tile["is_member"].to_numpy()
+        probes, members = np.flatnonzero(is_probe), np.flatnonzero(is_member)
+        if not len(members):
+            return
         member_vectors = vectors[members].T
         for start in range(0, len(probes), _BLOCK_ROWS):
             block = probes[start : start + _BLOCK_ROWS]
-            yield block, members, vectors[block] @ member_vectors
+            correlations = vectors[block] @ member_vectors
+            both = np.flatnonzero(is_member[block])
+            correlations[both, np.searchsorted(members, block[both])] = -np.inf
+            yield block, members, correlations
 
 
 def within_tiles(pages: DataFrame, group: str, tile_size: int) -> GroupedData:
-    """Cut each group into tiles and let every page meet those of its own tile."""
-    tiles = materialize(_tile_counts(pages, group, tile_size, "tiles"))
+    """Cut each group into tiles and let every page probe the members of its own tile."""
+    everyone = pages.withColumns({"is_probe": F.lit(True), "is_member": F.lit(True)})
+    counted = _with_tile_counts(everyone, group, tile_size)
+    return counted.withColumn("tile", _own_tile("member_tiles")).groupBy(group, "tile")
+
+
+def across_tiles(pages: DataFrame, group: str, tile_size: int) -> GroupedData:
+    """Let every page marked ``is_probe`` meet every page of its group exactly once.
+
+    The tasks of a group form a grid of probe tiles by member tiles. A page is a member all along
+    its member tile's column and, if marked, a probe all along its probe tile's row.
+    """
+    row, column = _own_tile("probe_tiles"), _own_tile("member_tiles")
+    step, is_probe = F.col("step"), F.col("is_probe")
+    # Steps from 0 up walk the column; steps from -1 down walk the row's other cells.
+    first_step = F.when(is_probe, 1 - F.col("member_tiles")).otherwise(0)
+    cells = {
+        "row": F.when(step >= 0, step).otherwise(row),
+        "column": F.pmod(column + F.least(step, F.lit(0)), "member_tiles"),
+        "is_probe": is_probe & ((step < 0) | (step == row)),
+        "is_member": step >= 0,
+    }
     return (
-        join_lookup(pages, tiles, [group], "inner")
-        .withColumns({"tile": _tile_of("tiles"), "is_probe": F.lit(True), "is_member": F.lit(True)})
-        .groupBy(group, "tile")
+        _with_tile_counts(pages, group, tile_size)
+        .where(F.col("probe_tiles") > 0)
+        .withColumn("step", F.explode(F.sequence(first_step, F.col("probe_tiles") - 1)))
+        .withColumns(cells)
+        .groupBy(group, "row", "column")
     )
 
 
-def across_tiles(probes: DataFrame, members: DataFrame, group: str, tile_size: int) -> GroupedData:
-    """Let every probe meet every member of its group exactly once, a tile of each at a time."""
-    tiles = materialize(
-        _tile_counts(probes, group, tile_size, "probe_tiles").join(
-            _tile_counts(members, group, tile_size, "member_tiles"), group
-        )
+def _with_tile_counts(pages: DataFrame, group: str, tile_size: int) -> DataFrame:
+    counts = pages.groupBy(group).agg(
+        F.ceil(F.count_if("is_probe") / tile_size).alias("probe_tiles"),
+        F.ceil(F.count("*") / tile_size).alias("member_tiles"),
     )
-
-    def dealt(pages: DataFrame, role: str, other: str) -> DataFrame:
-        return join_lookup(pages, tiles, [group], "inner").select(
-            *pages.columns,
-            _tile_of(f"{role}_tiles").alias(f"{role}_tile"),
-            F.explode(F.sequence(F.lit(0), F.col(f"{other}_tiles") - 1)).alias(f"{other}_tile"),
-            F.lit(True).alias(f"is_{role}"),
-            F.lit(False).alias(f"is_{other}"),
-        )
-
-    both = dealt(probes, "probe", "member").unionByName(dealt(members, "member", "probe"))
-    return both.groupBy(group, "probe_tile", "member_tile")
-
-
-def _tile_counts(pages: DataFrame, group: str, tile_size: int, name: str) -> DataFrame:
-    return pages.groupBy(group).agg(F.ceil(F.count("*") / tile_size).alias(name))
+    return join_lookup(pages, materialize(counts), [group], "inner")
 
 
-def _tile_of(tiles: str) -> Column:
+def _own_tile(tiles: str) -> Column:
     return F.pmod(F.xxhash64(*PAGE_KEY), tiles)

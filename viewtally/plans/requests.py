@@ -7,8 +7,6 @@ and excludes the end hour. Without fields it covers the 24 whole hours before it
 
 import time
 from datetime import UTC, datetime
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,8 +17,8 @@ from viewtally.schemas import HOUR_KEY
 
 DEFAULT_HOURS = 24
 
-_DATE_FIELDS = ["start_date", "end_date"]
-_HOUR_FIELDS = ["start_hour", "end_hour"]
+_FIELDS = ["start_date", "end_date", "start_hour", "end_hour"]
+_DATE_TEXT = rf"\A{clock.DATE_PATTERN}\z"
 _HOUR_TEXT = r"\A([01]?[0-9]|2[0-3])\z"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -46,19 +44,16 @@ def resolve_ranges(requests: DataFrame) -> DataFrame:
     An empty or reversed range is no error; it merely covers no hour.
     """
     fields = F.col("_fields")
-    present = F.size(F.array_compact(F.array(*(fields[n] for n in _DATE_FIELDS + _HOUR_FIELDS))))
-    good_dates = reduce(and_, (clock.is_date_text(fields[name]) for name in _DATE_FIELDS))
-    good_hours = reduce(and_, (fields[name].rlike(_HOUR_TEXT) for name in _HOUR_FIELDS))
+    start_date, end_date, start_hour, end_hour = (fields[name] for name in _FIELDS)
     error = (
         F.when(fields.isNull(), "bad_json")
-        .when(present == 0, None)
-        .when(present < 4, "missing_field")
-        .when(~good_dates, "bad_date")
-        .when(~good_hours, "bad_hour")
+        .when(F.coalesce(start_date, end_date, start_hour, end_hour).isNull(), None)
+        .when(F.concat(start_date, end_date, start_hour, end_hour).isNull(), "missing_field")
+        .when(~(start_date.rlike(_DATE_TEXT) & end_date.rlike(_DATE_TEXT)), "bad_date")
+        .when(~(start_hour.rlike(_HOUR_TEXT) & end_hour.rlike(_HOUR_TEXT)), "bad_hour")
     )
 
-    def bound(side: str, default: Column) -> Column:
-        date, hour = fields[f"{side}_date"], fields[f"{side}_hour"]
+    def bound(date: Column, hour: Column, default: Column) -> Column:
         stated = clock.epoch_hour(date.try_cast("int"), hour.try_cast("int"))
         return F.when(F.col("error").isNull(), clock.start_of(F.coalesce(stated, default)))
 
@@ -66,21 +61,25 @@ def resolve_ranges(requests: DataFrame) -> DataFrame:
     return (
         _with_fields(requests)
         .withColumn("error", error)
-        .withColumns({"start_ts": bound("start", now - DEFAULT_HOURS), "end_ts": bound("end", now)})
-        .select(*requests.columns, "start_ts", "end_ts", "error")
+        .select(
+            *requests.columns,
+            bound(start_date, start_hour, now - DEFAULT_HOURS).alias("start_ts"),
+            bound(end_date, end_hour, now).alias("end_ts"),
+            "error",
+        )
     )
 
 
 def _with_fields(requests: DataFrame) -> DataFrame:
     """Add ``_fields``, the four fields as text, or null if ``conf`` is not one JSON object."""
     conf = F.coalesce("conf", F.lit("{}"))
-    # The JSON reader would hand the number -0 over as "0", which passes for midnight.
-    conf = F.regexp_replace(conf, r"(:\s*-)0(?![0-9])", "$11")
+    # The JSON reader would hand the number -0 over as "0", which passes for midnight; -1 does not.
+    conf = F.regexp_replace(conf, "-0(?![0-9])", "-1")
     # The reader also ignores whatever follows the first value. So the request is read as the first
     # of two array elements, the second being its own digest, which it cannot have forged.
     digest = F.md5(conf)
     wrapped = F.concat(F.lit("["), conf, F.lit(',{"digest":"'), digest, F.lit('"}]'))
-    element = ", ".join(f"{name}: STRING" for name in [*_DATE_FIELDS, *_HOUR_FIELDS, "digest"])
+    element = ", ".join(f"{name}: STRING" for name in [*_FIELDS, "digest"])
     parsed = F.from_json(wrapped, f"ARRAY<STRUCT<{element}>>", _STRICT_JSON)
     is_whole = (F.size("_parsed") == 2) & (F.get("_parsed", 1)["digest"] == F.col("_digest"))
     # Going through a generator keeps later filters from parsing the text once per field.

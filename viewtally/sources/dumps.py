@@ -5,6 +5,7 @@ A gzip file cannot be split, so one task streams each dump and many dumps are re
 
 import gzip
 import zlib
+from collections.abc import Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,7 @@ from viewtally.operators.pageviews import (
     with_file_hour,
 )
 from viewtally.schemas import HOUR_KEY
-from viewtally.sources.files import list_files, read_listed_files
+from viewtally.sources.files import file_names, list_files, read_named_files
 from viewtally.storage.location import Location
 from viewtally.storage.scratch import materialize
 
@@ -30,18 +31,18 @@ def list_dumps(spark: SparkSession, folder: Location | str) -> DataFrame:
 
 
 def read_dump_lines(
-    spark: SparkSession, folder: Location | str, dumps: DataFrame | None = None
+    spark: SparkSession, folder: Location | str, names: Sequence[str] | None = None
 ) -> DataFrame:
-    """The raw lines of the listed dumps, or of all, with their file's name, date and hour."""
-    dumps = list_dumps(spark, folder) if dumps is None else dumps
-    return with_file_hour(read_listed_files(dumps, folder))
+    """The raw lines of the named dumps, or of all, with their file's name, date and hour."""
+    names = file_names(list_dumps(spark, folder)) if names is None else names
+    return with_file_hour(read_named_files(spark, folder, names))
 
 
 def read_pageviews(
-    spark: SparkSession, folder: Location | str, dumps: DataFrame | None = None
+    spark: SparkSession, folder: Location | str, names: Sequence[str] | None = None
 ) -> DataFrame:
     """One typed row for every line of the dumps; a malformed line carries its reason instead."""
-    return validate_pageviews(read_dump_lines(spark, folder, dumps))
+    return validate_pageviews(read_dump_lines(spark, folder, names))
 
 
 def inspect_dumps(dumps: DataFrame, folder: Location | str) -> DataFrame:
@@ -59,7 +60,8 @@ def inspect_dumps(dumps: DataFrame, folder: Location | str) -> DataFrame:
 
     spread = dumps.repartition(spark.sparkContext.defaultParallelism)
     checked = materialize(spread.withColumn("intact", is_intact("file_name")))
-    return count_lines(checked, read_listed_files(checked.where("intact"), folder))
+    lines = read_named_files(spark, folder, file_names(checked.where("intact")))
+    return count_lines(checked, lines)
 
 
 def _is_complete_archive(file: Location) -> bool:

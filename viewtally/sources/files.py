@@ -29,17 +29,20 @@ def list_files(spark: SparkSession, folder: Location | str) -> DataFrame:
     return spark.createDataFrame(listing, schemas.FILE_LISTING)
 
 
-def read_listed_files(
-    files: DataFrame, folder: Location | str, whole_text: bool = False
+def file_names(files: DataFrame) -> list[str]:
+    """The names in a list of dumps or reports, of which there is at most one per hour."""
+    return [row.file_name for row in files.select("file_name").collect()]
+
+
+def read_named_files(
+    spark: SparkSession, folder: Location | str, names: Sequence[str], whole_text: bool = False
 ) -> DataFrame:
-    """``file_name`` and ``line`` for every line of the listed files. No other file is opened."""
-    spark = files.sparkSession
-    names = [row.file_name for row in files.select("file_name").collect()]
+    """``file_name`` and ``line`` for every line of the named files. No other file is opened."""
     if not names:
         return spark.sql("SELECT '' AS file_name, '' AS line WHERE false")
     lines = spark.read.text(str(folder), wholetext=whole_text)
     named = lines.select(F.col("_metadata.file_name"), F.col("value").alias("line"))
-    return named.where(F.col("file_name").isin(names))
+    return named.where(F.col("file_name").isin(*names))
 
 
 def write_named_files(

@@ -7,7 +7,7 @@ from viewtally.functions.csv_text import decode_field, encode_field, split_field
 from viewtally.functions.names import is_report_name, report_hour, report_name
 from viewtally.operators.reports import REPORT_COLUMNS, report_order
 from viewtally.schemas import HOUR_KEY
-from viewtally.sources.files import read_listed_files, write_named_files
+from viewtally.sources.files import file_names, read_named_files, write_named_files
 from viewtally.storage.location import Location
 
 HEADER = ",".join(REPORT_COLUMNS)
@@ -40,7 +40,7 @@ def read_report_records(files: DataFrame, folder: Location | str) -> DataFrame:
 
     Each file is taken in one piece, which the fixed number of rows per domain keeps small.
     """
-    texts = read_listed_files(files, folder, whole_text=True)
+    texts = read_named_files(files.sparkSession, folder, file_names(files), whole_text=True)
     return texts.select("file_name", F.posexplode(split_records("line")).alias("line_no", "record"))
 
 

@@ -1,12 +1,15 @@
 """The tables and the reports folder that the jobs keep under one root."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from viewtally import schemas
+from viewtally.operators.hours import select_hours
 from viewtally.schemas import HOUR_KEY
 from viewtally.storage.daily import DailyTotals
 from viewtally.storage.location import Location
-from viewtally.storage.tables import Editions, Table
+from viewtally.storage.tables import Editions, Partition, Table
 
 
 class Store:
@@ -19,19 +22,15 @@ class Store:
 
     def __init__(self, spark: SparkSession, root: Location | str):
         self.spark = spark
-        self.root = Location.resolve(spark, root)
-        self.fact = Table(spark, self.root / "main_page_view", schemas.FACT, HOUR_KEY)
-        self.ledger = Table(spark, self.root / "file_track", schemas.LEDGER)
-        self.blacklist = Editions(spark, self.root / "blacklist_domains", schemas.BLACKLIST)
-        self.quarantine = Table(spark, self.root / "quarantine", schemas.QUARANTINE, HOUR_KEY)
-        self.refused_requests = Table(
-            spark, self.root / "refused_requests", schemas.REFUSED_REQUESTS
-        )
-        self.refused_blacklist_lines = Editions(
-            spark, self.root / "refused_blacklist_lines", "line STRING"
-        )
-        self.archive = DailyTotals(spark, self.root / "archive")
-        self.reports = self.root / "reports"
+        self.root = root = Location.resolve(spark, root)
+        self.fact = Table(spark, root / "main_page_view", schemas.FACT, HOUR_KEY, rebalance=False)
+        self.ledger = Table(spark, root / "file_track", schemas.LEDGER)
+        self.blacklist = Editions(spark, root / "blacklist_domains", schemas.BLACKLIST)
+        self.quarantine = Table(spark, root / "quarantine", schemas.QUARANTINE, HOUR_KEY)
+        self.refused_requests = Table(spark, root / "refused_requests", schemas.REFUSED_REQUESTS)
+        self.refused_entries = Editions(spark, root / "refused_entries", "line STRING")
+        self.archive = DailyTotals(spark, root / "archive")
+        self.reports = root / "reports"
 
     def ensure_tables(self) -> None:
         """Create the blacklist, fact and ledger tables where absent; leave existing rows alone."""
@@ -39,9 +38,12 @@ class Store:
             table.create()
         self.reports.make_folder()
 
-    def write_fact(self, rows: DataFrame, hours: DataFrame) -> None:
-        """Make ``rows`` the whole content of ``hours``, so that writing twice adds nothing."""
-        self.fact.replace_partitions(rows, self.fact.partitions_of(hours))
+    def write_fact(self, rows: DataFrame, hours: Iterable[Partition] = ()) -> None:
+        """Make ``rows`` the whole content of their hours and of ``hours``, each a (date, hour).
+
+        Writing twice adds nothing. Rows are not shuffled, so they should come grouped by hour.
+        """
+        self.fact.replace_partitions(rows, hours)
 
     def record_loaded(self, files: DataFrame) -> None:
         """Commit dumps by adding each to the ledger, unless it is there already."""
@@ -55,7 +57,7 @@ class Store:
         """The committed fact rows of the given hours, or of all hours."""
         committed = self.live_ledger()
         if hours is None:
-            return self.fact.read().join(committed, HOUR_KEY, "left_semi")
+            return select_hours(self.fact.read(), committed)
         wanted = committed.join(hours, HOUR_KEY, "left_semi")
         return self.fact.read(self.fact.partitions_of(wanted))
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from viewtally.storage.location import Location
+from viewtally.storage.scratch import materialize
 
 Partition = tuple[int, ...]
 """Values of a table's partition columns. For reading, the first few of them are enough."""
@@ -30,6 +31,9 @@ class Table:
     location: Location
     ddl: str
     partition_by: Sequence[str] = ()
+    rebalance: bool = True
+    """Shuffle before writing, which gives a quiet partition one file and splits a busy one over
+    many tasks. Turn it off where rows already come grouped by partition."""
 
     @cached_property
     def schema(self) -> StructType:
@@ -64,9 +68,9 @@ class Table:
 
     def append_new(self, rows: DataFrame, key: list[str]) -> None:
         """Append one row for each key that the table lacks. Write nothing if there is none."""
-        new = rows.join(self.read(), key, "left_anti")
+        new = materialize(rows.dropDuplicates(key).join(self.read(), key, "left_anti"))
         if not new.isEmpty():
-            self.append(new.dropDuplicates(key))
+            self.append(new)
 
     def replace_partitions(self, rows: DataFrame, partitions: Iterable[Partition] = ()) -> None:
         """Make ``rows`` the whole content of the partitions they lie in, and of ``partitions``.
@@ -104,8 +108,9 @@ class Table:
     def _write(self, rows: DataFrame, mode: str) -> None:
         if mode == "overwrite" and not self.partition_by:
             raise ValueError(f"{self.location} has no partitions to replace.")
-        # Rebalancing gives a quiet partition one file and splits a busy one over many tasks.
-        writer = rows.hint("rebalance", *self.partition_by).write.partitionBy(*self.partition_by)
+        if self.rebalance:
+            rows = rows.hint("rebalance", *self.partition_by)
+        writer = rows.write.partitionBy(*self.partition_by)
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.location.uri, mode)
 
     def _folder(self, partition: Partition) -> Location:
@@ -120,7 +125,7 @@ class Editions:
     """Numbered editions of a table. An edition counts once it is complete and never changes."""
 
     def __init__(self, spark: SparkSession, location: Location, ddl: str):
-        self._table = Table(spark, location, f"{ddl}, edition BIGINT", ["edition"])
+        self._table = Table(spark, location, f"{ddl}, edition BIGINT", ["edition"], rebalance=False)
         self._published = location / "_published"
 
     def create(self) -> None:

@@ -21,15 +21,15 @@ class AttentionSpells(StreamJob):
 
     Spells are stored under the date on which they end, so a batch of recent hours leaves history
     alone. A late row can join two spells and so move one to another date. A batch therefore first
-    publishes the spells that it withdraws and adds, and a replay only applies that list again.
-    Spark's session windows are of no use here, as they emit nothing without a watermark.
+    publishes its new spells, then puts each in the place of those that it spans, which a replay can
+    safely do again. Spark's session windows could only rewrite all spells in every batch.
     """
 
     def __init__(self, spark: SparkSession, root: Location | str, max_gap_hours: int = 3):
         super().__init__(spark, root)
         self.max_gap_hours = max_gap_hours
         self.log = ViewLog(spark, self.root / "log")
-        self.changes = Editions(spark, self.root / "changes", f"{_SPELLS}, withdrawn BOOLEAN")
+        self.changes = Editions(spark, self.root / "changes", f"{_SPELLS}, earliest_end INT")
         self.spells = self.table("spells", _SPELLS, ["date"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -39,7 +39,15 @@ class AttentionSpells(StreamJob):
         if not self.changes.has(batch_id):
             self.changes.publish(self._changes(self.log.add(batch, batch_id), batch_id), batch_id)
         changes = self.changes.read(batch_id)
-        self.spells.upsert(changes.where(~F.col("withdrawn")), [*PAGE_KEY, "first"], changes)
+        days = F.explode(F.sequence(clock.day_of("earliest_end"), clock.day_of("last")))
+        ends = changes.select(days.alias("day")).select(clock.date_of("day").alias("date"))
+        dates = self.spells.partitions_of(ends)
+
+        old, new = self.spells.read(dates), changes.drop("earliest_end")
+        same_page = [old[name] == new[name] for name in PAGE_KEY]
+        is_spanned = old["first"].between(new["first"], new["last"])
+        kept = old.join(new, [*same_page, is_spanned], "left_anti")
+        self.spells.replace_partitions(kept.unionByName(new), dates)
 
     def read(self) -> DataFrame:
         return self.spells.read().select(
@@ -66,21 +74,26 @@ class AttentionSpells(StreamJob):
             & (F.col("last") >= earliest)
             & (F.col("first") <= latest)
         )
-        joined = join_spells(nearby.drop("date").unionByName(sightings), self.max_gap_hours)
-        added = joined.withColumn("date", clock.date_of(clock.day_of("last")))
-        return added.withColumn("withdrawn", F.lit(False)).unionByName(
-            nearby.withColumn("withdrawn", F.lit(True))
-        )
+        parts = nearby.drop("date").withColumn("is_news", F.lit(False))
+        parts = parts.unionByName(sightings.withColumn("is_news", F.lit(True)))
+        changed = _joined(parts, self.max_gap_hours).where("is_news")
+        return changed.withColumn("date", clock.date_of(clock.day_of("last")))
 
 
-def join_spells(spells: DataFrame, max_gap_hours: int) -> DataFrame:
-    """Join a page's spans of epoch hours, ``first`` to ``last``, where they overlap or lie close."""
+def _joined(parts: DataFrame, max_gap_hours: int) -> DataFrame:
+    """Join a page's spans of epoch hours, ``first`` to ``last``, that overlap or lie close."""
     in_time = Window.partitionBy(*PAGE_KEY).orderBy("first")
     reached = F.max("last").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     opens = reached.isNull() | (F.col("first") - reached > max_gap_hours)
     return (
-        spells.withColumn("opening", F.when(opens, F.col("first")))
+        parts.withColumn("opening", F.when(opens, F.col("first")))
         .withColumn("opening", F.max("opening").over(in_time))
         .groupBy(*PAGE_KEY, F.col("opening").alias("first"))
-        .agg(F.max("last").alias("last"), F.sum("active_hours").alias("active_hours"), total_views())
+        .agg(
+            F.max("last").alias("last"),
+            F.sum("active_hours").alias("active_hours"),
+            total_views(),
+            F.min("last").alias("earliest_end"),
+            F.bool_or("is_news").alias("is_news"),
+        )
     )

@@ -18,7 +18,7 @@ class ViewLog:
     """Partial sums, partitioned by date and batch. A replayed batch overwrites only itself."""
 
     def __init__(self, spark: SparkSession, location: Location):
-        self._table = Table(spark, location, _LOG, ["date", "batch_id"])
+        self._table = Table(spark, location, _LOG, ["date", "batch_id"], rebalance=False)
 
     def add(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Log a batch of rows with ``views`` and return the hours that it touches."""

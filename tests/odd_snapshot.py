@@ -1,4 +1,4 @@
-"""A small snapshot full of awkward rows, and one without any. All of it is made up for the tests."""
+"""A small snapshot full of awkward rows, and one without any. All is made up for the tests."""
 
 import json
 import random
@@ -44,7 +44,7 @@ def write_empty_snapshot(folder: Path) -> str:
 def write_odd_snapshot(folder: Path) -> str:
     rng = random.Random(7)
     loaded = [hour_at(n, START) for n in range(HOURS) if n not in (3, 4, 5, 6, 50, 171)]
-    blacklist = [("en", "Home"), ("en", "Home"), (None, "Tail_1"), ("en", None), ("", ""), ("x", "y")]
+    blacklist = [("en", "Home")] * 2 + [(None, "Tail_1"), ("en", None), ("", ""), ("x", "y")]
     edition = ["en Home", "de Tail_2", "de Tail_2", " \\N", "", "en\tAlpha", "en Alpha 1", "en 🦉"]
     reports = [(f"{date}_{hour}.csv", rng.choice([0, 29, 30, 900])) for date, hour in loaded[::3]]
     reports += [("20240304_0.csv", 29), ("20240304_07.csv", 29), ("20240230_1.csv", 29)]
@@ -80,7 +80,7 @@ def _source(rng: random.Random) -> dict[str, list[tuple]]:
     def sound_lines() -> list[str]:
         counts = ["1", "1", "+2", "007", "0", "-3", "2147483647"]
         domains = ["en", "en", "en", "", 'q,"x']
-        return [f"{rng.choice(domains)} {rng.choice(pages)} {rng.choice(counts)} 0" for _ in range(99)]
+        return [" ".join(map(rng.choice, (domains, pages, counts, ["0"]))) for _ in range(99)]
 
     files = {
         3: sound_lines(),
@@ -124,5 +124,6 @@ def _requests() -> list[tuple]:
 def _write(folder: Path, tables: dict[str, list[tuple]]) -> str:
     for name, columns in _COLUMNS.items():
         records = [dict(zip(columns, row, strict=True)) for row in tables.get(name, [])]
-        pq.write_table(pa.Table.from_pylist(records, pa.schema(columns)), folder / f"{name}.parquet")
+        table = pa.Table.from_pylist(records, pa.schema(columns))
+        pq.write_table(table, folder / f"{name}.parquet")
     return str(folder)

@@ -17,7 +17,8 @@ ACCEPTED = {
 }
 # These lines are corrupted on purpose.
 REJECTED = {
-    **dict.fromkeys(["", "foo", "en short 1", "en a b 1 0", "en X 1 0 ", "en\tX\t1\t0"], "field_count"),
+    **dict.fromkeys(["", "foo", "en short 1", "en a b 1 0"], "field_count"),
+    **dict.fromkeys(["en X 1 0 ", "en\tX\t1\t0"], "field_count"),
     f"{'🦉' * 21} X many 0": "domain_too_long",
     **{f"en X {count} 0": "bad_integer" for count in ("1.5", "2147483648", "", "٣", "1\t", "+")},
     f"{'🦉' * 20} X 1 many": "bad_integer",
@@ -49,7 +50,8 @@ def test_files_that_are_no_dumps_are_never_opened(spark, landing):
 def test_damage_is_told_from_the_bytes(spark, landing):
     whole = gzip.compress(b"".join(b"en Page_%d 1 0\n" % number for number in range(5000)))
     # Archives that are broken on purpose: no bytes, cut in header, body and trailer, and altered.
-    broken = [b"", whole[:5], whole[: len(whole) // 2], whole[:-1], whole[:-8] + bytes(8), b"<html>"]
+    broken = [b"", whole[:5], whole[: len(whole) // 2], whole[:-1]]
+    broken += [whole[:-8] + bytes(8), b"<html>"]
     sound = [whole, gzip.compress(b""), whole + whole]
     for hour, content in enumerate(broken + sound):
         (landing / dump_name(20210501, hour)).write_bytes(content)

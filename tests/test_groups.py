@@ -68,8 +68,9 @@ def test_components_follow_long_chains_and_hubs(spark, links_per_task):
     links += [("en", 5000, 5001 + spoke) for spoke in range(100)] * 2
     links += [("de", rng.randrange(200), rng.randrange(200)) for _ in range(90)] + [("zu", 1, 1)]
     links = [(domain, str(a), str(b)) for domain, a, b in links]
+    graph = frame(spark, "domain STRING, a STRING, b STRING", links)
 
-    labels = connected_components(frame(spark, "domain STRING, a STRING, b STRING", links), links_per_task)
+    labels = connected_components(graph, links_per_task)
 
     found = defaultdict(list)
     for domain, node, component in labels.collect():
@@ -96,8 +97,8 @@ def test_variants_of_crowded_and_awkward_titles(spark):
 
 
 def test_variants_in_the_sample(sample):
-    totals = select("SELECT domain, page, sum(views)::BIGINT FROM hourly GROUP BY ALL", sample.folder)
-    views = {(domain, page): total for domain, page, total in totals}
+    totals = "SELECT domain, page, sum(views)::BIGINT FROM hourly GROUP BY ALL"
+    views = {(domain, page): total for domain, page, total in select(totals, sample.folder)}
     assert bag(title_variant_groups(sample.fact)) == variants_by_every_pair(views)
 
 

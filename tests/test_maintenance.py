@@ -30,8 +30,8 @@ def test_a_new_blacklist_edition_is_stored_once(spark, store):
 
 def test_a_purge_rewrites_only_partitions_with_listed_pages(spark, store):
     clean = [(RECENT, 0, "en", "junk", 1), (RECENT, 0, "en", None, 1), (RECENT, 1, "en", "A", 1)]
-    junk = [(RECENT, 1, "de", "Junk", 5), (RECENT, 2, "en", "Junk", None), (OLD, 0, "en", "Junk", 1)]
-    archive_old_hours(load(spark, store, clean + junk))
+    junk = [(RECENT, 1, "de", "Junk", 5), (RECENT, 2, "en", "Junk", None)]
+    archive_old_hours(load(spark, store, [*clean, *junk, (OLD, 0, "en", "Junk", 1)]))
     untouched = files_under(store.fact.location / f"date={RECENT}/hour=0")
 
     losses = purge_blacklisted_pages(store, blacklist_of(spark, "Junk"))
@@ -55,8 +55,9 @@ def test_retention_survives_a_stop_and_takes_late_hours(spark, store, monkeypatc
         if partitions:
             raise Stopped
 
+    stopping = {"append": stop, "vacate": vacate_one_and_stop}
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(Table, stopping_step, stop if stopping_step == "append" else vacate_one_and_stop)
+        patch.setattr(Table, stopping_step, stopping[stopping_step])
         archive_old_hours(store)
     load(spark, store, [(OLD, 2, "en", "A", 16)])
 

@@ -5,9 +5,10 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparison import select
+from tests.comparison import run_sql, select
 from tests.helpers import bag, blacklist_of, fact_of, hour_at, ledger_of
 from viewtally.catalog import QUERIES
+from viewtally.definitions import with_terms
 from viewtally.models.blacklist_scores import score_blacklist_candidates
 from viewtally.models.forecasts import (
     forecast_domain_traffic,
@@ -40,15 +41,17 @@ def test_domain_forecasts_beat_the_mean_without_seeing_the_day(sample):
 
     expected = select(
         """WITH test AS (FROM file_track WHERE date = (SELECT max(date) FROM file_track)),
+           earlier AS (FROM file_track ANTI JOIN test USING (date)),
            known AS (
-               SELECT domain, sum(views) / (SELECT count(*) FROM file_track ANTI JOIN test USING (date))
-                   AS baseline
-               FROM loaded_hourly ANTI JOIN test USING (date) GROUP BY domain)
+               SELECT domain, sum(views) / (SELECT count(*) FROM earlier) AS baseline
+               FROM hourly SEMI JOIN earlier USING (date, hour) GROUP BY domain)
            SELECT domain, date, hour, coalesce(sum(views), 0)::BIGINT, baseline
-           FROM (FROM known, test) LEFT JOIN hourly USING (domain, date, hour) GROUP BY ALL""",
+           FROM (SELECT *, unnest(range(24)) AS hour FROM known)
+           JOIN test USING (hour) LEFT JOIN hourly USING (domain, date, hour) GROUP BY ALL""",
         sample.folder,
     )
-    assert tuples(found, "domain", "date", "hour", "actual_views", "baseline_views") == bag(expected)
+    facts = ("domain", "date", "hour", "actual_views", "baseline_views")
+    assert tuples(found, *facts) == bag(expected)
     error = found[["predicted_views", "baseline_views"]].sub(found.actual_views, axis=0).abs().sum()
     assert error.predicted_views <= 0.9 * error.baseline_views
     columns = ("domain", "hour", "predicted_views")
@@ -130,7 +133,8 @@ def test_clusters_are_tight_and_settled(sample):
     centres = np.stack([profiles[found.cluster == cluster].mean(axis=0) for cluster in clusters])
     distances = ((profiles[:, None] - centres) ** 2).sum(axis=2)
     assert set(clusters) <= set(range(8)) and (distances.argmin(axis=1) == own).mean() >= 0.97
-    assert ((profiles - centres[own]) ** 2).sum() <= 0.55 * len(profiles) * profiles.var(axis=0).sum()
+    spread = ((profiles - profiles.mean(axis=0)) ** 2).sum()
+    assert ((profiles - centres[own]) ** 2).sum() <= 0.55 * spread
 
 
 def test_gaps_in_traffic_that_follows_the_model_are_filled_exactly(spark):
@@ -152,8 +156,8 @@ def test_gaps_in_traffic_that_follows_the_model_are_filled_exactly(spark):
 
 def test_gap_estimates_are_those_of_a_poisson_regression(sample):
     found = impute_missing_hours(sample.fact, sample.ledger).toPandas()
-    totals = "SELECT domain, date, hour, sum(views)::BIGINT FROM loaded_hourly GROUP BY ALL"
-    observed = pd.DataFrame(select(totals, sample.folder), columns=["domain", "date", "hour", "views"])
+    totals = "SELECT domain, date, hour, sum(views)::INT AS views FROM loaded_hourly GROUP BY ALL"
+    observed = run_sql(with_terms(totals), sample.folder).to_pandas()
 
     hours = observed.domain.value_counts()
     assert set(found.domain) == set(hours.index[hours >= 0.9 * sample.ledger.count()])
@@ -194,8 +198,9 @@ def test_robots_are_taken_out_of_pages_and_people_are_left_in(spark):
         for page, views in humans.items()
         for offset, count in enumerate(views + rng.poisson(robot_rates.get(page, 0), len(offsets)))
     ]
+    rows += [(*hour_at(0), "en", None, 999), (*hour_at(999), "en", "Leftover", 9)]
     tables = (
-        fact_of(spark, [*rows, (*hour_at(0), "en", None, 999), (*hour_at(999), "en", "Leftover", 9)]),
+        fact_of(spark, rows),
         ledger_of(spark, map(hour_at, range(len(offsets)))),
         blacklist_of(spark, "Listed_robot", "Listed_but_read", "Listed_but_read", None),
     )
@@ -205,7 +210,8 @@ def test_robots_are_taken_out_of_pages_and_people_are_left_in(spark):
         assert human_views == pytest.approx(humans[page].sum(), abs=0.15 * views), page
     leaders = top_pages_without_robots(*tables, k=1).toPandas().set_index(["date", "hour"]).page
     assert leaders[hour_at(100)] == "Robot_in_news"
-    assert set(leaders.value_counts().index[:3]) == {"Listed_but_read", "Other_zone", "Mixed"}
+    assert leaders.str.contains("obot").sum() == 1
+    assert (leaders.sort_index().values == pd.DataFrame(humans).idxmax(axis=1)).mean() >= 0.9
 
 
 @pytest.mark.parametrize(

@@ -18,11 +18,12 @@ def plan_of(rows) -> str:
 
 def test_the_report_filters_sums_and_cuts_before_it_shuffles(spark, sample_folder):
     plan = plan_of(QUERIES["top_pages_per_domain"](spark, sample_folder))
-    steps = re.findall(r"Exchange hash|WindowGroupLimit.*Partial|partial_sum|BroadcastHashJoin", plan)
-    assert [step[:8] for step in steps] == ["Exchange", "WindowGr", "Exchange", "partial_", "Broadcas"]
+    steps = re.findall(r"Exchange hash|25, Partial|partial_sum|BroadcastHashJoin", plan)[::-1]
+    shuffle, cut = "Exchange hash", "25, Partial"
+    assert steps == ["BroadcastHashJoin", "partial_sum", shuffle, cut, shuffle]
 
 
-def test_a_blacklist_beyond_the_limit_is_salted_instead_of_broadcast(spark, sample_folder, configure):
+def test_a_large_blacklist_is_salted_instead_of_broadcast(spark, sample_folder, configure):
     configure({BROADCAST_SETTING: "1000"})
     plan = plan_of(QUERIES["top_pages_per_domain"](spark, sample_folder))
     assert "Broadcast" not in plan and re.search(r"SortMergeJoin \[page#\d+, _salt", plan)

@@ -23,9 +23,8 @@ def test_distinct_pages_are_estimated_closely_at_every_level(spark, request, dat
 def test_sketches_stay_small_and_merge_over_any_range(spark, tmp_path):
     def day(date, first_page):
         pages = spark.range(first_page, first_page + 100_000)
-        return pages.selectExpr(
-            f"{date} AS date", "0 AS hour", "'en' AS domain", "string(id) AS page", "1 AS page_view_count"
-        )
+        fixed = (f"{date} AS date", "0 AS hour", "'en' AS domain", "1 AS page_view_count")
+        return pages.selectExpr("string(id) AS page", *fixed)
 
     sketches = DistinctPageSketches(spark, tmp_path)
     sketches.update(day(20210501, 0).union(day(20210502, 50_000)))

@@ -82,7 +82,10 @@ def test_dumps_are_loaded_once_as_they_land(spark, store, landing):
     fail_after_writing(StreamIngest(store, landing), watch_dumps(spark, landing))
     refused = stream_ingest(store, landing)
 
-    assert bag(store.fact.read()) == {(20210501, 5, "en", "A", 1): 2, (20200101, 0, "en", "Late", 2): 1}
+    assert bag(store.fact.read()) == {
+        (20210501, 5, "en", "A", 1): 2,
+        (20200101, 0, "en", "Late", 2): 1,
+    }
     assert bag(store.ledger.read(), "hour") == bag([(5,), (0,), (7,)])
     assert bag(refused, "status") == bag([("rejected",), ("damaged",)])
 

@@ -60,7 +60,7 @@ def domain_traffic_drops(
 def flat_traffic_suspects(
     fact: DataFrame, ledger: DataFrame, min_views: int = 500, max_swing: float = 2
 ) -> DataFrame:
-    """Busy pages whose best hour of day draws at most ``max_swing`` times as much as their worst."""
+    """Busy pages whose best hour of day draws at most ``max_swing`` times their worst."""
     loaded = ledger.groupBy("hour").agg(F.count("*").alias("loaded"))
     mean = F.col("views") / F.col("loaded")
     return (

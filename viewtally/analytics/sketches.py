@@ -88,7 +88,7 @@ def approx_heavy_pages(fact: DataFrame, one_in: int = 500) -> DataFrame:
 
 
 def sample_pages_by_views(fact: DataFrame, per_day: int = 1000, seed: int = 0) -> DataFrame:
-    """A Poisson sample of about ``per_day`` pages a day at most, drawn in proportion to their views.
+    """A Poisson sample of up to about ``per_day`` pages a day, in proportion to their views.
 
     Sums of ``weighted_views`` estimate sums of views without bias. The draw is a hash of the page,
     so it does not depend on row order, partitioning or retried tasks.

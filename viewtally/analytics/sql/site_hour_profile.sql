@@ -1,7 +1,7 @@
 WITH sited AS (
     SELECT *, isodow(ts) > 5 AS weekend,
            array_to_string(list_filter(
-               string_split(domain, '.'), lambda part, place: place = 1 OR part <> 'm'), '.') AS site
+               string_split(domain, '.'), lambda part, n: n = 1 OR part <> 'm'), '.') AS site
     FROM loaded_hourly
 ), slots AS (
     SELECT isodow(ts) > 5 AS weekend, hour, count(*)::INT AS loaded_hours FROM ledger GROUP BY ALL

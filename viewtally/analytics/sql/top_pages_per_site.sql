@@ -1,6 +1,6 @@
 WITH sited AS (
     SELECT *, array_to_string(list_filter(
-               string_split(domain, '.'), lambda part, place: place = 1 OR part <> 'm'), '.') AS site
+               string_split(domain, '.'), lambda part, n: n = 1 OR part <> 'm'), '.') AS site
     FROM hourly
 ), pages AS (
     SELECT date, hour, site, page, sum(views)::BIGINT AS total,

@@ -4,3 +4,4 @@ SELECT CASE grouping(date, hour, domain)
        date, hour, domain, sum(views)::BIGINT AS views, count(DISTINCT (domain, page)) AS pages
 FROM hourly
 GROUP BY GROUPING SETS ((date, hour, domain), (date, hour), (date, domain), (date), (domain), ())
+HAVING count(*) > 0

@@ -25,7 +25,7 @@ def canonical_title_totals(fact: DataFrame) -> DataFrame:
 
 
 def namespace_traffic(fact: DataFrame) -> DataFrame:
-    """Each domain's daily pages, views and share by title prefix, such as ``Forum`` or ``Image``."""
+    """Each domain's daily pages, views and share by title prefix, such as ``Forum``."""
     rows, group = viewed(fact), ["date", "domain"]
     namespaces = (
         views_by(rows, *group, "page")

@@ -21,7 +21,8 @@ from viewtally.operators import queries as operators
 from viewtally.plans import queries as plans
 
 
-def _public_functions(*modules: ModuleType) -> dict[str, Callable]:
+def public_functions(*modules: ModuleType) -> dict[str, Callable]:
+    """The public functions that the modules themselves define, by name."""
     return {
         name: function
         for module in modules
@@ -30,11 +31,11 @@ def _public_functions(*modules: ModuleType) -> dict[str, Callable]:
     }
 
 
-QUERIES = _public_functions(operators, plans, jobs, analytics, models)
+QUERIES = public_functions(operators, plans, jobs, analytics, models)
 """Functions of a session and a snapshot folder."""
 
 ANALYSES = {
-    **_public_functions(top_lists, traffic, anomalies, titles, variants, correlation, sketches),
-    **_public_functions(forecasts, imputation, popularity, rhythms, blacklist_scores, robots),
+    **public_functions(top_lists, traffic, anomalies, titles, variants, correlation, sketches),
+    **public_functions(forecasts, imputation, popularity, rhythms, blacklist_scores, robots),
 }
 """Functions of the DataFrames ``fact`` and, where they need them, ``ledger`` and ``blacklist``."""

@@ -25,7 +25,7 @@ def merge_blacklist_edition(store: Store, entries: DataFrame) -> DataFrame:
 
 
 def purge_blacklisted_pages(store: Store, blacklist: DataFrame | None = None) -> DataFrame:
-    """Delete listed pages from the fact table and the archive, by default those of the store's list.
+    """Delete the pages of a blacklist, by default the store's, from fact table and archive.
 
     Loading applies the blacklist of its day only, so pages listed later stay in history until they
     are purged. Only partitions that hold such a page are rewritten. Returns what each hour of the

@@ -46,7 +46,7 @@ def diff_corrected_hours(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upsert_daily_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """Build daily totals from the loaded hours, merge in the source's new ones, return the table."""
+    """Build daily totals from the loaded hours, merge in new dumps and return the table."""
     tables, daily = Snapshot(spark, folder), DailyTotals(spark, work_folder(spark, "daily"))
     daily.build(tables.fact.dropna(), tables.ledger)
     dumps = only_dumps(tables.dump_lines.groupBy("file_name").agg(*line_counts()))

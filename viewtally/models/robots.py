@@ -25,7 +25,7 @@ _USUAL_TROUGH = 0.4
 _USUAL_TROUGH_PAGES = 5
 # Below about this many views, a page's trough is mostly noise.
 _TELLING_VIEWS = 200
-# Rhythms differ by topic, so a measured share counts for nothing up to this and fully from twice it.
+# Rhythms differ by topic, so a measured share is ignored up to this and counts fully at twice it.
 _TOLERATED_SHARE = 0.3
 
 

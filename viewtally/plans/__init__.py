@@ -1 +1 @@
-"""Planning work: which hours are asked for, which still need a load or a report, which are amiss."""
+"""Planning work: which hours are asked for, still need a load or a report, or are amiss."""

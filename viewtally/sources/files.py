@@ -48,7 +48,7 @@ def read_named_files(
 def write_named_files(
     lines: DataFrame, folder: Location | str, order: Sequence[ColumnOrName], compress: bool = False
 ) -> DataFrame:
-    """Write each ``line`` to the UTF-8 file ``file_name``, in ``order``, and list the files written.
+    """Write each ``line`` to the UTF-8 file ``file_name``, in ``order``, and list the files.
 
     Spark's writers choose their own file names, so the tasks write these files, a batch of lines
     at a time. A file appears whole or not at all. A null line only makes its file exist.

@@ -12,9 +12,8 @@ from viewtally.streaming.job import StreamJob
 from viewtally.streaming.view_log import ViewLog
 
 _CATALOGUE = (
-    "bucket INT, batch_id BIGINT, domain STRING, page STRING, first_seen TIMESTAMP_NTZ, "
-    "last_seen TIMESTAMP_NTZ, active_hours INT, views BIGINT, peak_views BIGINT, "
-    "peak_at TIMESTAMP_NTZ"
+    "bucket INT, batch_id BIGINT, domain STRING, page STRING, first_seen INT, last_seen INT, "
+    "active_hours INT, views BIGINT, peak_views BIGINT, peak_at INT"
 )
 # Part of the table's layout: an existing catalogue must keep its number.
 _BUCKETS = 16
@@ -37,17 +36,15 @@ class PageCatalogue(StreamJob):
         return viewed(stream)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        hour = clock.start_of("epoch_hour")
-        sightings = self.log.changes(self.log.add(batch, batch_id), batch_id).select(
+        changes = self.log.changes(self.log.add(batch, batch_id), batch_id)
+        sightings = changes.groupBy(*PAGE_KEY, F.col("hour_views").alias("peak_views")).agg(
             F.pmod(F.xxhash64(*PAGE_KEY), F.lit(_BUCKETS)).cast("int").alias("bucket"),
-            F.lit(batch_id).cast("bigint").alias("batch_id"),
-            *PAGE_KEY,
-            hour.alias("first_seen"),
-            hour.alias("last_seen"),
-            F.col("is_new").cast("int").alias("active_hours"),
-            "views",
-            F.col("hour_views").alias("peak_views"),
-            hour.alias("peak_at"),
+            F.lit(batch_id).alias("batch_id"),
+            F.min("epoch_hour").alias("first_seen"),
+            F.max("epoch_hour").alias("last_seen"),
+            F.count_if("is_new").alias("active_hours"),
+            total_views(),
+            F.min("epoch_hour").alias("peak_at"),
         )
         news = materialize(_combined(sightings))
         stored = self.pages.read(self.pages.partitions_of(news))
@@ -55,7 +52,8 @@ class PageCatalogue(StreamJob):
         self.pages.replace_partitions(_combined(stored.unionByName(unapplied)))
 
     def read(self) -> DataFrame:
-        return self.pages.read().drop("bucket", "batch_id")
+        times = {name: clock.start_of(name) for name in ("first_seen", "last_seen", "peak_at")}
+        return self.pages.read().drop("bucket", "batch_id").withColumns(times)
 
 
 def _combined(entries: DataFrame) -> DataFrame:

@@ -40,9 +40,10 @@ class LoadMonitor(StreamJob):
         later_hours = Window.orderBy(F.desc("file_name")).rowsBetween(Window.unboundedPreceding, 0)
         published = F.col("published_at")
         delay = F.timestamp_diff("MICROSECOND", clock.start_of(clock.epoch_hour()), published)
+        seconds = F.floor(delay.cast("decimal(20)") / _MICROSECONDS).cast("bigint")
         timing = only_dumps(dump_files).select(
             "file_name",
-            F.floor(delay.cast("decimal(20)") / _MICROSECONDS).cast("bigint").alias("delay_seconds"),
+            seconds.alias("delay_seconds"),
             (F.min(published).over(later_hours) < published).alias("out_of_order"),
         )
         counts = ["total_lines", "malformed_lines", "views"]

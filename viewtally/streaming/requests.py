@@ -49,8 +49,9 @@ class RequestedHours(StreamJob):
 
     def sinks(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         invalid = resolve_ranges(stream).where(F.col("error").isNotNull())
-        writer = invalid.select(*self.refused.schema.names).writeStream.format("parquet")
-        return {**super().sinks(stream), "refused": writer.option("path", self.refused.location.uri)}
+        writer = invalid.select(*self.refused.schema.names).writeStream
+        refused = writer.format("parquet").option("path", self.refused.location.uri)
+        return {**super().sinks(stream), "refused": refused}
 
     def read(self) -> DataFrame:
         return self.work.read().drop("month")

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from viewtally.functions import clock
 from viewtally.operators.hours import select_hours
-from viewtally.operators.joins import calendar_sized
+from viewtally.operators.joins import calendar_sized, join_lookup
 from viewtally.operators.views import active_hours, following_another, viewed, views_by
 from viewtally.schemas import HOUR_KEY, PAGE_KEY
 from viewtally.storage.location import Location
+from viewtally.storage.scratch import materialize
 from viewtally.streaming.job import StreamJob
 from viewtally.streaming.view_log import ViewLog
 
@@ -19,7 +20,7 @@ class SurgeAlerts(StreamJob):
     """Keeps one alert per page and hour with ``min_views`` and ``factor`` times the hour before.
 
     An hour is judged only if the one before has traffic in some domain. Each batch judges anew the
-    hours that it touches and those that follow them, so late rows raise, correct or withdraw alerts.
+    hours that it touches and those after them, so late rows raise, correct or withdraw alerts.
     """
 
     def __init__(
@@ -45,8 +46,12 @@ class SurgeAlerts(StreamJob):
     def _surges(self, sums: DataFrame) -> DataFrame:
         hour_before = Window.partitionBy(*PAGE_KEY).orderBy("epoch_hour").rangeBetween(-1, -1)
         views = F.col("views")
+        # A total can be large only if one of its parts is, which spares the long tail a shuffle.
+        batches = sums.select("batch_id").distinct().count()
+        busy = sums.where(views * batches >= self.min_views).select(*PAGE_KEY).distinct()
+        theirs = join_lookup(sums, materialize(busy), PAGE_KEY, "left_semi")
         return (
-            views_by(sums.repartition(*PAGE_KEY), *HOUR_KEY, *PAGE_KEY)
+            views_by(theirs, *HOUR_KEY, *PAGE_KEY)
             .withColumn("epoch_hour", clock.epoch_hour())
             .withColumn("previous_views", F.zeroifnull(F.sum(views).over(hour_before)))
             .where((views >= self.min_views) & (views >= self.factor * F.col("previous_views")))

@@ -35,8 +35,8 @@ class ViewLog:
     def changes(self, hours: DataFrame, batch_id: int) -> DataFrame:
         """What the latest batch did to each page and ``epoch_hour`` that it touched.
 
-        ``views`` is what it added, ``hour_views`` the total so far, and ``is_new`` tells whether the
-        page had no views in that hour before. The rows come partitioned by page.
+        ``views`` is what it added, ``hour_views`` the total so far, and ``is_new`` tells whether
+        the page had no views in that hour before. The rows come partitioned by page.
         """
         return (
             self.read(hours)

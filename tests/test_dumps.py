@@ -33,6 +33,13 @@ def test_every_line_is_typed_or_given_a_reason(spark, landing):
     assert bag(read_pageviews(spark, landing)) == bag(accepted * 2 + rejected)
 
 
+def test_bytes_that_are_no_text_are_rejected(spark, tmp_path):
+    folder = tmp_path / "batch [1] {a,b}"
+    # The first line is Latin-1 on purpose.
+    write_dump(folder, 20210501, 9, []).write_bytes(gzip.compress(b"de K\xf6ln 1 0\nen A 1 0\r\n"))
+    assert bag(read_pageviews(spark, folder), "reject_reason") == bag([("bad_encoding",), (None,)])
+
+
 def test_files_that_are_no_dumps_are_never_opened(spark, landing):
     for name in (
         "pageviews-20210501-090000.gz.tmp",
@@ -44,6 +51,7 @@ def test_files_that_are_no_dumps_are_never_opened(spark, landing):
         (landing / name).write_text("not an archive")
     assert read_pageviews(spark, landing).isEmpty()
     write_dump(landing, 20200229, 0, ["en A 1 0"])
+    write_dump(landing / "edition=1", 20200229, 0, ["en A 1 0"] * 5)
     assert bag(read_pageviews(spark, landing), "date", "hour") == {(20200229, 0): 1}
 
 

@@ -101,10 +101,12 @@ def test_the_command_line_runs_jobs_and_queries(spark, tmp_path, mirror, blackli
     request = ["--source", mirror, "--request", ACROSS_MIDNIGHT]
     assert "2021/2021-06/pageviews-20210601-020000.gz" in command("plan", *request)
     assert "written" in command("run", *request, "--wait-seconds", 0, "--form", "short", "--top", 1)
-    assert (tmp_path / "store/reports/20210531_22.csv").read_text() == f"{HEADER}\nA,en,6\n"
+    report = tmp_path / "store/reports/20210531_22.csv"
+    assert report.read_text() == f"{HEADER}\nA,en,6\n"
     assert "newly_blocked" in command("blacklist", blacklist_file)
     assert "Home" in command("analyze", "top_pages_for_range")
-    assert "rows_removed" in command("purge")
+    assert "rows_removed" in command("purge", "--republish")
+    assert report.read_text() == f"{HEADER}\nC,de,1\nA,en,6\nB,en,5\n"
     assert "|13 " in command("sql", "SELECT sum(page_view_count) FROM main_page_view")
     assert "ledger_without_rows" in command("audit")
     with pytest.raises(SystemExit, match="missing_field"):

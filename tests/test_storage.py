@@ -35,6 +35,19 @@ def test_a_failing_write_leaves_the_table_as_it_was(spark, folder):
     assert bag(table.read()) == bag([(1, "a"), (2, "b")])
 
 
+def test_a_partition_caught_in_the_middle_of_a_swap_is_recovered(spark, folder):
+    table = Table(spark, folder, DDL, ["part"])
+    table.replace_partitions(frame(spark, DDL, [(1, "old")]))
+    # Made-up remains of two dead writers: one had dropped partition 2, one had not finished.
+    for name, rows in (("swapping", [(1, "new"), (2, "new")]), ("writing", [(3, "partial")])):
+        writer = frame(spark, DDL, rows).coalesce(1).write.partitionBy("part")
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", name == "swapping")
+        writer.parquet(str(folder / f".spark-staging-{name}"))
+    table.recover()
+    table.recover()
+    assert bag(table.read()) == bag([(1, "old"), (2, "new")])
+
+
 def test_a_folder_made_for_other_columns_is_refused(spark, folder):
     Table(spark, folder, DDL).create()
     with pytest.raises(ValueError, match="holds"):

@@ -13,7 +13,7 @@ from viewtally.jobs.blacklist import merge_blacklist_edition, purge_blacklisted_
 from viewtally.jobs.corrections import reload_corrected_hours
 from viewtally.jobs.ingest import OnMalformed, ingest
 from viewtally.jobs.prepare import import_tables, prepare_store
-from viewtally.jobs.publish import ReportForm, refresh_stale_reports
+from viewtally.jobs.publish import ReportForm, refresh_stale_reports, republish_reports
 from viewtally.jobs.retention import HOURLY_DAYS, archive_old_hours
 from viewtally.jobs.run import run_reports
 from viewtally.operators.ranking import REPORT_SIZE
@@ -43,6 +43,7 @@ _OPTIONS = {
     "--on-malformed": {"choices": list(OnMalformed), "default": OnMalformed.REJECT},
     "--form": {"choices": _FORMS, "default": "per-domain", "help": "which rows a report holds"},
     "--top": {"type": int, "default": REPORT_SIZE, "help": "length of a report's lists"},
+    "--republish": {"action": "store_true", "help": "also rewrite the changed hours' reports"},
     "--attempts": {"type": int, "default": FetchPolicy.attempts},
     "--wait-seconds": {"type": float, "default": FetchPolicy.wait_seconds},
     "--connections": {"type": int, "default": FetchPolicy.connections},
@@ -95,7 +96,11 @@ def _watch(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _reload(spark: SparkSession, args: Namespace) -> DataFrame:
     """Replace loaded hours by their corrected dumps."""
-    return reload_corrected_hours(Store(spark, args.store), args.landing)
+    store = Store(spark, args.store)
+    hours = reload_corrected_hours(store, args.landing)
+    if args.republish:
+        republish_reports(store, hours.where("action = 'replaced'"), _form(args))
+    return hours
 
 
 def _refresh(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -110,7 +115,11 @@ def _blacklist(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _purge(spark: SparkSession, args: Namespace) -> DataFrame:
     """Delete the blacklist's pages from stored history."""
-    return purge_blacklisted_pages(Store(spark, args.store))
+    store = Store(spark, args.store)
+    hours = purge_blacklisted_pages(store)
+    if args.republish:
+        republish_reports(store, hours.where("rows_removed > 0"), _form(args))
+    return hours
 
 
 def _archive(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -155,10 +164,10 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], DataFrame], list[
     "plan": (_plan, ["--store", "--source", *_REQUEST]),
     "ingest": (_ingest, ["--store", "--landing", *_LOADING]),
     "watch": (_watch, ["--store", "--landing", *_LOADING, "--every"]),
-    "reload": (_reload, ["--store", "--landing"]),
+    "reload": (_reload, ["--store", "--landing", "--republish", *_REPORTING]),
     "refresh": (_refresh, ["--store", *_REPORTING]),
     "blacklist": (_blacklist, ["--store", "file"]),
-    "purge": (_purge, ["--store"]),
+    "purge": (_purge, ["--store", "--republish", *_REPORTING]),
     "archive": (_archive, ["--store", "--days"]),
     "audit": (_audit, ["--store"]),
     "import": (_import, ["--store", "--snapshot"]),

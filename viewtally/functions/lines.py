@@ -32,16 +32,18 @@ def line_fields(line: ColumnOrName = "line") -> dict[str, Column]:
 
 
 def is_well_formed(line: ColumnOrName = "line") -> Column:
-    """Whether a line has four fields, a short enough domain and two signed 32-bit integers."""
+    """Whether a line is UTF-8 with four fields, a short enough domain and two 32-bit integers."""
     line, fields = as_column(line), line_fields(line)
     numbers_fit = fields["page_view_count"].isNotNull() & fields["bytes"].isNotNull()
-    return line.rlike(_SMALL_NUMBERS) | (line.rlike(_ANY_NUMBERS) & numbers_fit)
+    has_shape = line.rlike(_SMALL_NUMBERS) | (line.rlike(_ANY_NUMBERS) & numbers_fit)
+    return has_shape & F.is_valid_utf8(line)
 
 
 def malformation(line: ColumnOrName = "line") -> Column:
     """The first thing that is wrong with a line that is not well-formed."""
     return (
-        F.when(F.regexp_count(line, F.lit(" ")) != 3, "field_count")
+        F.when(~F.is_valid_utf8(line), "bad_encoding")
+        .when(F.regexp_count(line, F.lit(" ")) != 3, "field_count")
         .when(F.instr(line, " ") > MAX_DOMAIN_LENGTH + 1, "domain_too_long")
         .otherwise("bad_integer")
     )

@@ -32,12 +32,14 @@ def purge_blacklisted_pages(store: Store, blacklist: DataFrame | None = None) ->
     fact table lost and what it still holds.
     """
     blacklist = store.blacklist.read() if blacklist is None else blacklist
+    store.fact.recover()
     listed = only_blacklisted(store.fact.read(), blacklist)
     removed = materialize(hour_sizes(listed, "rows_removed", "views_removed"))
     _rewrite_without(store.fact, removed, blacklist)
 
     archive = store.archive.totals
     if archive.location.exists():
+        archive.recover()
         _rewrite_without(archive, only_blacklisted(archive.read(), blacklist), blacklist)
 
     left = hour_sizes(store.fact.read(), "rows_left", "views_left")

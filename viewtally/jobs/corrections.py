@@ -18,7 +18,7 @@ def reload_corrected_hours(store: Store, landing: Location | str) -> DataFrame:
 
     Returns every hour of the fact table with its size before and after, and its ``action``:
     ``replaced``, ``untouched``, or ``rejected`` or ``damaged``, in which cases the old rows stay.
-    Published reports and daily totals are left as they are.
+    Reports are left as they are; see :func:`viewtally.jobs.publish.republish_reports`.
     """
     ledger = store.live_ledger()
     editions = list_dumps(store.spark, landing).join(ledger, "file_name", "left_semi")

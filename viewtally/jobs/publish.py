@@ -52,6 +52,16 @@ def write_missing_reports(
     return publish_reports(store.rows(hours), hours, store.reports, form)
 
 
+def republish_reports(
+    store: Store, changed: DataFrame, form: ReportForm = top_pages_per_domain
+) -> DataFrame:
+    """Rewrite the existing reports of hours that a reload or a purge has changed. List them."""
+    reported = only_reports(list_files(store.spark, store.reports))
+    live = select_hours(reported, store.live_ledger(), changed)
+    hours = materialize(live.select(*HOUR_KEY))
+    return publish_reports(store.rows(hours), hours, store.reports, form)
+
+
 def refresh_stale_reports(store: Store, form: ReportForm = top_pages_per_domain) -> DataFrame:
     """Rewrite the reports that were published empty before their hour was loaded. List them."""
     published = list_files(store.spark, store.reports)

@@ -12,30 +12,33 @@ from viewtally.storage.scratch import materialize
 
 _HISTORY_DAYS = 7
 _TRAINING_DAYS = 3
-_PRIOR_VIEWS = 50
 
 
 def forecast_domain_traffic(fact: DataFrame, ledger: DataFrame) -> DataFrame:
     """Each domain's views in every loaded hour of the ledger's latest date, from earlier dates.
 
-    The forecast is the domain's level on that kind of day, weekday or weekend, times its median
-    for the hour of day once those levels are divided out. Medians shrug off news and outages.
-    ``baseline_views``, the plain hourly mean, is there to compare with.
+    The forecast is the product of three medians, which shrug off news and outages: the domain's
+    level on that kind of day, weekday or weekend; its views at that hour of day once levels are
+    divided out; and, damped, how far the day before strayed from both. ``baseline_views``, the
+    plain hourly mean, is there to compare with.
     """
-    is_test = clock.epoch_day() == latest_day(ledger)
-    past, baseline, level = F.col("past"), F.col("baseline_views"), F.col("level")
-    like_days = Window.partitionBy("domain", "weekend")
-    # Views added to both sides keep the level near 1 where there is little to go by.
-    observed = F.zeroifnull(F.sum(past).over(like_days)) + _PRIOR_VIEWS
-    expected = baseline * F.count(past).over(like_days) + _PRIOR_VIEWS
-    typical = F.median(past / level).over(Window.partitionBy("domain", "hour"))
+
+    def median(value: Column, *within: str) -> Column:
+        return F.median(value).over(Window.partitionBy("domain", *within))
+
+    age, one = latest_day(ledger) - clock.epoch_day(), F.lit(1.0)
+    past, ratio, level = F.col("past"), F.col("ratio"), F.col("level")
+    baseline = F.col("baseline_views")
+    typical = F.coalesce(median(past / level, "hour"), baseline)
+    drift = F.coalesce(median(F.when(age == 1, ratio / level)), one)
     return (
         domain_hours(fact, ledger)
-        .withColumns({"past": F.when(~is_test, F.col("views")), "weekend": clock.is_weekend()})
+        .withColumns({"past": F.when(age > 0, F.col("views")), "weekend": clock.is_weekend()})
         .withColumn("baseline_views", F.avg(past).over(Window.partitionBy("domain")))
-        .withColumn("level", observed / expected)
-        .withColumn("predicted_views", F.coalesce(typical, baseline) * level)
-        .where(is_test & (baseline > 0))
+        .withColumn("ratio", (past + 1) / (median(past, "hour") + 1))
+        .withColumn("level", F.coalesce(median(ratio, "weekend"), one))
+        .withColumn("predicted_views", level * typical * F.sqrt(drift))
+        .where((age == 0) & (baseline > 0))
         .withColumnRenamed("views", "actual_views")
         .select("domain", *HOUR_KEY, "actual_views", baseline, "predicted_views")
     )

@@ -1,5 +1,6 @@
 """Copying dumps from their source to a landing folder, on the executors."""
 
+import re
 import shutil
 import time
 from collections.abc import Callable, Iterator
@@ -12,29 +13,28 @@ from urllib.request import urlopen
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from viewtally.storage.location import Location
 from viewtally.storage.scratch import materialize
 
 Opener = Callable[[str, float], AbstractContextManager[BinaryIO]]
 
+_WEB_ADDRESS = r"\Ahttps?://"
 _STATUS = "file_name STRING, status STRING, attempts INT, error STRING"
 _CHUNK_BYTES = 1 << 20
 
 
-def is_web_address(url: str) -> bool:
-    return url.startswith(("http://", "https://"))
-
-
 def source_address(spark: SparkSession, source: Location | str) -> str:
     """A source's base address in a form that means the same on every executor."""
-    return str(source) if is_web_address(str(source)) else Location.resolve(spark, source).uri
+    source = str(source)
+    return source if re.match(_WEB_ADDRESS, source) else Location.resolve(spark, source).uri
 
 
 @contextmanager
 def open_url(url: str, timeout_seconds: float) -> Iterator[BinaryIO]:
     """Stream a web address or a file on shared storage."""
-    if not is_web_address(url):
+    if not re.match(_WEB_ADDRESS, url):
         with Location(url).open() as stream:
             yield stream
         return
@@ -47,7 +47,7 @@ def open_url(url: str, timeout_seconds: float) -> Iterator[BinaryIO]:
 
 @dataclass(frozen=True)
 class FetchPolicy:
-    """How patiently, and over how many connections at once, the source is asked."""
+    """How patiently a source is asked. ``connections`` spares a web source only."""
 
     attempts: int = 4
     wait_seconds: float = 15
@@ -69,14 +69,17 @@ def fetch_dumps(
     ``error``). No file stops the others, and an unfinished copy never bears a dump's name. The
     copying is done when this returns; using the result does not repeat it.
     """
-    landing = Location.resolve(manifest.sparkSession, landing).make_folder()
+    spark = manifest.sparkSession
+    landing = Location.resolve(spark, landing).make_folder()
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             yield copy_with_retries(dict(zip(batch.file_name, batch.url)), landing, policy)
 
-    shares = manifest.select("file_name", "url").repartition(policy.connections, "file_name")
-    return materialize(shares.mapInPandas(fetch, _STATUS))
+    tasks = max(spark.sparkContext.defaultParallelism, policy.connections)
+    lanes = F.when(F.col("url").rlike(_WEB_ADDRESS), policy.connections).otherwise(tasks)
+    shares = manifest.repartitionById(tasks, F.pmod(F.hash("file_name"), lanes))
+    return materialize(shares.select("file_name", "url").mapInPandas(fetch, _STATUS))
 
 
 def copy_with_retries(urls: dict[str, str], landing: Location, policy: FetchPolicy) -> pd.DataFrame:

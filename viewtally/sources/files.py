@@ -40,9 +40,9 @@ def read_named_files(
     """``file_name`` and ``line`` for every line of the named files. No other file is opened."""
     if not names:
         return spark.sql("SELECT '' AS file_name, '' AS line WHERE false")
-    lines = spark.read.text(str(folder), wholetext=whole_text)
-    named = lines.select(F.col("_metadata.file_name"), F.col("value").alias("line"))
-    return named.where(F.col("file_name").isin(*names))
+    folder = Location.resolve(spark, folder)
+    lines = spark.read.text([(folder / name).pattern for name in names], wholetext=whole_text)
+    return lines.select(F.col("_metadata.file_name"), F.col("value").alias("line"))
 
 
 def write_named_files(

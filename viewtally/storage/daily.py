@@ -37,6 +37,7 @@ class DailyTotals:
 
     def merge(self, fact: DataFrame, hours: DataFrame) -> None:
         """Add the fact rows of those ``hours`` that the table lacks, rewriting only their dates."""
+        self.totals.recover()
         offered = hours.select(*HOUR_KEY).distinct()
         unlisted = materialize(offered.join(self.hours.read(), HOUR_KEY, "left_anti"))
         dates = self.totals.partitions_of(unlisted)

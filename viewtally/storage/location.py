@@ -39,6 +39,11 @@ class Location:
     def __str__(self) -> str:
         return self.uri
 
+    @property
+    def pattern(self) -> str:
+        """The path for Spark's readers, which would take brackets and stars for wildcards."""
+        return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.uri)
+
     def exists(self) -> bool:
         system, path = self._connect()
         return system.get_file_info(path).type != fs.FileType.NotFound
@@ -54,6 +59,12 @@ class Location:
         system, path = self._connect()
         return system.get_file_info(fs.FileSelector(path, allow_not_found=True))
 
+    def files_below(self) -> list[str]:
+        """The relative paths of all files in the folder, at any depth."""
+        system, path = self._connect()
+        found = system.get_file_info(fs.FileSelector(path, recursive=True))
+        return [entry.path.removeprefix(path).lstrip("/") for entry in found if entry.is_file]
+
     def open(self) -> pa.NativeFile:
         """The file's bytes as a stream, not decompressed."""
         system, path = self._connect()
@@ -78,6 +89,14 @@ class Location:
             system.delete_file(unfinished)
             raise
 
+    def move_to(self, target: Location) -> None:
+        """Move to a free place on the same file system."""
+        if target.exists():
+            raise FileExistsError(target.uri)
+        (system, path), (_, new_path) = self._connect(), target._connect()
+        system.create_dir(new_path.rpartition("/")[0])
+        system.move(path, new_path)
+
     @contextmanager
     def temporary_folder(self, purpose: str) -> Iterator[Location]:
         """Make a uniquely named subfolder and remove it, and nothing else, when the block ends."""

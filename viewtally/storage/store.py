@@ -43,6 +43,7 @@ class Store:
 
         Writing twice adds nothing. Rows are not shuffled, so they should come grouped by hour.
         """
+        self.fact.recover()
         self.fact.replace_partitions(rows, hours)
 
     def record_loaded(self, files: DataFrame) -> None:

@@ -18,6 +18,8 @@ Partition = tuple[int, ...]
 VACANT = "_vacant"
 """Marks the single placeholder row of a partition that has lost all its rows."""
 
+_STAGING = ".spark-staging-"
+
 
 @dataclass(frozen=True)
 class Table:
@@ -78,9 +80,9 @@ class Table:
         No other partition is touched. Spark swaps the new files in only after every task has
         finished, so a lost executor harms nothing and ``rows`` may read from this table.
         """
-        earlier = {partition: self._file_names(partition) for partition in partitions}
+        earlier = {partition: _data_files(self._folder(partition)) for partition in partitions}
         self._write(self._conformed(rows), "overwrite")
-        self.vacate([p for p, names in earlier.items() if names and names == self._file_names(p)])
+        self.vacate([p for p, files in earlier.items() if files & _data_files(self._folder(p))])
 
     def upsert(self, rows: DataFrame, key: list[str], outdated: DataFrame | None = None) -> None:
         """Put ``rows`` in the place of the stored rows with the same ``key``.
@@ -88,11 +90,30 @@ class Table:
         ``outdated`` widens the keys to replace, and so can delete: it must list the keys and
         partition columns of ``rows`` and of all stored rows that are to go.
         """
+        self.recover()
         outdated = rows if outdated is None else outdated
         partitions = self.partitions_of(outdated)
         kept = self.read(partitions).join(outdated.select(*key), key, "left_anti")
         self.replace_partitions(kept.unionByName(self._conformed(rows)), partitions)
 
+    def recover(self) -> None:
+        """Complete the partition that an application was swapping in when it died.
+
+        Spark writes all new files to a staging folder and then, partition by partition, drops the
+        old ones and moves the new ones in. A partition caught between the two has its only copy in
+        that folder. Whoever rewrites a table from its own rows calls this before reading them.
+        """
+        names = (entry.base_name for entry in self.location.entries())
+        for name in (name for name in names if name.startswith(_STAGING)):
+            staging, write_id = self.location / name, name.removeprefix(_STAGING)
+            paths = staging.files_below()
+            if "_SUCCESS" not in paths:
+                continue
+            for path in (path for path in paths if path.endswith(".parquet")):
+                present = _data_files(self.location / path.rpartition("/")[0])
+                if all(write_id in file_name for file_name in present):
+                    (staging / path).move_to(self.location / path)
+
     def vacate(self, partitions: Sequence[Partition]) -> None:
         """Leave the given partitions without rows."""
         if not partitions:
@@ -117,9 +138,6 @@ class Table:
         parts = (f"{name}={value:d}" for name, value in zip(self.partition_by, partition))
         return self.location / "/".join(parts)
 
-    def _file_names(self, partition: Partition) -> set[str]:
-        return {entry.base_name for entry in self._folder(partition).entries()}
-
 
 class Editions:
     """Numbered editions of a table. An edition counts once it is complete and never changes."""
@@ -151,3 +169,7 @@ class Editions:
         self._table.replace_partitions(rows.withColumn("edition", F.lit(edition)), [(edition,)])
         with (self._published / str(edition)).create():
             pass
+
+
+def _data_files(folder: Location) -> set[str]:
+    return {entry.base_name for entry in folder.entries() if entry.extension == "parquet"}

@@ -36,6 +36,7 @@ class PageCatalogue(StreamJob):
         return viewed(stream)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        self.pages.recover()
         changes = self.log.changes(self.log.add(batch, batch_id), batch_id)
         sightings = changes.groupBy(*PAGE_KEY, F.col("hour_views").alias("peak_views")).agg(
             F.pmod(F.xxhash64(*PAGE_KEY), F.lit(_BUCKETS)).cast("int").alias("bucket"),

@@ -36,6 +36,7 @@ class AttentionSpells(StreamJob):
         return viewed(stream)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        self.spells.recover()
         if not self.changes.has(batch_id):
             self.changes.publish(self._changes(self.log.add(batch, batch_id), batch_id), batch_id)
         changes = self.changes.read(batch_id)

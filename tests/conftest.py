@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.odd_snapshot import write_empty_snapshot, write_odd_snapshot
+from tests.snapshots import write_empty_snapshot, write_odd_snapshot, write_patterned_snapshot
 from viewtally.session import build_session
 from viewtally.sources.snapshot import Snapshot
 from viewtally.storage.store import Store
@@ -30,8 +30,14 @@ def sample_folder() -> str:
 
 
 @pytest.fixture(scope="session")
-def sample(spark, sample_folder) -> Snapshot:
-    return Snapshot(spark, sample_folder)
+def patterned_folder(tmp_path_factory) -> str:
+    return write_patterned_snapshot(tmp_path_factory.mktemp("patterned"))
+
+
+@pytest.fixture(params=["sample_folder", "patterned_folder"])
+def sample(spark, request) -> Snapshot:
+    """Traffic that there is something to learn from."""
+    return Snapshot(spark, request.getfixturevalue(request.param))
 
 
 @pytest.fixture(scope="session")

@@ -1,10 +1,11 @@
-"""A small snapshot full of awkward rows, and one without any. All is made up for the tests."""
+"""Small snapshots made up for the tests: empty, full of awkward rows, or with planted patterns."""
 
 import json
 import random
 from datetime import datetime, timedelta
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 
@@ -18,7 +19,8 @@ DOMAINS = ["en", "en.m", "en.m.m.b", "en.mu", "m", "m.m", "", "EN", 'q,"x', None
 PAGES = [
     *("Home", "Alpha", "alpha", "", "\\N", "null", '"Open', '"Quoted"', "A\\B", "Köln,_Dom"),
     *("tab\there", " padded ", "two\nlines", "carriage\rreturn", "🦉", "～", "x" * 3000),
-    *("Café", "Café", "Caf%C3%A9", "caf%c3%a9", "100%", "%FF", "A+B", "A%20B", "%2541"),
+    *("Café", "Cafe\N{COMBINING ACUTE ACCENT}", "Caf%C3%A9", "caf%c3%a9"),
+    *("100%", "%FF", "A+B", "A%20B", "%2541"),
     *("Forum:Help", "Forum:", ":Lead", "Mars:_A_History", "a:b:c", "ΟΔΟΣ_Σ", "İzmir_İzmir", None),
     *(f"Tail_{number}" for number in range(30)),
 ]
@@ -62,6 +64,38 @@ def write_odd_snapshot(folder: Path) -> str:
     )
 
 
+def write_patterned_snapshot(folder: Path) -> str:
+    """Pages in three daily rhythms with quieter weekends, flat robot pages, and some awkward rows.
+
+    The title of a page that people read starts with the hour at which its rhythm peaks.
+    """
+    rng, offsets = np.random.default_rng(11), np.arange(HOURS + 20)
+    hours = [hour_at(int(offset), START) for offset in offsets]
+    weekly = np.array([0.6 if date in (20240303, 20240309, 20240310) else 1 for date, _ in hours])
+    rates = {("en", f"tools/{n}.php"): np.full(len(hours), 8 / n) for n in range(1, 61)}
+    robots = [f"{domain} {page}" for domain, page in rates]
+    for n in range(1, 241):
+        peak = 8 * (n % 3)
+        rhythm = 1 + 0.8 * np.cos((offsets + START.hour - peak) * np.pi / 12)
+        rates[["en", ""][n % 2], f"{peak}_Köln,_🦉_{n}"] = 3000 / n**2.2 * rhythm * weekly
+    rows = [
+        (*hour, *page, int(count))
+        for page, rate in rates.items()
+        for hour, count in zip(hours, rng.poisson(rate + 0.02))
+        if count
+    ]
+    uncounted = [(None, "A", 500), ("en", None, 500), ("en", "A", None), ("en", "A", -500)]
+    rows += rows[::97] + [(*hour, *row) for hour in hours for row in uncounted]
+    return _write(
+        folder,
+        {
+            "main_page_view": rows,
+            "file_track": [(dump_name(*hour), *hour) for hour in hours[:50] + hours[53:]],
+            "blacklist_lines": list(enumerate([*robots, *robots[:3], "", "no entry here"])),
+        },
+    )
+
+
 def _fact(rng: random.Random) -> list[tuple]:
     rows = []
     for offset in set(range(HOURS)) - {4, 5, 60, 171}:

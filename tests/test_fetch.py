@@ -4,8 +4,9 @@ from types import SimpleNamespace
 from urllib.error import HTTPError, URLError
 
 import pytest
+from pyspark import TaskContext
 
-from tests.helpers import bag, dump_name, frame, write_dump
+from tests.helpers import bag, dump_name, frame, hour_at, write_dump
 from viewtally import schemas
 from viewtally.plans.pending import dump_manifest
 from viewtally.sources import fetch
@@ -28,6 +29,17 @@ def test_dumps_land_byte_for_byte_and_missing_ones_stop_nothing(spark, tmp_path,
     assert {path.name: path.read_bytes() for path in landing.iterdir()} == {original.name: content}
 
 
+def test_a_web_source_is_asked_by_no_more_tasks_than_allowed(spark, landing):
+    def task_number_as_content(_url, _timeout):
+        return io.BytesIO(b"%d" % TaskContext.get().partitionId())
+
+    slots = frame(spark, schemas.HOURS, map(hour_at, range(48)))
+    policy = FetchPolicy(connections=3, opener=task_number_as_content)
+    statuses = fetch_dumps(dump_manifest(slots, "https://dumps.example/"), landing, policy)
+    assert bag(statuses, "status") == {("fetched",): 48}
+    assert len({path.read_bytes() for path in landing.iterdir()}) == 3
+
+
 def response(body: bytes, announced: int) -> HTTPResponse:
     """A made-up web response, parsed by the real client from bytes in memory."""
     wire = io.BytesIO(b"HTTP/1.1 200 OK\r\nContent-Length: %d\r\n\r\n%s" % (announced, body))

@@ -124,15 +124,15 @@ def test_stories_are_exact(spark, request, data, tile_pages):
 @pytest.mark.parametrize("tile_pages", [4096, 32])
 def test_similar_pages_are_true_matches_and_few_are_missed(sample, tile_pages):
     _, row, correlation = busy_series(sample.folder)
-    possible = np.minimum((correlation >= 0.9).sum(axis=1) - 1, 5).sum()
+    possible = np.minimum((correlation >= 0.9).sum(axis=1) - 1, 5)
 
     found = approx_similar_pages(sample.fact, sample.ledger, tile_pages=tile_pages).collect()
 
     for match in found:
         assert match[:2] != match[2:4] and match.correlation >= 0.9
         assert match.correlation == pytest.approx(correlation[row[match[:2]], row[match[2:4]]])
-    assert len({match[:4] for match in found}) == len(found) >= 0.9 * possible
-    assert max(Counter(match[:2] for match in found).values()) == 5
+    assert len({match[:4] for match in found}) == len(found) >= 0.9 * possible.sum()
+    assert max(Counter(match[:2] for match in found).values()) == possible.max()
 
 
 def test_a_crowd_of_equal_series_gets_five_matches_each(spark):

@@ -19,6 +19,7 @@ from viewtally.models.imputation import impute_missing_hours
 from viewtally.models.popularity import fit_popularity_law
 from viewtally.models.rhythms import cluster_page_rhythms
 from viewtally.models.robots import estimate_human_views, top_pages_without_robots
+from viewtally.sources.snapshot import Snapshot
 
 
 def area_under_curve(labels: pd.Series, scores: pd.Series) -> float:
@@ -137,6 +138,12 @@ def test_clusters_are_tight_and_settled(sample):
     assert ((profiles - centres[own]) ** 2).sum() <= 0.55 * spread
 
 
+def test_no_cluster_mixes_planted_rhythms(spark, patterned_folder):
+    found = QUERIES["cluster_page_rhythms"](spark, patterned_folder).toPandas()
+    rhythm = found.page.str.extract(r"(\d+|tools)", expand=False)
+    assert rhythm.nunique() == 4 and (rhythm.groupby(found.cluster).nunique() == 1).all()
+
+
 def test_gaps_in_traffic_that_follows_the_model_are_filled_exactly(spark):
     def views(offset):
         return (1 + offset // 24) * (3 + offset % 24)
@@ -154,6 +161,12 @@ def test_gaps_in_traffic_that_follows_the_model_are_filled_exactly(spark):
     assert {row[:3]: row.estimated_views for row in found.collect()} == pytest.approx(expected)
 
 
+def test_an_unbroken_ledger_leaves_nothing_to_fill(spark):
+    hours = [hour_at(0), hour_at(1)]
+    fact = fact_of(spark, [(*hour, "en", "A", 1) for hour in hours])
+    assert impute_missing_hours(fact, ledger_of(spark, hours)).collect() == []
+
+
 def test_gap_estimates_are_those_of_a_poisson_regression(sample):
     found = impute_missing_hours(sample.fact, sample.ledger).toPandas()
     totals = "SELECT domain, date, hour, sum(views)::INT AS views FROM loaded_hourly GROUP BY ALL"
@@ -214,6 +227,14 @@ def test_robots_are_taken_out_of_pages_and_people_are_left_in(spark):
     assert (leaders.sort_index().values == pd.DataFrame(humans).idxmax(axis=1)).mean() >= 0.9
 
 
+def test_planted_robots_are_found_without_a_blacklist(spark, patterned_folder):
+    tables = Snapshot(spark, patterned_folder)
+    estimates = estimate_human_views(tables.fact, tables.ledger, blacklist_of(spark)).toPandas()
+    busy = estimates.groupby("page")[["views", "human_views"]].sum().query("views >= 500")
+    mostly_automated = busy.index[busy.human_views < busy.views / 2]
+    assert set(mostly_automated) == {"tools/1.php", "tools/2.php", "tools/3.php"}
+
+
 @pytest.mark.parametrize(
     ("name", "column", "highest"),
     [

@@ -41,6 +41,7 @@ def test_a_large_blacklist_is_salted_instead_of_broadcast(spark, sample_folder,
         "traffic_concentration",
         "domain_traffic_drops",
         "page_view_spikes",
+        "flat_traffic_suspects",
         "top_title_words",
         "approx_heavy_pages",
         "fit_popularity_law",

@@ -1,9 +1,10 @@
 import json
 from datetime import datetime
+from functools import partial
 
 import pytest
 
-from tests.helpers import bag, files_under, frame, local_path, write_dump
+from tests.helpers import bag, dump_name, files_under, frame, local_path, write_dump
 from viewtally import schemas
 from viewtally.cli import main
 from viewtally.jobs.ingest import OnMalformed, UnsoundDumpError
@@ -84,6 +85,19 @@ def test_a_failed_run_clears_its_landing_folder_and_nothing_else(spark, store, m
     assert files_under(mirror) == source_files
 
 
+def test_a_backfill_keeps_the_waves_that_it_finished(spark, store, mirror):
+    request = single_request(spark, ACROSS_MIDNIGHT)
+    run = partial(run_reports, request, mirror, store, fetch_policy=NO_WAIT, dumps_per_wave=2)
+    (mirror / "2021/2021-05" / dump_name(20210531, 23)).write_text("no archive, on purpose")
+    assert bag(run(), "hour", "load_status") == bag(
+        [(22, "loaded"), (23, "damaged"), (0, "loaded"), (1, "rejected"), (2, "missing")]
+    )
+    write_dump(mirror / "2021/2021-05", 20210531, 23, [])
+    with pytest.raises(UnsoundDumpError):
+        run(on_malformed=OnMalformed.FAIL, dumps_per_wave=1)
+    assert bag(store.ledger.read(), "hour") == bag([(22,), (23,), (0,)])
+
+
 def test_the_blacklist_is_seeded_only_while_it_is_empty(spark, tmp_path, blacklist_file):
     store = Store(spark, tmp_path / "fresh")
     prepare_store(store, blacklist_file)
@@ -93,11 +107,16 @@ def test_the_blacklist_is_seeded_only_while_it_is_empty(spark, tmp_path, blackli
     assert bag(store.refused_entries.read()) == {("no entry here",): 1}
 
 
-def test_the_command_line_runs_jobs_and_queries(spark, tmp_path, mirror, blacklist_file, capsys):
+@pytest.fixture
+def command(spark, tmp_path, capsys):
     def command(*words) -> str:
         main([*map(str, words), "--store", str(tmp_path / "store")], spark)
         return capsys.readouterr().out
 
+    return command
+
+
+def test_the_command_line_runs_jobs_and_queries(command, tmp_path, mirror, blacklist_file):
     request = ["--source", mirror, "--request", ACROSS_MIDNIGHT]
     assert "2021/2021-06/pageviews-20210601-020000.gz" in command("plan", *request)
     assert "written" in command("run", *request, "--wait-seconds", 0, "--form", "short", "--top", 1)
@@ -111,3 +130,14 @@ def test_the_command_line_runs_jobs_and_queries(spark, tmp_path, mirror, blackli
     assert "ledger_without_rows" in command("audit")
     with pytest.raises(SystemExit, match="missing_field"):
         command("run", "--source", mirror, "--request", '{"end_hour": 1}')
+
+
+def test_the_command_line_loads_corrects_and_archives(command, mirror):
+    may, june = sorted((mirror / "2021").iterdir())
+    assert "loaded" in command("ingest", "--landing", may)
+    assert "rejected" in command("watch", "--landing", june)
+    assert "replaced" in command("reload", "--landing", may, "--republish")
+    assert "|20210531|archive|" in command("archive", "--days", 1)
+    assert "replaced" not in command("reload", "--landing", may)
+    request = ["--source", mirror, "--request", ACROSS_MIDNIGHT, "--attempts", 1]
+    assert "|already_loaded|archived " in command("run", *request)

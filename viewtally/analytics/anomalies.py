@@ -4,9 +4,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewtally.functions import clock
-from viewtally.operators.joins import calendar_sized
-from viewtally.operators.views import domain_hours, total_views, viewed, views_by
+from viewtally.operators.joins import calendar_sized, join_lookup
+from viewtally.operators.views import (
+    domain_hours,
+    total_views,
+    viewed,
+    views_by,
+    views_by_hour_of_day,
+)
 from viewtally.schemas import HOUR_KEY, PAGE_KEY
+from viewtally.storage.scratch import materialize
 
 
 def page_view_spikes(
@@ -31,8 +38,12 @@ def page_view_spikes(
     )
     lookback = Window.partitionBy(*PAGE_KEY).orderBy("epoch_hour").rangeBetween(-lookback_hours, -1)
     views, earlier, loaded = F.col("views"), F.col("earlier"), F.col("loaded")
+    rows = viewed(fact, ledger)
+    # Few pages ever reach the minimum, and only their history has to be put in order.
+    busy = views_by(rows, *HOUR_KEY, *PAGE_KEY).where(views >= min_views).select(*PAGE_KEY)
+    theirs = join_lookup(rows, materialize(busy.distinct()), PAGE_KEY, "left_semi")
     return (
-        views_by(viewed(fact, ledger), *HOUR_KEY, *PAGE_KEY)
+        views_by(theirs, *HOUR_KEY, *PAGE_KEY)
         .withColumn("epoch_hour", clock.epoch_hour())
         .withColumn("earlier", F.zeroifnull(F.sum(views).over(lookback)))
         .join(calendar_sized(judged), "epoch_hour")
@@ -61,20 +72,16 @@ def flat_traffic_suspects(
     fact: DataFrame, ledger: DataFrame, min_views: int = 500, max_swing: float = 2
 ) -> DataFrame:
     """Busy pages whose best hour of day draws at most ``max_swing`` times their worst."""
-    loaded = ledger.groupBy("hour").agg(F.count("*").alias("loaded"))
-    mean = F.col("views") / F.col("loaded")
+    loaded = dict(ledger.groupBy("hour").count().collect())
+    counts = F.lit([loaded.get(hour, 0) for hour in range(clock.HOURS_PER_DAY)])
+    # An hour of day that was never loaded has a null mean, which minimum and maximum skip.
+    means = F.zip_with("hours", counts, lambda views, count: F.try_divide(views, count))
     return (
-        views_by(viewed(fact, ledger), *PAGE_KEY, "hour")
-        .join(calendar_sized(loaded), "hour")
+        viewed(fact, ledger)
         .groupBy(*PAGE_KEY)
-        .agg(
-            total_views(),
-            F.min(mean).alias("low_mean"),
-            F.max(mean).alias("high_mean"),
-            F.count("*").alias("hours_of_day"),
-        )
-        .where(F.col("hours_of_day") == loaded.count())
+        .agg(total_views(), views_by_hour_of_day().alias("hours"))
         .where(F.col("views") >= min_views)
+        .withColumns({"low_mean": F.array_min(means), "high_mean": F.array_max(means)})
         .where(F.col("high_mean") <= max_swing * F.col("low_mean"))
-        .drop("hours_of_day")
+        .drop("hours")
     )

@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewtally.functions.titles import canonical_title, namespace_of, title_words
+from viewtally.operators.joins import join_lookup
 from viewtally.operators.ranking import REPORT_SIZE, top_k
 from viewtally.operators.views import total_views, viewed, views_by
 from viewtally.schemas import PAGE_KEY
+from viewtally.storage.scratch import materialize
 
 
 def canonical_title_totals(fact: DataFrame) -> DataFrame:
@@ -26,16 +28,16 @@ def canonical_title_totals(fact: DataFrame) -> DataFrame:
 
 def namespace_traffic(fact: DataFrame) -> DataFrame:
     """Each domain's daily pages, views and share by title prefix, such as ``Forum``."""
-    rows, group = viewed(fact), ["date", "domain"]
-    namespaces = (
-        views_by(rows, *group, "page")
+    group = ["date", "domain"]
+    namespaces = materialize(
+        views_by(viewed(fact), *group, "page")
         .groupBy(*group, namespace_of().alias("namespace"))
         .agg(F.count("*").alias("pages"), total_views())
     )
     # Any title can bring a prefix of its own, so a domain's namespaces are too many for a window.
-    domains = rows.groupBy(*group).agg(total_views("domain_views"))
+    domains = namespaces.groupBy(*group).agg(total_views("domain_views"))
     share = (F.col("views") / F.col("domain_views")).alias("share")
-    return namespaces.join(domains, group).select(*group, "namespace", "pages", "views", share)
+    return join_lookup(namespaces, domains, group, "inner").select(*namespaces.columns, share)
 
 
 def top_title_words(fact: DataFrame, k: int = REPORT_SIZE) -> DataFrame:

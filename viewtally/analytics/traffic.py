@@ -23,22 +23,36 @@ _WEEK_DAYS = 7
 def traffic_rollup(fact: DataFrame) -> DataFrame:
     """Views and exact distinct pages by hour, by day and overall, per domain and for all.
 
-    A page belongs to one domain, so page counts add up across domains. They do not add up across
-    time, which is why there is one deduplication per time span rather than one per level.
+    Each hour of a page is marked if it is the page's first of that day, and if it is its first of
+    all. Every level's distinct pages are then a plain sum of marks, without a pass of their own.
     """
-
-    def levels(span: list[str], per_domain: str, overall: str) -> DataFrame:
-        pages = views_by(viewed(fact), *span, *PAGE_KEY)
-        domains = pages.groupBy(*span, "domain").agg(total_views(), F.count("*").alias("pages"))
-        level = F.when(F.grouping("domain") == 0, per_domain).otherwise(overall)
-        return domains.groupingSets([[*span, "domain"], span], *span, "domain").agg(
-            level.alias("level"), total_views(), F.sum("pages").alias("pages")
+    rows, mask = viewed(fact), F.col("mask")
+    earlier_hours = mask.bitwiseAND(clock.hour_bit() - 1)
+    opens_day = earlier_hours == 0
+    marks = (
+        rows.groupBy("date", *PAGE_KEY)
+        .agg(F.bit_or(clock.hour_bit()).alias("mask"))
+        .withColumn("first_date", F.min("date").over(Window.partitionBy(*PAGE_KEY)))
+        .withColumn("hour", clock.every_hour_of_day())
+        .where(clock.has_hour(mask))
+        .groupBy(*HOUR_KEY, "domain")
+        .agg(
+            F.count("*").alias("in_hour"),
+            F.count_if(opens_day).alias("first_in_day"),
+            F.count_if(opens_day & (F.col("date") == F.col("first_date"))).alias("first_of_all"),
         )
-
+    )
+    cells = views_by(rows, *HOUR_KEY, "domain").unionByName(marks, allowMissingColumns=True)
+    sums = (F.sum(name).alias(name) for name in ("in_hour", "first_in_day", "first_of_all"))
+    by_date, by_hour, by_domain = (F.col(name).isNotNull() for name in (*HOUR_KEY, "domain"))
+    span = F.when(by_hour, "hour").when(by_date, "day")
+    level = F.concat_ws("_", span, F.when(by_domain, "domain").when(~by_date, "total"))
+    pages = F.when(by_hour, F.col("in_hour")).when(by_date, F.col("first_in_day"))
+    levels = [[*time, *place] for time in (HOUR_KEY, ["date"], []) for place in (["domain"], [])]
     return (
-        levels(HOUR_KEY, "hour_domain", "hour")
-        .unionByName(levels(["date"], "day_domain", "day"), allowMissingColumns=True)
-        .unionByName(levels([], "domain", "total"), allowMissingColumns=True)
+        cells.groupingSets(levels, *HOUR_KEY, "domain")
+        .agg(total_views(), *sums)
+        .withColumns({"level": level, "pages": pages.otherwise(F.col("first_of_all"))})
         .select("level", *HOUR_KEY, "domain", "views", "pages")
     )
 

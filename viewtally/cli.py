@@ -1,6 +1,7 @@
 """The command line: one subcommand per job, each printing or saving the table that it returns."""
 
 import inspect
+import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import datetime
@@ -24,7 +25,6 @@ from viewtally.plans.requests import requested_hours, resolve_ranges, single_req
 from viewtally.session import build_session
 from viewtally.sources.blacklist import read_blacklist
 from viewtally.sources.fetch import FetchPolicy
-from viewtally.sources.files import list_files
 from viewtally.sources.snapshot import Snapshot
 from viewtally.storage.store import Store
 from viewtally.streaming.ingest import stream_ingest
@@ -76,8 +76,7 @@ def _run(spark: SparkSession, args: Namespace) -> DataFrame:
 def _plan(spark: SparkSession, args: Namespace) -> DataFrame:
     """Show what a run would fetch and write."""
     store, slots = Store(spark, args.store), requested_hours(resolve_ranges(_requests(spark, args)))
-    published = list_files(spark, store.reports)
-    return plan_pending_work(slots, args.source, store.ledger.read(), published)
+    return plan_pending_work(slots, args.source, store.ledger.read(), store.report_files())
 
 
 def _ingest(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -130,7 +129,7 @@ def _archive(spark: SparkSession, args: Namespace) -> DataFrame:
 def _audit(spark: SparkSession, args: Namespace) -> DataFrame:
     """Reconcile fact table, ledger and reports for the hours that are not archived."""
     store = Store(spark, args.store)
-    findings = audit_store(store.fact.read(), store.ledger.read(), list_files(spark, store.reports))
+    findings = audit_store(store.fact.read(), store.ledger.read(), store.report_files())
     return findings.join(store.archive.hours.read(), schemas.HOUR_KEY, "left_anti")
 
 
@@ -179,6 +178,8 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], DataFrame], list[
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("viewtally").setLevel(logging.INFO)
     result = args.handler(spark or build_session(), args)
     if args.out:
         result.write.parquet(args.out)

@@ -51,7 +51,7 @@ def canonical_title(page: ColumnOrName = "page") -> Column:
         return pages.map(_canonical, na_action="ignore")
 
     # Text below U+0300, the first combining mark, is always in form NFC.
-    needs_work = page.rlike(r"%|[^\x00-˿]")
+    needs_work = page.rlike(r"%|[^\x00-\x{2FF}]")
     return F.coalesce(canonical(F.when(needs_work, page)), F.replace(page, F.lit(" "), F.lit("_")))
 
 

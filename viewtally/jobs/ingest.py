@@ -1,5 +1,6 @@
 """Loading landed dumps into the fact table, each exactly once and whole or not at all."""
 
+import logging
 from enum import StrEnum
 
 from pyspark.sql import DataFrame
@@ -17,6 +18,8 @@ from viewtally.storage.store import Store
 
 LINES_PER_TASK = 2_000_000
 
+_log = logging.getLogger(__name__)
+
 
 class OnMalformed(StrEnum):
     """What a malformed line costs."""
@@ -26,7 +29,7 @@ class OnMalformed(StrEnum):
     QUARANTINE = "quarantine"
     """The line goes to the quarantine table and the rest of its dump is loaded."""
     FAIL = "fail"
-    """The job raises :class:`UnsoundDumpError` before it has stored anything."""
+    """The job raises :class:`UnsoundDumpError` before it stores any of the landed dumps."""
 
 
 class UnsoundDumpError(Exception):
@@ -69,10 +72,11 @@ def judge_dumps(dumps: DataFrame, landing: Location | str, on_malformed: OnMalfo
             "file_name", *HOUR_KEY, status.alias("status"), "total_lines", "malformed_lines"
         )
     )
-    if on_malformed is OnMalformed.FAIL:
-        unsound = outcomes.where(F.col("status") != "loaded").orderBy("file_name").first()
-        if unsound:
-            raise UnsoundDumpError(f"{unsound.file_name} is {unsound.status}; nothing was loaded.")
+    if unsound := sorted(outcomes.where(F.col("status") != "loaded").collect()):
+        verdicts = ", ".join(f"{dump.file_name} is {dump.status}" for dump in unsound)
+        if on_malformed is OnMalformed.FAIL:
+            raise UnsoundDumpError(verdicts)
+        _log.warning("Not loading %d dumps: %s.", len(unsound), verdicts)
     return outcomes
 
 
@@ -85,6 +89,7 @@ def store_dumps(store: Store, landing: Location | str, accepted: DataFrame) -> b
     if not dumps:
         return False
     hours = [(dump.date, dump.hour) for dump in dumps]
+    _log.info("Storing %d lines of %d dumps.", sum(dump.total_lines for dump in dumps), len(dumps))
 
     lines = read_dump_lines(store.spark, landing, [dump.file_name for dump in dumps])
     if max(dump.total_lines for dump in dumps) > LINES_PER_TASK:
@@ -125,3 +130,10 @@ def account_for_lines(store: Store, outcomes: DataFrame) -> DataFrame:
         .fillna({"quarantined_lines": 0, "in_ledger": False})
         .withColumn("blacklisted_lines", F.when(F.col("status") == "loaded", rest).otherwise(0))
     )
+
+
+def describe_ledger(store: Store, outcomes: DataFrame) -> DataFrame:
+    """Every ledger row with the size of its hour, and whether ``outcomes`` is what loaded it."""
+    latest = outcomes.select("file_name", (F.col("status") == "loaded").alias("newly_loaded"))
+    ledger = store.ledger.read().join(latest, "file_name", "left").fillna(False)
+    return with_hour_sizes(ledger, store.fact.read(), "stored_rows", "stored_views")

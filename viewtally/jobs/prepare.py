@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from viewtally.functions.names import dump_name
 from viewtally.schemas import HOUR_KEY
 from viewtally.sources.blacklist import is_entry, parse_blacklist, read_blacklist_lines
 from viewtally.storage.location import Location
@@ -49,3 +50,9 @@ def import_tables(
     if ledger is not None:
         store.record_loaded(ledger)
     return store
+
+
+def adopt_stored_hours(store: Store) -> None:
+    """Record every hour that has rows as loaded, for a fact table that came without a ledger."""
+    hours = store.fact.read().select(*HOUR_KEY).distinct()
+    store.record_loaded(hours.withColumn("file_name", dump_name()))

@@ -9,8 +9,7 @@ from viewtally.operators.hours import select_hours
 from viewtally.operators.reports import page_totals, top_pages_per_domain
 from viewtally.plans.pending import pending_reports
 from viewtally.schemas import HOUR_KEY
-from viewtally.sources.files import list_files
-from viewtally.sources.reports import HEADER_BYTES, only_reports, write_reports
+from viewtally.sources.reports import HEADER_BYTES, only_reports, read_reports, write_reports
 from viewtally.storage.location import Location
 from viewtally.storage.scratch import materialize
 from viewtally.storage.store import Store
@@ -48,7 +47,7 @@ def write_missing_reports(
     store: Store, slots: DataFrame, form: ReportForm = top_pages_per_domain
 ) -> DataFrame:
     """Give each loaded hour among ``slots`` a report unless it has one. List the new files."""
-    hours = unreported_hours(slots, store.live_ledger(), list_files(store.spark, store.reports))
+    hours = unreported_hours(slots, store.live_ledger(), store.report_files())
     return publish_reports(store.rows(hours), hours, store.reports, form)
 
 
@@ -56,14 +55,17 @@ def republish_reports(
     store: Store, changed: DataFrame, form: ReportForm = top_pages_per_domain
 ) -> DataFrame:
     """Rewrite the existing reports of hours that a reload or a purge has changed. List them."""
-    reported = only_reports(list_files(store.spark, store.reports))
-    live = select_hours(reported, store.live_ledger(), changed)
-    hours = materialize(live.select(*HOUR_KEY))
+    reported = only_reports(store.report_files()).select(*HOUR_KEY)
+    hours = materialize(select_hours(reported, store.live_ledger(), changed))
     return publish_reports(store.rows(hours), hours, store.reports, form)
 
 
 def refresh_stale_reports(store: Store, form: ReportForm = top_pages_per_domain) -> DataFrame:
     """Rewrite the reports that were published empty before their hour was loaded. List them."""
-    published = list_files(store.spark, store.reports)
-    hours = stale_hours(store.fact.read(), store.live_ledger(), published)
+    hours = stale_hours(store.fact.read(), store.live_ledger(), store.report_files())
     return publish_reports(store.rows(hours), hours, store.reports, form)
+
+
+def read_published(store: Store) -> DataFrame:
+    """The data rows of all the store's reports, as their files hold them."""
+    return read_reports(only_reports(store.report_files()), store.reports)

@@ -7,13 +7,11 @@ folder, so its outcome can be seen before it is let loose on a live store.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewtally.functions.names import dump_name
 from viewtally.jobs import blacklist, corrections, publish, retention
-from viewtally.jobs.prepare import import_tables
+from viewtally.jobs.prepare import adopt_stored_hours, import_tables
 from viewtally.operators.blacklist import drop_blacklisted
 from viewtally.operators.pageviews import line_counts, only_dumps
 from viewtally.plans.requests import requested_hours, resolve_ranges
-from viewtally.schemas import HOUR_KEY
 from viewtally.sources.reports import read_report_records, read_reports
 from viewtally.sources.snapshot import Snapshot
 from viewtally.storage.daily import DailyTotals
@@ -71,9 +69,9 @@ def purge_blacklisted_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 def archive_old_hours(spark: SparkSession, folder: str) -> DataFrame:
     """Apply retention, taking every stored hour as loaded; return each date's tier and size."""
-    fact = Snapshot(spark, folder).fact
-    ledger = fact.select(*HOUR_KEY).distinct().withColumn("file_name", dump_name())
-    return retention.archive_old_hours(import_tables(_new_store(spark), fact, ledger))
+    store = import_tables(_new_store(spark), Snapshot(spark, folder).fact)
+    adopt_stored_hours(store)
+    return retention.archive_old_hours(store)
 
 
 def _new_store(spark: SparkSession) -> Store:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewtally.functions import clock
+from viewtally.operators.hours import select_hours
 from viewtally.schemas import HOUR_KEY
 from viewtally.storage.scratch import materialize
 from viewtally.storage.store import Store
@@ -20,13 +21,14 @@ def archive_old_hours(store: Store, hourly_days: int = HOURLY_DAYS) -> DataFrame
     """
     if hourly_days < 1:
         raise ValueError("At least the latest date must keep its hourly rows.")
-    stored = store.fact.read().select(*HOUR_KEY).distinct()
-    committed = materialize(stored.join(store.ledger.read(), HOUR_KEY, "left_semi"))
+    store.fact.recover()
+    ledger = store.ledger.read()
+    committed = materialize(select_hours(store.fact.read().select(*HOUR_KEY).distinct(), ledger))
     latest = committed.agg(F.max(clock.epoch_day())).first()[0]
     if latest is not None:
-        old = committed.where(clock.epoch_day() <= latest - hourly_days)
-        partitions = store.fact.partitions_of(old)
-        store.archive.merge(store.fact.read(partitions), old)
+        is_old = clock.epoch_day() <= latest - hourly_days
+        partitions = store.fact.partitions_of(committed.where(is_old))
+        store.archive.merge(store.fact.read(partitions), ledger.where(is_old))
         store.fact.vacate(partitions)
     return _tier_sizes(store)
 

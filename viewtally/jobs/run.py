@@ -1,23 +1,26 @@
 """The whole job: requests in, missing hours loaded, missing reports written."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewtally.functions.names import dump_hour
 from viewtally.jobs.ingest import OnMalformed, ingest
 from viewtally.jobs.prepare import prepare_store
 from viewtally.jobs.publish import ReportForm, write_missing_reports
+from viewtally.operators.pageviews import with_file_hour
 from viewtally.operators.reports import top_pages_per_domain
-from viewtally.plans.pending import dump_manifest, pending_files
+from viewtally.plans.pending import dump_manifest, in_waves, pending_files
 from viewtally.plans.requests import requested_hours, resolve_ranges
 from viewtally.schemas import HOUR_KEY
 from viewtally.sources.fetch import FetchPolicy, fetch_dumps, source_address
-from viewtally.sources.files import list_files
 from viewtally.sources.reports import only_reports, read_reports
 from viewtally.storage.location import Location
 from viewtally.storage.scratch import materialize, shared_folder
 from viewtally.storage.store import Store
 
+DUMPS_PER_WAVE = 2000
+
 
 def run_reports(
     requests: DataFrame,
@@ -28,12 +31,14 @@ def run_reports(
     form: ReportForm = top_pages_per_domain,
     on_malformed: OnMalformed = OnMalformed.REJECT,
     fetch_policy: FetchPolicy = FetchPolicy(),
+    dumps_per_wave: int = DUMPS_PER_WAVE,
 ) -> DataFrame:
     """Serve a table of requests and return what became of each requested hour.
 
     Invalid requests go to ``store.refused_requests`` with their reason. Dumps that the ledger
-    lacks are fetched from ``source``, a web address or a folder, into a landing folder that lives
-    only as long as this run. Running the same requests again loads and writes nothing.
+    lacks are fetched from ``source``, a web address or a folder, and loaded in waves. Each wave has
+    its own short-lived landing folder and its own commit, so a backfill of years needs bounded
+    scratch space and keeps its progress. Running the same requests again loads and writes nothing.
 
     ``load_status`` is ``already_loaded``, ``loaded``, or the reason why not: ``missing``,
     ``failed``, ``damaged`` or ``rejected``. ``report_status`` is ``exists``, ``written``,
@@ -47,23 +52,27 @@ def run_reports(
     slots = materialize(requested_hours(ranges))
 
     manifest = dump_manifest(slots, source_address(spark, source))
-    with shared_folder(spark).temporary_folder("fetched") as landing:
-        fetches = fetch_dumps(pending_files(manifest, store.ledger.read()), landing, fetch_policy)
-        loads = ingest(store, landing, on_malformed)
+    statuses = [
+        _fetch_and_load(wave, store, fetch_policy, on_malformed)
+        for wave in in_waves(pending_files(manifest, store.ledger.read()), dumps_per_wave)
+    ]
+    hours = slots.join(reduce(DataFrame.union, statuses), HOUR_KEY, "left")
+    hours = hours.fillna({"load_status": "already_loaded"})
 
-    earlier_reports = only_reports(list_files(spark, store.reports))
+    earlier_reports = only_reports(store.report_files())
     new_reports = write_missing_reports(store, slots, form)
-    return _report_statuses(
-        _load_statuses(slots, fetches, loads), earlier_reports, new_reports, store.reports
-    )
+    return _report_statuses(hours, earlier_reports, new_reports, store.reports)
 
 
-def _load_statuses(slots: DataFrame, fetches: DataFrame, loads: DataFrame) -> DataFrame:
-    fetched = fetches.withColumns(dump_hour()).select(*HOUR_KEY, F.col("status").alias("fetch"))
-    loaded = loads.select(*HOUR_KEY, F.col("status").alias("load"))
-    status = F.coalesce("load", "fetch", F.lit("already_loaded"))
-    hours = slots.join(fetched, HOUR_KEY, "left").join(loaded, HOUR_KEY, "left")
-    return hours.select(*HOUR_KEY, status.alias("load_status"))
+def _fetch_and_load(
+    manifest: DataFrame, store: Store, policy: FetchPolicy, on_malformed: OnMalformed
+) -> DataFrame:
+    with shared_folder(store.spark).temporary_folder("fetched") as landing:
+        outcomes = fetch_dumps(manifest, landing, policy).select("file_name", "status")
+        if landing.entries():
+            loads = ingest(store, landing, on_malformed).select("file_name", "status")
+            outcomes = outcomes.where(F.col("status") != "fetched").union(loads)
+    return with_file_hour(outcomes).select(*HOUR_KEY, F.col("status").alias("load_status"))
 
 
 def _report_statuses(

@@ -50,13 +50,14 @@ def estimate_human_views(fact: DataFrame, ledger: DataFrame, blacklist: DataFram
     """
     rows = viewed(fact, ledger)
     rates = materialize(_robot_rates(rows, ledger, blacklist))
-    views, robot_rate = F.col("views"), F.zeroifnull("robot_rate")
-    usual_share = F.try_divide(robot_rate, F.get("rates", _period()))
+    views, robot_rate = F.col("views"), F.col("robot_rate")
+    usual_share = robot_rate / F.get("rates", _period())
     # What lies far beyond the steady rate is a burst of readers, whatever the usual share.
-    plausible_share = (robot_rate + 3 * F.sqrt(robot_rate) + F.signum(robot_rate)) / views
+    plausible_share = (robot_rate + 3 * F.sqrt(robot_rate) + 1) / views
+    share = F.least(usual_share, plausible_share, F.lit(1.0))
     return (
         join_lookup(views_by(rows, *HOUR_KEY, *PAGE_KEY), rates, PAGE_KEY, "left")
-        .withColumn("robot_share", F.least(usual_share, plausible_share, F.lit(1.0)))
+        .withColumn("robot_share", F.when(robot_rate.isNull(), 0.0).otherwise(share))
         .withColumn("human_views", views * (1 - F.col("robot_share")))
         .select(*HOUR_KEY, *PAGE_KEY, "views", "robot_share", "human_views")
     )

@@ -7,6 +7,7 @@ from viewtally.functions.names import dump_name, dump_source_path, report_name
 from viewtally.plans.requests import day_slots
 from viewtally.schemas import HOUR_KEY
 from viewtally.sources.reports import only_reports
+from viewtally.storage.scratch import materialize
 
 
 def dump_manifest(slots: DataFrame, base_url: str) -> DataFrame:
@@ -20,6 +21,19 @@ def pending_files(files: DataFrame, ledger: DataFrame) -> DataFrame:
     return files.join(ledger, "file_name", "left_anti")
 
 
+def in_waves(files: DataFrame, size: int) -> list[DataFrame]:
+    """Cut a list of dumps into one or more waves of whole dates, each about ``size`` long."""
+    files = materialize(files)
+    waves, filled = [[]], 0
+    for date, dumps in sorted(files.groupBy("date").count().collect()):
+        if filled >= size:
+            waves.append([])
+            filled = 0
+        waves[-1].append(date)
+        filled += dumps
+    return [files.where(F.col("date").isin(dates)) for dates in waves]
+
+
 def pending_reports(slots: DataFrame, published: DataFrame) -> DataFrame:
     """The hours that have no report in ``published``, a listing of the reports folder."""
     return slots.join(only_reports(published), HOUR_KEY, "left_anti")

@@ -45,6 +45,14 @@ def read_pageviews(
     return validate_pageviews(read_dump_lines(spark, folder, names))
 
 
+def with_line_counts(files: DataFrame, folder: Location | str) -> DataFrame:
+    """Add the ``line_count`` of each file's copy in a folder; null where it has none there."""
+    spark = files.sparkSession
+    landed = count_lines(list_dumps(spark, folder), read_dump_lines(spark, folder))
+    counts = landed.select("file_name", F.col("total_lines").alias("line_count"))
+    return files.join(counts, "file_name", "left")
+
+
 def inspect_dumps(dumps: DataFrame, folder: Location | str) -> DataFrame:
     """Add ``intact``, ``total_lines`` and ``malformed_lines`` to a list of landed dumps.
 

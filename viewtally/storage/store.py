@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from viewtally import schemas
 from viewtally.operators.hours import select_hours
 from viewtally.schemas import HOUR_KEY
+from viewtally.sources.files import list_files
 from viewtally.storage.daily import DailyTotals
 from viewtally.storage.location import Location
 from viewtally.storage.tables import Editions, Partition, Table
@@ -62,6 +63,10 @@ class Store:
         wanted = committed.join(hours, HOUR_KEY, "left_semi")
         return self.fact.read(self.fact.partitions_of(wanted))
 
+    def report_files(self) -> DataFrame:
+        """The listing of the reports folder as it is now."""
+        return list_files(self.spark, self.reports)
+
     def create_views(self) -> None:
         """Offer the three core tables, as they are now, to ``spark.sql``."""
         self.rows().createOrReplaceTempView("main_page_view")

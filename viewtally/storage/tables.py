@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from functools import cached_property
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -18,6 +18,7 @@ Partition = tuple[int, ...]
 VACANT = "_vacant"
 """Marks the single placeholder row of a partition that has lost all its rows."""
 
+_COMMITTER_VERSION = "mapreduce.fileoutputcommitter.algorithm.version"
 _STAGING = ".spark-staging-"
 
 
@@ -55,7 +56,7 @@ class Table:
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """The rows of some partitions, without listing any other, or of the whole table."""
         folders = [self.location] if partitions is None else map(self._folder, partitions)
-        paths = [folder.uri for folder in folders if folder.exists()]
+        paths = [folder.pattern for folder in folders if folder.exists()]
         reader = self.spark.read.schema(f"{self.ddl}, {VACANT} BOOLEAN")
         if paths:
             reader = reader.option("basePath", self.location.uri)
@@ -66,7 +67,10 @@ class Table:
         return sorted(map(tuple, rows.select(*self.partition_by).distinct().collect()))
 
     def append(self, rows: DataFrame) -> None:
-        self._write(self._conformed(rows), "append")
+        # With the first version of the committer, the finished tasks of an application that died
+        # would be committed along with the next append, and their rows would come twice.
+        writer = self._writer(self._conformed(rows)).option(_COMMITTER_VERSION, 2)
+        writer.parquet(self.location.uri, "append")
 
     def append_new(self, rows: DataFrame, key: list[str]) -> None:
         """Append one row for each key that the table lacks. Write nothing if there is none."""
@@ -81,7 +85,7 @@ class Table:
         finished, so a lost executor harms nothing and ``rows`` may read from this table.
         """
         earlier = {partition: _data_files(self._folder(partition)) for partition in partitions}
-        self._write(self._conformed(rows), "overwrite")
+        self._overwrite(self._conformed(rows))
         self.vacate([p for p, files in earlier.items() if files & _data_files(self._folder(p))])
 
     def upsert(self, rows: DataFrame, key: list[str], outdated: DataFrame | None = None) -> None:
@@ -120,19 +124,21 @@ class Table:
             return
         keys = self.spark.createDataFrame(pa.table(list(zip(*partitions)), self.partition_by))
         blanks = {name: F.lit(None) for name in self.schema.names if name not in self.partition_by}
-        placeholders = self._conformed(keys.withColumns(blanks)).withColumn(VACANT, F.lit(True))
-        self._write(placeholders, "overwrite")
+        self._overwrite(self._conformed(keys.withColumns(blanks)).withColumn(VACANT, F.lit(True)))
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
         return rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
 
-    def _write(self, rows: DataFrame, mode: str) -> None:
-        if mode == "overwrite" and not self.partition_by:
+    def _overwrite(self, rows: DataFrame) -> None:
+        if not self.partition_by:
             raise ValueError(f"{self.location} has no partitions to replace.")
+        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.location.uri, "overwrite")
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
         if self.rebalance:
             rows = rows.hint("rebalance", *self.partition_by)
-        writer = rows.write.partitionBy(*self.partition_by)
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.location.uri, mode)
+        return rows.write.partitionBy(*self.partition_by)
 
     def _folder(self, partition: Partition) -> Location:
         parts = (f"{name}={value:d}" for name, value in zip(self.partition_by, partition))

@@ -4,6 +4,7 @@ from functools import partial
 
 import pytest
 
+from tests.comparison import select
 from tests.helpers import bag, dump_name, files_under, frame, local_path, write_dump
 from viewtally import schemas
 from viewtally.cli import main
@@ -141,3 +142,21 @@ def test_the_command_line_loads_corrects_and_archives(command, mirror):
     assert "replaced" not in command("reload", "--landing", may)
     request = ["--source", mirror, "--request", ACROSS_MIDNIGHT, "--attempts", 1]
     assert "|already_loaded|archived " in command("run", *request)
+
+
+def test_mistyped_folders_are_errors_not_empty_results(command, tmp_path):
+    with pytest.raises(SystemExit, match="no store"):
+        command("audit")
+    with pytest.raises(FileNotFoundError):
+        command("ingest", "--landing", tmp_path / "typo")
+
+
+def test_the_command_line_imports_and_queries_a_snapshot(spark, command, tmp_path, odd_folder):
+    command("import", "--snapshot", odd_folder)
+    # A snapshot only lists its reports, so empty files stand in for them.
+    for (name,) in select("SELECT file_name FROM report_files", odd_folder):
+        (tmp_path / "store" / "reports" / name).touch()
+    command("audit", "--out", tmp_path / "of_store")
+    main(["query", "audit_store", "--snapshot", odd_folder, "--out", f"{tmp_path}/direct"], spark)
+    of_store, direct = (spark.read.parquet(str(tmp_path / name)) for name in ("of_store", "direct"))
+    assert bag(of_store) == bag(direct) and not direct.isEmpty()

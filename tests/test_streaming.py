@@ -166,6 +166,13 @@ def test_a_late_row_joins_two_spells_across_midnight(deliver):
     )
 
 
+def test_a_surge_may_arrive_in_parts_that_are_each_too_small(deliver):
+    deliver(SurgeAlerts, schemas.FACT, [view(0, "A", 10), view(1, "A", 50)])
+    deliver(SurgeAlerts, schemas.FACT, UNCOUNTED)
+    job = deliver(SurgeAlerts, schemas.FACT, [view(1, "A", 50)])
+    assert bag(job.read()) == {(*hour_at(1), "en", "A", 100, 10): 1}
+
+
 def test_late_rows_raise_correct_and_withdraw_alerts(deliver):
     first = [view(23, "Other", 1), view(24, "Disproved", 100), view(24, "Corrected", 500)]
     first += [view(30, "Unjudged", 200), view(40, "Other", 1), view(41, "Untouched", 100)]

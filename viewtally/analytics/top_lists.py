@@ -111,7 +111,7 @@ def top_titles_across_domains(fact: DataFrame, k: int = REPORT_SIZE) -> DataFram
     winners = most_viewed(views_by(rows, *HOUR_KEY, "page"), HOUR_KEY, k)
     title = [*HOUR_KEY, "rank", "page"]
     lead = F.min(F.struct(-F.col("views"), "domain"))["domain"]
-    theirs = rows.join(calendar_sized(winners.select(*title)), [*HOUR_KEY, "page"])
+    theirs = join_lookup(rows, materialize(winners.select(*title)), [*HOUR_KEY, "page"], "inner")
     return (
         views_by(theirs, *title, "domain")
         .groupBy(*title)

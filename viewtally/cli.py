@@ -95,7 +95,7 @@ def _watch(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _reload(spark: SparkSession, args: Namespace) -> DataFrame:
     """Replace loaded hours by their corrected dumps."""
-    store = Store(spark, args.store)
+    store = _existing_store(spark, args)
     hours = reload_corrected_hours(store, args.landing)
     if args.republish:
         republish_reports(store, hours.where("action = 'replaced'"), _form(args))
@@ -104,17 +104,17 @@ def _reload(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _refresh(spark: SparkSession, args: Namespace) -> DataFrame:
     """Rewrite reports that were published empty before their hour was loaded."""
-    return refresh_stale_reports(Store(spark, args.store), _form(args))
+    return refresh_stale_reports(_existing_store(spark, args), _form(args))
 
 
 def _blacklist(spark: SparkSession, args: Namespace) -> DataFrame:
     """Bring the blacklist up to a new edition."""
-    return merge_blacklist_edition(Store(spark, args.store), read_blacklist(spark, args.file))
+    return merge_blacklist_edition(_existing_store(spark, args), read_blacklist(spark, args.file))
 
 
 def _purge(spark: SparkSession, args: Namespace) -> DataFrame:
     """Delete the blacklist's pages from stored history."""
-    store = Store(spark, args.store)
+    store = _existing_store(spark, args)
     hours = purge_blacklisted_pages(store)
     if args.republish:
         republish_reports(store, hours.where("rows_removed > 0"), _form(args))
@@ -123,12 +123,12 @@ def _purge(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _archive(spark: SparkSession, args: Namespace) -> DataFrame:
     """Fold old hourly rows into daily totals."""
-    return archive_old_hours(Store(spark, args.store), args.days)
+    return archive_old_hours(_existing_store(spark, args), args.days)
 
 
 def _audit(spark: SparkSession, args: Namespace) -> DataFrame:
     """Reconcile fact table, ledger and reports for the hours that are not archived."""
-    store = Store(spark, args.store)
+    store = _existing_store(spark, args)
     findings = audit_store(store.fact.read(), store.ledger.read(), store.report_files())
     return findings.join(store.archive.hours.read(), schemas.HOUR_KEY, "left_anti")
 
@@ -141,13 +141,13 @@ def _import(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
     """Query a store with Spark SQL."""
-    Store(spark, args.store).create_views()
+    _existing_store(spark, args).create_views()
     return spark.sql(args.statement)
 
 
 def _analyze(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run an analysis or a model on a store."""
-    store, analysis = Store(spark, args.store), catalog.ANALYSES[args.analysis]
+    store, analysis = _existing_store(spark, args), catalog.ANALYSES[args.analysis]
     tables = {"fact": store.rows, "ledger": store.live_ledger, "blacklist": store.blacklist.read}
     wanted = inspect.signature(analysis).parameters
     return analysis(**{name: read() for name, read in tables.items() if name in wanted})
@@ -200,6 +200,13 @@ def _parser() -> ArgumentParser:
     return parser
 
 
+def _existing_store(spark: SparkSession, args: Namespace) -> Store:
+    store = Store(spark, args.store)
+    if not store.ledger.location.exists():
+        raise SystemExit(f"There is no store at {store.root}.")
+    return store
+
+
 def _requests(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.requests and (args.request or args.now):
         raise SystemExit("--requests cannot be combined with --request or --now.")

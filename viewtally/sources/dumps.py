@@ -27,6 +27,8 @@ _CHUNK_BYTES = 1 << 20
 
 def list_dumps(spark: SparkSession, folder: Location | str) -> DataFrame:
     """``file_name``, ``date`` and ``hour`` of a folder's dumps. Other files are ignored."""
+    if not Location.resolve(spark, folder).exists():
+        raise FileNotFoundError(f"There is no folder {folder}.")
     return only_dumps(list_files(spark, folder)).select("file_name", *HOUR_KEY)
 
 

@@ -15,6 +15,7 @@ from viewtally import schemas
 from viewtally.functions import ColumnOrName
 from viewtally.storage.location import Location
 from viewtally.storage.scratch import materialize
+from viewtally.storage.tables import no_rows
 
 
 def list_files(spark: SparkSession, folder: Location | str) -> DataFrame:
@@ -39,7 +40,7 @@ def read_named_files(
 ) -> DataFrame:
     """``file_name`` and ``line`` for every line of the named files. No other file is opened."""
     if not names:
-        return spark.sql("SELECT '' AS file_name, '' AS line WHERE false")
+        return no_rows(spark, "file_name STRING, line STRING")
     folder = Location.resolve(spark, folder)
     lines = spark.read.text([(folder / name).pattern for name in names], wholetext=whole_text)
     return lines.select(F.col("_metadata.file_name"), F.col("value").alias("line"))

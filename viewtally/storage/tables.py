@@ -22,6 +22,11 @@ _COMMITTER_VERSION = "mapreduce.fileoutputcommitter.algorithm.version"
 _STAGING = ".spark-staging-"
 
 
+def no_rows(spark: SparkSession, ddl: str) -> DataFrame:
+    """An empty frame that the optimizer knows to be empty, and so drops from joins and unions."""
+    return spark.sql(f"SELECT r.* FROM (SELECT CAST(NULL AS STRUCT<{ddl}>) AS r) WHERE false")
+
+
 @dataclass(frozen=True)
 class Table:
     """A folder of Parquet files, optionally partitioned by integer columns.
@@ -57,10 +62,11 @@ class Table:
         """The rows of some partitions, without listing any other, or of the whole table."""
         folders = [self.location] if partitions is None else map(self._folder, partitions)
         paths = [folder.pattern for folder in folders if folder.exists()]
+        if not paths:
+            return no_rows(self.spark, self.ddl)
         reader = self.spark.read.schema(f"{self.ddl}, {VACANT} BOOLEAN")
-        if paths:
-            reader = reader.option("basePath", self.location.uri)
-        return reader.parquet(*paths).where(F.col(VACANT).isNull()).select(*self.schema.names)
+        rows = reader.option("basePath", self.location.uri).parquet(*paths)
+        return rows.where(F.col(VACANT).isNull()).select(*self.schema.names)
 
     def partitions_of(self, rows: DataFrame) -> list[Partition]:
         """The partitions in which the given rows belong."""

@@ -1,11 +1,14 @@
 """Hourly reports that follow a stream of raw dump lines."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from viewtally.functions import clock
 from viewtally.operators.blacklist import drop_blacklisted
 from viewtally.operators.pageviews import only_dumps, to_fact
 from viewtally.operators.ranking import REPORT_SIZE
 from viewtally.operators.reports import page_totals, top_pages_per_domain
+from viewtally.schemas import HOUR_KEY, PAGE_KEY
 from viewtally.storage.location import Location
 from viewtally.streaming.job import StreamJob
 from viewtally.streaming.view_log import ViewLog
@@ -26,15 +29,17 @@ class HourlyReports(StreamJob):
         super().__init__(spark, root)
         self.blacklist, self.k = blacklist, k
         self.log = ViewLog(spark, self.root / "log")
-        self.reports = self.table("reports", _REPORTS, ["date", "hour"])
+        self.reports = self.table("reports", _REPORTS, HOUR_KEY)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return to_fact(only_dumps(stream)).withColumnRenamed("page_view_count", "views")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         hours = self.log.add(drop_blacklisted(batch, self.blacklist), batch_id)
-        totals = page_totals(self.log.read(hours).withColumnRenamed("views", "page_view_count"))
-        self.reports.replace_partitions(top_pages_per_domain(totals, self.k))
+        sums = self.log.read(hours).select(
+            *clock.date_and_hour("epoch_hour"), *PAGE_KEY, F.col("views").alias("page_view_count")
+        )
+        self.reports.replace_partitions(top_pages_per_domain(page_totals(sums), self.k))
 
     def read(self) -> DataFrame:
         return self.reports.read()

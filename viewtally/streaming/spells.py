@@ -59,7 +59,7 @@ class AttentionSpells(StreamJob):
             "views",
         )
 
-    def _changes(self, hours: DataFrame, batch_id: int) -> DataFrame:
+    def _changes(self, hours: set[int], batch_id: int) -> DataFrame:
         sightings = self.log.changes(hours, batch_id).select(
             *PAGE_KEY,
             F.col("epoch_hour").alias("first"),
@@ -67,9 +67,8 @@ class AttentionSpells(StreamJob):
             F.col("is_new").cast("int").alias("active_hours"),
             "views",
         )
-        span = hours.agg(F.min(clock.epoch_hour()), F.max(clock.epoch_hour())).first()
-        earliest = F.lit(span[0]).cast("int") - self.max_gap_hours
-        latest = F.lit(span[1]).cast("int") + self.max_gap_hours
+        earliest = F.lit(min(hours, default=0) - self.max_gap_hours)
+        latest = F.lit(max(hours, default=0) + self.max_gap_hours)
         nearby = self.spells.read().where(
             (F.col("date") >= clock.date_of(clock.day_of(earliest)))
             & (F.col("last") >= earliest)

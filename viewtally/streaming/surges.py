@@ -1,17 +1,15 @@
 """Alerts on sudden jumps in a page's views, following a stream of fact rows."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from viewtally.functions import clock
-from viewtally.operators.hours import select_hours
-from viewtally.operators.joins import calendar_sized, join_lookup
-from viewtally.operators.views import active_hours, following_another, viewed, views_by
+from viewtally.operators.views import viewed, views_by
 from viewtally.schemas import HOUR_KEY, PAGE_KEY
 from viewtally.storage.location import Location
-from viewtally.storage.scratch import materialize
 from viewtally.streaming.job import StreamJob
-from viewtally.streaming.view_log import ViewLog
+from viewtally.streaming.view_log import ViewLog, hours_of
 
 _ALERTS = "date INT, hour INT, domain STRING, page STRING, views BIGINT, previous_views BIGINT"
 
@@ -36,29 +34,26 @@ class SurgeAlerts(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         touched = self.log.add(batch, batch_id)
-        affected = _shifted(touched, 0, 1)
-        alerts = self._surges(self.log.read(_shifted(touched, -1, 0, 1)))
-        self.alerts.upsert(select_hours(alerts, affected), HOUR_KEY, affected)
+        affected = touched | {hour + 1 for hour in touched}
+        sums = self.log.read(affected | {hour - 1 for hour in touched})
+        with_traffic = hours_of(sums)
+        judged = [hour for hour in affected if hour - 1 in with_traffic]
+        alerts = self._surges(sums, judged)
+
+        hours = self.spark.createDataFrame(pa.table({"at": pa.array(affected, pa.int32())}))
+        self.alerts.upsert(alerts, HOUR_KEY, hours.select(*clock.date_and_hour("at")))
 
     def read(self) -> DataFrame:
         return self.alerts.read()
 
-    def _surges(self, sums: DataFrame) -> DataFrame:
-        hour_before = Window.partitionBy(*PAGE_KEY).orderBy("epoch_hour").rangeBetween(-1, -1)
-        views = F.col("views")
-        # A total can be large only if one of its parts is, which spares the long tail a shuffle.
-        batches = sums.select("batch_id").distinct().count()
-        busy = sums.where(views * batches >= self.min_views).select(*PAGE_KEY).distinct()
-        theirs = join_lookup(sums, materialize(busy), PAGE_KEY, "left_semi")
+    def _surges(self, sums: DataFrame, judged: list[int]) -> DataFrame:
+        hour, views, previous = F.col("epoch_hour"), F.col("views"), F.col("previous_views")
+        in_time = Window.partitionBy(*PAGE_KEY).orderBy(hour)
+        hour_before = F.when(F.lag(hour).over(in_time) == hour - 1, F.lag(views).over(in_time))
         return (
-            views_by(theirs, *HOUR_KEY, *PAGE_KEY)
-            .withColumn("epoch_hour", clock.epoch_hour())
-            .withColumn("previous_views", F.zeroifnull(F.sum(views).over(hour_before)))
-            .where((views >= self.min_views) & (views >= self.factor * F.col("previous_views")))
-            .join(calendar_sized(following_another(active_hours(sums))), "epoch_hour", "left_semi")
+            views_by(sums.repartition(*PAGE_KEY), *PAGE_KEY, hour)
+            .withColumn("previous_views", hour_before.otherwise(0))
+            .where(hour.isin(judged) & (views >= self.min_views))
+            .where(views >= self.factor * previous)
+            .select(*clock.date_and_hour(hour), *PAGE_KEY, views, previous)
         )
-
-
-def _shifted(hours: DataFrame, *offsets: int) -> DataFrame:
-    spread = hours.withColumn("by", F.explode(F.lit([*offsets])))
-    return spread.select(*clock.date_and_hour(clock.epoch_hour() + F.col("by")))

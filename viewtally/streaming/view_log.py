@@ -1,38 +1,41 @@
 """The memory of the per-page jobs: what each batch added to each page and hour."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtally.functions import clock
-from viewtally.operators.hours import select_hours
 from viewtally.operators.views import total_views, views_by, views_where
-from viewtally.schemas import HOUR_KEY, PAGE_KEY
+from viewtally.schemas import PAGE_KEY
 from viewtally.storage.location import Location
-from viewtally.storage.scratch import materialize
 from viewtally.storage.tables import Table
 
-_LOG = "date INT, batch_id BIGINT, hour INT, domain STRING, page STRING, views BIGINT"
+_LOG = "epoch_day INT, batch_id BIGINT, epoch_hour INT, domain STRING, page STRING, views BIGINT"
 
 
 class ViewLog:
-    """Partial sums, partitioned by date and batch. A replayed batch overwrites only itself."""
+    """Partial sums, partitioned by day and batch. A replayed batch overwrites only itself."""
 
     def __init__(self, spark: SparkSession, location: Location):
-        self._table = Table(spark, location, _LOG, ["date", "batch_id"], rebalance=False)
+        self._table = Table(spark, location, _LOG, ["epoch_day", "batch_id"], rebalance=False)
+
+    def add(self, rows: DataFrame, batch_id: int) -> set[int]:
+        """Log a batch of rows with ``views`` and return the epoch hours that it touches."""
+        sums = views_by(rows, clock.epoch_hour().alias("epoch_hour"), *PAGE_KEY)
+        partition = {"epoch_day": clock.day_of("epoch_hour"), "batch_id": F.lit(batch_id)}
+        self._table.replace_partitions(sums.withColumns(partition))
+        return hours_of(self._table.read().where(F.col("batch_id") == batch_id))
 
-    def add(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Log a batch of rows with ``views`` and return the hours that it touches."""
-        sums = views_by(rows, *HOUR_KEY, *PAGE_KEY)
-        self._table.replace_partitions(sums.withColumn("batch_id", F.lit(batch_id)))
-        logged = self._table.read().where(F.col("batch_id") == batch_id)
-        return materialize(logged.select(*HOUR_KEY).distinct())
+    def read(self, hours: Collection[int]) -> DataFrame:
+        """All partial sums of some epoch hours: at most one row per page, hour and batch.
 
-    def read(self, hours: DataFrame) -> DataFrame:
-        """All partial sums of some hours: at most one row per page, hour and batch."""
-        dates = [(row.date,) for row in hours.select("date").distinct().collect()]
-        return select_hours(self._table.read(dates), hours)
+        Only their days are listed, and the scan skips the files that hold none of the hours.
+        """
+        days = {(hour // clock.HOURS_PER_DAY,) for hour in hours}
+        return self._table.read(days).where(F.col("epoch_hour").isin(*hours))
 
-    def changes(self, hours: DataFrame, batch_id: int) -> DataFrame:
+    def changes(self, hours: Collection[int], batch_id: int) -> DataFrame:
         """What the latest batch did to each page and ``epoch_hour`` that it touched.
 
         ``views`` is what it added, ``hour_views`` the total so far, and ``is_new`` tells whether
@@ -41,7 +44,7 @@ class ViewLog:
         return (
             self.read(hours)
             .repartition(*PAGE_KEY)
-            .groupBy(*PAGE_KEY, clock.epoch_hour().alias("epoch_hour"))
+            .groupBy(*PAGE_KEY, "epoch_hour")
             .agg(
                 views_where(F.col("batch_id") == batch_id).alias("views"),
                 total_views("hour_views"),
@@ -49,3 +52,8 @@ class ViewLog:
             )
             .where(F.col("views") > 0)
         )
+
+
+def hours_of(sums: DataFrame) -> set[int]:
+    """The epoch hours in which there are partial sums."""
+    return {row.epoch_hour for row in sums.select("epoch_hour").distinct().collect()}

@@ -11,6 +11,7 @@ from viewtally.jobs import blacklist, corrections, publish, retention
 from viewtally.jobs.prepare import adopt_stored_hours, import_tables
 from viewtally.operators.blacklist import drop_blacklisted
 from viewtally.operators.pageviews import line_counts, only_dumps
+from viewtally.operators.reports import REPORT_COLUMNS, limit_by_domain_desc
 from viewtally.plans.requests import requested_hours, resolve_ranges
 from viewtally.sources.reports import read_report_records, read_reports
 from viewtally.sources.snapshot import Snapshot
@@ -27,6 +28,13 @@ def write_hourly_reports(spark: SparkSession, folder: str) -> DataFrame:
     return read_report_records(publish.publish_reports(tables.fact, hours, reports), reports)
 
 
+def write_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the short report of every loaded hour, published or not; return the files' rows."""
+    tables, reports = Snapshot(spark, folder), work_folder(spark, "reports")
+    files = publish.publish_reports(tables.fact, tables.ledger, reports, limit_by_domain_desc)
+    return read_reports(files, reports).select("file_name", "line_no", *REPORT_COLUMNS)
+
+
 def refresh_stale_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Write anew the reports that were published before their hour's load; return their rows."""
     tables, reports = Snapshot(spark, folder), work_folder(spark, "reports")

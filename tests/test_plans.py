@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.helpers import bag, fact_of, hour_at, ledger_of
 from viewtally.catalog import QUERIES
 from viewtally.jobs.prepare import import_tables
+from viewtally.operators.hours import scan_hours
 from viewtally.operators.joins import BROADCAST_SETTING
 from viewtally.operators.ranking import top_k
 
@@ -69,6 +70,15 @@ def test_reading_an_hour_of_the_store_lists_no_other(spark, store):
     assert "/date=20210501/hour=1/" in file
 
 
+def test_chosen_hours_become_partition_filters(spark, store):
+    hours = [hour_at(1), hour_at(2), hour_at(25), hour_at(26), (99991231, 23)]
+    import_tables(store, fact_of(spark, [(*hour, "en", "A", 1) for hour in hours]))
+    chosen = [hours[0], *hours[3:]]
+    rows = scan_hours(store.fact.read(), ledger_of(spark, chosen))
+    assert re.search(r"PartitionFilters: \[date#\d+ IN", plan_of(rows))
+    assert bag(rows, "date", "hour") == bag(chosen)
+
+
 def test_long_lists_are_cut_in_slices_first(spark):
     rows = spark.range(5000).withColumn("group", F.lit("hot"))
     best = top_k(rows, ["group"], [F.desc("id")], k=1500)

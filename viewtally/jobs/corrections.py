@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from viewtally.jobs.ingest import OnMalformed, judge_dumps, store_dumps
 from viewtally.operators.blacklist import drop_blacklisted
-from viewtally.operators.hours import select_hours, with_hour_sizes
+from viewtally.operators.hours import scan_hours, with_hour_sizes
 from viewtally.schemas import HOUR_KEY, PAGE_KEY
 from viewtally.sources.dumps import list_dumps
 from viewtally.storage.location import Location
@@ -44,13 +44,12 @@ def diff_corrected_hours(
     left out on both sides. Both sides go through one aggregation instead of a join.
     """
     old, new = F.col("old_views"), F.col("new_views")
-    sides = stored.dropna().withColumnRenamed("page_view_count", "old_views").unionByName(
-        corrected.dropna().withColumnRenamed("page_view_count", "new_views"),
-        allowMissingColumns=True,
-    )
+    before = stored.dropna().withColumnRenamed("page_view_count", "old_views")
+    after = corrected.dropna().withColumnRenamed("page_view_count", "new_views")
+    sides = before.unionByName(after, allowMissingColumns=True)
     change = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed")
     return (
-        drop_blacklisted(select_hours(sides, hours), blacklist)
+        drop_blacklisted(scan_hours(sides, hours), blacklist)
         .groupBy(*HOUR_KEY, *PAGE_KEY)
         .agg(F.sum(old).alias("old_views"), F.sum(new).alias("new_views"))
         .where(~old.eqNullSafe(new))

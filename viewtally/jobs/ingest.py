@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from viewtally.operators.blacklist import drop_blacklisted
 from viewtally.operators.hours import with_hour_sizes
-from viewtally.operators.pageviews import to_fact
+from viewtally.operators.pageviews import only_well_formed, to_fact
 from viewtally.plans.pending import pending_files
 from viewtally.schemas import HOUR_KEY
 from viewtally.sources.dumps import inspect_dumps, list_dumps, read_dump_lines, read_pageviews
@@ -89,15 +89,17 @@ def store_dumps(store: Store, landing: Location | str, accepted: DataFrame) -> b
     if not dumps:
         return False
     hours = [(dump.date, dump.hour) for dump in dumps]
+    flawed = [dump.file_name for dump in dumps if dump.malformed_lines]
     _log.info("Storing %d lines of %d dumps.", sum(dump.total_lines for dump in dumps), len(dumps))
 
     lines = read_dump_lines(store.spark, landing, [dump.file_name for dump in dumps])
+    if flawed:
+        lines = only_well_formed(lines)
     if max(dump.total_lines for dump in dumps) > LINES_PER_TASK:
         lines = _in_pieces(lines)
     allowed = drop_blacklisted(to_fact(lines), store.blacklist.read(), regroup_by=HOUR_KEY)
     store.write_fact(allowed, hours)
 
-    flawed = [dump.file_name for dump in dumps if dump.malformed_lines]
     if flawed or store.quarantine.location.exists():
         judged = read_pageviews(store.spark, landing, flawed)
         store.quarantine.replace_partitions(judged.where(F.col("reject_reason").isNotNull()), hours)

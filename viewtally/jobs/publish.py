@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewtally.operators.hours import select_hours
+from viewtally.operators.hours import scan_hours, select_hours
 from viewtally.operators.reports import page_totals, top_pages_per_domain
 from viewtally.plans.pending import pending_reports
 from viewtally.schemas import HOUR_KEY
@@ -30,7 +30,7 @@ def unreported_hours(slots: DataFrame, ledger: DataFrame, published: DataFrame)
 def stale_hours(fact: DataFrame, ledger: DataFrame, published: DataFrame) -> DataFrame:
     """The loaded hours that have rows although their report has none."""
     empty = only_reports(published).where(F.col("size_bytes") <= HEADER_BYTES)
-    return materialize(select_hours(fact, ledger, empty).select(*HOUR_KEY).distinct())
+    return materialize(scan_hours(fact, select_hours(empty, ledger)).select(*HOUR_KEY).distinct())
 
 
 def publish_reports(
@@ -40,7 +40,7 @@ def publish_reports(
     form: ReportForm = top_pages_per_domain,
 ) -> DataFrame:
     """Write the reports of loaded ``hours``, all in one job, and list the files."""
-    return write_reports(form(page_totals(select_hours(fact, hours))), hours, folder)
+    return write_reports(form(page_totals(scan_hours(fact, hours))), hours, folder)
 
 
 def write_missing_reports(

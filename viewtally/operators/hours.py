@@ -16,6 +16,18 @@ def select_hours(fact: DataFrame, ledger: DataFrame, slots: DataFrame | None = N
     return fact.join(calendar_sized(hours.select(*HOUR_KEY)), HOUR_KEY, "left_semi")
 
 
+def scan_hours(fact: DataFrame, hours: DataFrame) -> DataFrame:
+    """The rows of some loaded hours, for when those are few among many.
+
+    The hours are looked up now and become literals, so the scan skips all other partitions.
+    """
+    keys = {date * 100 + hour for date, hour in hours.select(*HOUR_KEY).collect()}
+    if not keys:
+        return fact.limit(0)
+    dates = ", ".join(map(str, {key // 100 for key in keys}))
+    return fact.where(f"date IN ({dates}) AND date * 100L + hour IN ({', '.join(map(str, keys))})")
+
+
 def hour_sizes(fact: DataFrame, rows: str, views: str) -> DataFrame:
     """Each hour's number of rows and sum of counts, under the given column names."""
     return fact.groupBy(*HOUR_KEY).agg(

@@ -30,10 +30,14 @@ def validate_pageviews(lines: DataFrame) -> DataFrame:
     return judged.withColumns(fields | refusal).drop("line", "_accepted")
 
 
+def only_well_formed(lines: DataFrame) -> DataFrame:
+    """Keep the lines that :func:`validate_pageviews` accepts."""
+    return lines.where(is_well_formed())
+
+
 def to_fact(lines: DataFrame) -> DataFrame:
-    """One fact row for each well-formed, stamped line. Repeated lines stay repeated rows."""
-    typed = lines.where(is_well_formed()).withColumns(line_fields())
-    return typed.select(*HOUR_KEY, *PAGE_KEY, "page_view_count")
+    """Turn well-formed, stamped lines into fact rows. Repeated lines stay repeated rows."""
+    return lines.withColumns(line_fields()).select(*HOUR_KEY, *PAGE_KEY, "page_view_count")
 
 
 def line_counts() -> list[Column]:

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from viewtally import schemas
-from viewtally.operators.pageviews import count_lines, only_dumps, to_fact
+from viewtally.operators.pageviews import count_lines, only_dumps, only_well_formed, to_fact
 from viewtally.sources.blacklist import parse_blacklist
 
 
@@ -54,7 +54,7 @@ class Snapshot:
     @property
     def dump_rows(self) -> DataFrame:
         """The well-formed lines under a dump's name as fact rows, before any blacklist."""
-        return to_fact(only_dumps(self.dump_lines))
+        return to_fact(only_well_formed(only_dumps(self.dump_lines)))
 
     @property
     def source_dumps(self) -> DataFrame:

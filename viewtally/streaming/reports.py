@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from viewtally.functions import clock
 from viewtally.operators.blacklist import drop_blacklisted
-from viewtally.operators.pageviews import only_dumps, to_fact
+from viewtally.operators.pageviews import only_dumps, only_well_formed, to_fact
 from viewtally.operators.ranking import REPORT_SIZE
 from viewtally.operators.reports import page_totals, top_pages_per_domain
 from viewtally.schemas import HOUR_KEY, PAGE_KEY
@@ -32,7 +32,8 @@ class HourlyReports(StreamJob):
         self.reports = self.table("reports", _REPORTS, HOUR_KEY)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return to_fact(only_dumps(stream)).withColumnRenamed("page_view_count", "views")
+        rows = to_fact(only_well_formed(only_dumps(stream)))
+        return rows.withColumnRenamed("page_view_count", "views")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         hours = self.log.add(drop_blacklisted(batch, self.blacklist), batch_id)

@@ -6,7 +6,7 @@ Throughout the subpackage a column ``ids`` is binary: little-endian unsigned 32-
 import json
 import os
 from collections.abc import Callable
-from itertools import batched, islice
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -17,15 +17,16 @@ from viewtally.llm.arrays import binary_column, bytes_of
 
 ID_TYPE = np.dtype("<u4")
 
-_REMEMBERED_WORDS = 500_000
+_REMEMBERED_WORDS = 600_000
+_LONGEST_REMEMBERED = 40
 _WORDS_PER_CALL = 128
-_DIVIDER = " ~"
+_STOPS = ".,"
 
 # First bytes of the UTF-8 characters that are white space under no definition.
 _SOLID = np.zeros(256, bool)
 _SOLID[[*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xEF), *range(0xF0, 0xF5)]] = True
 
-# Tokenizer steps that treat the two sides of a cut before a space independently.
+# Tokenizer steps that treat the two sides of a cut made by ``_word_starts`` independently.
 _LOCAL_NORMALIZERS = (
     {"type": "NFC"},
     {"type": "Lowercase"},
@@ -47,12 +48,12 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 class WordMemory:
     """Cuts texts into words and remembers the ids of a bounded number of them.
 
-    A word starts with the space before it. Texts are cut only if the tokenizer's steps are known
-    never to look across such a cut; under any other tokenizer a whole text is one word.
+    Texts are cut only if the tokenizer's steps are known never to look across such a cut. Under
+    any other tokenizer a whole text is one word.
     """
 
     def __init__(self, config: dict):
-        self.cuts_texts = _stops_at_spaces(config)
+        self.cuts_texts = _allows_cuts(config)
         self._known: dict[bytes, bytes] = {}
 
     def encode(
@@ -63,24 +64,30 @@ class WordMemory:
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[text_offsets] = True
         if self.cuts_texts:
-            spaces = np.flatnonzero(data[:-1] == ord(" "))
-            is_cut[spaces[_SOLID[data[spaces + 1]]]] = True
+            is_cut[_word_starts(data)] = True
         cuts = np.flatnonzero(is_cut)
 
         words = binary_column(data, cuts).dictionary_encode()
         distinct, known = words.dictionary.to_numpy(zero_copy_only=False).tolist(), self._known
-        new = [word for word in distinct if word not in known]
-        known.update(zip(new, encode_words(new), strict=True))
-        encoded = pa.array([known[word] for word in distinct], pa.large_binary())
-        # Frequent words are met first, so the latest arrivals are the ones to forget.
-        excess = len(known) - (_REMEMBERED_WORDS if self.cuts_texts else 0)
-        for word in list(islice(reversed(known), max(excess, 0))):
-            del known[word]
+        found = list(map(known.get, distinct))
+        new = [index for index, ids in enumerate(found) if ids is None]
+        for index, ids in zip(new, encode_words([distinct[index] for index in new]), strict=True):
+            found[index] = ids
+        if self.cuts_texts:
+            self._remember({distinct[index]: found[index] for index in new})
 
+        encoded = pa.array(found, pa.large_binary())
         ids, word_offsets = bytes_of(encoded.take(words.indices))
         offsets = word_offsets[np.searchsorted(cuts, text_offsets)]
         return ids.view(ID_TYPE), offsets // ID_TYPE.itemsize
 
+    def _remember(self, words: dict[bytes, bytes]) -> None:
+        """Frequent words are met first, so the latest arrivals are the ones to make room."""
+        if len(self._known) + len(words) > _REMEMBERED_WORDS:
+            for _ in range(len(self._known) // 4):
+                self._known.popitem()
+        self._known.update(item for item in words.items() if len(item[0]) <= _LONGEST_REMEMBERED)
+
 
 class DocumentEncoder:
     """The ids that the ``tokenizers`` library gives a text, followed by ``end_id``.
@@ -101,26 +108,50 @@ class DocumentEncoder:
         return np.insert(ids, offsets[1:], self._end_id), offsets + np.arange(len(offsets))
 
     def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        """A call costs more than a word, so inner words share calls, with a divider between."""
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        divider, found = self._ids(_DIVIDER.encode()), {}
-        if self._memory.cuts_texts and len(divider) == 1:
-            inner = (word for word in words if word[1:] and word[0] == 32 and _SOLID[word[1]])
-            for group in batched(inner, _WORDS_PER_CALL):
-                ids = self._ids(_DIVIDER.encode().join(group))
-                ends = (np.flatnonzero(ids == divider[0]) * ID_TYPE.itemsize).tolist()
-                if len(ends) == len(group) - 1:
-                    raw, starts = ids.tobytes(), [0, *(end + ID_TYPE.itemsize for end in ends)]
-                    found.update(zip(group, [raw[a:b] for a, b in zip(starts, [*ends, None])]))
+        found = {}
+        if self._memory.cuts_texts:
+            solid = _SOLID.tolist()
+            spaced = [word for word in words if word[0] == 32 and word[1:] and solid[word[1]]]
+            found = self._together(spaced, b" ~")
+            found |= self._together([word for word in words if solid[word[0]]], b" ~\n")
         return [found[word] if word in found else self._ids(word).tobytes() for word in words]
 
+    def _together(self, words: list[bytes], divider: bytes) -> dict[bytes, bytes]:
+        """A call costs more than a word, so words share calls, with a cut on each side of a divider.
+
+        A group in which the divider's first id turns up elsewhere too is left out.
+        """
+        marks, found = self._ids(divider), {}
+        for group in batched(words, _WORDS_PER_CALL):
+            ids = self._ids(divider.join(group))
+            ends = (np.flatnonzero(ids == marks[0]) * ID_TYPE.itemsize).tolist()
+            if len(ends) == len(group) - 1:
+                raw, starts = ids.tobytes(), [0, *(end + marks.nbytes for end in ends)]
+                found.update(zip(group, [raw[a:b] for a, b in zip(starts, [*ends, None])]))
+        return found
+
     def _ids(self, text: bytes) -> np.ndarray:
         texts = [text.decode(errors="replace")]
         (encoding,) = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return np.array(encoding.ids, ID_TYPE)
 
 
-def _stops_at_spaces(config: dict) -> bool:
+def _word_starts(data: np.ndarray) -> np.ndarray:
+    """Cuts before a word's space, after a lone line break, and between a letter and a stop."""
+    inner = data[1:-1]
+    spaces, breaks = (np.flatnonzero(inner == ord(character)) + 1 for character in " \n")
+    stops = np.flatnonzero(np.logical_or.reduce([inner == ord(stop) for stop in _STOPS])) + 1
+    return np.concatenate(
+        [
+            spaces[_SOLID[data[spaces + 1]]],
+            breaks[_SOLID[data[breaks - 1]] & _SOLID[data[breaks + 1]]] + 1,
+            stops[(data[stops - 1] | np.uint8(32)) - np.uint8(ord("a")) < 26],
+        ]
+    )
+
+
+def _allows_cuts(config: dict) -> bool:
     def steps(part: str, members: str) -> list[dict]:
         return config[part].get(members, [config[part]]) if config[part] else []
 
@@ -133,7 +164,8 @@ def _stops_at_spaces(config: dict) -> bool:
         and all(step == _LOCAL_SPLIT or maps_bytes(step) for step in splitters)
         and any(step == _LOCAL_SPLIT or step.get("use_regex") for step in splitters[:1])
         and not any(
-            token["lstrip"] or token["rstrip"] or " " in token["content"]
+            any(token[option] for option in ("lstrip", "rstrip", "single_word"))
+            or set(token["content"]) & set(f" \n~{_STOPS}")
             for token in config["added_tokens"]
         )
     )

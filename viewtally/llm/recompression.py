@@ -94,9 +94,10 @@ def _name_runs(symbols: Symbols, words: np.ndarray) -> tuple[Symbols, Symbols]:
     name, start, low = symbols.name[heads], symbols.start[heads], symbols.low[heads]
     end, high = symbols.end[tails], symbols.high[tails]
 
-    # One word beyond a run mostly proves that it ends there. If not, its neighbour does.
-    before = np.where(words[start[1:] - 1] == words[end[1:] - 1], low[:-1], start[1:] - 1)
-    after = np.where(words[end[:-1]] == words[start[:-1]], high[1:], end[:-1] + 1)
+    # One word beyond a run mostly proves that it ends there. If not, the symbol beside it does.
+    previous, following = symbols.low[tails[:-1]], symbols.high[heads[1:]]
+    before = np.where(words[start[1:] - 1] == words[end[1:] - 1], previous, start[1:] - 1)
+    after = np.where(words[end[:-1]] == words[start[:-1]], following, end[:-1] + 1)
     low = np.minimum(low, np.concatenate([[-1], before], dtype=np.int32))
     high = np.maximum(high, np.concatenate([after, [len(words) + 1]], dtype=np.int32))
 

@@ -36,7 +36,7 @@ def remove_repeats(
     numbers ``n_words`` and ``n_removed``. The white space between remaining words is untouched.
 
     Recompression gives each window an anchor symbol, and consecutive windows with the same anchor
-    form a segment. Only segments are shuffled, about one for twelve words. An anchor that occurs
+    form a segment. Only segments are shuffled, about one for nine words. An anchor that occurs
     once clears its windows. If all segments of an anchor have the same digest, all their windows
     repeat. The windows of the remaining segments, at the edges of passages, are compared one by
     one. Words are compared by 64-bit hashes, under an equal anchor.

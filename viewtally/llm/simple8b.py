@@ -88,13 +88,14 @@ def _by_selector(selectors: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, np
 def _cheapest_selectors(grid: np.ndarray) -> np.ndarray:
     """For a word that started at each place, the selector that spends the fewest bits per id."""
     best = np.full((len(grid), BLOCK_IDS), np.iinfo(np.uint32).max, np.uint32)
+    remaining = np.arange(BLOCK_IDS, 0, -1, dtype=np.uint32)
     for selector, (count, width) in enumerate(zip(COUNTS.tolist(), WIDTHS.tolist())):
         misfits = _window_sums((grid >= max((1 << width) - 1, 1)).view(np.uint8), count)
         # Prices are in half words per id, with the selector in the low bits. A word costs two
         # and an escape one. A run of zeros has no slot to mark an escape in.
-        unit = len(COUNTS) * _COMMON_COUNT // count
-        price = misfits * np.uint32(unit if width else 1 << 20)
-        price += np.uint32(2 * unit + selector)
+        unit = _COMMON_COUNT // np.minimum(remaining, count) * len(COUNTS)
+        price = misfits * (unit if width else np.uint32(1 << 20))
+        price += 2 * unit + selector
         np.minimum(best, price, out=best)
     return best.astype(np.uint8) & np.uint8(len(COUNTS) - 1)
 

@@ -23,8 +23,9 @@ AWKWARD_TEXTS = [
 ]
 
 # Columns that the operators use for their own ends.
-_OWN_NAMES = """id_key text_key ids start length rank salt count first anchor anchors size digest group
-    row key score accepted spans n_words n_tokens lang_pred target content page label fingerprint"""
+_OWN_NAMES = """id_key text_key ids start length rank salt count first anchor anchors size digest
+    group row key score accepted spans n_words n_tokens lang_pred target content page label
+    fingerprint"""
 
 
 def prose(rng: random.Random, count: int, vocabulary: int = 5000) -> list[str]:

@@ -75,7 +75,7 @@ def test_time_grows_in_proportion_to_the_length_of_a_word():
 def test_any_ids_are_decoded_as_the_library_decodes_them(name):
     library, *_, decoder = coders(name)
     rng = np.random.default_rng(2)
-    ids = np.where(rng.random(4000) < 0.5, rng.integers(0, 256, 4000), rng.integers(0, 52_000, 4000))
+    ids = rng.integers(0, rng.choice([256, 52_000], 4000))
     expected = library.decode_batch(ids.reshape(-1, 8).tolist(), skip_special_tokens=False)
     assert decoder.decode(ids, np.arange(0, 4001, 8)) == expected
 
@@ -105,7 +105,8 @@ def test_odd_rows_make_the_round_trip(spark):
     decoded = decode_ids(encode_texts(docs, path, keep=["doc_id", "ids"]), path)
     assert bag(decoded) == bag((doc_id, text or "") for doc_id, text in rows)
     assert encode_texts(documents(spark, []), path).collect() == []
-    assert bag(decode_ids(frame(spark, "doc_id LONG, ids BINARY", [(1, None)]), path)) == {(1, ""): 1}
+    without_ids = frame(spark, "doc_id LONG, ids BINARY", [(1, None)])
+    assert bag(decode_ids(without_ids, path)) == {(1, ""): 1}
 
 
 def test_the_query_digests_the_ids_of_the_library(spark, sample_folder):

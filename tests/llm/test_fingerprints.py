@@ -58,7 +58,8 @@ def test_likeness_follows_the_share_of_common_text(spark):
     a, b, c = (" ".join(prose(random.Random(seed), 2000)) for seed in range(3))
     pairs = [(a, a.replace(" ", "\n ")), (f"{a} {b}", f"{c} {a}"), (a, b), (None, ""), (a, None)]
     near = likeness(closed_syncmers("one"), closed_syncmers("other"))
-    found = [row[0] for row in frame(spark, "one STRING, other STRING", pairs).select(near).collect()]
+    texts = frame(spark, "one STRING, other STRING", pairs)
+    found = [value for (value,) in texts.select(near).collect()]
     assert found == pytest.approx([1, 1 / 3, 0, 1, 0], abs=0.03)
 
 

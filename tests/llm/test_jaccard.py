@@ -21,7 +21,8 @@ from viewtally.llm.overlaps import overlap_counts
 
 def shingles(text: str | None, n: int) -> frozenset:
     words = [word.encode().lower() for word in words_of(text)]
-    return frozenset(tuple(words[at : at + n]) for at in range(max(len(words) - n + 1, bool(words))))
+    starts = range(max(len(words) - n + 1, bool(words)))
+    return frozenset(tuple(words[at : at + n]) for at in starts)
 
 
 def similarity(a: frozenset, b: frozenset) -> Fraction:

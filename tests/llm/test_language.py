@@ -24,7 +24,8 @@ def speak(rng: random.Random, lang: str, words: int) -> str:
 def speeches(seed: int, count: int) -> list[tuple]:
     rng = random.Random(seed)
     langs = rng.choices(list(SYLLABLES), k=count)
-    return [(n, speak(rng, lang, rng.choice([1, 3, 10, 100])), lang) for n, lang in enumerate(langs)]
+    sizes = [1, 3, 10, 100]
+    return [(n, speak(rng, lang, rng.choice(sizes)), lang) for n, lang in enumerate(langs)]
 
 
 @pytest.fixture(scope="module")
@@ -71,7 +72,7 @@ def test_with_no_example_or_one(spark, rows, answer):
     assert identify_languages(documents(spark, []), model).collect() == []
 
 
-def test_held_out_documents_are_identified_and_their_labels_never_seen(spark, sample_folder, tmp_path):
+def test_held_out_documents_are_identified_without_their_labels(spark, sample_folder, tmp_path):
     docs = read_table(spark, sample_folder, "documents")
     found = predicted_languages(spark, sample_folder).join(docs, "doc_id").toPandas()
     assert found.held_out.tolist() == [zlib.crc32(b"%d" % n) % 4 == 2 for n in found.doc_id]

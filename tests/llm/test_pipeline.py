@@ -14,7 +14,7 @@ from viewtally.llm.tokens import tokenizer_file
 def test_planted_cases_are_caught_and_clean_documents_left_alone(spark, sample_folder, tmp_path):
     docs, labels = (read_table(spark, sample_folder, name) for name in ("documents", "labels"))
     good = docs.join(labels, "doc_id").where("quality = 1 AND lang = 'en'").orderBy("doc_id")
-    pool = [word for doc in good.take(40) for word in doc.text.split() if word.strip(".,").isalpha()]
+    pool = [w for doc in good.take(40) for w in doc.text.split() if w.strip(".,").isalpha()]
     rng = random.Random(0)
     a, b, c, d, e, passage = (" ".join(rng.choices(pool, k=200)) for _ in range(6))
     # The junk and the password are made up for the test.

@@ -44,9 +44,9 @@ def test_the_page_view_teaches_the_text_view_junk_that_no_label_shows(spark):
 
     def page(kind: str) -> tuple:
         # Both kinds of junk are made up, and come from the same made-up source.
-        words = [word.translate(str.maketrans("0123456789", "aeioubcdfg")) for word in prose(rng, 60)]
-        styled = {"good": words, "shouting": map(str.upper, words), "symbols": (w + "##" for w in words)}
-        return " ".join(styled[kind]), "en", "library" if kind == "good" else "farm"
+        text = " ".join(prose(rng, 60)).translate(str.maketrans("0123456789", "aeioubcdfg"))
+        styled = {"good": text, "shouting": text.upper(), "symbols": f"{text} ".replace(" ", "## ")}
+        return styled[kind].strip(), "en", "library" if kind == "good" else "farm"
 
     kinds = ["good", "shouting"] * 100 + ["good", "symbols"] * 200
     docs = documents(spark, [(n, *page(kind)) for n, kind in enumerate(kinds)])

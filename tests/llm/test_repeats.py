@@ -20,7 +20,7 @@ from viewtally.llm.words import Words
 
 
 def patchwork(rng: random.Random, window: int, vocabulary: int) -> list[str]:
-    """Texts of fresh words, runs, short periods, and cuts of one source around the window's size."""
+    """Texts of fresh words, runs, short periods, and cuts of one source about a window long."""
     source = prose(rng, 6 * window, vocabulary)
 
     def patch() -> list[str]:

@@ -30,8 +30,12 @@ RANDOM_KEY = "q8Zr2LxV0mTb7KcYw4HnJ1dPs9Ge"
 
 
 def by_plain_patterns(text: str) -> list[tuple]:
-    assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-    rules = [("assign", assign, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
+    keyword = "(?ai)(password|passwd|secret|token|api_?key)"
+    rules = [
+        ("assign", keyword + r"""["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+        ("access", "AKIA[A-Z0-9]+", 0, 20),
+        ("hex", "[0-9a-f]+", 0, 24),
+    ]
     spans = [
         (kind, *match.span(group))
         for kind, pattern, group, least in rules
@@ -53,7 +57,8 @@ def test_incremental_entropy_equals_counting_each_window(window):
 
 
 @pytest.mark.parametrize(
-    "alphabet", ["0123456789ABCDEF", string.ascii_uppercase + "234567", CHARACTER_CLASSES[2].alphabet]
+    "alphabet",
+    ["0123456789ABCDEF", string.ascii_uppercase + "234567", CHARACTER_CLASSES[2].alphabet],
 )
 def test_random_keys_of_no_known_form_are_found(alphabet):
     rng = random.Random(1)

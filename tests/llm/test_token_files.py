@@ -42,7 +42,8 @@ def test_any_stretch_of_any_ids_is_read_back(runs, data):
     ids = [rng.getrandbits(bits) for bits, count in runs for _ in range(count)]
     start, stop = sorted(data.draw(st.integers(0, len(ids))) for _ in range(2))
     file = TokenFile(file_of(ids))
-    assert file.ids(0, len(ids)).tolist() == ids and file.ids(start, stop).tolist() == ids[start:stop]
+    assert file.ids(0, len(ids)).tolist() == ids
+    assert file.ids(start, stop).tolist() == ids[start:stop]
 
 
 def test_a_word_holds_its_selector_and_slots():

@@ -46,7 +46,12 @@ class Approximation(NamedTuple):
 
 
 def refine(
-    query: np.ndarray, vectors: np.ndarray, ids: np.ndarray, highest: np.ndarray, floor: float, k: int
+    query: np.ndarray,
+    vectors: np.ndarray,
+    ids: np.ndarray,
+    highest: np.ndarray,
+    floor: float,
+    k: int,
 ) -> tuple[np.ndarray, np.ndarray, int]:
     """Read exact vectors, best bound first, until no unread one can be among the ``k`` best.
 

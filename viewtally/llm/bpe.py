@@ -142,7 +142,7 @@ class BacktrackingEncoder:
         return pack(f"<{len(ids)}I", *ids)
 
     def _backtrack(self, word: str) -> list[int]:
-        backwards = chr(ord(word[-1]) + _WORD_END) + word[-2::-1] if self._marks_ends else word[::-1]
+        backwards = chr(ord(word[-1]) + _WORD_END * self._marks_ends) + word[-2::-1]
         # Matches at one place come longest first. Places count down to 0 at the last character.
         longest = dict(reversed(list(self._automaton.iter(backwards))))
         compatible, length, shorter = self._pairs, self._length, self._shorter
@@ -171,7 +171,7 @@ class BacktrackingEncoder:
         for rank, (first, second) in enumerate(model["merges"]):
             left, right, merged = vocabulary[first], vocabulary[second], vocabulary[first + second]
             if not {left, right} <= made:
-                raise ValueError(f"The merge of {first!r} and {second!r} precedes one of its parts.")
+                raise ValueError(f"The merge of {first!r} and {second!r} precedes its parts.")
             made.add(merged)
             if left in spelling and right in spelling and pairs.stay_apart(left, right, rank):
                 spelling[merged] = spelling[left] + spelling[right]

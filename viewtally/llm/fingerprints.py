@@ -72,7 +72,7 @@ def closed_syncmers(text: ColumnOrName, k: int = KMER_TOKENS, s: int = INNER_TOK
 def spelled(anchors: ColumnOrName) -> Column:
     """Anchors as text: ``position:hash`` with the hash in hexadecimal, joined by commas."""
     entries = F.transform(
-        anchors, lambda one: F.concat(one["position"].cast("string"), F.lit(":"), F.hex(one["hash"]))
+        anchors, lambda a: F.concat(a["position"].cast("string"), F.lit(":"), F.hex(a["hash"]))
     )
     return F.array_join(entries, ",")
 

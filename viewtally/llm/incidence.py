@@ -54,7 +54,8 @@ class Incidence:
         rows = save(_full_rows(keyed, save(_undecided(sets, threshold)), n))
         prefixes = save(_prefixes(rows, threshold, save))
         rows = rows.join(_leaders(prefixes, save), "set_id")
-        return cls(documents.drop("sample"), sets.select("digest", "set_id", "first_id"), save(rows))
+        sets = sets.select("digest", "set_id", "first_id")
+        return cls(documents.drop("sample"), sets, save(rows))
 
 
 def _slack(threshold: Fraction) -> Column:
@@ -80,8 +81,12 @@ def _summaries(keyed: DataFrame, n: int, share: Fraction) -> DataFrame:
 def _distinct_sets(documents: DataFrame) -> DataFrame:
     """One row for all copies of a set, with the key of a document to take its text from."""
     example = F.first(F.struct(*ROW_KEY, "size", "sample")).alias("example")
-    sets = documents.where("size > 0").groupBy("digest").agg(F.min("doc_id").alias("first_id"), example)
-    return sets.select("digest", "first_id", "example.*", F.monotonically_increasing_id().alias("set_id"))
+    return (
+        documents.where("size > 0")
+        .groupBy("digest")
+        .agg(F.min("doc_id").alias("first_id"), example)
+        .select("digest", "first_id", "example.*", F.monotonically_increasing_id().alias("set_id"))
+    )
 
 
 def _undecided(sets: DataFrame, threshold: Fraction) -> DataFrame:

@@ -66,8 +66,8 @@ def jaccard_links(
     """Every link between different shingle sets, and which set each document has.
 
     A set is named by the smallest id of its copies. The links have ``left_id``, ``right_id``, their
-    ``overlap`` and ``similarity``. The membership has ``doc_id`` and ``representative_id``, which is
-    null for a text without words. Odd rows are treated as in ``jaccard_components``. A crowd of
+    ``overlap`` and ``similarity``. The membership has ``doc_id`` and ``representative_id``, which
+    is null for a text without words. Odd rows are treated as in ``jaccard_components``. A crowd of
     near copies has quadratically many links, so prefer that function where groups will do.
     """
     bound = _checked(n, threshold)
@@ -84,9 +84,10 @@ def jaccard_links(
         matrix = Incidence.of(docs, n, bound, save)
         rows = matrix.rows.join(matrix.sets, "set_id").withColumn("family", F.col("leader"))
         pairs = _block_pairs(rows, ["first_id"], bound, block_entries, save)
-        links = map_batches(pairs, multiply, "a BIGINT, b BIGINT, overlap BIGINT, similarity DOUBLE")
+        links = map_batches(pairs, multiply, "a LONG, b LONG, overlap LONG, similarity DOUBLE")
         ends = F.sort_array(F.array("a", "b"))
-        links = links.select(ends[0].alias("left_id"), ends[1].alias("right_id"), *links.columns[2:])
+        named = ends[0].alias("left_id"), ends[1].alias("right_id")
+        links = links.select(*named, "overlap", "similarity")
         members = matrix.documents.join(matrix.sets, "digest", "left")
         members = members.select("doc_id", F.col("first_id").alias("representative_id"))
         return saved(links), saved(members)
@@ -144,7 +145,7 @@ def _members(docs: DataFrame, n: int, bound: Fraction, entries: int, save: Save)
 
 
 def _diagonal_nodes(rows: DataFrame, bound: Fraction, entries: int, save: Save) -> DataFrame:
-    """Give each set a ``node``: its leader if its block connects the two, else a set in its block."""
+    """Give each set a ``node``: its leader if its block connects them, else a set of its block."""
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for block, _, a, b, _ in _products(batches, bound, "left"):

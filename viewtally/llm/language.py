@@ -121,7 +121,8 @@ def _fit(examples: DataFrame, network: Network, epochs: int, save: Save) -> Netw
             bags = map(Subwords.of(part["text"], buckets).bag, range(len(part)))
             yield part["rank"], part["label"], *zip(*((a.tobytes(), b.tobytes()) for a, b in bags))
 
-    bags = save(map_batches(examples, bag_up, "rank INT, label LONG, buckets BINARY, shares BINARY"))
+    ddl = "rank INT, label LONG, buckets BINARY, shares BINARY"
+    bags = save(map_batches(examples, bag_up, ddl))
     for epoch in range(epochs):
         network = _epoch(bags, network, epoch, _LEARNING_RATE * (1 - epoch / epochs))
     return network

@@ -14,7 +14,7 @@ from viewtally.llm.tasks import map_batches, share, slices
 from viewtally.llm.tokens import DocumentEncoder
 
 _PIECES = "doc_id BIGINT, start BIGINT, length BIGINT, doc_tokens BIGINT, ids BINARY"
-_SLOT_COLUMNS = ("slot_length", "first_rank", "end_rank", "copies", "first_sequence", "first_offset")
+_SLOT_COLUMNS = "slot_length", "first_rank", "end_rank", "copies", "first_sequence", "first_offset"
 
 
 def pack_documents(

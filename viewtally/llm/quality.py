@@ -215,7 +215,8 @@ def _calibrated(
     targets = good * (good.sum() + 1) / (good.sum() + 2) + (1 - good) / (len(good) - good.sum() + 2)
 
     def fit(*odds: np.ndarray) -> Logistic:
-        return Logistic.fit(np.transpose(odds), targets, np.ones(len(good)), _PENALTIES["calibration"])
+        weights = np.ones(len(good))
+        return Logistic.fit(np.transpose(odds), targets, weights, _PENALTIES["calibration"])
 
     views = {}
     for view, raw in classifiers.items():

@@ -37,7 +37,7 @@ def content_view(words: Words) -> np.ndarray:
     )
     return np.column_stack(
         [
-            _shares((hashes % np.uint64(_WORD_BUCKETS)).view(np.int64), words.offsets, _WORD_BUCKETS),
+            _shares(hashes.view(np.int64) % _WORD_BUCKETS, words.offsets, _WORD_BUCKETS),
             _shares(shapes, words.offsets, _KIND_COUNT**2),
             _shares(kinds, words.text_offsets, _KIND_COUNT),
             *(row_sums(flag, words.offsets, np.int64) / count for flag in flags),

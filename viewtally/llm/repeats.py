@@ -117,7 +117,8 @@ def _by_row(stretches: DataFrame, *more: str) -> DataFrame:
 
 def _stretches(lists: pa.StructArray, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each listed stretch's text, its first word within the whole slice, and its count."""
-    (first, offsets), (count, _) = (values_of(pc.struct_field(lists, f)) for f in ("first", "count"))
+    first, offsets = values_of(pc.struct_field(lists, "first"))
+    count, _ = values_of(pc.struct_field(lists, "count"))
     text = owners(offsets)
     return text, words.offsets[text] + first, count
 

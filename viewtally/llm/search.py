@@ -34,8 +34,8 @@ def top_k_neighbours(
 ) -> DataFrame:
     """For each row that ``is_query`` selects, the ``k`` other rows with the highest inner product.
 
-    Takes ``vec_id`` and an integer ``vector``. Returns ``query_id``, ``rank`` from 1, ``vec_id`` and
-    the exact ``score``. Ties go to the smaller id.
+    Takes ``vec_id`` and an integer ``vector``. Returns ``query_id``, ``rank`` from 1, ``vec_id``
+    and the exact ``score``. Ties go to the smaller id.
 
     The rows are dealt into blocks of about ``block_components`` numbers. First, blocks of queries
     scan only the approximations. That gives each query a floor which its kth score must reach, and
@@ -88,7 +88,7 @@ def _approximated(blocks: DataFrame) -> DataFrame:
 
 
 def _scan(file: DataFrame, sheets: DataFrame, blocks: int, sheet_count: int, k: int) -> DataFrame:
-    """For each query ``row`` and ``block``: the ``highest`` possible score and ``k`` ``assured``."""
+    """Per query ``row`` and ``block``: the ``highest`` possible score and ``k`` ``assured``."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for entry in _entries(batches):

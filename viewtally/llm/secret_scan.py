@@ -123,7 +123,8 @@ class SecretScanner:
         for row, spans in self._byte_spans(data, offsets).items():
             kinds, *bounds = zip(*spans)
             inner_bytes = np.flatnonzero(data[offsets[row] : offsets[row + 1]] & 0xC0 == 0x80)
-            result[row] = list(zip(kinds, *(bounds - np.searchsorted(inner_bytes, bounds)).tolist()))
+            starts, ends = (bounds - np.searchsorted(inner_bytes, bounds)).tolist()
+            result[row] = list(zip(kinds, starts, ends))
         return result
 
     def redacted(self, texts: pa.Array, mask: str) -> pa.Array:
@@ -148,7 +149,8 @@ class SecretScanner:
 
         for form in self._forms:
             pattern = re.compile(form.pattern.encode())
-            for row in pc.indices_nonzero(pc.match_substring_regex(texts, form.pattern)).to_pylist():
+            suspects = pc.indices_nonzero(pc.match_substring_regex(texts, form.pattern))
+            for row in suspects.to_pylist():
                 for match in pattern.finditer(texts[row].as_py()):
                     if len(match[pattern.groups]) >= form.min_length:
                         add(form.kind, row, *match.span(pattern.groups))

@@ -9,7 +9,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from viewtally.llm.arrays import mix, offsets_of, owners, ranges, row_sums
+from viewtally.llm.arrays import mix, offsets_of, ranges, row_sums
 from viewtally.llm.words import Words
 
 SUBWORD_BYTES = (2, 3, 4, 5)
@@ -33,7 +33,8 @@ class Subwords(NamedTuple):
         lengths = (words.ends - words.starts)[example]
         starts = offsets_of(lengths + 1)
         spelled = np.full(starts[-1] + 8, ord(" "), np.uint8)
-        spelled[ranges(starts[:-1] + 1, lengths)] = words.data[ranges(words.starts[example], lengths)]
+        letters = words.data[ranges(words.starts[example], lengths)]
+        spelled[ranges(starts[:-1] + 1, lengths)] = letters
 
         sizes = np.array(SUBWORD_BYTES)
         counts = np.maximum(lengths[:, None] + 3 - sizes, 0)

@@ -73,7 +73,8 @@ def write_token_files(
                 write_token_file(stream, doc_ids, ids, sizes)
             yield [task], [number], [name], [len(ids)], [len(sizes)]
 
-    in_order = docs.select(F.col("doc_id").cast("long"), "text").orderBy("doc_id", F.xxhash64("text"))
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    in_order = texts.orderBy("doc_id", F.xxhash64("text"))
     listing = "task INT, number INT, file_name STRING, n_tokens BIGINT, n_documents BIGINT"
     with working_tables(spark, "token-files") as save:
         files = save(map_batches(in_order, write, listing))

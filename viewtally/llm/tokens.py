@@ -118,7 +118,7 @@ class DocumentEncoder:
         return [found[word] if word in found else self._ids(word).tobytes() for word in words]
 
     def _together(self, words: list[bytes], divider: bytes) -> dict[bytes, bytes]:
-        """A call costs more than a word, so words share calls, with a cut on each side of a divider.
+        """A call costs more than a word, so words share calls, with dividers between cuts.
 
         A group in which the divider's first id turns up elsewhere too is left out.
         """

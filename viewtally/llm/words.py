@@ -12,7 +12,7 @@ _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 @dataclass(frozen=True)
 class Words:
-    """Word ``i`` is ``data[starts[i]:ends[i]]``; text ``t`` has the words from ``offsets[t]`` on."""
+    """Word ``i`` is ``data[starts[i]:ends[i]]``. The first word of text ``t`` is ``offsets[t]``."""
 
     data: np.ndarray
     text_offsets: np.ndarray

@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes a session, the documents that its predecessor kept and the folder of the corpus.
-All but the last return ``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars``, and drop any other
+All but the last return ``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars``, and no other
 column. Every column may hold nulls, and an empty table passes through every stage as an empty one.
 """
 

@@ -259,3 +259,33 @@ def test_models_answer_even_with_nothing_to_learn_from(spark):
     assert forecast_domain_traffic(fact, ledger).first().predicted_views == pytest.approx(9)
     assert 0.5 < predict_top_list_stay(fact).first().probability < 1
     assert score_blacklist_candidates(fact, blacklist_of(spark)).first().score == 0
+
+
+@pytest.mark.parametrize(
+    ("model", "column"),
+    [(forecast_page_views, "predicted_views"), (predict_top_list_stay, "probability")],
+)
+def test_the_oldest_date_is_learned_from_although_no_forecast_looks_at_it(
+    spark, sample_folder, model, column
+):
+    fact, count = Snapshot(spark, sample_folder).fact, F.col("page_view_count")
+    is_oldest = F.col("date") == fact.agg(F.min("date")).first()[0]
+    raised = F.when(is_oldest & (count > 0), 1 + F.pmod(F.hash("page"), F.lit(99))).otherwise(count)
+    usual, altered = (
+        model(rows, history_days=2).agg(F.sum(column)).first()[0]
+        for rows in (fact, fact.withColumn("page_view_count", raised))
+    )
+    assert altered != pytest.approx(usual, rel=1e-4)
+
+
+def test_a_handful_of_examples_is_fitted_like_many(spark):
+    rows = [(*hour_at(24 * day), "en", "A", 2 ** (day + 4) - 1) for day in range(5)]
+    assert forecast_page_views(fact_of(spark, rows)).first().predicted_views > 200
+
+
+@pytest.mark.parametrize(("strong", "weak"), [(10**6, 1), (10**5, 2), (2 * 10**9, 1)])
+def test_a_gap_that_hangs_on_a_weak_link_is_filled_exactly(spark, strong, weak):
+    rows = [(*hour_at(at), "en", "A", n) for at, n in [(0, strong), (1, weak), (25, strong)]]
+    found = impute_missing_hours(fact_of(spark, rows), ledger_of(spark, [row[:2] for row in rows]))
+    (gap,) = found.dropna().collect()
+    assert gap[1:] == (*hour_at(24), pytest.approx(strong**2 / weak, rel=1e-9))

@@ -10,8 +10,7 @@ from viewtally.operators.views import domain_hours, latest_day, viewed, views_by
 from viewtally.schemas import HOUR_KEY, PAGE_KEY
 from viewtally.storage.scratch import materialize
 
-_HISTORY_DAYS = 7
-_TRAINING_DAYS = 3
+HISTORY_DAYS = 7
 
 
 def forecast_domain_traffic(fact: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -44,28 +43,32 @@ def forecast_domain_traffic(fact: DataFrame, ledger: DataFrame) -> DataFrame:
     )
 
 
-def forecast_page_views(fact: DataFrame) -> DataFrame:
-    """Every known page's views on the latest date, from its last week.
+def forecast_page_views(fact: DataFrame, history_days: int = HISTORY_DAYS) -> DataFrame:
+    """Every known page's views on the latest date, from its last ``history_days`` days.
 
-    One regression on log views serves all pages. It learns, from the days just before, how far a
-    lucky day of a rarely viewed page and the burst of a busy one fall back.
+    One regression on log views serves all pages. It learns, from every page on every earlier date,
+    how far a lucky day of a rarely viewed page and the burst of a busy one fall back. Where earlier
+    dates offer nothing to learn, the forecast is the geometric mean of the page's history.
     """
     rows = viewed(fact)
     aged = rows.withColumn("age", latest_day(rows) - clock.epoch_day())
-    ages = range(_TRAINING_DAYS + _HISTORY_DAYS + 1)
-    by_age = F.array(*(F.expr(f"sum(if(age = {age}, views, 0))") for age in ages))
+    by_age = F.map_from_entries(F.collect_list(F.struct("age", "views")))
     pages = materialize(
-        aged.groupBy(*PAGE_KEY)
+        views_by(aged, *PAGE_KEY, "age")
+        .groupBy(*PAGE_KEY)
         .agg(by_age.alias("by_age"), F.max("age").alias("oldest"))
         .where(F.col("oldest") > 0)
     )
     earlier_days = pages.agg(F.zeroifnull(F.max("oldest"))).first()[0]
 
+    def views_at(age: Column) -> Column:
+        return F.zeroifnull(F.try_element_at("by_age", age))
+
     def as_of(age: Column) -> DataFrame:
         known = pages.withColumn("age", age).where(F.col("oldest") > F.col("age"))
-        days = F.least(earlier_days - F.col("age"), F.lit(_HISTORY_DAYS))
-        history = F.slice("by_age", F.col("age") + 2, days)
-        return known.select(*PAGE_KEY, F.get("by_age", "age").alias("views"), history.alias("past"))
+        days = F.least(earlier_days - F.col("age"), F.lit(history_days))
+        history = F.transform(F.sequence(F.col("age") + 1, F.col("age") + days), views_at)
+        return known.select(*PAGE_KEY, views_at(F.col("age")).alias("views"), history.alias("past"))
 
     days, previous = F.size("past"), F.get("past", 0)
     mean = F.aggregate("past", F.lit(0.0), lambda total, views: total + views) / days
@@ -77,7 +80,7 @@ def forecast_page_views(fact: DataFrame) -> DataFrame:
         mean_log,
         F.size(F.array_remove("past", 0)) / days,
     ]
-    examples = as_of(F.explode(F.sequence(F.lit(1), F.lit(_TRAINING_DAYS))))
+    examples = as_of(F.explode(F.sequence(F.lit(1), "oldest")))
     fitted = fit_linear_predictor(examples, F.log1p("views"), features, "gaussian")
     predicted = F.expm1(F.greatest(mean_log if fitted is None else fitted, F.lit(0.0)))
     return as_of(F.lit(0)).select(
@@ -88,19 +91,22 @@ def forecast_page_views(fact: DataFrame) -> DataFrame:
     )
 
 
-def predict_top_list_stay(fact: DataFrame, k: int = REPORT_SIZE) -> DataFrame:
+def predict_top_list_stay(
+    fact: DataFrame, k: int = REPORT_SIZE, history_days: int = HISTORY_DAYS
+) -> DataFrame:
     """The ``probability`` that a page on the last but one daily list ``stayed`` on the latest.
 
-    A logistic regression on earlier pairs of days weighs a page's views, its record over the week
-    and the number of views it took to make the list.
+    A logistic regression on all earlier pairs of days weighs a page's views, its record over
+    ``history_days`` and the number of views it took to make the list. Where those pairs offer
+    nothing to learn, the odds are the ratio of the page's mean views to that number.
     """
     rows, day = viewed(fact), F.col("day")
     first_day, test_day = rows.agg(
         *(F.zeroifnull(clock.epoch_day(edge("date"))) for edge in (F.min, F.max))
     ).first()
     in_time = Window.partitionBy(*PAGE_KEY).orderBy("day")
-    week = in_time.rangeBetween(1 - _HISTORY_DAYS, 0)
-    week_days = F.least(day - first_day + 1, F.lit(_HISTORY_DAYS))
+    week = in_time.rangeBetween(1 - history_days, 0)
+    week_days = F.least(day - first_day + 1, F.lit(history_days))
     days = views_by(rows, clock.epoch_day().alias("day"), *PAGE_KEY).withColumns(
         {
             "mean_views": F.sum("views").over(week) / week_days,
@@ -116,7 +122,7 @@ def predict_top_list_stay(fact: DataFrame, k: int = REPORT_SIZE) -> DataFrame:
 
     margin = F.log1p("mean_views") - F.log1p("bar")
     features = [margin, F.log("views"), F.log("mean_views"), F.col("active_share"), F.log("rank")]
-    examples = lists.where(day.between(test_day - 1 - _TRAINING_DAYS, test_day - 2))
+    examples = lists.where(day <= test_day - 2)
     fitted = fit_linear_predictor(examples, F.col("stayed"), features, "binomial")
     probability = logistic(margin if fitted is None else fitted).alias("probability")
     return lists.where(day == test_day - 1).select(*PAGE_KEY, "rank", "stayed", probability)

@@ -11,8 +11,9 @@ from viewtally.operators.components import component_roots
 from viewtally.operators.series import Timeline
 from viewtally.operators.views import viewed, views_by
 
-_TOLERANCE = 1e-13
-_MAX_SWEEPS = 100_000
+_TOLERANCE = 1e-10
+# Steps are cut to one unit of log views, and a chain of 24 ratios of 64-bit sums needs fewer.
+_STEP_LIMIT = 5000
 
 
 def impute_missing_hours(
@@ -46,22 +47,38 @@ def impute_missing_hours(
 
 
 def _fit_and_fill(hours: np.ndarray, views: np.ndarray, gaps: np.ndarray) -> np.ndarray:
-    """Fit both factors by iterative proportional fitting and multiply them out for ``gaps``."""
-    days, day = np.unique(np.append(hours, gaps) // HOURS_PER_DAY, return_inverse=True)
-    day, gap_day = np.split(day, [len(hours)])
-    hour, gap_hour = hours % HOURS_PER_DAY, gaps % HOURS_PER_DAY
+    """Fit both factors and multiply them out for ``gaps``.
 
-    def matching_sums(index: np.ndarray, size: int, other_factor: np.ndarray) -> np.ndarray:
-        actual, fitted = np.bincount(index, views, size), np.bincount(index, other_factor, size)
-        return np.divide(actual, fitted, out=np.zeros(size), where=fitted > 0)
+    Given the hour factors, a date's factor follows from its sum. The 24 log hour factors are found
+    by Newton steps, which converge however weakly two hours are tied. Unmet sums raise an error.
+    """
+    days, day = np.unique(hours // HOURS_PER_DAY, return_inverse=True)
+    table = np.zeros((len(days), HOURS_PER_DAY))
+    table[day, hours % HOURS_PER_DAY] = views
+    roots = component_roots(hours % HOURS_PER_DAY, HOURS_PER_DAY + day, HOURS_PER_DAY + len(days))
+    # Factors are fixed only up to a scale, so one hour of each tied group keeps the factor 1.
+    free = roots[:HOURS_PER_DAY] != np.arange(HOURS_PER_DAY)
 
-    rhythm = np.ones(HOURS_PER_DAY)
-    for _ in range(_MAX_SWEEPS):
-        level = matching_sums(day, len(days), rhythm[hour])
-        rhythm, before = matching_sums(hour, HOURS_PER_DAY, level[day]), rhythm
-        if np.allclose(rhythm, before, rtol=_TOLERANCE, atol=0):
+    rhythm, size = np.ones(HOURS_PER_DAY), np.inf
+    for _ in range(_STEP_LIMIT):
+        spread = (table > 0) @ rhythm
+        shares, level = (table > 0) * rhythm / spread[:, None], table.sum(1) / spread
+        # Written as flows between two hours, so that no large sum is taken from another.
+        flows, ties = table.T @ shares, shares.T * table.sum(1) @ shares
+        np.fill_diagonal(ties, 0)
+        excess, curvature = (flows - flows.T).sum(1), np.diag(ties.sum(1)) - ties
+        step = np.linalg.solve(curvature[free][:, free], excess[free])
+        size, before = np.abs(step).max(initial=0), size
+        # Small steps shrink quadratically until rounding is all that is left of them.
+        settled = size <= _TOLERANCE or before <= size < 1e-3
+        if settled and (np.abs(excess) <= _TOLERANCE * table.sum(0)).all():
             break
+        rhythm[free] *= np.exp(step / max(size, 1))
+    else:
+        raise ArithmeticError("The factors of dates and hours did not converge.")
 
-    roots = component_roots(hour, HOURS_PER_DAY + day, HOURS_PER_DAY + len(days))
-    tied = roots[gap_hour] == roots[HOURS_PER_DAY + gap_day]
+    gap_hour = gaps % HOURS_PER_DAY
+    gap_day = np.minimum(np.searchsorted(days, gaps // HOURS_PER_DAY), len(days) - 1)
+    is_observed = days[gap_day] == gaps // HOURS_PER_DAY
+    tied = is_observed & (roots[gap_hour] == roots[HOURS_PER_DAY + gap_day])
     return np.where(tied, level[gap_day] * rhythm[gap_hour], np.nan)

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from viewtally.storage.scratch import materialize
 
-_EXAMPLES_PER_FEATURE = 5
 _PENALTY = 1e-3
 _DECIMALS = 6
 
@@ -19,16 +18,18 @@ def fit_linear_predictor(
 ) -> Column | None:
     """Fit ``label`` and return the linear predictor as an expression over the same features.
 
-    Returns ``None`` if the examples are too few or all alike. Weights keep six decimals, so that
-    the order in which tasks add up their sums cannot show in a prediction.
+    Every example counts; equal ones are weighed as one row. Returns ``None`` only if there is
+    nothing to learn: no example, or a single label. Weights keep six decimals, so that the order in
+    which tasks add up their sums cannot show in a prediction.
     """
     names = [f"feature_{index}" for index in range(len(features))]
-    training = materialize(examples.select(label.cast("double"), *features).toDF("label", *names))
-    size, varied = training.agg(F.count("*"), F.min("label") < F.max("label")).first()
-    if size < _EXAMPLES_PER_FEATURE * len(features) or not varied:
+    rows = examples.select(label.cast("double"), *features).toDF("label", *names)
+    training = materialize(rows.groupBy(*rows.columns).count())
+    if not training.agg(F.min("label") < F.max("label")).first()[0]:
         return None
     vectors = VectorAssembler(inputCols=names, outputCol="features").transform(training)
-    model = GeneralizedLinearRegression(family=family, regParam=_PENALTY).fit(vectors)
+    regression = GeneralizedLinearRegression(family=family, regParam=_PENALTY, weightCol="count")
+    model = regression.fit(vectors)
     terms = (round(float(w), _DECIMALS) * x for w, x in zip(model.coefficients.toArray(), features))
     return sum(terms, F.lit(round(model.intercept, _DECIMALS)))
 

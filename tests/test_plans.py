@@ -5,9 +5,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import bag, fact_of, hour_at, ledger_of
+from tests.comparison import assert_same_table, run_sql
+from tests.helpers import bag, blacklist_of, fact_of, hour_at, ledger_of
 from viewtally.catalog import QUERIES
+from viewtally.definitions import definition_of
 from viewtally.jobs.prepare import import_tables
+from viewtally.operators.blacklist import drop_blacklisted, only_blacklisted
 from viewtally.operators.hours import scan_hours
 from viewtally.operators.joins import BROADCAST_SETTING
 from viewtally.operators.ranking import top_k
@@ -24,10 +27,49 @@ def test_the_report_filters_sums_and_cuts_before_it_shuffles(spark, sample_folde
     assert steps == ["BroadcastHashJoin", "partial_sum", shuffle, cut, shuffle]
 
 
-def test_a_large_blacklist_is_salted_instead_of_broadcast(spark, sample_folder, configure):
-    configure({BROADCAST_SETTING: "1000"})
-    plan = plan_of(QUERIES["top_pages_per_domain"](spark, sample_folder))
-    assert "Broadcast" not in plan and re.search(r"SortMergeJoin \[page#\d+, _salt", plan)
+def shuffled_rows(rows) -> list[int]:
+    """Run a query and count the rows that enter each of its shuffles."""
+    rows.collect()
+    nodes, counts = [rows._jdf.queryExecution().executedPlan()], []
+    for node in nodes:
+        nodes += [node.children().apply(index) for index in range(node.children().size())]
+        if node.nodeName() == "Exchange":
+            counts.append(node.metrics().apply("shuffleRecordsWritten").value())
+    return counts
+
+
+def test_only_filter_hits_enter_the_join_with_a_large_blacklist(spark, configure):
+    configure({BROADCAST_SETTING: "0", "spark.sql.adaptive.enabled": "false"})
+    rows = spark.range(100_000).selectExpr("nullif(string(id), '500') AS page")
+    kept = drop_blacklisted(rows, blacklist_of(spark, *map(str, range(100)), None))
+    assert re.search(r"SortMergeJoin \[page#\d+, _salt", plan_of(kept))
+    assert 100 <= max(shuffled_rows(kept)) < 3000 and kept.count() == 99_900
+
+
+def test_a_hot_page_of_identical_rows_is_spread_over_tasks(spark, configure):
+    configure({BROADCAST_SETTING: "0", "spark.sql.adaptive.enabled": "false"})
+    rows = spark.range(0, 32_000, 1, 32).selectExpr("if(id < 0, 'Other', 'Hot') AS page")
+    listed = only_blacklisted(rows, blacklist_of(spark, "Hot"))
+    by_task = bag(listed.select(F.spark_partition_id()))
+    assert by_task.total() == 32_000 and max(by_task.values()) <= 16_000
+
+
+@pytest.mark.parametrize(
+    "name", ["top_pages_per_domain", "drop_blacklisted_per_domain", "top_pages_rolling_day"]
+)
+def test_rows_are_the_same_when_no_lookup_may_be_broadcast(spark, odd_folder, configure, name):
+    configure({BROADCAST_SETTING: "0"})
+    query = QUERIES[name]
+    assert_same_table(query(spark, odd_folder), run_sql(definition_of(query), odd_folder))
+
+
+def test_the_short_report_cuts_before_it_sums(spark, sample_folder):
+    plan = plan_of(QUERIES["report_last_domains"](spark, sample_folder))
+    assert plan.index("partial_sum(page_view_count") < plan.index("LeftSemi")
+
+
+def test_the_rolling_day_works_from_one_table_of_half_days(spark, sample_folder):
+    assert "FileScan" not in plan_of(QUERIES["top_pages_rolling_day"](spark, sample_folder))
 
 
 @pytest.mark.parametrize(
@@ -44,6 +86,7 @@ def test_a_large_blacklist_is_salted_instead_of_broadcast(spark, sample_folder,
         "page_view_spikes",
         "flat_traffic_suspects",
         "top_title_words",
+        "domain_title_overlap",
         "approx_heavy_pages",
         "fit_popularity_law",
     ],

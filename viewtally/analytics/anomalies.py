@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewtally.functions import clock
-from viewtally.operators.joins import calendar_sized
+from viewtally.operators.joins import calendar_sized, join_lookup
 from viewtally.operators.views import (
     domain_hours,
     total_views,
@@ -13,6 +13,7 @@ from viewtally.operators.views import (
     views_by_hour_of_day,
 )
 from viewtally.schemas import HOUR_KEY, PAGE_KEY
+from viewtally.storage.scratch import materialize
 
 
 def page_view_spikes(
@@ -37,8 +38,11 @@ def page_view_spikes(
     )
     lookback = Window.partitionBy(*PAGE_KEY).orderBy("epoch_hour").rangeBetween(-lookback_hours, -1)
     views, earlier, loaded = F.col("views"), F.col("earlier"), F.col("loaded")
+    # Only a page whose day reaches the minimum can have an hour that does. Most pages never do.
+    rows = viewed(fact, ledger)
+    busy = views_by(rows, "date", *PAGE_KEY).where(views >= min_views).select(*PAGE_KEY).distinct()
     return (
-        views_by(viewed(fact, ledger), *HOUR_KEY, *PAGE_KEY)
+        views_by(join_lookup(rows, materialize(busy), PAGE_KEY, "left_semi"), *HOUR_KEY, *PAGE_KEY)
         .withColumn("epoch_hour", clock.epoch_hour())
         .withColumn("earlier", F.zeroifnull(F.sum(views).over(lookback)))
         .join(calendar_sized(judged), "epoch_hour")

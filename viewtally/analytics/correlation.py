@@ -1,10 +1,11 @@
 """Pages whose hourly traffic rises and falls together."""
 
+import logging
 import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewtally.operators.components import component_roots, connected_components, describe_groups
@@ -19,10 +20,14 @@ TILE_PAGES = 4096
 
 _BUCKETS_PER_TILE = 2
 _FIRST_LOOK_PAGES = 512
+_FIRST_TABLES = 4
 _RECALL_AT_THRESHOLD = 0.95
+_BUCKET_BITS = range(3, 22, 3)
 _MATCH_KEY = ["match_domain", "match_page"]
 _MATCHES = "domain STRING, page STRING, match_domain STRING, match_page STRING, correlation DOUBLE"
 
+_log = logging.getLogger(__name__)
+
 
 def approx_similar_pages(
     fact: DataFrame,
@@ -34,35 +39,47 @@ def approx_similar_pages(
 ) -> DataFrame:
     """For each busy page, up to ``k`` pages of any domain that correlate with it at least so much.
 
-    Random hyperplanes (Charikar, 2002) put pages into the buckets of several hash tables, so that
-    a pair right at the threshold shares one with a chance of 95%, and a closer pair more surely.
-    Pages first look around in one small tile, where those in a crowd of similar series find their
-    ``k`` matches at once. All others search the whole of each of their buckets. Correlations are
-    exact.
+    Random hyperplanes (Charikar, 2002) put pages into the buckets of hash tables, and a crowded
+    bucket is split by further bits. Pages first look around in one small tile, where those in a
+    crowd of similar series find their matches at once. The others search the whole of their buckets
+    in ever more tables. A page retires when it has ``k`` matches, or when a partner right at the
+    threshold would have shared one of its buckets with a chance of 95%. Correlations are exact.
     """
     timeline = Timeline.of(ledger)
     tile_size = timeline.tile_size(tile_pages)
-    series = materialize(timeline.series(viewed(fact, ledger), min_views))
-    buckets = _buckets(timeline, series.count() * _BUCKETS_PER_TILE / tile_size, min_correlation)
-    pages = materialize(series.select(*PAGE_KEY, "points", buckets.alias("buckets")))
+    series = materialize(timeline.series(viewed(fact, ledger), min_views).drop("views"))
+    agreement = 1 - math.acos(min_correlation) / math.pi
 
     def best_matches(tile: pa.Table) -> pa.Table:
         return _best_matches(timeline, tile, k, min_correlation)
 
-    in_first = pages.select(*PAGE_KEY, "points", F.get("buckets", 0).alias("bucket"))
-    first_look = within_tiles(in_first, "bucket", min(tile_size, _FIRST_LOOK_PAGES))
-    nearby = materialize(first_look.applyInArrow(best_matches, _MATCHES))
+    def only_best(matches: DataFrame) -> DataFrame:
+        pairs = matches.groupBy(*PAGE_KEY, *_MATCH_KEY)
+        once = pairs.agg(F.max("correlation").alias("correlation"))
+        best = top_k(once, PAGE_KEY, [F.desc("correlation"), *_MATCH_KEY], k)
+        return materialize(best.drop("rank"))
 
-    in_all = materialize(pages.join(nearby.groupBy(*PAGE_KEY).count(), PAGE_KEY, "left")).select(
-        *PAGE_KEY,
-        "points",
-        (F.zeroifnull("count") < k).alias("is_probe"),
-        F.explode("buckets").alias("bucket"),
-    )
-    further = across_tiles(in_all, "bucket", tile_size).applyInArrow(best_matches, _MATCHES)
-    matches = nearby.unionByName(further).groupBy(*PAGE_KEY, *_MATCH_KEY)
-    once = matches.agg(F.max("correlation").alias("correlation"))
-    return top_k(once, PAGE_KEY, [F.desc("correlation"), *_MATCH_KEY], k).drop("rank")
+    tables = range(_FIRST_TABLES)
+    places = _places(timeline, series, tables, tile_size / _BUCKETS_PER_TILE)
+    in_first = places.where(F.col("table") == 0).join(series, PAGE_KEY)
+    first_look = within_tiles(in_first, "bucket", min(tile_size, _FIRST_LOOK_PAGES))
+    found = materialize(first_look.applyInArrow(best_matches, _MATCHES))
+
+    searching = series.select(*PAGE_KEY, F.lit(1.0).alias("miss"))
+    while True:
+        content = found.groupBy(*PAGE_KEY).count().where(F.col("count") >= k)
+        unsure = searching.where(F.col("miss") > 1 - _RECALL_AT_THRESHOLD)
+        searching = materialize(unsure.join(content, PAGE_KEY, "left_anti"))
+        if searching.isEmpty():
+            return found
+        if tables.start:
+            places = _places(timeline, series, tables, tile_size / _BUCKETS_PER_TILE)
+        members = _visited(places, searching).join(series, PAGE_KEY)
+        tiles = across_tiles(members, "bucket", tile_size)
+        found = only_best(found.unionByName(tiles.applyInArrow(best_matches, _MATCHES)))
+        miss = F.first("miss") * F.product(1 - F.pow(F.lit(agreement), "bits"))
+        searching = places.join(searching, PAGE_KEY).groupBy(*PAGE_KEY).agg(miss.alias("miss"))
+        tables = range(tables.stop, 3 * tables.stop)
 
 
 def co_trending_groups(
@@ -80,7 +97,8 @@ def co_trending_groups(
     """
     timeline, rows = Timeline.of(ledger), viewed(fact, ledger)
     lists = most_viewed(views_by(rows, "date", *PAGE_KEY), ["date", "domain"], k)
-    listed = join_lookup(rows, materialize(lists.select(*PAGE_KEY)), PAGE_KEY, "left_semi")
+    pages = materialize(lists.select(*PAGE_KEY).distinct())
+    listed = join_lookup(rows, pages, PAGE_KEY, "left_semi")
     series = materialize(timeline.series(listed, min_views))
 
     def spanning_links(tile: pa.Table) -> pa.Table:
@@ -93,22 +111,43 @@ def co_trending_groups(
     return describe_groups(series.drop("points").join(components, PAGE_KEY)).drop("group_views")
 
 
-def _buckets(timeline: Timeline, wanted_buckets: float, min_correlation: float) -> Column:
-    """A series' bucket in each of as many hash tables as the recall calls for."""
-    bits = math.ceil(math.log2(max(wanted_buckets, 1)))
-    miss = 1 - (1 - math.acos(min_correlation) / math.pi) ** bits
-    tables = math.ceil(math.log(1 - _RECALL_AT_THRESHOLD, miss)) if miss else 1
+def _places(timeline: Timeline, series: DataFrame, tables: range, capacity: float) -> DataFrame:
+    """Each page's ``bucket`` in each ``table``: the fewest ``bits`` of its code that few share."""
+    width = _BUCKET_BITS[-1]
 
     @F.arrow_udf("ARRAY<BIGINT>")
-    def buckets(points: pa.Array) -> pa.Array:
-        planes = np.random.default_rng(0).standard_normal((len(timeline.hours), tables * bits))
+    def codes(points: pa.Array) -> pa.Array:
+        shape = len(timeline.hours), len(tables) * width
+        planes = np.random.default_rng(tables.start).standard_normal(shape)
         step = timeline.tile_size(len(points))
         chunks = (timeline.unit_vectors(points[i : i + step]) for i in range(0, len(points), step))
         sides = np.concatenate([vectors @ planes > 0 for vectors in chunks])
-        codes = sides.reshape(len(points), tables, bits) @ (1 << np.arange(bits))
-        return pa.array(list(codes * tables + np.arange(tables)), pa.list_(pa.int64()))
-
-    return buckets("points")
+        numbers = sides.reshape(len(points), len(tables), width) @ (1 << np.arange(width))
+        return pa.array(list(numbers), pa.list_(pa.int64()))
+
+    by_table = F.posexplode(codes("points")).alias("table", "code")
+    coded = materialize(series.select(*PAGE_KEY, by_table))
+    # The prefix keeps a leading one, so that prefixes of different lengths differ.
+    bucket = F.expr(f"shiftright(code + {1 << width}, {width} - bits) * {len(tables)} + `table`")
+    lengths = F.explode(F.lit([*_BUCKET_BITS]))
+    prefixes = coded.withColumn("bits", lengths).withColumn("bucket", bucket)
+    sizes = prefixes.where(F.col("bits") < width).groupBy("bucket").count()
+    crowded = materialize(sizes.where(F.col("count") > capacity).select("bucket"))
+    roomy = join_lookup(prefixes, crowded, ["bucket"], "left_anti").groupBy(*PAGE_KEY, "table")
+    return materialize(roomy.agg(F.min("bits").alias("bits"), F.min("bucket").alias("bucket")))
+
+
+def _visited(places: DataFrame, searching: DataFrame) -> DataFrame:
+    """The members of the buckets in which some page ``is_probe``. No other series need move."""
+    marked = places.join(searching, PAGE_KEY, "left").select(
+        *PAGE_KEY, "bucket", F.isnotnull("miss").alias("is_probe")
+    )
+    pairs = (F.count_if("is_probe") * F.count("*")).alias("pairs")
+    buckets = materialize(marked.groupBy("bucket").agg(pairs).where(F.col("pairs") > 0))
+    if _log.isEnabledFor(logging.INFO):
+        totals = buckets.agg(F.sum("pairs"), F.count("*")).first()
+        _log.info("Comparing %d pairs in %d buckets.", *totals)
+    return materialize(join_lookup(marked, buckets, ["bucket"], "left_semi"))
 
 
 def _best_matches(timeline: Timeline, tile: pa.Table, k: int, threshold: float) -> pa.Table:

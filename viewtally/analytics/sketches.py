@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from viewtally.operators.histograms import place_steps
-from viewtally.operators.joins import calendar_sized
+from viewtally.operators.joins import calendar_sized, join_lookup
 from viewtally.operators.views import total_views, viewed, views_by
 from viewtally.schemas import HOUR_KEY, PAGE_KEY
 from viewtally.storage.location import Location
+from viewtally.storage.scratch import materialize
 from viewtally.storage.tables import Table
 
 # 2^14 registers: at most 8 KiB a sketch and a standard error of 0.8%.
@@ -79,7 +80,7 @@ def approx_heavy_pages(fact: DataFrame, one_in: int = 500) -> DataFrame:
         .where(is_heavy)
         .drop("views")
     )
-    candidates = rows.join(calendar_sized(heavy_buckets), ["date", "bucket"])
+    candidates = join_lookup(rows, materialize(heavy_buckets), ["date", "bucket"], "inner")
     return (
         views_by(candidates, "date", "page", "day_views")
         .where(is_heavy)

@@ -1,10 +1,5 @@
 """Traffic by what titles say. Views are summed first, so text is worked on once, not per hour."""
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -71,10 +66,10 @@ def domain_title_overlap(fact: DataFrame) -> DataFrame:
     a, b, shared = F.col("domain_a"), F.col("domain_b"), F.col("shared_titles")
     own_titles = F.max(F.when(a == b, shared))
     return (
-        domain_sets.mapInArrow(_count_together, "domain_a STRING, domain_b STRING, titles BIGINT")
+        domain_sets.select("*", F.posexplode("domains").alias("place", "domain_a"))
+        .withColumn("domain_b", F.explode(F.expr("slice(domains, place + 1, size(domains))")))
         .groupBy(a, b)
-        .agg(F.sum("titles").alias("shared_titles"))
-        .where(a <= b)
+        .agg(F.sum("count").alias("shared_titles"))
         .select(
             a,
             b,
@@ -85,22 +80,3 @@ def domain_title_overlap(fact: DataFrame) -> DataFrame:
         .where(a < b)
         .withColumn("jaccard", shared / (F.col("titles_a") + F.col("titles_b") - shared))
     )
-
-
-def _count_together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        members = batch["domains"].flatten().dictionary_encode()
-        names, domain = members.dictionary, members.indices.to_numpy()
-        owner = pc.list_parent_indices(batch["domains"]).to_numpy()
-        titles = batch["count"].to_numpy()[owner]
-        cells = []
-        for index in range(len(names)):
-            beside = np.isin(owner, owner[domain == index], kind="table")
-            together = np.bincount(domain[beside], titles[beside]).astype(np.int64)
-            (others,) = together.nonzero()
-            cells.append((np.full(len(others), index), others, together[others]))
-        if cells:
-            rows, columns, counts = map(np.concatenate, zip(*cells))
-            yield pa.record_batch(
-                {"domain_a": names.take(rows), "domain_b": names.take(columns), "titles": counts}
-            )

@@ -76,10 +76,14 @@ def top_pages_rolling_day(fact: DataFrame, k: int = REPORT_SIZE) -> DataFrame:
     offsets = range(_HALF_DAY)
     half_day = clock.epoch_day() * 2 + (F.col("hour") >= _HALF_DAY).cast("int")
     running = [F.expr(f"sum(if(hour % {_HALF_DAY} <= {n}, views, 0)) AS upto_{n}") for n in offsets]
-    halves = rows.groupBy(*PAGE_KEY, half_day.alias("half")).agg(total_views(), *running)
+    mask = F.bit_or(clock.hour_bit(F.col("hour") % _HALF_DAY)).alias("mask")
+    halves = materialize(
+        rows.groupBy(*PAGE_KEY, half_day.alias("half")).agg(total_views(), mask, *running)
+    )
+    active = halves.groupBy("half").agg(F.bit_or("mask").alias("active"))
 
     floors = (
-        most_viewed(views_by(rows, *PAGE_KEY, half_day.alias("half")), ["domain", "half"], k)
+        most_viewed(halves, ["domain", "half"], k)
         .where(F.col("rank") == k)
         .select("domain", (F.col("half") + 1).alias("half"), F.col("views").alias("floor"))
     )
@@ -98,7 +102,8 @@ def top_pages_rolling_day(fact: DataFrame, k: int = REPORT_SIZE) -> DataFrame:
         .select(*PAGE_KEY, "half", "floor", F.posexplode("windows").alias("offset", "views"))
         .where(F.col("views") >= F.ifnull("floor", F.lit(1)))
         .withColumn("epoch_hour", F.col("half") * _HALF_DAY + F.col("offset"))
-        .join(calendar_sized(active_hours(rows)), "epoch_hour", "left_semi")
+        .join(calendar_sized(active), "half")
+        .where(clock.has_hour("active", "offset"))
     )
     return most_viewed(windows, ["epoch_hour", "domain"], k).select(
         *clock.date_and_hour("epoch_hour"), "domain", "rank", "page", "views"

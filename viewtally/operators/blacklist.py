@@ -8,13 +8,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewtally.operators.joins import join_lookup
+from viewtally.operators.joins import Lookup
 from viewtally.schemas import PAGE_KEY
+from viewtally.storage.scratch import materialize
+
+
+def blocked_keys(blacklist: DataFrame, on: Sequence[str] = ("page",)) -> Lookup:
+    """A blacklist in a form that many joins can share, so that it is measured only once."""
+    return Lookup(materialize(blacklist.select(*on).distinct()), on)
 
 
 def drop_blacklisted(
     rows: DataFrame,
-    blacklist: DataFrame,
+    blacklist: DataFrame | Lookup,
     on: Sequence[str] = ("page",),
     regroup_by: Sequence[str] = (),
 ) -> DataFrame:
@@ -23,13 +29,14 @@ def drop_blacklisted(
     With ``on=("domain", "page")`` a page is dropped only in the domain it is listed for.
     Rows that come grouped by the columns in ``regroup_by`` stay so, however large the blacklist.
     """
-    kept = join_lookup(rows, blacklist.select(*on), list(on), "left_anti", regroup_by)
-    return kept.select(*rows.columns)
+    keys = blacklist if isinstance(blacklist, Lookup) else blocked_keys(blacklist, on)
+    return keys.join(rows, "left_anti", regroup_by).select(*rows.columns)
 
 
-def only_blacklisted(rows: DataFrame, blacklist: DataFrame) -> DataFrame:
+def only_blacklisted(rows: DataFrame, blacklist: DataFrame | Lookup) -> DataFrame:
     """The rows that :func:`drop_blacklisted` drops by default."""
-    return join_lookup(rows, blacklist.select("page"), ["page"], "left_semi").select(*rows.columns)
+    keys = blacklist if isinstance(blacklist, Lookup) else blocked_keys(blacklist)
+    return keys.join(rows, "left_semi").select(*rows.columns)
 
 
 def compare_editions(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -1,15 +1,21 @@
-"""The two places where the library asks for a broadcast, each with its bound."""
+"""The places where the library asks for a broadcast, each with its bound."""
 
+import math
 from collections.abc import Sequence
+from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from viewtally.storage.scratch import materialize
+
 BROADCAST_SETTING = "spark.viewtally.lookupBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 _ROW_OVERHEAD_BYTES = 64
-_SALTS = 8
+_MIN_SALTS = 8
+_MAX_FILTER_WORDS = 1 << 22
+_KEYS_PER_WORD, _BITS_PER_KEY = 4, 3
 
 
 def calendar_sized(rows: DataFrame) -> DataFrame:
@@ -20,26 +26,68 @@ def calendar_sized(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows)
 
 
-def join_lookup(
-    rows: DataFrame, lookup: DataFrame, on: list[str], how: str, regroup_by: Sequence[str] = ()
-) -> DataFrame:
-    """Left or inner join of many rows, possibly with a hot key, to a lookup that grows too.
+def join_lookup(rows: DataFrame, lookup: DataFrame, on: list[str], how: str) -> DataFrame:
+    """Left or inner join of many rows to a lookup that is used once. See :class:`Lookup`."""
+    return Lookup(lookup, on).join(rows, how)
+
+
+class Lookup:
+    """A table that grows with the data, ready to be joined by many rows with a hot key.
 
-    The lookup is measured. If it fits in ``spark.viewtally.lookupBroadcastBytes`` it is broadcast
-    and ``rows`` do not move. Otherwise both sides are shuffled on a salted key. The salt spreads a
-    hot key, and since no later step can reuse a salted partitioning, adaptive execution is always
-    free to split the key further. It is a hash of the row, so a retried task salts alike.
-    Rows that had to move are brought together again by the columns in ``regroup_by``.
+    It is measured once. If it fits in ``spark.viewtally.lookupBroadcastBytes`` it is broadcast and
+    no row moves. Otherwise a Bloom filter of its keys, of at most 32 MiB of bits, is broadcast.
+    Rows that miss the filter have no partner and stay where they are. Only the hits are shuffled,
+    on a salted key, into an exact join.
     """
-    limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    if _size_in_bytes(lookup) <= limit:
-        return rows.join(F.broadcast(lookup), on, how)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(_SALTS)))
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-    joined = salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
-    return joined.hint("rebalance", *regroup_by) if regroup_by else joined
-
-
-def _size_in_bytes(rows: DataFrame) -> int:
-    text = F.concat_ws("", *(F.col(name).cast("string") for name in rows.columns))
-    return rows.agg(F.sum(F.octet_length(text) + _ROW_OVERHEAD_BYTES)).first()[0] or 0
+
+    def __init__(self, table: DataFrame, on: Sequence[str]):
+        self.table, self.on = table, list(on)
+
+    def join(self, rows: DataFrame, how: str, regroup_by: Sequence[str] = ()) -> DataFrame:
+        """Join ``rows``. Those that had to move are brought together again by ``regroup_by``."""
+        spark = rows.sparkSession
+        if self._size.bytes <= int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES))):
+            return rows.join(F.broadcast(self.table), self.on, how)
+
+        word, bits = self._filter_place()
+        probed = rows.join(F.broadcast(self._filter), word == F.col("_word"), "left")
+        is_hit = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+        joined = self._salted_join(probed.where(is_hit).select(*rows.columns), how)
+        joined = joined.hint("rebalance", *regroup_by) if regroup_by else joined
+        if how in ("inner", "left_semi"):
+            return joined
+        misses = probed.where(~is_hit).select(*rows.columns)
+        return joined.unionByName(misses, allowMissingColumns=True)
+
+    def _salted_join(self, rows: DataFrame, how: str) -> DataFrame:
+        """The salt spreads a hot key, even one of identical rows, and a retried task salts alike.
+
+        No later step can reuse a salted partitioning, so adaptive execution is always free to split
+        the key further. Each salt costs a copy of the table, hence the square root.
+        """
+        salts = max(_MIN_SALTS, math.isqrt(rows.sparkSession.sparkContext.defaultParallelism))
+        salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(salts))
+        copies = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+        salted = rows.withColumn("_salt", salt)
+        return salted.join(copies.hint("merge"), [*self.on, "_salt"], how).drop("_salt")
+
+    @cached_property
+    def _size(self) -> Row:
+        text = F.concat_ws("", *(F.col(name).cast("string") for name in self.table.columns))
+        size = F.zeroifnull(F.sum(F.octet_length(text) + _ROW_OVERHEAD_BYTES))
+        return self.table.agg(F.count("*").alias("rows"), size.alias("bytes")).collect()[0]
+
+    @cached_property
+    def _filter(self) -> DataFrame:
+        word, bits = self._filter_place()
+        words = self.table.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+        return materialize(words)
+
+    def _filter_place(self) -> tuple[Column, Column]:
+        """The 64-bit word of the filter in which a key lies, and its bits in that word."""
+        words = min(self._size.rows // _KEYS_PER_WORD + 1, _MAX_FILTER_WORDS)
+        # Hashed as text, so that an INT key finds its BIGINT partner.
+        code = F.xxhash64(*(F.col(name).cast("string") for name in self.on))
+        places = (F.shiftright(code, 58 - 6 * n).bitwiseAND(63) for n in range(_BITS_PER_KEY))
+        bits = (F.call_function("shiftleft", F.lit(1).cast("long"), p.cast("int")) for p in places)
+        return F.pmod(code, F.lit(words)), reduce(lambda a, b: a.bitwiseOR(b), bits)

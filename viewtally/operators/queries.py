@@ -22,7 +22,8 @@ def page_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 def report_last_domains(spark: SparkSession, folder: str) -> DataFrame:
     """The short report of every stored hour, in line order: 25 rows from the last domains."""
-    return reports.order_report(reports.limit_by_domain_desc(page_totals(spark, folder)))
+    totals = reports.page_totals(reports.rows_of_last_domains(Snapshot(spark, folder).fact))
+    return reports.order_report(reports.limit_by_domain_desc(totals))
 
 
 def select_hours(spark: SparkSession, folder: str) -> DataFrame:

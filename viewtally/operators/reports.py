@@ -7,6 +7,7 @@ values, null counts are skipped and a sum of only nulls is null.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from viewtally.operators.joins import calendar_sized
 from viewtally.operators.ranking import REPORT_SIZE, top_k
 from viewtally.schemas import HOUR_KEY, PAGE_KEY
 
@@ -34,6 +35,25 @@ def limit_by_domain_desc(totals: DataFrame, k: int = REPORT_SIZE) -> DataFrame:
     return top_k(totals, HOUR_KEY, order, k).drop("rank")
 
 
+def rows_of_last_domains(fact: DataFrame, k: int = REPORT_SIZE) -> DataFrame:
+    """Of each hour, the rows of as many of the last domains as the short report can need.
+
+    Counts do not decide which rows it holds, so the rest need not be summed. The bits that a
+    domain's titles hash to are a lower bound on their number, and are gathered before any shuffle.
+    """
+    title_bit = F.expr("shiftleft(1L, pmod(hash(page), 64))")
+    later = Window.partitionBy(*HOUR_KEY).orderBy(F.desc_nulls_first("domain"))
+    needed = (
+        fact.groupBy(*HOUR_KEY, "domain")
+        .agg(F.bit_count(F.bit_or(title_bit)).alias("titles"))
+        .withColumn("ahead", F.sum("titles").over(later) - F.col("titles"))
+        .where(F.col("ahead") < k)
+        .select(F.struct(*HOUR_KEY, "domain").alias("needed"))
+    )
+    is_needed = [F.col(name).eqNullSafe(F.col("needed")[name]) for name in (*HOUR_KEY, "domain")]
+    return fact.join(calendar_sized(needed) if k <= REPORT_SIZE else needed, is_needed, "left_semi")
+
+
 def report_order() -> list[Column]:
     """The order of a report's lines: by domain, then most viewed first, then by page."""
     return [

@@ -1,8 +1,9 @@
 import gzip
 
 from tests.helpers import bag, dump_name, write_dump, write_gzip
+from viewtally.jobs.ingest import ingest
 from viewtally.sources.blacklist import read_blacklist
-from viewtally.sources.dumps import inspect_dumps, list_dumps, read_pageviews
+from viewtally.sources.dumps import read_dump_lines, read_pageviews
 
 ACCEPTED = {
     "en Alpha 10 0": ("en", "Alpha", 10, 0),
@@ -55,17 +56,41 @@ def test_files_that_are_no_dumps_are_never_opened(spark, landing):
     assert bag(read_pageviews(spark, landing), "date", "hour") == {(20200229, 0): 1}
 
 
-def test_damage_is_told_from_the_bytes(spark, landing):
+def test_damage_is_told_from_the_bytes_and_every_sound_archive_loads(store, landing):
     whole = gzip.compress(b"".join(b"en Page_%d 1 0\n" % number for number in range(5000)))
     # Archives that are broken on purpose: no bytes, cut in header, body and trailer, and altered.
     broken = [b"", whole[:5], whole[: len(whole) // 2], whole[:-1]]
-    broken += [whole[:-8] + bytes(8), b"<html>"]
-    sound = [whole, gzip.compress(b""), whole + whole]
+    broken += [whole[:-8] + bytes(8), b"<html>", whole + b"trailing text"]
+    sound = [whole, gzip.compress(b""), whole + whole, whole + bytes(512)]
     for hour, content in enumerate(broken + sound):
         (landing / dump_name(20210501, hour)).write_bytes(content)
-    found = inspect_dumps(list_dumps(spark, landing), landing).orderBy("hour").collect()
-    expected = [(False, 0)] * len(broken) + [(True, 5000), (True, 0), (True, 10000)]
-    assert [(row.intact, row.total_lines) for row in found] == expected
+    found = ingest(store, landing).orderBy("hour").collect()
+    expected = [("damaged", 0)] * len(broken) + [("loaded", n) for n in (5000, 0, 10000, 5000)]
+    assert [(row.status, row.total_lines) for row in found] == expected
+    assert store.rows().count() == 20_000
+
+
+def test_a_byte_order_mark_at_the_start_of_a_dump_is_data(spark, store, landing):
+    write_dump(landing, 20210501, 9, ["\ufeffen A 1 0"] * 2)
+    ingest(store, landing)
+    for rows in (read_pageviews(spark, landing), store.rows()):
+        assert bag(rows, "domain") == {("\ufeffen",): 2}
+
+
+def test_a_line_end_across_two_chunks_ends_one_line(spark, landing):
+    text = b"x" * (2**20 - 1) + b"\r\nsecond\rthird\n\nunended"
+    write_dump(landing, 20210501, 9, []).write_bytes(gzip.compress(text))
+    lengths = [len(row.line) for row in read_dump_lines(spark, landing).collect()]
+    assert lengths == [2**20 - 1, 6, 5, 0, 7]
+
+
+def test_blacklist_files_keep_a_leading_mark_and_their_names_are_no_patterns(spark, tmp_path):
+    folder = tmp_path / "100% list[1]"
+    write_gzip(folder / "zipped.gz", ["\ufeffen A", "\ufeffen A"])
+    (folder / "bl[1].txt").write_text("\ufeffen B\n")
+    (folder / "plain.txt").write_text("en C\n")
+    assert bag(read_blacklist(spark, folder / "bl[1].txt")) == {("\ufeffen", "B"): 1}
+    assert bag(read_blacklist(spark, folder), "domain") == {("\ufeffen",): 3, ("en",): 1}
 
 
 def test_blacklist_entries_are_literal(spark, tmp_path):

@@ -82,12 +82,12 @@ def test_a_stopped_load_is_invisible_and_then_replaced(store, landing, monkeypat
 
 @pytest.mark.parametrize("broadcast_bytes", ["1000000", "0"])
 def test_a_large_dump_is_stored_whole_by_several_tasks(
-    spark, store, landing, monkeypatch, configure, broadcast_bytes
+    spark, store, landing, configure, broadcast_bytes
 ):
-    monkeypatch.setattr("viewtally.jobs.ingest.LINES_PER_TASK", 100)
     configure(
         {
             BROADCAST_SETTING: broadcast_bytes,
+            "spark.sql.files.maxPartitionBytes": "1500",
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "200",
         }

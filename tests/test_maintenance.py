@@ -1,10 +1,24 @@
 import pytest
 
-from tests.helpers import Stopped, bag, blacklist_of, fact_of, files_under, ledger_of, stop
+from tests.helpers import (
+    Stopped,
+    bag,
+    blacklist_of,
+    fact_of,
+    files_under,
+    ledger_of,
+    local_path,
+    stop,
+    write_dump,
+)
 from viewtally.jobs.blacklist import merge_blacklist_edition, purge_blacklisted_pages
+from viewtally.jobs.ingest import UnsoundDumpError, ingest
 from viewtally.jobs.prepare import import_tables
-from viewtally.jobs.publish import write_missing_reports
+from viewtally.jobs.publish import republish_reports, write_missing_reports
+from viewtally.jobs.restore import restore_unblocked_pages
 from viewtally.jobs.retention import archive_old_hours
+from viewtally.sources.fetch import FetchPolicy
+from viewtally.sources.reports import HEADER
 from viewtally.storage.daily import DailyTotals
 from viewtally.storage.tables import Table
 
@@ -92,3 +106,42 @@ def test_daily_totals_take_each_hour_once_and_leave_other_dates_alone(spark, tmp
     )
     assert bag(daily.hours.read()) == bag(hours, "date", "hour")
     assert other_date.items() <= merged.items() and files_under(tmp_path) == merged
+
+
+def test_reports_are_republished_after_a_stop_that_followed_the_purge(spark, store, monkeypatch):
+    pages = enumerate(["Junk", "A", "Junk"])
+    load(spark, store, [(RECENT, hour, "en", page, 1) for hour, page in pages])
+    write_missing_reports(store, ledger_of(spark, [(RECENT, 0), (RECENT, 1)]))
+    before, purged = files_under(store.reports), local_path(store.reports) / f"{RECENT}_0.csv"
+    purge_blacklisted_pages(store, blacklist_of(spark, "Junk"))
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr("viewtally.jobs.publish.publish_reports", stop)
+        republish_reports(store)
+
+    assert purge_blacklisted_pages(store, blacklist_of(spark, "Junk")).first().rows_removed == 0
+    assert bag(republish_reports(store), "file_name", "cause") == {(purged.name, "purge"): 1}
+
+    assert dict(files_under(store.reports).items() - before.items()).keys() == {purged}
+    assert purged.read_text() == f"{HEADER}\n" and republish_reports(store).isEmpty()
+
+
+def test_unblocked_pages_come_back_once_even_after_a_stop(spark, store, tmp_path, monkeypatch):
+    month, policy = tmp_path / "2021" / "2021-05", FetchPolicy(wait_seconds=0)
+    write_dump(month, RECENT, 0, ["en Back 2 0", "en Back 2 0", "de Back -1 0", "en Newly 8 0"])
+    other = write_dump(month, RECENT, 1, ["en Still 1 0", "en A 4 0"])
+    ingest(import_tables(store, blacklist=blacklist_of(spark, "Back", "Still", None)), month)
+    merge_blacklist_edition(store, blacklist_of(spark, "Still", "Newly"))
+    untouched = [store.ledger.location, store.fact.location / f"date={RECENT}/hour=1"]
+    before = list(map(files_under, untouched))
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(Table, "rewrite", stop)
+        restore_unblocked_pages(store, tmp_path, policy)
+
+    first, second = (bag(restore_unblocked_pages(store, tmp_path, policy)) for _ in range(2))
+
+    assert first == bag([(RECENT, 0, 3, 3, 4, 11), (RECENT, 1, 0, 0, 1, 4)])
+    assert second == bag([(RECENT, 0, 0, 0, 4, 11), (RECENT, 1, 0, 0, 1, 4)])
+    assert list(map(files_under, untouched)) == before
+    other.write_text("no archive, on purpose")
+    with pytest.raises(UnsoundDumpError, match=other.name):
+        restore_unblocked_pages(store, tmp_path, policy)

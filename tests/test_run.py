@@ -1,18 +1,20 @@
 import json
 from datetime import datetime
 from functools import partial
+from unittest.mock import Mock
 
 import pytest
 
 from tests.comparison import select
-from tests.helpers import bag, dump_name, files_under, frame, local_path, write_dump
+from tests.helpers import bag, dump_name, files_under, frame, hour_at, local_path, write_dump
 from viewtally import schemas
 from viewtally.cli import main
-from viewtally.jobs.ingest import OnMalformed, UnsoundDumpError
+from viewtally.jobs.ingest import OnMalformed, UnsoundDumpError, load_dumps
+from viewtally.jobs.outcomes import RunFailedError, serve_requests
 from viewtally.jobs.prepare import prepare_store
 from viewtally.jobs.run import run_reports
 from viewtally.plans.requests import single_request
-from viewtally.sources.fetch import FetchPolicy
+from viewtally.sources.fetch import FetchPolicy, open_url
 from viewtally.sources.reports import HEADER
 from viewtally.storage.scratch import shared_folder
 from viewtally.storage.store import Store
@@ -99,6 +101,63 @@ def test_a_backfill_keeps_the_waves_that_it_finished(spark, store, mirror):
     assert bag(store.ledger.read(), "hour") == bag([(22,), (23,), (0,)])
 
 
+def test_a_range_of_many_years_loads_the_few_existing_dumps_in_one_wave(
+    spark, store, mirror, monkeypatch
+):
+    monkeypatch.setattr("viewtally.jobs.run.load_dumps", loading := Mock(wraps=load_dumps))
+    mistyped = single_request(spark, ACROSS_MIDNIGHT.replace("20210601", "20250601"))
+    assert bag(run_reports(mistyped, mirror, store, fetch_policy=NO_WAIT), "load_status") == {
+        ("loaded",): 4,
+        ("rejected",): 1,
+        ("missing",): 1461 * 24,
+    }
+    assert loading.call_count == 1
+
+
+def test_dumps_without_room_in_the_first_wave_follow_in_later_ones(spark, store, tmp_path):
+    for offset in range(72):
+        write_dump(tmp_path / "2021/2021-05", *hour_at(offset), [f"en A {offset} 0"])
+    conf = '{"start_date": 20210501, "start_hour": 0, "end_date": 20210504, "end_hour": 1}'
+    request = single_request(spark, conf)
+    hours = run_reports(request, tmp_path, store, fetch_policy=NO_WAIT, dumps_per_wave=1)
+    expected = [*(("loaded", offset) for offset in range(72)), ("missing", None)]
+    assert bag(hours, "load_status", "report_views") == bag(expected)
+
+
+def test_every_request_gets_a_record_and_a_failure_names_its_dumps(spark, store, mirror):
+    def flaky(url, timeout):
+        if url.endswith("230000.gz"):
+            raise ConnectionResetError
+        return open_url(url, timeout)
+
+    def hours(start, end):
+        names = ("start_date", "start_hour", "end_date", "end_hour")
+        return json.dumps(dict(zip(names, (*hour_at(744 + start), *hour_at(744 + end)))))
+
+    confs = [hours(-2, 4), hours(0, 1), hours(2, 4), hours(1, 2), hours(3, 3), "[]"]
+    rows = [(number, datetime(2021, 7, 1), conf) for number, conf in enumerate(confs)]
+    serve = partial(serve_requests, frame(spark, schemas.REQUESTS, rows), mirror, store)
+    unreachable, rejected = dump_name(20210531, 23), dump_name(20210601, 1)
+
+    with pytest.raises(UnsoundDumpError):
+        serve(fetch_policy=NO_WAIT, on_malformed=OnMalformed.FAIL)
+    assert bag(store.request_outcomes.read(), "outcome")[("failed",)] == 4
+    with pytest.raises(RunFailedError) as failure:
+        serve(fetch_policy=FetchPolicy(wait_seconds=0, opener=flaky))
+
+    assert failure.value.dumps == {unreachable: "failed", rejected: "rejected"}
+    assert bag(store.request_outcomes.read()) == bag(
+        [
+            (0, "failed", 3, 1, 1, 1, unreachable),
+            (1, "succeeded", 1, 0, 0, 0, None),
+            (2, "incomplete", 1, 1, 0, 0, None),
+            (3, "failed", 0, 0, 0, 1, rejected),
+            (4, "succeeded", 0, 0, 0, 0, None),
+            (5, "invalid", 0, 0, 0, 0, None),
+        ]
+    )
+
+
 def test_the_blacklist_is_seeded_only_while_it_is_empty(spark, tmp_path, blacklist_file):
     store = Store(spark, tmp_path / "fresh")
     prepare_store(store, blacklist_file)
@@ -117,10 +176,12 @@ def command(spark, tmp_path, capsys):
     return command
 
 
-def test_the_command_line_runs_jobs_and_queries(command, tmp_path, mirror, blacklist_file):
+def test_the_command_line_runs_jobs_and_queries(command, capsys, tmp_path, mirror, blacklist_file):
     request = ["--source", mirror, "--request", ACROSS_MIDNIGHT]
     assert "2021/2021-06/pageviews-20210601-020000.gz" in command("plan", *request)
-    assert "written" in command("run", *request, "--wait-seconds", 0, "--form", "short", "--top", 1)
+    with pytest.raises(SystemExit, match="pageviews-20210601-010000.gz: rejected"):
+        command("run", *request, "--wait-seconds", 0, "--form", "short", "--top", 1)
+    assert "written" in capsys.readouterr().out
     report = tmp_path / "store/reports/20210531_22.csv"
     assert report.read_text() == f"{HEADER}\nA,en,6\n"
     assert "newly_blocked" in command("blacklist", blacklist_file)
@@ -129,6 +190,11 @@ def test_the_command_line_runs_jobs_and_queries(command, tmp_path, mirror, black
     assert report.read_text() == f"{HEADER}\nC,de,1\nA,en,6\nB,en,5\n"
     assert "|13 " in command("sql", "SELECT sum(page_view_count) FROM main_page_view")
     assert "ledger_without_rows" in command("audit")
+    assert "duckdb.sql" in command("publish")
+    blacklist_file.write_text("en Other\n")
+    assert "unblocked" in command("blacklist", blacklist_file)
+    assert "rows_restored" in command("restore", "--source", mirror)
+    assert "restore" in command("republish") and "Home,de,9" in report.read_text()
     with pytest.raises(SystemExit, match="missing_field"):
         command("run", "--source", mirror, "--request", '{"end_hour": 1}')
 
@@ -141,7 +207,7 @@ def test_the_command_line_loads_corrects_and_archives(command, mirror):
     assert "|20210531|archive|" in command("archive", "--days", 1)
     assert "replaced" not in command("reload", "--landing", may)
     request = ["--source", mirror, "--request", ACROSS_MIDNIGHT, "--attempts", 1]
-    assert "|already_loaded|archived " in command("run", *request)
+    assert "|already_loaded|archived " in command("run", *request, "--on-malformed", "quarantine")
 
 
 def test_mistyped_folders_are_errors_not_empty_results(command, tmp_path):

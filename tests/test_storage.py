@@ -14,7 +14,7 @@ DDL = "part INT, name STRING"
 
 @pytest.fixture
 def folder(spark, tmp_path) -> Location:
-    return Location.resolve(spark, tmp_path / "100% odd name")
+    return Location.resolve(spark, tmp_path / "100% odd [name]")
 
 
 def test_partitions_are_replaced_or_emptied_one_by_one(spark, folder):
@@ -35,19 +35,43 @@ def test_a_failing_write_leaves_the_table_as_it_was(spark, folder):
     assert bag(table.read()) == bag([(1, "a"), (2, "b")])
 
 
-def test_a_partition_caught_in_the_middle_of_a_swap_is_recovered(spark, folder):
+def die_in_the_swap(table: Table, rows, monkeypatch) -> None:
+    """Stop a rewrite at a point where partition 2 has lost its old rows and lacks the new."""
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(Table, "replace_partitions", stop)
+        table.rewrite(frame(table.spark, DDL, rows), [(2,), (3,)])
+    table.vacate([(2,)])
+
+
+def test_a_partition_caught_in_the_middle_of_a_swap_is_recovered(spark, folder, monkeypatch):
     table = Table(spark, folder, DDL, ["part"])
-    table.replace_partitions(frame(spark, DDL, [(1, "old")]))
-    # Made-up remains of two dead writers: one had dropped partition 2, one had not finished.
-    for name, rows in (("swapping", [(1, "new"), (2, "new")]), ("writing", [(3, "partial")])):
-        writer = frame(spark, DDL, rows).coalesce(1).write.partitionBy("part")
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", name == "swapping")
-        writer.parquet(str(folder / f".spark-staging-{name}"))
+    table.replace_partitions(frame(spark, DDL, [(1, "old"), (2, "old"), (3, "old")]))
+    with pytest.raises(PySparkException):
+        table.rewrite(table.read().withColumn("name", F.raise_error("lost")), [(1,)])
+    die_in_the_swap(table, [(2, "new")], monkeypatch)
     table.recover()
     table.recover()
     assert bag(table.read()) == bag([(1, "old"), (2, "new")])
 
 
+@pytest.mark.parametrize("backwards", [False, True])
+def test_two_dead_rewrites_never_bring_back_outdated_rows(spark, folder, monkeypatch, backwards):
+    table, entries = Table(spark, folder, DDL, ["part"]), Location.entries
+
+    def in_name_order(location):
+        return sorted(entries(location), key=lambda entry: entry.path, reverse=backwards)
+
+    monkeypatch.setattr(Location, "entries", in_name_order)
+    for name in ("outdated", "current"):
+        table.recover()
+        die_in_the_swap(table, [(2, name)], monkeypatch)
+    table.recover()
+    assert bag(table.read()) == {(2, "current"): 1}
+    table.vacate([(2,)])
+    table.recover()
+    assert table.read().isEmpty()
+
+
 def test_a_folder_made_for_other_columns_is_refused(spark, folder):
     Table(spark, folder, DDL).create()
     with pytest.raises(ValueError, match="holds"):

@@ -14,6 +14,8 @@ from tests.helpers import (
     bag,
     blacklist_of,
     dump_name,
+    fact_of,
+    files_under,
     frame,
     hour_at,
     write_dump,
@@ -21,6 +23,7 @@ from tests.helpers import (
 )
 from viewtally import schemas
 from viewtally.jobs.prepare import import_tables
+from viewtally.storage.tables import Table
 from viewtally.streaming.catalogue import PageCatalogue
 from viewtally.streaming.ingest import StreamIngest, stream_ingest, watch_dumps
 from viewtally.streaming.job import read_table_stream
@@ -57,8 +60,8 @@ def fail_after_writing(job, stream) -> None:
 @pytest.fixture
 def deliver(spark, tmp_path):
     def deliver(job_class, ddl, rows, replay=False, **options):
-        frame(spark, ddl, rows).coalesce(1).write.parquet(str(tmp_path / "inbox"), mode="append")
-        stream = read_table_stream(spark, tmp_path / "inbox", ddl)
+        frame(spark, ddl, rows).coalesce(1).write.parquet(str(tmp_path / "in[1]"), mode="append")
+        stream = read_table_stream(spark, tmp_path / "in[1]", ddl)
         if replay:
             fail_after_writing(job_class(spark, tmp_path / "job", **options), stream)
         job = job_class(spark, tmp_path / "job", **options)
@@ -184,3 +187,38 @@ def test_late_rows_raise_correct_and_withdraw_alerts(deliver):
     assert bag(job.read(), "page", "views", "previous_views") == bag(
         [("Corrected", 500, 50), ("Unjudged", 200, 0), ("Untouched", 100, 0)]
     )
+
+
+def test_a_repaired_dump_is_loaded_from_a_folder_with_brackets(store, tmp_path):
+    landing = tmp_path / "land[1]"
+    for hour in (0, 1):
+        write_dump(landing, 20210501, hour, ["broken on purpose"])
+    assert stream_ingest(store, landing).count() == 2
+    write_dump(landing, 20210501, 0, ["en Repaired 1 0"])
+    assert bag(stream_ingest(store, landing), "file_name") == {(dump_name(20210501, 1),): 1}
+    assert bag(store.rows(), "page") == {("Repaired",): 1}
+
+
+@pytest.mark.parametrize("job_class", [PageCatalogue, AttentionSpells])
+def test_after_many_batches_one_page_costs_no_other_day_or_page(
+    spark, tmp_path, monkeypatch, job_class
+):
+    monkeypatch.setattr("viewtally.streaming.deltas.SLOTS", 2)
+    job, read, listed = job_class(spark, tmp_path), Table.read, []
+
+    def apply(batch_id, *rows):
+        job.apply(job.transform(fact_of(spark, rows)), batch_id)
+
+    for batch_id in [0, 1, 2, 2, 3, 4]:
+        apply(batch_id, view(batch_id // 2, "A", 1), view(24 * (batch_id + 1), "B", 1))
+    assert len(job.log.sums.table.partitions_of(job.log.sums.table.read().where("page = 'A'"))) == 2
+    # The next batch's own slot holds only a placeholder.
+    before = {p: at for p, at in files_under(tmp_path).items() if "pages/slot=1" not in str(p)}
+    with monkeypatch.context() as patch:
+        patch.setattr(Table, "read", lambda self, parts: listed.extend(parts) or read(self, parts))
+        apply(5, view(-100, "Late", 7))
+
+    assert before.items() <= files_under(tmp_path).items()
+    assert {part[0] for part in listed} <= {(at(-100) - datetime(1970, 1, 1)).days, 5 % 2}
+    totals = job.read().groupBy("page").sum("active_hours", "views")
+    assert bag(totals) == bag([("A", 3, 5), ("B", 5, 5), ("Late", 1, 7)])

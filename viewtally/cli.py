@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from viewtally import catalog, schemas
 from viewtally.jobs.blacklist import merge_blacklist_edition, purge_blacklisted_pages
 from viewtally.jobs.corrections import reload_corrected_hours
-from viewtally.jobs.ingest import OnMalformed, ingest
+from viewtally.jobs.ingest import OnMalformed, UnsoundDumpError, ingest
+from viewtally.jobs.outcomes import RunFailedError, serve_requests
 from viewtally.jobs.prepare import import_tables, prepare_store
 from viewtally.jobs.publish import ReportForm, refresh_stale_reports, republish_reports
+from viewtally.jobs.restore import restore_unblocked_pages
 from viewtally.jobs.retention import HOURLY_DAYS, archive_old_hours
-from viewtally.jobs.run import run_reports
 from viewtally.operators.ranking import REPORT_SIZE
 from viewtally.operators.reports import limit_by_domain_desc, top_pages_per_domain
 from viewtally.plans.audit import audit_store
@@ -26,7 +27,10 @@ from viewtally.session import build_session
 from viewtally.sources.blacklist import read_blacklist
 from viewtally.sources.fetch import FetchPolicy
 from viewtally.sources.snapshot import Snapshot
+from viewtally.storage.lease import StoreBusyError
+from viewtally.storage.publication import publish_store_tables
 from viewtally.storage.store import Store
+from viewtally.storage.tables import local_rows
 from viewtally.streaming.ingest import stream_ingest
 
 _FORMS = {"per-domain": top_pages_per_domain, "short": limit_by_domain_desc}
@@ -62,15 +66,15 @@ _FETCHING = ["--attempts", "--wait-seconds", "--connections"]
 
 def _run(spark: SparkSession, args: Namespace) -> DataFrame:
     """Fetch and load the requested hours and write their reports."""
-    return run_reports(
+    return serve_requests(
         _requests(spark, args),
         args.source,
         Store(spark, args.store),
         blacklist_file=args.blacklist,
         form=_form(args),
         on_malformed=args.on_malformed,
-        fetch_policy=FetchPolicy(args.attempts, args.wait_seconds, connections=args.connections),
-    )
+        fetch_policy=_fetch_policy(args),
+    ).orderBy(*schemas.HOUR_KEY)
 
 
 def _plan(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -98,7 +102,7 @@ def _reload(spark: SparkSession, args: Namespace) -> DataFrame:
     store = _existing_store(spark, args)
     hours = reload_corrected_hours(store, args.landing)
     if args.republish:
-        republish_reports(store, hours.where("action = 'replaced'"), _form(args))
+        republish_reports(store, _form(args))
     return hours
 
 
@@ -117,10 +121,31 @@ def _purge(spark: SparkSession, args: Namespace) -> DataFrame:
     store = _existing_store(spark, args)
     hours = purge_blacklisted_pages(store)
     if args.republish:
-        republish_reports(store, hours.where("rows_removed > 0"), _form(args))
+        republish_reports(store, _form(args))
     return hours
 
 
+def _restore(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Bring back from the source the history of pages that are no longer blacklisted."""
+    store = _existing_store(spark, args)
+    hours = restore_unblocked_pages(store, args.source, _fetch_policy(args))
+    if args.republish:
+        republish_reports(store, _form(args))
+    return hours
+
+
+def _republish(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Rewrite the reports of hours that a reload, purge or restore has changed."""
+    return republish_reports(_existing_store(spark, args), _form(args))
+
+
+def _publish(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Write view definitions through which other tools can read the store."""
+    scripts = publish_store_tables(_existing_store(spark, args))
+    rows = [(dialect, script.uri) for dialect, script in scripts.items()]
+    return local_rows(spark, "dialect STRING, script STRING", rows)
+
+
 def _archive(spark: SparkSession, args: Namespace) -> DataFrame:
     """Fold old hourly rows into daily totals."""
     return archive_old_hours(_existing_store(spark, args), args.days)
@@ -167,6 +192,9 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], DataFrame], list[
     "refresh": (_refresh, ["--store", *_REPORTING]),
     "blacklist": (_blacklist, ["--store", "file"]),
     "purge": (_purge, ["--store", "--republish", *_REPORTING]),
+    "restore": (_restore, ["--store", "--source", "--republish", *_REPORTING, *_FETCHING]),
+    "republish": (_republish, ["--store", *_REPORTING]),
+    "publish": (_publish, ["--store"]),
     "archive": (_archive, ["--store", "--days"]),
     "audit": (_audit, ["--store"]),
     "import": (_import, ["--store", "--snapshot"]),
@@ -180,7 +208,16 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("viewtally").setLevel(logging.INFO)
-    result = args.handler(spark or build_session(), args)
+    try:
+        _deliver(args.handler(spark or build_session(), args), args)
+    except RunFailedError as error:
+        _deliver(error.hours.orderBy(*schemas.HOUR_KEY), args)
+        raise SystemExit(f"The run failed for {error}.") from error
+    except (StoreBusyError, UnsoundDumpError) as error:
+        raise SystemExit(str(error)) from error
+
+
+def _deliver(result: DataFrame, args: Namespace) -> None:
     if args.out:
         result.write.parquet(args.out)
     else:
@@ -218,5 +255,9 @@ def _requests(spark: SparkSession, args: Namespace) -> DataFrame:
     return request
 
 
+def _fetch_policy(args: Namespace) -> FetchPolicy:
+    return FetchPolicy(args.attempts, args.wait_seconds, connections=args.connections)
+
+
 def _form(args: Namespace) -> ReportForm:
     return partial(_FORMS[args.form], k=args.top)

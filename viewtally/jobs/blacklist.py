@@ -1,16 +1,27 @@
 """Keeping the blacklist current and applying it to history after the fact."""
 
+from itertools import batched
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewtally.operators.blacklist import compare_editions, drop_blacklisted, only_blacklisted
+from viewtally.operators.blacklist import (
+    blocked_keys,
+    compare_editions,
+    drop_blacklisted,
+    only_blacklisted,
+)
 from viewtally.operators.hours import hour_sizes
+from viewtally.operators.joins import Lookup
 from viewtally.schemas import HOUR_KEY, PAGE_KEY
 from viewtally.storage.scratch import materialize
-from viewtally.storage.store import Store
-from viewtally.storage.tables import Table
+from viewtally.storage.store import Store, writes_store
+from viewtally.storage.tables import Partition, Table
+
+_PARTITIONS_PER_WAVE = 2000
 
 
+@writes_store
 def merge_blacklist_edition(store: Store, entries: DataFrame) -> DataFrame:
     """Make the stored blacklist hold each of ``entries`` once, and return the log of changes.
 
@@ -24,6 +35,7 @@ def merge_blacklist_edition(store: Store, entries: DataFrame) -> DataFrame:
     return log
 
 
+@writes_store
 def purge_blacklisted_pages(store: Store, blacklist: DataFrame | None = None) -> DataFrame:
     """Delete the pages of a blacklist, by default the store's, from fact table and archive.
 
@@ -31,22 +43,25 @@ def purge_blacklisted_pages(store: Store, blacklist: DataFrame | None = None) ->
     are purged. Only partitions that hold such a page are rewritten. Returns what each hour of the
     fact table lost and what it still holds.
     """
-    blacklist = store.blacklist.read() if blacklist is None else blacklist
-    store.fact.recover()
-    listed = only_blacklisted(store.fact.read(), blacklist)
+    blocked = store.blocked_pages() if blacklist is None else blocked_keys(blacklist)
+    listed = only_blacklisted(store.fact.read(), blocked)
     removed = materialize(hour_sizes(listed, "rows_removed", "views_removed"))
-    _rewrite_without(store.fact, removed, blacklist)
+    hours = store.fact.partitions_of(removed)
+    store.note_changes(hours, "purge")
+    _rewrite_without(store.fact, hours, blocked)
 
     archive = store.archive.totals
     if archive.location.exists():
         archive.recover()
-        _rewrite_without(archive, only_blacklisted(archive.read(), blacklist), blacklist)
+        dates = archive.partitions_of(only_blacklisted(archive.read(), blocked))
+        _rewrite_without(archive, dates, blocked)
 
     left = hour_sizes(store.fact.read(), "rows_left", "views_left")
     return removed.join(left, HOUR_KEY, "full").fillna(0)
 
 
-def _rewrite_without(table: Table, affected: DataFrame, blacklist: DataFrame) -> None:
-    if partitions := table.partitions_of(affected):
-        kept = drop_blacklisted(table.read(partitions), blacklist, regroup_by=table.partition_by)
-        table.replace_partitions(kept, partitions)
+def _rewrite_without(table: Table, partitions: list[Partition], blocked: Lookup) -> None:
+    """Rewrite in waves, which bounds the space that the table's journal takes."""
+    for wave in batched(partitions, _PARTITIONS_PER_WAVE):
+        kept = drop_blacklisted(table.read(wave), blocked, regroup_by=table.partition_by)
+        table.rewrite(kept, wave)

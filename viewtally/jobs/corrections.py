@@ -3,16 +3,18 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewtally.jobs.ingest import OnMalformed, judge_dumps, store_dumps
+from viewtally.jobs.ingest import OUTCOMES, OnMalformed, judged_dumps, store_dumps
 from viewtally.operators.blacklist import drop_blacklisted
 from viewtally.operators.hours import scan_hours, with_hour_sizes
 from viewtally.schemas import HOUR_KEY, PAGE_KEY
 from viewtally.sources.dumps import list_dumps
 from viewtally.storage.location import Location
 from viewtally.storage.scratch import materialize
-from viewtally.storage.store import Store
+from viewtally.storage.store import Store, writes_store
+from viewtally.storage.tables import local_rows
 
 
+@writes_store
 def reload_corrected_hours(store: Store, landing: Location | str) -> DataFrame:
     """Replace each loaded hour for which ``landing`` holds a sound dump. Rewrite no other hour.
 
@@ -22,13 +24,16 @@ def reload_corrected_hours(store: Store, landing: Location | str) -> DataFrame:
     """
     ledger = store.live_ledger()
     editions = list_dumps(store.spark, landing).join(ledger, "file_name", "left_semi")
-    outcomes = judge_dumps(editions, landing, OnMalformed.REJECT)
     status = F.col("status")
     action = F.when(status == "loaded", "replaced").otherwise(F.ifnull(status, F.lit("untouched")))
-    hours = ledger.join(outcomes, HOUR_KEY, "left").select(*HOUR_KEY, action.alias("action"))
-    before = materialize(with_hour_sizes(hours, store.fact.read(), "rows_before", "views_before"))
-
-    store_dumps(store, landing, outcomes.where(status == "loaded"))
+    with judged_dumps(editions, landing, OnMalformed.REJECT) as (unzipped, outcomes):
+        hours = ledger.join(local_rows(store.spark, OUTCOMES, outcomes), HOUR_KEY, "left")
+        hours = hours.select(*HOUR_KEY, action.alias("action"))
+        sizes = with_hour_sizes(hours, store.fact.read(), "rows_before", "views_before")
+        before = materialize(sizes)
+        if sound := [dump for dump in outcomes if dump.status == "loaded"]:
+            store.note_changes([(dump.date, dump.hour) for dump in sound], "reload")
+            store_dumps(store, unzipped, sound)
 
     return with_hour_sizes(before, store.fact.read(), "rows_after", "views_after").select(
         *HOUR_KEY, "action", "rows_before", "rows_after", "views_before", "views_after"

@@ -1,22 +1,25 @@
 """Loading landed dumps into the fact table, each exactly once and whole or not at all."""
 
 import logging
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from enum import StrEnum
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewtally.operators.blacklist import drop_blacklisted
 from viewtally.operators.hours import with_hour_sizes
-from viewtally.operators.pageviews import only_well_formed, to_fact
+from viewtally.operators.pageviews import line_counts, only_well_formed, to_fact, validate_pageviews
 from viewtally.plans.pending import pending_files
-from viewtally.schemas import HOUR_KEY
-from viewtally.sources.dumps import inspect_dumps, list_dumps, read_dump_lines, read_pageviews
+from viewtally.schemas import HOUR_KEY, LEDGER
+from viewtally.sources.dumps import UnzippedDumps, list_dumps, unzip_dumps
 from viewtally.storage.location import Location
-from viewtally.storage.scratch import materialize
-from viewtally.storage.store import Store
+from viewtally.storage.store import Store, writes_store
+from viewtally.storage.tables import local_rows
 
-LINES_PER_TASK = 2_000_000
+OUTCOMES = f"{LEDGER}, status STRING, total_lines BIGINT, malformed_lines BIGINT"
 
 _log = logging.getLogger(__name__)
 
@@ -36,6 +39,17 @@ class UnsoundDumpError(Exception):
     """A dump is damaged or has malformed lines, and the job was told to fail on that."""
 
 
+class Outcome(NamedTuple):
+    """The verdict on one dump."""
+
+    file_name: str
+    date: int
+    hour: int
+    status: str
+    total_lines: int
+    malformed_lines: int
+
+
 def ingest(
     store: Store, landing: Location | str, on_malformed: OnMalformed = OnMalformed.REJECT
 ) -> DataFrame:
@@ -43,6 +57,7 @@ def ingest(
     return load_dumps(store, landing, list_dumps(store.spark, landing), on_malformed)
 
 
+@writes_store
 def load_dumps(
     store: Store,
     landing: Location | str,
@@ -55,62 +70,56 @@ def load_dumps(
     archive). Only a loaded dump enters the ledger, even if none of its rows survive the blacklist;
     the others are fetched again by the next run.
     """
-    on_malformed = OnMalformed(on_malformed)
-    outcomes = judge_dumps(pending_files(dumps, store.ledger.read()), landing, on_malformed)
-    accepted = outcomes.where(F.col("status") == "loaded")
-    if store_dumps(store, landing, accepted):
-        store.record_loaded(accepted)
-    return outcomes
-
-
-def judge_dumps(dumps: DataFrame, landing: Location | str, on_malformed: OnMalformed) -> DataFrame:
-    """Read the dumps through without storing anything and give each its ``status``."""
-    acceptable = (F.col("malformed_lines") == 0) | F.lit(on_malformed is OnMalformed.QUARANTINE)
-    status = F.when(~F.col("intact"), "damaged").when(acceptable, "loaded").otherwise("rejected")
-    outcomes = materialize(
-        inspect_dumps(dumps, landing).select(
-            "file_name", *HOUR_KEY, status.alias("status"), "total_lines", "malformed_lines"
-        )
-    )
-    if unsound := sorted(outcomes.where(F.col("status") != "loaded").collect()):
-        verdicts = ", ".join(f"{dump.file_name} is {dump.status}" for dump in unsound)
-        if on_malformed is OnMalformed.FAIL:
-            raise UnsoundDumpError(verdicts)
-        _log.warning("Not loading %d dumps: %s.", len(unsound), verdicts)
-    return outcomes
-
-
-def store_dumps(store: Store, landing: Location | str, accepted: DataFrame) -> bool:
-    """Replace the fact and quarantine rows of the hours of judged dumps, if there are any.
-
-    Reading, parsing, filtering and writing run as one stage. The ledger is not told.
+    pending = pending_files(dumps, store.ledger.read())
+    with judged_dumps(pending, landing, OnMalformed(on_malformed)) as (unzipped, outcomes):
+        accepted = [dump for dump in outcomes if dump.status == "loaded"]
+        if accepted:
+            store_dumps(store, unzipped, accepted)
+            store.record_loaded(local_rows(store.spark, OUTCOMES, accepted))
+    return local_rows(store.spark, OUTCOMES, outcomes)
+
+
+@contextmanager
+def judged_dumps(
+    dumps: DataFrame, landing: Location | str, on_malformed: OnMalformed
+) -> Iterator[tuple[UnzippedDumps, list[Outcome]]]:
+    """Unzip the dumps for the length of a block and judge each, without storing anything."""
+    listed = sorted(dumps.select("file_name", *HOUR_KEY).collect())
+    with unzip_dumps(dumps.sparkSession, landing, [dump.file_name for dump in listed]) as unzipped:
+        lines = unzipped.lines(sorted(unzipped.intact)).groupBy("file_name").agg(*line_counts())
+        counts, outcomes = {name: sizes for name, *sizes in lines.collect()}, []
+        for dump in listed:
+            total, malformed = counts.get(dump.file_name, (0, 0))
+            rejected = malformed and on_malformed is not OnMalformed.QUARANTINE
+            status = "rejected" if rejected else "loaded"
+            status = status if dump.file_name in unzipped.intact else "damaged"
+            outcomes.append(Outcome(*dump, status, total, malformed))
+
+        if unsound := [dump for dump in outcomes if dump.status != "loaded"]:
+            verdicts = ", ".join(f"{dump.file_name} is {dump.status}" for dump in unsound)
+            if on_malformed is OnMalformed.FAIL:
+                raise UnsoundDumpError(verdicts)
+            _log.warning("Not loading %d dumps: %s.", len(unsound), verdicts)
+        yield unzipped, outcomes
+
+
+def store_dumps(store: Store, unzipped: UnzippedDumps, dumps: Sequence[Outcome]) -> None:
+    """Replace the fact and quarantine rows of the hours of judged dumps.
+
+    Reading, parsing, filtering and writing run as one stage, in which a large dump is split over
+    many tasks. The ledger is not told.
     """
-    dumps = accepted.collect()
-    if not dumps:
-        return False
     hours = [(dump.date, dump.hour) for dump in dumps]
     flawed = [dump.file_name for dump in dumps if dump.malformed_lines]
     _log.info("Storing %d lines of %d dumps.", sum(dump.total_lines for dump in dumps), len(dumps))
 
-    lines = read_dump_lines(store.spark, landing, [dump.file_name for dump in dumps])
-    if flawed:
-        lines = only_well_formed(lines)
-    if max(dump.total_lines for dump in dumps) > LINES_PER_TASK:
-        lines = _in_pieces(lines)
-    allowed = drop_blacklisted(to_fact(lines), store.blacklist.read(), regroup_by=HOUR_KEY)
-    store.write_fact(allowed, hours)
+    lines = unzipped.lines([dump.file_name for dump in dumps])
+    rows = to_fact(only_well_formed(lines) if flawed else lines)
+    store.write_fact(drop_blacklisted(rows, store.blocked_pages(), regroup_by=HOUR_KEY), hours)
 
     if flawed or store.quarantine.location.exists():
-        judged = read_pageviews(store.spark, landing, flawed)
+        judged = validate_pageviews(unzipped.lines(flawed))
         store.quarantine.replace_partitions(judged.where(F.col("reject_reason").isNotNull()), hours)
-    return True
-
-
-def _in_pieces(lines: DataFrame) -> DataFrame:
-    """Deal lines out in runs, so that the one task that reads a large dump only has to unzip it."""
-    # A file is always read in the same order, so a retried task cuts the same pieces.
-    piece = F.floor(F.monotonically_increasing_id() / LINES_PER_TASK)
-    return lines.withColumn("piece", piece).repartition("piece")
 
 
 def account_for_lines(store: Store, outcomes: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from viewtally.functions.names import dump_name
 from viewtally.schemas import HOUR_KEY
 from viewtally.sources.blacklist import is_entry, parse_blacklist, read_blacklist_lines
 from viewtally.storage.location import Location
-from viewtally.storage.store import Store
+from viewtally.storage.store import Store, writes_store
 
 _LANES = 4
 
@@ -19,6 +19,7 @@ def prepare_store(store: Store, blacklist_file: Location | str | None = None) ->
         seed_blacklist(store, blacklist_file)
 
 
+@writes_store
 def seed_blacklist(store: Store, blacklist_file: Location | str) -> bool:
     """Fill the blacklist from its file, only while it has no rows. Tell whether it was filled.
 
@@ -32,6 +33,7 @@ def seed_blacklist(store: Store, blacklist_file: Location | str) -> bool:
     return True
 
 
+@writes_store
 def import_tables(
     store: Store,
     fact: DataFrame | None = None,
@@ -52,6 +54,7 @@ def import_tables(
     return store
 
 
+@writes_store
 def adopt_stored_hours(store: Store) -> None:
     """Record every hour that has rows as loaded, for a fact table that came without a ledger."""
     hours = store.fact.read().select(*HOUR_KEY).distinct()

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from viewtally.operators.hours import scan_hours, select_hours
 from viewtally.operators.reports import page_totals, top_pages_per_domain
 from viewtally.plans.pending import pending_reports
-from viewtally.schemas import HOUR_KEY
+from viewtally.schemas import HOUR_KEY, HOURS
 from viewtally.sources.reports import HEADER_BYTES, only_reports, read_reports, write_reports
 from viewtally.storage.location import Location
 from viewtally.storage.scratch import materialize
-from viewtally.storage.store import Store
+from viewtally.storage.store import Store, writes_store
+from viewtally.storage.tables import local_rows
 
 ReportForm = Callable[[DataFrame], DataFrame]
 """Picks a report's rows from page totals: ``top_pages_per_domain`` or ``limit_by_domain_desc``."""
@@ -24,7 +25,7 @@ def unreported_hours(slots: DataFrame, ledger: DataFrame, published: DataFrame)
     An hour that is not loaded is not due: its report would be empty and never written again.
     """
     loaded = ledger.select(*HOUR_KEY).join(slots, HOUR_KEY, "left_semi")
-    return materialize(pending_reports(loaded, published))
+    return local_rows(slots.sparkSession, HOURS, pending_reports(loaded, published).collect())
 
 
 def stale_hours(fact: DataFrame, ledger: DataFrame, published: DataFrame) -> DataFrame:
@@ -43,23 +44,38 @@ def publish_reports(
     return write_reports(form(page_totals(scan_hours(fact, hours))), hours, folder)
 
 
+@writes_store
 def write_missing_reports(
     store: Store, slots: DataFrame, form: ReportForm = top_pages_per_domain
 ) -> DataFrame:
     """Give each loaded hour among ``slots`` a report unless it has one. List the new files."""
     hours = unreported_hours(slots, store.live_ledger(), store.report_files())
-    return publish_reports(store.rows(hours), hours, store.reports, form)
+    return publish_reports(store.fact.read(map(tuple, hours.collect())), hours, store.reports, form)
 
 
-def republish_reports(
-    store: Store, changed: DataFrame, form: ReportForm = top_pages_per_domain
-) -> DataFrame:
-    """Rewrite the existing reports of hours that a reload or a purge has changed. List them."""
-    reported = only_reports(store.report_files()).select(*HOUR_KEY)
-    hours = materialize(select_hours(reported, store.live_ledger(), changed))
-    return publish_reports(store.rows(hours), hours, store.reports, form)
+@writes_store
+def republish_reports(store: Store, form: ReportForm = top_pages_per_domain) -> DataFrame:
+    """Rewrite the existing reports of the hours that have changed since this last ran.
+
+    Jobs note such hours in the store before they change a row, and the notes are ticked off only
+    after the reports are written, so a stop anywhere in between loses none. Lists the files with
+    their ``cause``: the first that applies of ``reload``, ``purge`` and ``restore``.
+    """
+    progress, latest = store.changes.table.location / "_republished", store.changes.latest() or 0
+    done = int(progress.read_text()) if progress.exists() else 0
+    notes = store.changes.table.read((edition,) for edition in range(done + 1, latest + 1))
+    precedence = F.array_position(F.lit(["reload", "purge", "restore"]), F.col("cause"))
+    causes = notes.groupBy(*HOUR_KEY).agg(F.min_by("cause", precedence).alias("cause"))
+
+    reported = only_reports(store.report_files())
+    hours = materialize(select_hours(causes, store.live_ledger(), reported))
+    files = publish_reports(store.rows(hours), hours, store.reports, form)
+    if latest > done:
+        progress.write_text(str(latest))
+    return files.join(hours, HOUR_KEY)
 
 
+@writes_store
 def refresh_stale_reports(store: Store, form: ReportForm = top_pages_per_domain) -> DataFrame:
     """Rewrite the reports that were published empty before their hour was loaded. List them."""
     hours = stale_hours(store.fact.read(), store.live_ledger(), store.report_files())

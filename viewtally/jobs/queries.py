@@ -35,14 +35,6 @@ def write_reports(spark: SparkSession, folder: str) -> DataFrame:
     return read_reports(files, reports).select("file_name", "line_no", *REPORT_COLUMNS)
 
 
-def refresh_stale_reports(spark: SparkSession, folder: str) -> DataFrame:
-    """Write anew the reports that were published before their hour's load; return their rows."""
-    tables, reports = Snapshot(spark, folder), work_folder(spark, "reports")
-    hours = publish.stale_hours(tables.fact, tables.ledger, tables.report_files)
-    rows = read_reports(publish.publish_reports(tables.fact, hours, reports), reports)
-    return rows.select("file_name", "domain", "rank", "page", "total_page_count")
-
-
 def diff_corrected_hours(spark: SparkSession, folder: str) -> DataFrame:
     """How the source's sound editions of loaded hours differ from what is stored."""
     tables = Snapshot(spark, folder)
@@ -52,12 +44,14 @@ def diff_corrected_hours(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upsert_daily_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """Build daily totals from the loaded hours, merge in new dumps and return the table."""
+    """Build daily totals from the loaded hours, offer the dumps twice and return the table."""
     tables, daily = Snapshot(spark, folder), DailyTotals(spark, work_folder(spark, "daily"))
     daily.build(tables.fact.dropna(), tables.ledger)
     dumps = only_dumps(tables.dump_lines.groupBy("file_name").agg(*line_counts()))
     sound = dumps.where(F.col("malformed_lines") == 0)
-    daily.merge(drop_blacklisted(tables.dump_rows, tables.blacklist), sound)
+    rows = drop_blacklisted(tables.dump_rows, tables.blacklist)
+    for _ in range(2):
+        daily.merge(rows, sound)
     return daily.read()
 
 

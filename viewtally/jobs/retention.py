@@ -7,11 +7,12 @@ from viewtally.functions import clock
 from viewtally.operators.hours import select_hours
 from viewtally.schemas import HOUR_KEY
 from viewtally.storage.scratch import materialize
-from viewtally.storage.store import Store
+from viewtally.storage.store import Store, writes_store
 
 HOURLY_DAYS = 7
 
 
+@writes_store
 def archive_old_hours(store: Store, hourly_days: int = HOURLY_DAYS) -> DataFrame:
     """Fold all but the latest ``hourly_days`` calendar dates into the daily archive.
 
@@ -21,7 +22,6 @@ def archive_old_hours(store: Store, hourly_days: int = HOURLY_DAYS) -> DataFrame
     """
     if hourly_days < 1:
         raise ValueError("At least the latest date must keep its hourly rows.")
-    store.fact.recover()
     ledger = store.ledger.read()
     committed = materialize(select_hours(store.fact.read().select(*HOUR_KEY).distinct(), ledger))
     latest = committed.agg(F.max(clock.epoch_day())).first()[0]

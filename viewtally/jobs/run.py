@@ -1,25 +1,25 @@
 """The whole job: requests in, missing hours loaded, missing reports written."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewtally.jobs.ingest import OnMalformed, ingest
+from viewtally.jobs.ingest import OnMalformed, load_dumps
 from viewtally.jobs.prepare import prepare_store
 from viewtally.jobs.publish import ReportForm, write_missing_reports
 from viewtally.operators.pageviews import with_file_hour
 from viewtally.operators.reports import top_pages_per_domain
-from viewtally.plans.pending import dump_manifest, in_waves, pending_files
+from viewtally.plans.pending import DUMPS_PER_WAVE, dump_manifest, in_waves, pending_files
 from viewtally.plans.requests import requested_hours, resolve_ranges
 from viewtally.schemas import HOUR_KEY
+from viewtally.sources.dumps import list_dumps
 from viewtally.sources.fetch import FetchPolicy, fetch_dumps, source_address
 from viewtally.sources.reports import only_reports, read_reports
 from viewtally.storage.location import Location
 from viewtally.storage.scratch import materialize, shared_folder
 from viewtally.storage.store import Store
+from viewtally.storage.tables import local_rows
 
-DUMPS_PER_WAVE = 2000
+_STATUS = ("file_name", "status")
 
 
 def run_reports(
@@ -36,43 +36,45 @@ def run_reports(
     """Serve a table of requests and return what became of each requested hour.
 
     Invalid requests go to ``store.refused_requests`` with their reason. Dumps that the ledger
-    lacks are fetched from ``source``, a web address or a folder, and loaded in waves. Each wave has
-    its own short-lived landing folder and its own commit, so a backfill of years needs bounded
-    scratch space and keeps its progress. Running the same requests again loads and writes nothing.
+    lacks are fetched from ``source``, a web address or a folder. One pass asks for them all, so
+    absent ones share their waits however long a range is, and lands the first wave. Only dumps that
+    exist make further waves. Each wave has its own short-lived landing folder, commit and reports,
+    so a backfill of years needs bounded scratch space and keeps its progress. Running the same
+    requests again loads and writes nothing.
 
     ``load_status`` is ``already_loaded``, ``loaded``, or the reason why not: ``missing``,
     ``failed``, ``damaged`` or ``rejected``. ``report_status`` is ``exists``, ``written``,
     ``not_loaded`` or ``archived``. ``report_rows`` and ``report_views`` describe a written file.
     """
-    spark = store.spark
-    prepare_store(store, blacklist_file)
-
-    ranges = materialize(resolve_ranges(requests))
-    store.refused_requests.append_new(ranges.where(F.col("error").isNotNull()), ["request_id"])
-    slots = materialize(requested_hours(ranges))
+    spark, loads = store.spark, []
 
-    manifest = dump_manifest(slots, source_address(spark, source))
-    statuses = [
-        _fetch_and_load(wave, store, fetch_policy, on_malformed)
-        for wave in in_waves(pending_files(manifest, store.ledger.read()), dumps_per_wave)
-    ]
-    hours = slots.join(reduce(DataFrame.union, statuses), HOUR_KEY, "left")
-    hours = hours.fillna({"load_status": "already_loaded"})
+    def serve(manifest: DataFrame, room: int | None = None) -> DataFrame:
+        with shared_folder(spark).temporary_folder("fetched") as landing:
+            fetches = fetch_dumps(manifest, landing, fetch_policy, room)
+            for dumps in in_waves(list_dumps(spark, landing), dumps_per_wave):
+                outcomes = load_dumps(store, landing, dumps, on_malformed)
+                loads.extend(outcomes.select(*_STATUS).collect())
+        write_missing_reports(store, slots, form)
+        return fetches.select(*_STATUS).where(F.col("status") != "fetched")
 
-    earlier_reports = only_reports(store.report_files())
-    new_reports = write_missing_reports(store, slots, form)
-    return _report_statuses(hours, earlier_reports, new_reports, store.reports)
+    with store.lease.held():
+        prepare_store(store, blacklist_file)
+        ranges = materialize(resolve_ranges(requests))
+        store.refused_requests.append_new(ranges.where(F.isnotnull("error")), ["request_id"])
+        slots, earlier_reports = materialize(requested_hours(ranges)), store.report_files()
 
+        address, is_waiting = source_address(spark, source), F.col("status") == "waiting"
+        pending = pending_files(dump_manifest(slots, address), store.ledger.read())
+        rest = serve(pending, dumps_per_wave)
+        for wave in in_waves(with_file_hour(rest.where(is_waiting)), dumps_per_wave):
+            loads += serve(dump_manifest(wave, address)).collect()
+        new_reports = store.report_files().join(earlier_reports, "file_name", "left_anti")
 
-def _fetch_and_load(
-    manifest: DataFrame, store: Store, policy: FetchPolicy, on_malformed: OnMalformed
-) -> DataFrame:
-    with shared_folder(store.spark).temporary_folder("fetched") as landing:
-        outcomes = fetch_dumps(manifest, landing, policy).select("file_name", "status")
-        if landing.entries():
-            loads = ingest(store, landing, on_malformed).select("file_name", "status")
-            outcomes = outcomes.where(F.col("status") != "fetched").union(loads)
-    return with_file_hour(outcomes).select(*HOUR_KEY, F.col("status").alias("load_status"))
+    statuses = rest.where(~is_waiting).union(local_rows(spark, rest.schema.toDDL(), loads))
+    statuses = with_file_hour(statuses).select(*HOUR_KEY, F.col("status").alias("load_status"))
+    hours = slots.join(statuses, HOUR_KEY, "left").fillna({"load_status": "already_loaded"})
+    earlier_reports, new_reports = only_reports(earlier_reports), only_reports(new_reports)
+    return _report_statuses(hours, earlier_reports, new_reports, store.reports)
 
 
 def _report_statuses(

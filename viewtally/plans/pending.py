@@ -1,5 +1,8 @@
 """What a run would have to do: dumps still to load and reports still to write."""
 
+from collections import Counter
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,7 +10,8 @@ from viewtally.functions.names import dump_name, dump_source_path, report_name
 from viewtally.plans.requests import day_slots
 from viewtally.schemas import HOUR_KEY
 from viewtally.sources.reports import only_reports
-from viewtally.storage.scratch import materialize
+
+DUMPS_PER_WAVE = 2000
 
 
 def dump_manifest(slots: DataFrame, base_url: str) -> DataFrame:
@@ -21,17 +25,16 @@ def pending_files(files: DataFrame, ledger: DataFrame) -> DataFrame:
     return files.join(ledger, "file_name", "left_anti")
 
 
-def in_waves(files: DataFrame, size: int) -> list[DataFrame]:
-    """Cut a list of dumps into one or more waves of whole dates, each about ``size`` long."""
-    files = materialize(files)
-    waves, filled = [[]], 0
-    for date, dumps in sorted(files.groupBy("date").count().collect()):
+def in_waves(files: DataFrame, size: int) -> Iterator[DataFrame]:
+    """Cut a list of dumps that exist into waves of whole dates, each about ``size`` long."""
+    dates, filled = [], 0
+    for date, dumps in sorted(Counter(date for (date,) in files.select("date").collect()).items()):
+        dates, filled = [*dates, date], filled + dumps
         if filled >= size:
-            waves.append([])
-            filled = 0
-        waves[-1].append(date)
-        filled += dumps
-    return [files.where(F.col("date").isin(dates)) for dates in waves]
+            yield files.where(F.col("date").isin(dates))
+            dates, filled = [], 0
+    if dates:
+        yield files.where(F.col("date").isin(dates))
 
 
 def pending_reports(slots: DataFrame, published: DataFrame) -> DataFrame:

@@ -8,6 +8,11 @@ QUARANTINE = "date INT, hour INT, file_name STRING, reject_reason STRING, raw_li
 
 REQUESTS = "request_id BIGINT, requested_at TIMESTAMP_NTZ, conf STRING"
 REFUSED_REQUESTS = f"{REQUESTS}, error STRING"
+REQUEST_OUTCOMES = (
+    "request_id BIGINT, outcome STRING, loaded_hours BIGINT, missing_hours BIGINT, "
+    "unreachable_hours BIGINT, rejected_hours BIGINT, first_failed_file STRING"
+)
+CHANGED_HOURS = f"{HOURS}, cause STRING"
 
 DUMP_FILES = "file_name STRING, published_at TIMESTAMP_NTZ"
 DUMP_LINES = "line_id BIGINT, file_name STRING, line STRING"

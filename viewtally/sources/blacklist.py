@@ -1,8 +1,13 @@
 """The blacklist file: one ``domain page`` entry per line, both literal and possibly empty."""
 
+from codecs import BOM_UTF8
+from collections.abc import Iterator
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from viewtally.sources.decoding import decoded_chunks, map_files, read_literal_lines
 from viewtally.storage.location import Location
 
 
@@ -20,8 +25,23 @@ def parse_blacklist(lines: DataFrame) -> DataFrame:
 
 
 def read_blacklist_lines(spark: SparkSession, path: Location | str) -> DataFrame:
-    """Every ``line`` of a blacklist file, or of a folder of such files."""
-    return spark.read.text(str(path)).toDF("line")
+    """Every ``line`` of a blacklist file, or of a folder of such files.
+
+    Spark reads the files in splits, except those that start with a U+FEFF, which it would drop.
+    """
+    lines = spark.read.text(Location.resolve(spark, path).pattern)
+
+    def if_marked(file: Location) -> Iterator[dict]:
+        if next(decoded_chunks(file, len(BOM_UTF8)), b"") == BOM_UTF8:
+            yield {"uri": [file.uri]}
+
+    files = [Location(unquote(uri)) for uri in lines.inputFiles()]
+    found = map_files(spark, files, if_marked, "uri STRING").collect()
+    marked = [Location(file.uri) for file in found]
+    if not marked:
+        return lines.select(F.col("value").alias("line"))
+    plain = spark.read.text([file.pattern for file in set(files) - set(marked)])
+    return read_literal_lines(spark, marked).select("line").union(plain)
 
 
 def read_blacklist(spark: SparkSession, path: Location | str) -> DataFrame:

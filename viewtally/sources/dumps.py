@@ -1,13 +1,13 @@
 """Finding, checking and scanning the gzip dumps in a folder.
 
-A gzip file cannot be split, so one task streams each dump and many dumps are read at once.
+A gzip file cannot be split, so one task unzips each dump and many dumps are read at once.
 """
 
-import gzip
-import zlib
-from collections.abc import Sequence
+from codecs import BOM_UTF8
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,11 +18,12 @@ from viewtally.operators.pageviews import (
     with_file_hour,
 )
 from viewtally.schemas import HOUR_KEY
+from viewtally.sources.decoding import DAMAGE, decoded_chunks, map_files, read_literal_lines
 from viewtally.sources.files import file_names, list_files, read_named_files
 from viewtally.storage.location import Location
-from viewtally.storage.scratch import materialize
+from viewtally.storage.scratch import shared_folder
 
-_CHUNK_BYTES = 1 << 20
+_UNZIPPED = ".txt"
 
 
 def list_dumps(spark: SparkSession, folder: Location | str) -> DataFrame:
@@ -36,8 +37,9 @@ def read_dump_lines(
     spark: SparkSession, folder: Location | str, names: Sequence[str] | None = None
 ) -> DataFrame:
     """The raw lines of the named dumps, or of all, with their file's name, date and hour."""
+    folder = Location.resolve(spark, folder)
     names = file_names(list_dumps(spark, folder)) if names is None else names
-    return with_file_hour(read_named_files(spark, folder, names))
+    return with_file_hour(read_literal_lines(spark, [folder / name for name in names]))
 
 
 def read_pageviews(
@@ -55,31 +57,41 @@ def with_line_counts(files: DataFrame, folder: Location | str) -> DataFrame:
     return files.join(counts, "file_name", "left")
 
 
-def inspect_dumps(dumps: DataFrame, folder: Location | str) -> DataFrame:
-    """Add ``intact``, ``total_lines`` and ``malformed_lines`` to a list of landed dumps.
+@dataclass(frozen=True)
+class UnzippedDumps:
+    """Plain copies of the ``intact`` dumps, which many tasks can read, and read again."""
+
+    spark: SparkSession
+    folder: Location
+    intact: frozenset[str]
+
+    def lines(self, names: Sequence[str]) -> DataFrame:
+        """The raw lines of some intact dumps, with their file's name, date and hour."""
+        lines = read_named_files(self.spark, self.folder, [name + _UNZIPPED for name in names])
+        named = lines.withColumn("file_name", F.substring_index("file_name", _UNZIPPED, 1))
+        return with_file_hour(named)
 
-    Spark's reader either fails a whole job on a cut archive or silently keeps its readable start,
-    so every archive is first run through its checksum. A damaged one has no lines.
+
+@contextmanager
+def unzip_dumps(
+    spark: SparkSession, folder: Location | str, names: Sequence[str]
+) -> Iterator[UnzippedDumps]:
+    """Unzip each named dump, once, into the shared folder for the length of a block.
+
+    That also runs it through its checksum. A damaged dump gets no copy.
     """
-    spark = dumps.sparkSession
     folder = Location.resolve(spark, folder)
-
-    @F.pandas_udf("boolean")
-    def is_intact(names: pd.Series) -> pd.Series:
-        return names.map(lambda name: _is_complete_archive(folder / name))
-
-    spread = dumps.repartition(spark.sparkContext.defaultParallelism)
-    checked = materialize(spread.withColumn("intact", is_intact("file_name")))
-    lines = read_named_files(spark, folder, file_names(checked.where("intact")))
-    return count_lines(checked, lines)
-
-
-def _is_complete_archive(file: Location) -> bool:
-    with file.open() as raw, gzip.GzipFile(fileobj=raw, mode="rb") as archive:
-        try:
-            while archive.read(_CHUNK_BYTES):
-                pass
-        except (EOFError, gzip.BadGzipFile, zlib.error):
-            return False
-        # A file of no bytes reads without error, but no header ever sets its time.
-        return archive.mtime is not None
+    with shared_folder(spark).temporary_folder("unzipped") as copies:
+
+        def unzip(file: Location) -> Iterator[dict]:
+            try:
+                with (copies / (file.name + _UNZIPPED)).create() as copy:
+                    # Spark's reader drops this mark, and so leaves one of the dump's own alone.
+                    copy.write(BOM_UTF8)
+                    copy.writelines(decoded_chunks(file))
+            except DAMAGE:
+                return
+            yield {"file_name": [file.name]}
+
+        unzipped = map_files(spark, [folder / name for name in names], unzip, "file_name STRING")
+        yield UnzippedDumps(spark, copies, frozenset(file_names(unzipped) if names else ()))

@@ -1,5 +1,6 @@
 """Copying dumps from their source to a landing folder, on the executors."""
 
+import math
 import re
 import shutil
 import time
@@ -7,6 +8,7 @@ from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager, ExitStack, contextmanager
 from dataclasses import dataclass
 from http.client import HTTPException, IncompleteRead
+from itertools import batched
 from typing import BinaryIO
 from urllib.error import HTTPError
 from urllib.request import urlopen
@@ -23,6 +25,7 @@ Opener = Callable[[str, float], AbstractContextManager[BinaryIO]]
 _WEB_ADDRESS = r"\Ahttps?://"
 _STATUS = "file_name STRING, status STRING, attempts INT, error STRING"
 _CHUNK_BYTES = 1 << 20
+_FILES_PER_WAIT = 500_000
 
 
 def source_address(spark: SparkSession, source: Location | str) -> str:
@@ -61,46 +64,67 @@ class FetchPolicy:
 
 
 def fetch_dumps(
-    manifest: DataFrame, landing: Location | str, policy: FetchPolicy = FetchPolicy()
+    manifest: DataFrame,
+    landing: Location | str,
+    policy: FetchPolicy = FetchPolicy(),
+    room: int | None = None,
 ) -> DataFrame:
     """Copy each ``url`` of a manifest to ``landing/file_name`` and return one status per file.
 
     ``status`` is ``fetched``, ``missing`` (the source says it has no such file) or ``failed`` (see
     ``error``). No file stops the others, and an unfinished copy never bears a dump's name. The
     copying is done when this returns; using the result does not repeat it.
+
+    With ``room``, about so many files are copied. Further ones that the source does have are left
+    ``waiting``, while absent ones still get all their attempts.
     """
     spark = manifest.sparkSession
     landing = Location.resolve(spark, landing).make_folder()
+    tasks = max(spark.sparkContext.defaultParallelism, policy.connections)
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield copy_with_retries(dict(zip(batch.file_name, batch.url)), landing, policy)
+        left = math.inf if room is None else math.ceil(room / tasks)
+        files = (file for batch in batches for file in zip(batch.file_name, batch.url))
+        for share in batched(files, _FILES_PER_WAIT):
+            statuses = copy_with_retries(dict(share), landing, policy, left)
+            left -= (statuses.status == "fetched").sum()
+            yield statuses
 
-    tasks = max(spark.sparkContext.defaultParallelism, policy.connections)
     lanes = F.when(F.col("url").rlike(_WEB_ADDRESS), policy.connections).otherwise(tasks)
     shares = manifest.repartitionById(tasks, F.pmod(F.hash("file_name"), lanes))
     return materialize(shares.select("file_name", "url").mapInPandas(fetch, _STATUS))
 
 
-def copy_with_retries(urls: dict[str, str], landing: Location, policy: FetchPolicy) -> pd.DataFrame:
+def copy_with_retries(
+    urls: dict[str, str], landing: Location, policy: FetchPolicy, room: float = math.inf
+) -> pd.DataFrame:
     """Copy a task's files. All get their turn before any is tried again, and so share each wait."""
     outcomes = {}
     for attempt in range(1, policy.attempts + 1):
         if attempt > 1 and urls:
             time.sleep(policy.wait_seconds)
         for name, url in list(urls.items()):
-            status, error = _copy(url, landing / name, policy)
+            status, error = _copy(url, landing / name if room > 0 else None, policy)
             outcomes[name] = (name, status, attempt, error)
-            if status == "fetched":
+            if error is None:
+                room -= 1
                 del urls[name]
     return pd.DataFrame(outcomes.values(), columns=["file_name", "status", "attempts", "error"])
 
 
-def _copy(url: str, target: Location, policy: FetchPolicy) -> tuple[str, str | None]:
+class _NoRoom(Exception):
+    """Leaves a source that has answered without reading it."""
+
+
+def _copy(url: str, target: Location | None, policy: FetchPolicy) -> tuple[str, str | None]:
     try:
         with ExitStack() as finished, policy.opener(url, policy.timeout_seconds) as source:
+            if target is None:
+                raise _NoRoom
             # The copy gets its name only after the source has closed without complaint.
             shutil.copyfileobj(source, finished.enter_context(target.create()), _CHUNK_BYTES)
+    except _NoRoom:
+        return "waiting", None
     except (OSError, HTTPException) as error:
         absent = isinstance(error, FileNotFoundError) or (
             isinstance(error, HTTPError) and error.code in (404, 410)

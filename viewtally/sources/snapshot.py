@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from viewtally import schemas
 from viewtally.operators.pageviews import count_lines, only_dumps, only_well_formed, to_fact
 from viewtally.sources.blacklist import parse_blacklist
+from viewtally.storage.location import Location
 
 
 @dataclass(frozen=True)
@@ -72,4 +73,5 @@ class Snapshot:
         return self._read("report_files", schemas.FILE_LISTING)
 
     def _read(self, name: str, ddl: str) -> DataFrame:
-        return self.spark.read.schema(ddl).parquet(f"{self.folder}/{name}.parquet")
+        table = Location(str(self.folder)) / f"{name}.parquet"
+        return self.spark.read.schema(ddl).parquet(table.pattern)

@@ -49,9 +49,7 @@ class DailyTotals:
         )
         stored = self.totals.read(self.totals.partitions_of(new))
         added = _contributions(fact, new).withColumn("merged_mask", F.col("hour_mask"))
-        self.totals.replace_partitions(
-            _summed(stored.withColumn("merged_mask", F.lit(0)).unionByName(added))
-        )
+        self.totals.rewrite(_summed(stored.withColumn("merged_mask", F.lit(0)).unionByName(added)))
         self.hours.append(unlisted)
 
     def read(self) -> DataFrame:

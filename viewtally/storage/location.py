@@ -44,10 +44,20 @@ class Location:
         """The path for Spark's readers, which would take brackets and stars for wildcards."""
         return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.uri)
 
+    @property
+    def name(self) -> str:
+        return self.uri.rpartition("/")[2]
+
     def exists(self) -> bool:
         system, path = self._connect()
         return system.get_file_info(path).type != fs.FileType.NotFound
 
+    def version(self) -> str | None:
+        """A text that changes when the file does, and sorts by time; ``None`` if it is absent."""
+        system, path = self._connect()
+        info = system.get_file_info(path)
+        return f"{info.mtime_ns:020d}-{info.size}" if info.is_file else None
+
     def make_folder(self) -> Location:
         """Create the folder and its parents where they are absent."""
         system, path = self._connect()
@@ -59,12 +69,6 @@ class Location:
         system, path = self._connect()
         return system.get_file_info(fs.FileSelector(path, allow_not_found=True))
 
-    def files_below(self) -> list[str]:
-        """The relative paths of all files in the folder, at any depth."""
-        system, path = self._connect()
-        found = system.get_file_info(fs.FileSelector(path, recursive=True))
-        return [entry.path.removeprefix(path).lstrip("/") for entry in found if entry.is_file]
-
     def open(self) -> pa.NativeFile:
         """The file's bytes as a stream, not decompressed."""
         system, path = self._connect()
@@ -89,23 +93,40 @@ class Location:
             system.delete_file(unfinished)
             raise
 
-    def move_to(self, target: Location) -> None:
-        """Move to a free place on the same file system."""
-        if target.exists():
-            raise FileExistsError(target.uri)
-        (system, path), (_, new_path) = self._connect(), target._connect()
-        system.create_dir(new_path.rpartition("/")[0])
-        system.move(path, new_path)
+    def read_text(self) -> str:
+        with self.open() as stream:
+            return stream.read().decode()
+
+    def write_text(self, text: str) -> None:
+        with self.create() as stream:
+            stream.write(text.encode())
+
+    def touch(self) -> None:
+        """Write an empty file, as a mark."""
+        self.write_text("")
+
+    @contextmanager
+    def temporary_file(self, purpose: str) -> Iterator[Location]:
+        """Make a uniquely named empty file and remove it, and nothing else, when the block ends."""
+        file = self / f"{purpose}-{uuid4().hex}"
+        file.touch()
+        try:
+            yield file
+        finally:
+            system, path = file._connect()
+            system.delete_file(path)
 
     @contextmanager
-    def temporary_folder(self, purpose: str) -> Iterator[Location]:
+    def temporary_folder(self, purpose: str, keep_on_error: bool = False) -> Iterator[Location]:
         """Make a uniquely named subfolder and remove it, and nothing else, when the block ends."""
-        folder = (self / f"{purpose}-{uuid4().hex}").make_folder()
+        folder, keep = (self / f"{purpose}-{uuid4().hex}").make_folder(), keep_on_error
         try:
             yield folder
+            keep = False
         finally:
-            system, path = folder._connect()
-            system.delete_dir(path)
+            if not keep:
+                system, path = folder._connect()
+                system.delete_dir(path)
 
     def _connect(self) -> tuple[fs.FileSystem, str]:
         if self.uri.startswith("file:"):

@@ -1,20 +1,24 @@
 """The tables and the reports folder that the jobs keep under one root."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
 from viewtally import schemas
+from viewtally.operators.blacklist import blocked_keys
 from viewtally.operators.hours import select_hours
+from viewtally.operators.joins import Lookup
 from viewtally.schemas import HOUR_KEY
 from viewtally.sources.files import list_files
 from viewtally.storage.daily import DailyTotals
+from viewtally.storage.lease import Lease
 from viewtally.storage.location import Location
-from viewtally.storage.tables import Editions, Partition, Table
+from viewtally.storage.tables import Editions, Partition, Table, local_rows
 
 
 class Store:
-    """A page-view store. One job may write to it at a time.
+    """A page-view store. Only the job that holds its ``lease`` may write to it.
 
     Parquet has no transaction that spans two tables, so the ledger is the commit record: an hour's
     rows are written first and count only once the ledger lists the hour. Rows that a stopped load
@@ -25,13 +29,17 @@ class Store:
         self.spark = spark
         self.root = root = Location.resolve(spark, root)
         self.fact = Table(spark, root / "main_page_view", schemas.FACT, HOUR_KEY, rebalance=False)
-        self.ledger = Table(spark, root / "file_track", schemas.LEDGER)
+        self.ledger = Table(spark, root / "file_track", schemas.LEDGER, rebalance=False)
         self.blacklist = Editions(spark, root / "blacklist_domains", schemas.BLACKLIST)
         self.quarantine = Table(spark, root / "quarantine", schemas.QUARANTINE, HOUR_KEY)
         self.refused_requests = Table(spark, root / "refused_requests", schemas.REFUSED_REQUESTS)
         self.refused_entries = Editions(spark, root / "refused_entries", "line STRING")
         self.archive = DailyTotals(spark, root / "archive")
+        self.request_outcomes = Editions(spark, root / "request_outcomes", schemas.REQUEST_OUTCOMES)
+        self.changes = Editions(spark, root / "changed_hours", schemas.CHANGED_HOURS)
         self.reports = root / "reports"
+        self.lease = Lease(root / "_lease")
+        self._blocked: dict[int | None, Lookup] = {}
 
     def ensure_tables(self) -> None:
         """Create the blacklist, fact and ledger tables where absent; leave existing rows alone."""
@@ -44,12 +52,29 @@ class Store:
 
         Writing twice adds nothing. Rows are not shuffled, so they should come grouped by hour.
         """
+        self.lease.confirm()
         self.fact.recover()
         self.fact.replace_partitions(rows, hours)
 
     def record_loaded(self, files: DataFrame) -> None:
         """Commit dumps by adding each to the ledger, unless it is there already."""
-        self.ledger.append_new(files, ["file_name"])
+        with self.lease.held():
+            listed = {row.file_name for row in self.ledger.read().select("file_name").collect()}
+            offered = {row.file_name: row for row in files.select("file_name", *HOUR_KEY).collect()}
+            if new := [row for name, row in offered.items() if name not in listed]:
+                self.ledger.append(local_rows(self.spark, schemas.LEDGER, new).coalesce(1))
+
+    def note_changes(self, hours: Iterable[Partition], cause: str) -> None:
+        """Note, before their rows change, that the reports of some hours will be out of date."""
+        self.lease.confirm()
+        if rows := [(*hour, cause) for hour in hours]:
+            self.changes.publish(local_rows(self.spark, schemas.CHANGED_HOURS, rows).coalesce(1))
+
+    def blocked_pages(self) -> Lookup:
+        """The latest blacklist, prepared for joining once per edition."""
+        if (edition := self.blacklist.latest()) not in self._blocked:
+            self._blocked = {edition: blocked_keys(self.blacklist.read(edition))}
+        return self._blocked[edition]
 
     def live_ledger(self) -> DataFrame:
         """The ledger without the hours that retention has folded into the archive."""
@@ -72,3 +97,15 @@ class Store:
         self.rows().createOrReplaceTempView("main_page_view")
         self.ledger.read().createOrReplaceTempView("file_track")
         self.blacklist.read().createOrReplaceTempView("blacklist_domains")
+
+
+def writes_store[Job: Callable](job: Job) -> Job:
+    """Let a job, whose first argument is a store, hold its lease and find no rewrite half done."""
+
+    @wraps(job)
+    def leased(store: Store, *args, **options):
+        with store.lease.held():
+            store.fact.recover()
+            return job(store, *args, **options)
+
+    return leased

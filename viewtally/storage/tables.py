@@ -1,12 +1,14 @@
 """Parquet tables with a declared schema, addressed by path."""
 
+import json
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from viewtally.storage.location import Location
@@ -19,7 +21,6 @@ VACANT = "_vacant"
 """Marks the single placeholder row of a partition that has lost all its rows."""
 
 _COMMITTER_VERSION = "mapreduce.fileoutputcommitter.algorithm.version"
-_STAGING = ".spark-staging-"
 
 
 def no_rows(spark: SparkSession, ddl: str) -> DataFrame:
@@ -27,6 +28,13 @@ def no_rows(spark: SparkSession, ddl: str) -> DataFrame:
     return spark.sql(f"SELECT r.* FROM (SELECT CAST(NULL AS STRUCT<{ddl}>) AS r) WHERE false")
 
 
+def local_rows(spark: SparkSession, ddl: str, rows: Iterable[tuple]) -> DataFrame:
+    """A frame of a few known rows, which Spark can filter and collect without starting a job."""
+    schema = StructType.fromDDL(ddl)
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
 @dataclass(frozen=True)
 class Table:
     """A folder of Parquet files, optionally partitioned by integer columns.
@@ -51,23 +59,24 @@ class Table:
         """Create the table if it is absent. Refuse a folder that was made for other columns."""
         declaration = self.location / "_schema.ddl"
         if not declaration.exists():
-            with declaration.create() as stream:
-                stream.write(self.ddl.encode())
-        with declaration.open() as stream:
-            declared = stream.read().decode()
-        if declared != self.ddl:
+            declaration.write_text(self.ddl)
+        if (declared := declaration.read_text()) != self.ddl:
             raise ValueError(f"{self.location} holds ({declared}), not ({self.ddl}).")
 
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """The rows of some partitions, without listing any other, or of the whole table."""
-        folders = [self.location] if partitions is None else map(self._folder, partitions)
-        paths = [folder.pattern for folder in folders if folder.exists()]
+        existing = self._existing([()] if partitions is None else partitions)
+        paths = [self._folder(partition).pattern for partition in existing]
         if not paths:
             return no_rows(self.spark, self.ddl)
         reader = self.spark.read.schema(f"{self.ddl}, {VACANT} BOOLEAN")
         rows = reader.option("basePath", self.location.uri).parquet(*paths)
         return rows.where(F.col(VACANT).isNull()).select(*self.schema.names)
 
+    def has_files(self) -> bool:
+        """Whether anything was ever written to the table."""
+        return any(entry.base_name[0] not in "._" for entry in self.location.entries())
+
     def partitions_of(self, rows: DataFrame) -> list[Partition]:
         """The partitions in which the given rows belong."""
         return sorted(map(tuple, rows.select(*self.partition_by).distinct().collect()))
@@ -88,9 +97,10 @@ class Table:
         """Make ``rows`` the whole content of the partitions they lie in, and of ``partitions``.
 
         No other partition is touched. Spark swaps the new files in only after every task has
-        finished, so a lost executor harms nothing and ``rows`` may read from this table.
+        finished, so a lost executor harms nothing. For rows read from this table, use
+        :meth:`rewrite`.
         """
-        earlier = {partition: _data_files(self._folder(partition)) for partition in partitions}
+        earlier = {p: _data_files(self._folder(p)) for p in self._existing(partitions)}
         self._overwrite(self._conformed(rows))
         self.vacate([p for p, files in earlier.items() if files & _data_files(self._folder(p))])
 
@@ -104,25 +114,37 @@ class Table:
         outdated = rows if outdated is None else outdated
         partitions = self.partitions_of(outdated)
         kept = self.read(partitions).join(outdated.select(*key), key, "left_anti")
-        self.replace_partitions(kept.unionByName(self._conformed(rows)), partitions)
+        self.rewrite(kept.unionByName(self._conformed(rows)), partitions)
+
+    def rewrite(self, rows: DataFrame, partitions: Sequence[Partition] = ()) -> None:
+        """Like :meth:`replace_partitions`, for ``rows`` that have no other source than this table.
+
+        Spark drops a partition's old files before it moves the new ones in, and an application
+        that died between the two would lose it. So the rows are first written to a journal, from
+        which :meth:`recover` can finish the work.
+        """
+        with (self.location / "_journal").temporary_folder("rewrite", keep_on_error=True) as entry:
+            self._writer(self._conformed(rows)).parquet((entry / "rows").uri)
+            (entry / "due.json").write_text(json.dumps(partitions))
+            self._replay(entry)
 
     def recover(self) -> None:
-        """Complete the partition that an application was swapping in when it died.
+        """Finish a rewrite that was stopped. Every writer calls this before it reads or writes.
 
-        Spark writes all new files to a staging folder and then, partition by partition, drops the
-        old ones and moves the new ones in. A partition caught between the two has its only copy in
-        that folder. Whoever rewrites a table from its own rows calls this before reading them.
+        So at most one journal entry is ever due. A finished one is marked as spent, and can never
+        bring back rows that later work has changed.
         """
-        names = (entry.base_name for entry in self.location.entries())
-        for name in (name for name in names if name.startswith(_STAGING)):
-            staging, write_id = self.location / name, name.removeprefix(_STAGING)
-            paths = staging.files_below()
-            if "_SUCCESS" not in paths:
-                continue
-            for path in (path for path in paths if path.endswith(".parquet")):
-                present = _data_files(self.location / path.rpartition("/")[0])
-                if all(write_id in file_name for file_name in present):
-                    (staging / path).move_to(self.location / path)
+        journal = self.location / "_journal"
+        for entry in (journal / found.base_name for found in journal.entries()):
+            if (entry / "due.json").exists() and (entry / "due.json").read_text():
+                self._replay(entry)
+
+    def _replay(self, entry: Location) -> None:
+        rows = replace(self, location=entry / "rows").read()
+        partitions = map(tuple, json.loads((entry / "due.json").read_text()))
+        replace(self, rebalance=False).replace_partitions(rows, partitions)
+        # Emptied rather than marked beside it, so that a half-removed entry is not due either.
+        (entry / "due.json").write_text("")
 
     def vacate(self, partitions: Sequence[Partition]) -> None:
         """Leave the given partitions without rows."""
@@ -148,18 +170,29 @@ class Table:
 
     def _folder(self, partition: Partition) -> Location:
         parts = (f"{name}={value:d}" for name, value in zip(self.partition_by, partition))
-        return self.location / "/".join(parts)
+        return self.location / "/".join(parts) if partition else self.location
+
+    def _existing(self, partitions: Iterable[Partition]) -> list[Partition]:
+        """Those that have a folder. Siblings, such as the hours of a date, share one listing."""
+        siblings, found = {}, []
+        for partition in partitions:
+            folder, parent = self._folder(partition), partition[:-1]
+            if parent and parent not in siblings:
+                siblings[parent] = {entry.base_name for entry in self._folder(parent).entries()}
+            if folder.name in siblings[parent] if parent else folder.exists():
+                found.append(partition)
+        return found
 
 
 class Editions:
     """Numbered editions of a table. An edition counts once it is complete and never changes."""
 
     def __init__(self, spark: SparkSession, location: Location, ddl: str):
-        self._table = Table(spark, location, f"{ddl}, edition BIGINT", ["edition"], rebalance=False)
+        self.table = Table(spark, location, f"{ddl}, edition BIGINT", ["edition"], rebalance=False)
         self._published = location / "_published"
 
     def create(self) -> None:
-        self._table.create()
+        self.table.create()
 
     def has(self, edition: int) -> bool:
         return (self._published / str(edition)).exists()
@@ -171,16 +204,15 @@ class Editions:
     def read(self, edition: int | None = None) -> DataFrame:
         """The rows of an edition, by default the latest; no rows before the first."""
         edition = self.latest() if edition is None else edition
-        return self._table.read([] if edition is None else [(edition,)]).drop("edition")
+        return self.table.read([] if edition is None else [(edition,)]).drop("edition")
 
     def publish(self, rows: DataFrame, edition: int | None = None) -> None:
         """Write an edition, by default the next."""
         edition = (self.latest() or 0) + 1 if edition is None else edition
         if self.has(edition):
-            raise ValueError(f"Edition {edition} of {self._table.location} is already published.")
-        self._table.replace_partitions(rows.withColumn("edition", F.lit(edition)), [(edition,)])
-        with (self._published / str(edition)).create():
-            pass
+            raise ValueError(f"Edition {edition} of {self.table.location} is already published.")
+        self.table.replace_partitions(rows.withColumn("edition", F.lit(edition)), [(edition,)])
+        (self._published / str(edition)).touch()
 
 
 def _data_files(folder: Location) -> set[str]:

@@ -7,63 +7,54 @@ from viewtally.functions import clock
 from viewtally.operators.views import total_views, viewed
 from viewtally.schemas import PAGE_KEY
 from viewtally.storage.location import Location
-from viewtally.storage.scratch import materialize
+from viewtally.streaming.deltas import Deltas
 from viewtally.streaming.job import StreamJob
 from viewtally.streaming.view_log import ViewLog
 
 _CATALOGUE = (
-    "bucket INT, batch_id BIGINT, domain STRING, page STRING, first_seen INT, last_seen INT, "
-    "active_hours INT, views BIGINT, peak_views BIGINT, peak_at INT"
+    "domain STRING, page STRING, first_seen INT, last_seen INT, active_hours INT, views BIGINT, "
+    "peak_views BIGINT, peak_at INT"
 )
-# Part of the table's layout: an existing catalogue must keep its number.
-_BUCKETS = 16
 
 
 class PageCatalogue(StreamJob):
     """Keeps every page's first and last hour, active hours, total views and record hour.
 
     A batch needs no history beyond the hours that it touches: counts are positive, so a record can
-    only be broken by one of them. Each row names the last batch that it includes, and a replay
-    passes over the rows that have it already.
+    only be broken by one of them. It writes one entry for each page that it changes and leaves
+    all others alone. A page's entries are combined when they are read, and now and then for good.
     """
 
     def __init__(self, spark: SparkSession, root: Location | str):
         super().__init__(spark, root)
         self.log = ViewLog(spark, self.root / "log")
-        self.pages = self.table("pages", _CATALOGUE, ["bucket"])
+        self.pages = Deltas(spark, self.root / "pages", _CATALOGUE, _combined)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return viewed(stream)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.pages.recover()
         changes = self.log.changes(self.log.add(batch, batch_id), batch_id)
         sightings = changes.groupBy(*PAGE_KEY, F.col("hour_views").alias("peak_views")).agg(
-            F.pmod(F.xxhash64(*PAGE_KEY), F.lit(_BUCKETS)).cast("int").alias("bucket"),
-            F.lit(batch_id).alias("batch_id"),
             F.min("epoch_hour").alias("first_seen"),
             F.max("epoch_hour").alias("last_seen"),
             F.count_if("is_new").alias("active_hours"),
             total_views(),
             F.min("epoch_hour").alias("peak_at"),
         )
-        news = materialize(_combined(sightings))
-        stored = self.pages.read(self.pages.partitions_of(news))
-        unapplied = news.join(stored.where(F.col("batch_id") == batch_id), PAGE_KEY, "left_anti")
-        self.pages.replace_partitions(_combined(stored.unionByName(unapplied)))
+        self.pages.add(_combined(sightings), batch_id)
 
     def read(self) -> DataFrame:
         times = {name: clock.start_of(name) for name in ("first_seen", "last_seen", "peak_at")}
-        return self.pages.read().drop("bucket", "batch_id").withColumns(times)
+        return _combined(self.pages.read()).withColumns(times)
 
 
 def _combined(entries: DataFrame) -> DataFrame:
     """Fold several catalogue entries of a page into one."""
-    return entries.groupBy("bucket", *PAGE_KEY).agg(
-        F.max("batch_id").alias("batch_id"),
+    return entries.groupBy(*PAGE_KEY).agg(
         F.min("first_seen").alias("first_seen"),
         F.max("last_seen").alias("last_seen"),
-        F.sum("active_hours").alias("active_hours"),
+        F.sum("active_hours").cast("int").alias("active_hours"),
         total_views(),
         F.max("peak_views").alias("peak_views"),
         F.min(F.struct(-F.col("peak_views"), "peak_at"))["peak_at"].alias("peak_at"),

@@ -1,18 +1,22 @@
 """Loading dumps as they land."""
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtally.functions.names import DUMP_GLOB
-from viewtally.jobs.ingest import OnMalformed, load_dumps
+from viewtally.jobs.ingest import OUTCOMES, OnMalformed, load_dumps
 from viewtally.operators.pageviews import only_dumps
+from viewtally.plans.pending import pending_files
+from viewtally.sources.files import file_names
+from viewtally.storage.lease import StoreBusyError
 from viewtally.storage.location import Location
 from viewtally.storage.store import Store
+from viewtally.storage.tables import local_rows
 from viewtally.streaming.job import StreamJob
 
-_OUTCOMES = (
-    "batch_id BIGINT, file_name STRING, status STRING, total_lines BIGINT, malformed_lines BIGINT"
-)
+_BUSY_WAIT_SECONDS = 5
 
 
 def watch_dumps(
@@ -30,28 +34,58 @@ def watch_dumps(
     reader = reader.options(pathGlobFilter=DUMP_GLOB, maxFileAge="36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    names = reader.load(str(landing)).select(F.substring_index("path", "/", -1).alias("file_name"))
-    return only_dumps(names)
+    files = reader.load(Location.resolve(spark, landing).pattern)
+    return only_dumps(files.select(F.substring_index("path", "/", -1).alias("file_name")))
 
 
 class StreamIngest(StreamJob):
     """Loads the dumps of :func:`watch_dumps` by the rules of the batch job.
 
     The ledger makes a replayed batch add nothing. Dumps that were not loaded are named in the
-    ``refused`` table. The stream sees a name only once, so a repaired copy needs the batch job.
+    ``refused`` table, with the version of their file. The source shows a name only once, so every
+    start and every batch offers them again if their file has changed. While another job writes to
+    the store, the stream waits.
     """
 
     def __init__(
         self, store: Store, landing: Location | str, on_malformed: OnMalformed = OnMalformed.REJECT
     ):
         super().__init__(store.spark, store.root / "stream_ingest")
-        self.store, self.landing, self.on_malformed = store, landing, on_malformed
-        self.refused = self.table("refused", _OUTCOMES, ["batch_id"])
+        self.store, self.on_malformed = store, on_malformed
+        self.landing = Location.resolve(store.spark, landing)
+        self.refused = self.table("refused", f"{OUTCOMES}, version STRING")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        outcomes = load_dumps(self.store, self.landing, batch, self.on_malformed)
-        refused = outcomes.where(F.col("status") != "loaded")
-        self.refused.replace_partitions(refused.withColumn("batch_id", F.lit(batch_id)))
+        self.load(file_names(batch))
+
+    def load(self, arrivals: list[str]) -> None:
+        """Load the named dumps, and the refused ones whose file has changed since."""
+        seen = set(map(tuple, self._open_refusals().select("file_name", "version").collect()))
+        names = {*arrivals, *(name for name, _ in seen)}
+        current = {(name, (self.landing / name).version()) for name in names}
+        versions = {name: version for name, version in current - seen if version}
+        if not versions:
+            return
+        dumps = only_dumps(local_rows(self.spark, "file_name STRING", zip(versions)))
+        outcomes = self._load_when_free(dumps).where(F.col("status") != "loaded").collect()
+        if refusals := [(*dump, versions[dump.file_name]) for dump in outcomes]:
+            self.refused.append(local_rows(self.spark, self.refused.ddl, refusals))
+
+    def read(self) -> DataFrame:
+        """The dumps that are still refused, each with the verdict on its latest version."""
+        verdict = F.max_by(F.struct("status", "total_lines", "malformed_lines"), "version")
+        latest = self._open_refusals().groupBy("file_name").agg(verdict.alias("verdict"))
+        return latest.select("file_name", "verdict.*")
+
+    def _open_refusals(self) -> DataFrame:
+        return pending_files(self.refused.read(), self.store.ledger.read())
+
+    def _load_when_free(self, dumps: DataFrame) -> DataFrame:
+        while True:
+            try:
+                return load_dumps(self.store, self.landing, dumps, self.on_malformed)
+            except StoreBusyError:
+                time.sleep(_BUSY_WAIT_SECONDS)
 
 
 def stream_ingest(
@@ -62,9 +96,10 @@ def stream_ingest(
 ) -> DataFrame:
     """Load what has landed since the last run and, with ``every``, keep doing so at that interval.
 
-    Returns the dumps that the stream has refused so far.
+    Returns the dumps that the stream has refused and that are still not loaded.
     """
     store.ensure_tables()
     job = StreamIngest(store, landing, on_malformed)
+    job.load([])
     job.run(watch_dumps(store.spark, landing), every)
-    return job.refused.read()
+    return job.read()

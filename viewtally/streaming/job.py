@@ -82,4 +82,4 @@ def read_table_stream(
     reader = spark.readStream.schema(ddl)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(str(folder))
+    return reader.parquet(Location.resolve(spark, folder).pattern)

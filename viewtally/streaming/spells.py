@@ -4,96 +4,68 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from viewtally.functions import clock
-from viewtally.operators.views import total_views, viewed
+from viewtally.functions.clock import HOURS_PER_DAY
+from viewtally.operators.views import total_views, viewed, views_by
 from viewtally.schemas import PAGE_KEY
 from viewtally.storage.location import Location
-from viewtally.storage.tables import Editions
 from viewtally.streaming.job import StreamJob
 from viewtally.streaming.view_log import ViewLog
 
 _SPELLS = (
-    "date INT, domain STRING, page STRING, first INT, last INT, active_hours INT, views BIGINT"
+    "epoch_day INT, domain STRING, page STRING, first INT, last INT, active_hours INT, views BIGINT"
 )
 
 
 class AttentionSpells(StreamJob):
     """Keeps each page's spells: runs of active hours at most ``max_gap_hours`` apart.
 
-    Spells are stored under the date on which they end, so a batch of recent hours leaves history
-    alone. A late row can join two spells and so move one to another date. A batch therefore first
-    publishes its new spells, then puts each in the place of those that it spans, which a replay can
-    safely do again. Spark's session windows could only rewrite all spells in every batch.
+    A spell is stored as one piece per day. A batch works out the days that it touches anew and
+    replaces them, so no superseded spell stays and no other day is listed, read or written, however
+    late the rows or long the spell. Pieces near midnight are joined when they are read.
     """
 
     def __init__(self, spark: SparkSession, root: Location | str, max_gap_hours: int = 3):
         super().__init__(spark, root)
         self.max_gap_hours = max_gap_hours
         self.log = ViewLog(spark, self.root / "log")
-        self.changes = Editions(spark, self.root / "changes", f"{_SPELLS}, earliest_end INT")
-        self.spells = self.table("spells", _SPELLS, ["date"])
+        self.spells = self.table("spells", _SPELLS, ["epoch_day"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return viewed(stream)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.spells.recover()
-        if not self.changes.has(batch_id):
-            self.changes.publish(self._changes(self.log.add(batch, batch_id), batch_id), batch_id)
-        changes = self.changes.read(batch_id)
-        days = F.explode(F.sequence(clock.day_of("earliest_end"), clock.day_of("last")))
-        ends = changes.select(days.alias("day")).select(clock.date_of("day").alias("date"))
-        dates = self.spells.partitions_of(ends)
-
-        old, new = self.spells.read(dates), changes.drop("earliest_end")
-        same_page = [old[name] == new[name] for name in PAGE_KEY]
-        is_spanned = old["first"].between(new["first"], new["last"])
-        kept = old.join(new, [*same_page, is_spanned], "left_anti")
-        self.spells.replace_partitions(kept.unionByName(new), dates)
+        page_day, hour = [*PAGE_KEY, "epoch_day"], F.col("epoch_hour")
+        sums = self.log.read_days(self.log.add(batch, batch_id)).repartition(*page_day)
+        hours = views_by(sums, *page_day, hour).withColumns(
+            {"first": hour, "last": hour, "active_hours": F.lit(1)}
+        )
+        self.spells.replace_partitions(_joined(hours, page_day, self.max_gap_hours))
 
     def read(self) -> DataFrame:
-        return self.spells.read().select(
+        pieces, gap = self.spells.read(), self.max_gap_hours
+        midnight = F.col("epoch_day") * HOURS_PER_DAY
+        next_midnight = midnight + HOURS_PER_DAY
+        is_whole = (F.col("first") - gap >= midnight) & (F.col("last") + gap < next_midnight)
+        whole = pieces.where(is_whole).drop("epoch_day")
+        return whole.unionByName(_joined(pieces.where(~is_whole), PAGE_KEY, gap)).select(
             *PAGE_KEY,
             clock.start_of("first").alias("first_hour"),
             clock.start_of("last").alias("last_hour"),
-            "active_hours",
+            F.col("active_hours").cast("int"),
             "views",
         )
 
-    def _changes(self, hours: set[int], batch_id: int) -> DataFrame:
-        sightings = self.log.changes(hours, batch_id).select(
-            *PAGE_KEY,
-            F.col("epoch_hour").alias("first"),
-            F.col("epoch_hour").alias("last"),
-            F.col("is_new").cast("int").alias("active_hours"),
-            "views",
-        )
-        earliest = F.lit(min(hours, default=0) - self.max_gap_hours)
-        latest = F.lit(max(hours, default=0) + self.max_gap_hours)
-        nearby = self.spells.read().where(
-            (F.col("date") >= clock.date_of(clock.day_of(earliest)))
-            & (F.col("last") >= earliest)
-            & (F.col("first") <= latest)
-        )
-        parts = nearby.drop("date").withColumn("is_news", F.lit(False))
-        parts = parts.unionByName(sightings.withColumn("is_news", F.lit(True)))
-        changed = _joined(parts, self.max_gap_hours).where("is_news")
-        return changed.withColumn("date", clock.date_of(clock.day_of("last")))
-
 
-def _joined(parts: DataFrame, max_gap_hours: int) -> DataFrame:
-    """Join a page's spans of epoch hours, ``first`` to ``last``, that overlap or lie close."""
-    in_time = Window.partitionBy(*PAGE_KEY).orderBy("first")
-    reached = F.max("last").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+def _joined(parts: DataFrame, key: list[str], max_gap_hours: int) -> DataFrame:
+    """Join each key's separate spans of epoch hours, ``first`` to ``last``, that lie close."""
+    in_time = Window.partitionBy(*key).orderBy("first")
+    reached = F.lag("last").over(in_time)
     opens = reached.isNull() | (F.col("first") - reached > max_gap_hours)
     return (
         parts.withColumn("opening", F.when(opens, F.col("first")))
         .withColumn("opening", F.max("opening").over(in_time))
-        .groupBy(*PAGE_KEY, F.col("opening").alias("first"))
+        .groupBy(*key, F.col("opening").alias("first"))
         .agg(
-            F.max("last").alias("last"),
-            F.sum("active_hours").alias("active_hours"),
-            total_views(),
-            F.min("last").alias("earliest_end"),
-            F.bool_or("is_news").alias("is_news"),
+            F.max("last").alias("last"), F.sum("active_hours").alias("active_hours"), total_views()
         )
     )

@@ -9,31 +9,33 @@ from viewtally.functions import clock
 from viewtally.operators.views import total_views, views_by, views_where
 from viewtally.schemas import PAGE_KEY
 from viewtally.storage.location import Location
-from viewtally.storage.tables import Table
+from viewtally.storage.scratch import materialize
+from viewtally.streaming.deltas import Deltas
 
-_LOG = "epoch_day INT, batch_id BIGINT, epoch_hour INT, domain STRING, page STRING, views BIGINT"
+_LOG = "epoch_day INT, epoch_hour INT, domain STRING, page STRING, views BIGINT"
 
 
 class ViewLog:
-    """Partial sums, partitioned by day and batch. A replayed batch overwrites only itself."""
+    """Partial sums by day and batch. A batch lists, reads and writes only the days it touches."""
 
     def __init__(self, spark: SparkSession, location: Location):
-        self._table = Table(spark, location, _LOG, ["epoch_day", "batch_id"], rebalance=False)
+        self.sums = Deltas(spark, location, _LOG, _summed, ["epoch_day"])
 
     def add(self, rows: DataFrame, batch_id: int) -> set[int]:
         """Log a batch of rows with ``views`` and return the epoch hours that it touches."""
-        sums = views_by(rows, clock.epoch_hour().alias("epoch_hour"), *PAGE_KEY)
-        partition = {"epoch_day": clock.day_of("epoch_hour"), "batch_id": F.lit(batch_id)}
-        self._table.replace_partitions(sums.withColumns(partition))
-        return hours_of(self._table.read().where(F.col("batch_id") == batch_id))
+        timed = rows.withColumns({"epoch_day": clock.epoch_day(), "epoch_hour": clock.epoch_hour()})
+        sums = materialize(_summed(timed))
+        hours = hours_of(sums)
+        self.sums.add(sums, batch_id, _days(hours))
+        return hours
 
-    def read(self, hours: Collection[int]) -> DataFrame:
-        """All partial sums of some epoch hours: at most one row per page, hour and batch.
+    def read_days(self, hours: Collection[int]) -> DataFrame:
+        """All partial sums of the days in which some epoch hours lie."""
+        return self.sums.read(_days(hours))
 
-        Only their days are listed, and the scan skips the files that hold none of the hours.
-        """
-        days = {(hour // clock.HOURS_PER_DAY,) for hour in hours}
-        return self._table.read(days).where(F.col("epoch_hour").isin(*hours))
+    def read(self, hours: Collection[int]) -> DataFrame:
+        """All partial sums of some epoch hours. The scan skips the files that hold none of them."""
+        return self.read_days(hours).where(F.col("epoch_hour").isin(*hours))
 
     def changes(self, hours: Collection[int], batch_id: int) -> DataFrame:
         """What the latest batch did to each page and ``epoch_hour`` that it touched.
@@ -57,3 +59,11 @@ class ViewLog:
 def hours_of(sums: DataFrame) -> set[int]:
     """The epoch hours in which there are partial sums."""
     return {row.epoch_hour for row in sums.select("epoch_hour").distinct().collect()}
+
+
+def _summed(rows: DataFrame) -> DataFrame:
+    return views_by(rows, "epoch_day", "epoch_hour", *PAGE_KEY)
+
+
+def _days(hours: Collection[int]) -> set[tuple[int]]:
+    return {(hour // clock.HOURS_PER_DAY,) for hour in hours}

@@ -14,6 +14,7 @@ from tests.llm.corpora import (
     with_odd_ids,
     words_of,
 )
+from viewtally.llm import jaccard
 from viewtally.llm.arrays import offsets_of
 from viewtally.llm.jaccard import drop_near_copies, jaccard_components, jaccard_links
 from viewtally.llm.overlaps import overlap_counts
@@ -87,6 +88,24 @@ def test_every_link_between_different_sets_comes_once(spark):
     assert bag(members) == bag((doc_id, first[shingles(text, 5)]) for doc_id, text in rows)
 
 
+def test_crowds_are_settled_without_multiplying_their_blocks_with_each_other(spark, monkeypatch):
+    rng, block_pairs, products = random.Random(3), jaccard._block_pairs, []
+
+    def counted(*args):
+        products.append((pairs := block_pairs(*args)).count())
+        return pairs
+
+    monkeypatch.setattr(jaccard, "_block_pairs", counted)
+    original, template = prose(rng, 100), prose(rng, 100)
+    near_copies = [original + prose(rng, 3) for _ in range(400)]
+    templated = [template + [f"own{n}"] + prose(rng, 15) for n in range(400)]
+    docs = documents(spark, enumerate(map(" ".join, near_copies + templated)))
+
+    groups = jaccard_components(docs, block_entries=5000)
+
+    assert bag(groups, "component_size") == {(400,): 400, (1,): 400} and products == [0]
+
+
 def test_exactly_one_row_of_each_group_stays(spark):
     long = " ".join(prose(random.Random(1), 200_000))
     stays = [(3, long), (5, "twice"), (6, None), (7, None), (None, "alone")]

@@ -1,13 +1,16 @@
 """The document by n-gram incidence matrix, cut down to the rows that can link and into blocks.
 
 At a Jaccard threshold ``t``, a set of size ``n`` must share ``ceil(t n)`` n-grams with a partner.
-Its *slack* is the rest. Two bounds follow, and neither loses a link:
+Its *slack* is the rest. Three bounds follow, and none loses a link:
 
 - A set with more n-grams of its own than its slack has no partner. For most sets a first block of
   the matrix's columns shows that, so the other columns of those rows are never shuffled.
 - Order the n-grams by their frequency. Two linked sets share an n-gram among the first
   ``slack + 1`` of each, their *prefixes* (Chaudhuri, Ganti and Kaushik, 2006). So a frequent line
   or passage does not by itself bring its documents together.
+- From its first common n-gram on, a set must have enough left for the overlap (Xiao, Wang, Lin and
+  Yu, 2008). That gives each prefix n-gram a *reach*: the size of the largest partner to meet there.
+  So a crowd of pages that share a template, but too little to link, is never multiplied out.
 """
 
 import hashlib
@@ -112,7 +115,7 @@ def _full_rows(keyed: DataFrame, wanted: DataFrame, n: int) -> DataFrame:
 
 
 def _prefixes(rows: DataFrame, threshold: Fraction, save: Save) -> DataFrame:
-    """A row for each shared ``shingle`` in a set's prefix, with the set's ``oddness``."""
+    """A row for each shared ``shingle`` in a prefix, its ``reach`` and the set's ``oddness``."""
     entries = rows.select("set_id", "size", F.explode("shingles").alias("shingle"))
     shared = save(entries.groupBy("shingle").count().where("count > 1"))
     ordered = (
@@ -126,15 +129,22 @@ def _prefixes(rows: DataFrame, threshold: Fraction, save: Save) -> DataFrame:
     own = F.col("size") - F.size("shared")
     prefix = F.slice("shared", 1, F.greatest(_slack(threshold) + 1 - own, F.lit(0)).cast("int"))
     oddness = ((own + F.col("rarity")) / F.col("size")).alias("oddness")
-    return ordered.select("set_id", oddness, F.explode(prefix).alias("shingle"))
+    part, whole = threshold.as_integer_ratio()
+    reach = F.expr(f"(size - own - place) * {part + whole} DIV {part} - size").alias("reach")
+    return (
+        ordered.select("set_id", "size", oddness, own.alias("own"), prefix.alias("prefix"))
+        .select("*", F.posexplode("prefix").alias("place", "shingle"))
+        .select("set_id", "oddness", "shingle", reach)
+    )
 
 
 def _leaders(prefixes: DataFrame, save: Save) -> DataFrame:
     """Each prefix n-gram nominates its least odd set, and a set follows the best nominee."""
     best = F.min(F.struct("oddness", "set_id")).alias("nominee")
+    prefix = F.collect_list(F.struct("shingle", "reach")).alias("prefix")
     nominees = prefixes.groupBy("shingle").agg(best, F.count("*").alias("holders"))
     return (
         prefixes.join(save(nominees.where("holders > 1")), "shingle")
         .groupBy("set_id")
-        .agg(F.min("nominee")["set_id"].alias("leader"), F.collect_list("shingle").alias("prefix"))
+        .agg(F.min("nominee")["set_id"].alias("leader"), prefix)
     )

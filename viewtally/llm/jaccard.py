@@ -83,7 +83,7 @@ def jaccard_links(
     with working_tables(docs.sparkSession, "jaccard") as save:
         matrix = Incidence.of(docs, n, bound, save)
         rows = matrix.rows.join(matrix.sets, "set_id").withColumn("family", F.col("leader"))
-        pairs = _block_pairs(rows, ["first_id"], bound, block_entries, save)
+        pairs = _block_pairs(rows, ["first_id"], block_entries, save)
         links = map_batches(pairs, multiply, "a LONG, b LONG, overlap LONG, similarity DOUBLE")
         ends = F.sort_array(F.array("a", "b"))
         named = ends[0].alias("left_id"), ends[1].alias("right_id")
@@ -132,7 +132,7 @@ def _members(docs: DataFrame, n: int, bound: Fraction, entries: int, save: Save)
             root = node[component_roots(a, len(left) + b, len(node))]
             yield np.unique(np.stack([node, root])[:, node != root], axis=1)
 
-    links = map_batches(_block_pairs(rows, ["node"], bound, entries, save), span, "a LONG, b LONG")
+    links = map_batches(_block_pairs(rows, ["node"], entries, save), span, "a LONG, b LONG")
     # A leader names the node of its followers, but may itself lie in another.
     leaders = nodes.join(nodes.select(F.col("node").alias("set_id")).distinct(), "set_id")
     links = links.union(leaders.where("set_id != node"))
@@ -168,33 +168,35 @@ def _blocks(rows: DataFrame, more: Sequence[str], entries: int, save: Save) -> D
     )
 
 
-def _block_pairs(
-    rows: DataFrame, more: Sequence[str], bound: Fraction, entries: int, save: Save
-) -> DataFrame:
+def _block_pairs(rows: DataFrame, more: Sequence[str], entries: int, save: Save) -> DataFrame:
     """The blocks ``left`` and ``right`` whose product may hold a link, each pair once.
 
     A negative ``family`` is one whose rows are known to be connected, so it does not meet itself.
+    Pairs are listed by number before their blocks are fetched, which spreads a large family's
+    products over many tasks.
     """
     columns = save(
-        rows.select("family", "size", F.explode("prefix").alias("shingle"))
+        rows.select("family", "size", F.inline("prefix"))
         .groupBy("shingle", "family")
-        .agg(F.min("size").alias("least"), F.max("size").alias("most"))
+        .agg(F.min("size").alias("least"), F.max("reach").alias("reach"))
     )
-    part, whole = bound.as_integer_ratio()
     meetings = save(
         columns.alias("a")
         .join(columns.alias("b"), "shingle")
         .where("a.family < b.family OR a.family = b.family AND a.family >= 0")
-        .where(f"a.most * {whole} >= b.least * {part} AND b.most * {whole} >= a.least * {part}")
+        .where("a.least <= b.reach AND b.least <= a.reach")
         .select("a.family", F.col("b.family").alias("other"))
         .distinct()
     )
     involved = meetings.select(F.explode(F.array("family", "other")).alias("family")).distinct()
     blocks = save(_blocks(rows.join(involved, "family", "left_semi"), more, entries, save))
+    one, other = ["family", "block"], ["other", "other_block"]
     return (
-        meetings.join(blocks.toDF("family", "block", "left"), "family")
-        .join(blocks.toDF("other", "other_block", "right"), "other")
+        meetings.join(blocks.select(*one), "family")
+        .join(blocks.select(*one).toDF(*other), "other")
         .where("family < other OR block <= other_block")
+        .join(blocks.toDF(*one, "left").hint("merge"), one)
+        .join(blocks.toDF(*other, "right").hint("merge"), other)
         .select("left", "right")
     )
 

@@ -63,6 +63,20 @@ class Logistic(NamedTuple):
     def log_odds(self, features: np.ndarray) -> np.ndarray:
         return features @ self.slopes + self.intercept
 
+    def log_loss(self, features: np.ndarray, good: np.ndarray) -> float:
+        odds = self.log_odds(features)
+        return (np.logaddexp(0, odds) - good * odds).sum()
+
+    def calibrated(self, features: np.ndarray, good: np.ndarray) -> "Logistic":
+        """Platt's scaling on held-out rows. Unless they hold both classes, nothing changes."""
+        positives, negatives = good.sum(), (1 - good).sum()
+        if not (positives and negatives):
+            return self
+        targets = good * (positives + 1) / (positives + 2) + (1 - good) / (negatives + 2)
+        odds = self.log_odds(features)[:, None]
+        (scale,), shift = Logistic.fit(odds, targets, np.ones(len(good)), _PENALTIES["calibration"])
+        return Logistic(scale * self.slopes, scale * self.intercept + shift)
+
 
 @dataclass(frozen=True)
 class QualityModel:
@@ -117,7 +131,8 @@ def train_quality_model(
                 new = offers.filter(pc.field("teacher") == view).select(seeds.column_names)
                 given[view] = pa.concat_tables([given[view], new.cast(seeds.schema)])
             classifiers = {view: _fit_view(view, seeds, given) for view in VIEWS}
-    return _calibrated(classifiers, labelled.filter(aside), given)
+    counts = {view: given[view].num_rows for view in VIEWS}
+    return QualityModel(*_combined(classifiers, labelled.filter(aside)), counts)
 
 
 def score_quality(
@@ -202,24 +217,13 @@ def _surest(
     return surest.toArrow().sort_by("key")
 
 
-def _calibrated(
-    classifiers: dict[str, Logistic], held: pa.Table, given: dict[str, pa.Table]
-) -> QualityModel:
-    """Platt's scaling of each view, then a logistic combination of the two.
-
-    That takes held-out labels of both classes. Without them the views' log odds are averaged.
-    """
-    counts, good = {view: len(rows) for view, rows in given.items()}, held["target"].to_numpy()
+def _combined(views: dict[str, Logistic], held: pa.Table) -> tuple[dict[str, Logistic], Logistic]:
+    """Calibrate each view, then the weighted mean of their log odds that best fits ``held``."""
+    good = held["target"].to_numpy()
     if not 0 < good.sum() < len(good):
-        return QualityModel(classifiers, Logistic(np.full(len(VIEWS), 1 / len(VIEWS)), 0.0), counts)
-    targets = good * (good.sum() + 1) / (good.sum() + 2) + (1 - good) / (len(good) - good.sum() + 2)
-
-    def fit(*odds: np.ndarray) -> Logistic:
-        weights = np.ones(len(good))
-        return Logistic.fit(np.transpose(odds), targets, weights, _PENALTIES["calibration"])
-
-    views = {}
-    for view, raw in classifiers.items():
-        (scale,), shift = fit(raw.log_odds(_matrix(held[view])))
-        views[view] = Logistic(scale * raw.slopes, scale * raw.intercept + shift)
-    return QualityModel(views, fit(*(views[v].log_odds(_matrix(held[v])) for v in VIEWS)), counts)
+        return views, Logistic(np.array([0.5, 0.5]), 0.0)
+    views = {view: views[view].calibrated(_matrix(held[view]), good) for view in VIEWS}
+    odds = np.transpose([views[view].log_odds(_matrix(held[view])) for view in VIEWS])
+    means = (Logistic(np.array([share, 1 - share]), 0.0) for share in np.linspace(0.1, 0.9, 9))
+    candidates = (mean.calibrated(odds, good) for mean in means)
+    return views, min(candidates, key=lambda candidate: candidate.log_loss(odds, good))

@@ -13,11 +13,12 @@ from viewtally.llm.corpus import ROW_KEY, columns_of, row_key
 from viewtally.llm.scratch import Save, working_tables
 from viewtally.llm.subwords import Network, Subwords, softmax
 from viewtally.llm.tasks import annotate, map_batches, share, slices
+from viewtally.operators.joins import join_lookup
 from viewtally.operators.ranking import top_k
 
 UNDETERMINED = "und"
 
-_SHARDS = 6
+_MIN_SHARDS, _EXAMPLES_PER_SHARD = 6, 4000
 _MIN_STEPS = 500
 _LEARNING_RATE = 0.3
 _CALIBRATION_ONE_IN = 5
@@ -63,7 +64,7 @@ def train_language_model(
     above which predictions reach ``precision``. Without examples the model knows no language.
     """
     with working_tables(docs.sparkSession, "language") as save:
-        examples = save(_examples(docs, examples_per_language))
+        examples = save(_examples(docs, examples_per_language, save))
         languages = tuple(sorted(row.lang for row in examples.select("lang").distinct().collect()))
         if not languages:
             return LanguageModel((), np.zeros((0, buckets)))
@@ -105,12 +106,12 @@ def _has_letter() -> Column:
     return F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
 
 
-def _examples(docs: DataFrame, per_language: int) -> DataFrame:
+def _examples(docs: DataFrame, per_language: int, save: Save) -> DataFrame:
     """Draw by key and fetch the texts afterwards, so that only the drawn texts move."""
     usable = docs.where(F.isnotnull("lang") & _has_letter()).select(*row_key(), "lang", "text")
     drawn = top_k(usable.drop("text"), ["lang"], [F.xxhash64(*ROW_KEY)], per_language)
-    drawn = drawn.groupBy(*ROW_KEY, "lang").agg(F.min("rank").alias("rank"))
-    return usable.join(F.broadcast(drawn), [*ROW_KEY, "lang"]).drop(*ROW_KEY).distinct()
+    drawn = save(drawn.groupBy(*ROW_KEY, "lang").agg(F.min("rank").alias("rank")))
+    return join_lookup(usable, drawn, [*ROW_KEY, "lang"], "inner").drop(*ROW_KEY).distinct()
 
 
 def _fit(examples: DataFrame, network: Network, epochs: int, save: Save) -> Network:
@@ -123,6 +124,9 @@ def _fit(examples: DataFrame, network: Network, epochs: int, save: Save) -> Netw
 
     ddl = "rank INT, label LONG, buckets BINARY, shares BINARY"
     bags = save(map_batches(examples, bag_up, ddl))
+    shards = max(_MIN_SHARDS, bags.count() // _EXAMPLES_PER_SHARD + 1)
+    shard = F.pmod(F.xxhash64("rank"), F.lit(shards)).cast("int")
+    bags = bags.withColumn("shard", shard).repartitionById(shards, "shard")
     for epoch in range(epochs):
         network = _epoch(bags, network, epoch, _LEARNING_RATE * (1 - epoch / epochs))
     return network
@@ -141,8 +145,7 @@ def _epoch(bags: DataFrame, network: Network, seed: int, rate: float) -> Network
         trained = start.value.descend(examples, shard["label"], order % len(examples), rate)
         return pa.table({name: [part.tobytes()] for name, part in trained._asdict().items()})
 
-    shards = bags.withColumn("shard", F.col("rank") % _SHARDS).repartition(4 * _SHARDS, "shard")
-    results = shards.groupBy("shard").applyInArrow(descend, "embeddings BINARY, output BINARY")
+    results = bags.groupBy("shard").applyInArrow(descend, "embeddings BINARY, output BINARY")
     averaged = [
         sum(np.frombuffer(part, np.float32) for part in parts).reshape(like.shape) / len(parts)
         for like, parts in zip(network, zip(*results.collect()))

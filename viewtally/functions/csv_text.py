@@ -4,12 +4,14 @@ Null is written as nothing. Text that is empty or holds a comma, a double quote
 quoted, with inner quotes doubled. Nothing else is quoted, escaped or trimmed.
 """
 
+from itertools import pairwise
+
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from viewtally.functions import ColumnOrName, as_column
 
-_RECORD = r'((?:[^"\n]++|"[^"]*+")*+)\n'
 _FIELD = r'((?:[^",]++|"[^"]*+")*+),'
 
 
@@ -27,9 +29,15 @@ def decode_field(field: Column) -> Column:
     return F.when(field.startswith('"'), unquoted).when(field != "", field)
 
 
-def split_records(text: ColumnOrName) -> Column:
-    """The records of a file, in order and without line ends. Quoted line breaks stay inside."""
-    return F.regexp_extract_all(text, F.lit(_RECORD), 1)
+def split_records(text: bytes) -> tuple[list[bytes], bytes]:
+    """The whole records of some text without their line ends, and the unfinished rest.
+
+    A line break ends a record where an even number of quotes precedes it.
+    """
+    data = np.frombuffer(text, np.uint8)
+    breaks, quotes = (np.flatnonzero(data == ord(mark)) for mark in '\n"')
+    ends = [-1, *breaks[np.searchsorted(quotes, breaks) % 2 == 0].tolist()]
+    return [text[start + 1 : end] for start, end in pairwise(ends)], text[ends[-1] + 1 :]
 
 
 def split_fields(record: ColumnOrName) -> Column:

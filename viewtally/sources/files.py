@@ -35,14 +35,11 @@ def file_names(files: DataFrame) -> list[str]:
     return [row.file_name for row in files.select("file_name").collect()]
 
 
-def read_named_files(
-    spark: SparkSession, folder: Location | str, names: Sequence[str], whole_text: bool = False
-) -> DataFrame:
+def read_named_files(spark: SparkSession, folder: Location, names: Sequence[str]) -> DataFrame:
     """``file_name`` and ``line`` for every line of the named files. No other file is opened."""
     if not names:
         return no_rows(spark, "file_name STRING, line STRING")
-    folder = Location.resolve(spark, folder)
-    lines = spark.read.text([(folder / name).pattern for name in names], wholetext=whole_text)
+    lines = spark.read.text([(folder / name).pattern for name in names])
     return lines.select(F.col("_metadata.file_name"), F.col("value").alias("line"))
 
 

@@ -1,5 +1,8 @@
 """Report files: one headed CSV per hour, named ``YYYYMMDD_H.csv``."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -7,7 +10,8 @@ from viewtally.functions.csv_text import decode_field, encode_field, split_field
 from viewtally.functions.names import is_report_name, report_hour, report_name
 from viewtally.operators.reports import REPORT_COLUMNS, report_order
 from viewtally.schemas import HOUR_KEY
-from viewtally.sources.files import file_names, read_named_files, write_named_files
+from viewtally.sources.decoding import decoded_chunks, map_files
+from viewtally.sources.files import file_names, write_named_files
 from viewtally.storage.location import Location
 
 HEADER = ",".join(REPORT_COLUMNS)
@@ -38,10 +42,24 @@ def write_reports(report: DataFrame, hours: DataFrame, folder: Location | str) -
 def read_report_records(files: DataFrame, folder: Location | str) -> DataFrame:
     """The text of every record in the listed reports, numbered from the header as line 0.
 
-    Each file is taken in one piece, which the fixed number of rows per domain keeps small.
+    A task streams each file in pieces, so a report may hold any number of domains.
     """
-    texts = read_named_files(files.sparkSession, folder, file_names(files), whole_text=True)
-    return texts.select("file_name", F.posexplode(split_records("line")).alias("line_no", "record"))
+    spark = files.sparkSession
+    folder = Location.resolve(spark, folder)
+
+    def records_of(file: Location) -> Iterator[dict]:
+        rest, count = b"", 0
+        for chunk in decoded_chunks(file):
+            records, rest = split_records(rest + chunk)
+            yield {
+                "file_name": pa.repeat(file.name, len(records)),
+                "line_no": pa.array(range(count, count + len(records)), pa.int32()),
+                "record": pa.array(records, pa.binary()).view(pa.string()),
+            }
+            count += len(records)
+
+    reports = [folder / name for name in file_names(files)]
+    return map_files(spark, reports, records_of, "file_name STRING, line_no INT, record STRING")
 
 
 def read_reports(files: DataFrame, folder: Location | str) -> DataFrame:

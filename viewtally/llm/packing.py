@@ -11,7 +11,7 @@ from viewtally.llm.arrays import binary_column, ranges
 from viewtally.llm.packing_plan import Plan, plan_windows
 from viewtally.llm.scratch import saved
 from viewtally.llm.tasks import map_batches, share, slices
-from viewtally.llm.tokens import DocumentEncoder
+from viewtally.llm.tokens import TEXT_BYTES_AT_ONCE, DocumentEncoder
 
 _PIECES = "doc_id BIGINT, start BIGINT, length BIGINT, doc_tokens BIGINT, ids BINARY"
 _SLOT_COLUMNS = "slot_length", "first_rank", "end_rank", "copies", "first_sequence", "first_offset"
@@ -81,7 +81,7 @@ def _cut_into_pieces(docs: DataFrame, encoder: DocumentEncoder, window: int) ->
     shared = share(docs.sparkSession, encoder)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for part in slices(batches, "text"):
+        for part in slices(batches, "text", TEXT_BYTES_AT_ONCE):
             ids, offsets = shared.value.encode(part["text"])
             sizes = np.diff(offsets)
             counts = -(-sizes // window)

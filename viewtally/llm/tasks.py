@@ -16,11 +16,13 @@ SLICE_BYTES = 1 << 20
 _ROW_BYTES = 256
 
 
-def slices(batches: Iterable[pa.RecordBatch], by: str) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that column ``by`` holds about a megabyte. No row is ever cut."""
+def slices(
+    batches: Iterable[pa.RecordBatch], by: str, size: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that column ``by`` holds about ``size`` bytes. No row is ever cut."""
     for batch in batches:
         sizes = pc.binary_length(batch[by]).fill_null(0).to_numpy().astype(np.int64)
-        for part in chunks(sizes + _ROW_BYTES, SLICE_BYTES):
+        for part in chunks(sizes + _ROW_BYTES, size):
             yield batch[part]
 
 

@@ -30,7 +30,7 @@ from viewtally.llm.arrays import binary_column, chunks, offsets_of
 from viewtally.llm.scratch import working_tables
 from viewtally.llm.simple8b import BLOCK_IDS
 from viewtally.llm.tasks import map_batches, share, slices
-from viewtally.llm.tokens import ID_TYPE, DocumentEncoder
+from viewtally.llm.tokens import ID_TYPE, TEXT_BYTES_AT_ONCE, DocumentEncoder
 from viewtally.storage.location import Location
 
 MANIFEST = "file_name STRING, start BIGINT, n_tokens BIGINT, n_documents BIGINT"
@@ -66,7 +66,8 @@ def write_token_files(
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         task = TaskContext.get().partitionId()
-        encoded = ((p["doc_id"], *encoder.value.encode(p["text"])) for p in slices(batches, "text"))
+        parts = slices(batches, "text", TEXT_BYTES_AT_ONCE)
+        encoded = ((part["doc_id"], *encoder.value.encode(part["text"])) for part in parts)
         for number, (doc_ids, ids, sizes) in enumerate(_file_loads(encoded, ids_per_file)):
             name = f"{task:06d}-{number:04d}-{uuid4().hex}.s8b"
             with (folder / name).create() as stream:

@@ -6,17 +6,20 @@ Throughout the subpackage a column ``ids`` is binary: little-endian unsigned 32-
 import json
 import os
 from collections.abc import Callable
-from itertools import batched
+from itertools import batched, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from viewtally.llm.arrays import binary_column, bytes_of
+from viewtally.llm.arrays import binary_column, bytes_of, offsets_of
 
 ID_TYPE = np.dtype("<u4")
 
+# Text is encoded in slices of this size. A larger one has fewer distinct words per byte.
+TEXT_BYTES_AT_ONCE = 3 << 20
+
 _REMEMBERED_WORDS = 600_000
 _LONGEST_REMEMBERED = 40
 _WORDS_PER_CALL = 128
@@ -99,7 +102,8 @@ class DocumentEncoder:
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._memory = WordMemory(json.loads(self._tokenizer.to_str()))
+        config = json.loads(self._tokenizer.to_str())
+        self._memory, self._token_bytes = WordMemory(config), _token_bytes(config)
         self._end_id = end_id
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -113,7 +117,8 @@ class DocumentEncoder:
         if self._memory.cuts_texts:
             solid = _SOLID.tolist()
             spaced = [word for word in words if word[0] == 32 and word[1:] and solid[word[1]]]
-            found = self._together(spaced, b" ~")
+            is_measured = self._token_bytes is not None
+            found = self._end_to_end(spaced) if is_measured else self._together(spaced, b" ~")
             found |= self._together([word for word in words if solid[word[0]]], b" ~\n")
         return [found[word] if word in found else self._ids(word).tobytes() for word in words]
 
@@ -131,6 +136,17 @@ class DocumentEncoder:
                 found.update(zip(group, [raw[a:b] for a, b in zip(starts, [*ends, None])]))
         return found
 
+    def _end_to_end(self, words: list[bytes]) -> dict[bytes, bytes]:
+        """Words that start at a cut need no divider where the tokens' sizes tell them apart."""
+        found = {}
+        for group in batched(words, _WORDS_PER_CALL):
+            ids = self._ids(b"".join(group))
+            covered, wanted = offsets_of(self._token_bytes[ids]), offsets_of(list(map(len, group)))
+            if covered[-1] == wanted[-1]:
+                raw, cuts = ids.tobytes(), np.searchsorted(covered, wanted) * ID_TYPE.itemsize
+                found.update(zip(group, [raw[a:b] for a, b in pairwise(cuts.tolist())]))
+        return found
+
     def _ids(self, text: bytes) -> np.ndarray:
         texts = [text.decode(errors="replace")]
         (encoding,) = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -151,6 +167,21 @@ def _word_starts(data: np.ndarray) -> np.ndarray:
     )
 
 
+def _token_bytes(config: dict) -> np.ndarray | None:
+    """The bytes of text that each id of a byte-level BPE stands for, if it alters no text."""
+    model, affixes = config["model"], ("end_of_word_suffix", "continuing_subword_prefix")
+    if (
+        model["type"] != "BPE"
+        or any(model[affix] for affix in affixes)
+        or config["normalizer"]
+        or (config["pre_tokenizer"] or {}).get("type") != "ByteLevel"
+    ):
+        return None
+    sizes = {token: len(text) for text, token in model["vocab"].items()}
+    sizes |= {token["id"]: len(token["content"].encode()) for token in config["added_tokens"]}
+    return np.array([sizes.get(token, 0) for token in range(max(sizes) + 1)])
+
+
 def _allows_cuts(config: dict) -> bool:
     def steps(part: str, members: str) -> list[dict]:
         return config[part].get(members, [config[part]]) if config[part] else []

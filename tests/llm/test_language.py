@@ -13,8 +13,12 @@ from viewtally.llm.language import identify_languages, train_language_model
 from viewtally.llm.queries import predicted_languages
 from viewtally.llm.subwords import Subwords
 
-# Made-up languages that share most of their syllables.
-SYLLABLES = {"aa": "ka ti mo ru ne", "bb": "ka ti mo ru zé", "cc": "ka ti mo pu ne"}
+# Made-up languages that differ only in a favourite syllable, so that every degree of doubt occurs.
+SYLLABLES = {
+    "aa": "ka ti mo ru zé ka ka ka",
+    "bb": "ka ti mo ru zé zé zé zé",
+    "cc": "ka ti mo ru zé mo mo mo",
+}
 
 
 def speak(rng: random.Random, lang: str, words: int) -> str:
@@ -49,6 +53,7 @@ def test_scores_are_calibrated_and_doubtful_texts_rejected(spark, model):
     assert model.languages == ("aa", "bb", "cc") and right[found.n_chars > 400].all()
     assert right[found.accepted].mean() > 0.97 > 0.85 > right[~found.accepted].mean()
     for part in (found.score < 0.6, found.score.between(0.6, 0.9), found.score > 0.9):
+        assert part.sum() > 200
         assert found.score[part].mean() == pytest.approx(right[part].mean(), abs=0.1)
 
 

@@ -29,13 +29,15 @@ class LanguageModel:
     """Each bucket's logit for each language: its embedding, passed through the linear layer.
 
     A text's averaged logits are multiplied by ``sharpness * n / (n + caution)`` for ``n`` subwords,
-    so that short texts get lower scores. A score below ``threshold`` is rejected.
+    so that short texts are judged less boldly. The ``curve`` maps the highest softmax value to the
+    share of such predictions that are right: the score. One below ``threshold`` is rejected.
     """
 
     languages: tuple[str, ...]
     logits: np.ndarray
     sharpness: float = 1.0
     caution: float = 0.0
+    curve: tuple[Sequence[float], Sequence[float]] = ((0, 1), (0, 1))
     threshold: float = 0.5
 
     def averages(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -47,6 +49,11 @@ class LanguageModel:
     def probabilities(self, averages: np.ndarray, counts: np.ndarray) -> np.ndarray:
         return softmax(averages * (self.sharpness * counts / (counts + self.caution))[:, None])
 
+    def predict(self, averages: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The index of each text's likeliest language, and its score."""
+        chances = self.probabilities(averages, counts)
+        return chances.argmax(1), np.interp(chances.max(1), *self.curve)
+
 
 def train_language_model(
     docs: DataFrame,
@@ -92,11 +99,11 @@ def identify_languages(
 
     def predict(part: pa.RecordBatch) -> tuple:
         model, readable = shared.value, part["accepted"].to_numpy(zero_copy_only=False)
-        chances = np.zeros((len(part), 1 + len(model.languages)))
+        best, score = np.zeros(len(part), int), np.zeros(len(part))
         if model.languages:
-            chances[readable, 1:] = model.probabilities(*model.averages(part["text"]))[readable]
-        names, score = pa.array([UNDETERMINED, *model.languages]), chances.max(1)
-        return names.take(chances.argmax(1)), score, score >= model.threshold
+            best, score = model.predict(*model.averages(part["text"]))
+        names, score = np.array([*model.languages, UNDETERMINED], object), score * readable
+        return names[np.where(readable, best, -1)], score, score >= model.threshold
 
     rows = columns_of(docs, *keep, "text").withColumn("accepted", _has_letter())
     return annotate(rows, predict, "lang_pred STRING, score DOUBLE, accepted BOOLEAN", keep)
@@ -128,11 +135,12 @@ def _fit(examples: DataFrame, network: Network, epochs: int, save: Save) -> Netw
     shard = F.pmod(F.xxhash64("rank"), F.lit(shards)).cast("int")
     bags = bags.withColumn("shard", shard).repartitionById(shards, "shard")
     for epoch in range(epochs):
-        network = _epoch(bags, network, epoch, _LEARNING_RATE * (1 - epoch / epochs))
+        network = _epoch(bags, network, epoch, epochs)
     return network
 
 
-def _epoch(bags: DataFrame, network: Network, seed: int, rate: float) -> Network:
+def _epoch(bags: DataFrame, network: Network, epoch: int, epochs: int) -> Network:
+    """The rate falls to zero over all epochs, so that the last examples leave no bias behind."""
     start = share(bags.sparkSession, network)
 
     def descend(shard: pa.Table) -> pa.Table:
@@ -141,8 +149,9 @@ def _epoch(bags: DataFrame, network: Network, seed: int, rate: float) -> Network
             (np.frombuffer(buckets, np.int32), np.frombuffer(shares, np.float32))
             for buckets, shares in zip(shard["buckets"], shard["shares"])
         ]
-        order = np.random.default_rng(seed).permutation(max(len(examples), _MIN_STEPS))
-        trained = start.value.descend(examples, shard["label"], order % len(examples), rate)
+        order = np.random.default_rng(epoch).permutation(max(len(examples), _MIN_STEPS))
+        rates = _LEARNING_RATE * (1 - np.linspace(epoch, epoch + 1, len(order)) / epochs)
+        trained = start.value.descend(examples, shard["label"], order % len(examples), rates)
         return pa.table({name: [part.tobytes()] for name, part in trained._asdict().items()})
 
     results = bags.groupBy("shard").applyInArrow(descend, "embeddings BINARY, output BINARY")
@@ -176,8 +185,26 @@ def _calibrated(model: LanguageModel, examples: DataFrame, precision: float) ->
     model = min((replace(model, sharpness=a, caution=b) for a, b in grid), key=loss)
 
     chances = model.probabilities(averages, counts)
-    order = np.argsort(-chances.max(1), kind="stable")
-    right = np.cumsum(chances.argmax(1)[order] == labels[order])
-    accepted = np.flatnonzero(right >= precision * np.arange(1, len(order) + 1)).max(initial=-1) + 1
-    lowest = np.nextafter(chances.max(1)[order[accepted]], 2) if accepted < len(order) else 0
+    is_right, highest = chances.argmax(1) == labels, chances.max(1)
+    # Few examples make a noisy curve, so it goes only half way from the softmax to their outcomes.
+    halfway = (highest + is_right) / 2
+    model = replace(model, curve=_isotonic(np.append(highest, [0, 1]), np.append(halfway, [0, 1])))
+
+    _, scores = model.predict(averages, counts)
+    order = np.argsort(-scores, kind="stable")
+    is_precise = np.cumsum(is_right[order]) >= precision * np.arange(1, len(order) + 1)
+    accepted = np.flatnonzero(is_precise).max(initial=-1) + 1
+    lowest = np.nextafter(scores[order[accepted]], 2) if accepted < len(order) else 0
     return replace(model, threshold=max(float(lowest), model.threshold))
+
+
+def _isotonic(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The corners of the rising curve closest to some points, by pooling adjacent violators."""
+    pools = []
+    for point in sorted(zip(x, y), key=lambda point: (point[0], -point[1])):
+        pool = np.array([*point, 1.0])
+        while pools and pools[-1][1] / pools[-1][2] >= pool[1] / pool[2]:
+            pool += pools.pop()
+        pools.append(pool)
+    x_sums, y_sums, sizes = np.transpose(pools)
+    return x_sums / sizes, y_sums / sizes

@@ -150,7 +150,7 @@ def score_quality(
     one of its name.
     """
 
-    def judge(part: pa.RecordBatch) -> tuple:
+    def assess(part: pa.RecordBatch) -> tuple:
         has_words, *features = _describe(part)
         scores = np.ones((len(VIEWS) + 1, len(part)))
         if model:
@@ -160,7 +160,7 @@ def score_quality(
         return score, score >= threshold, *by_view
 
     ddl = "score DOUBLE, accepted BOOLEAN, content_score DOUBLE, page_score DOUBLE"
-    return annotate(columns_of(docs, *keep, *_INPUTS), judge, ddl, keep)
+    return annotate(columns_of(docs, *keep, *_INPUTS), assess, ddl, keep)
 
 
 def _describe(part: pa.RecordBatch) -> tuple:

@@ -75,11 +75,11 @@ class Network(NamedTuple):
         return cls(np.zeros((buckets, dimensions), np.float32), output.astype(np.float32))
 
     def descend(
-        self, bags: Sequence[tuple], labels: Sequence[int], order: np.ndarray, rate: float
+        self, bags: Sequence[tuple], labels: Sequence[int], order: np.ndarray, rates: np.ndarray
     ) -> "Network":
         """The network after a gradient step on the log loss of each example in ``order``."""
         embeddings, output = self.embeddings.copy(), self.output.copy()
-        for example in order:
+        for example, rate in zip(order, rates.tolist(), strict=True):
             buckets, shares = bags[example]
             rows = embeddings[buckets]
             hidden = shares @ rows

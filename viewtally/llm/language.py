@@ -15,6 +15,7 @@ from viewtally.llm.subwords import Network, Subwords, softmax
 from viewtally.llm.tasks import annotate, map_batches, share, slices
 from viewtally.operators.joins import join_lookup
 from viewtally.operators.ranking import top_k
+from viewtally.storage.scratch import materialize
 
 UNDETERMINED = "und"
 
@@ -71,7 +72,7 @@ def train_language_model(
     above which predictions reach ``precision``. Without examples the model knows no language.
     """
     with working_tables(docs.sparkSession, "language") as save:
-        examples = save(_examples(docs, examples_per_language, save))
+        examples = save(_examples(docs, examples_per_language))
         languages = tuple(sorted(row.lang for row in examples.select("lang").distinct().collect()))
         if not languages:
             return LanguageModel((), np.zeros((0, buckets)))
@@ -113,12 +114,19 @@ def _has_letter() -> Column:
     return F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
 
 
-def _examples(docs: DataFrame, per_language: int, save: Save) -> DataFrame:
-    """Draw by key and fetch the texts afterwards, so that only the drawn texts move."""
+def _examples(docs: DataFrame, per_language: int) -> DataFrame:
+    """The documents of each language with the lowest hashes, numbered as ``rank``.
+
+    A language's size tells how low such a hash must be, so a dominant language sends no more rows
+    into the ranking than a rare one.
+    """
     usable = docs.where(F.isnotnull("lang") & _has_letter()).select(*row_key(), "lang", "text")
-    drawn = top_k(usable.drop("text"), ["lang"], [F.xxhash64(*ROW_KEY)], per_language)
-    drawn = save(drawn.groupBy(*ROW_KEY, "lang").agg(F.min("rank").alias("rank")))
-    return join_lookup(usable, drawn, [*ROW_KEY, "lang"], "inner").drop(*ROW_KEY).distinct()
+    sizes = materialize(usable.groupBy("lang").count())
+    draw = F.shiftrightunsigned(F.xxhash64(*ROW_KEY), 11) / float(2**53)
+    hopeful = join_lookup(usable, sizes, ["lang"], "inner").where(
+        draw * F.col("count") <= per_language + 4 * per_language**0.5
+    )
+    return top_k(hopeful.distinct(), ["lang"], [draw], per_language).select("lang", "text", "rank")
 
 
 def _fit(examples: DataFrame, network: Network, epochs: int, save: Save) -> Network:

@@ -2,16 +2,19 @@ WITH texts AS MATERIALIZED (
     SELECT row_number() OVER () AS row_no, doc_id,
            regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
     FROM documents
-), repeated AS (
-    SELECT row_no, start
-    FROM (SELECT row_no, words, unnest(range(1, len(words) - 33)) AS start FROM texts)
-    QUALIFY count(*) OVER (PARTITION BY array_to_string(words[start:start + 34], ' ')) > 1
+), placed AS (
+    SELECT row_no, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts
+), windows AS (
+    SELECT row_no, place AS start, string_agg(word, ' ') OVER ahead AS content
+    FROM placed
+    WINDOW ahead AS (PARTITION BY row_no ORDER BY place ROWS BETWEEN CURRENT ROW AND 34 FOLLOWING)
+    QUALIFY count(*) OVER ahead = 35
 ), removed AS (
-    SELECT DISTINCT row_no, unnest(range(start, start + 35)) AS place FROM repeated
+    SELECT DISTINCT row_no, unnest(range(start, start + 35)) AS place
+    FROM (FROM windows QUALIFY count(*) OVER (PARTITION BY content) > 1)
 ), kept AS (
     SELECT row_no, count(*) AS n_kept, string_agg(word, ' ' ORDER BY place) AS rest
-    FROM (SELECT row_no, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts)
-    ANTI JOIN removed USING (row_no, place)
+    FROM placed ANTI JOIN removed USING (row_no, place)
     GROUP BY row_no
 )
 SELECT doc_id, len(words) AS n_words, len(words) - coalesce(n_kept, 0) AS n_removed,

@@ -14,8 +14,12 @@ from viewtally.storage.scratch import materialize
 
 
 def blocked_keys(blacklist: DataFrame, on: Sequence[str] = ("page",)) -> Lookup:
-    """A blacklist in a form that many joins can share, so that it is measured only once."""
-    return Lookup(materialize(blacklist.select(*on).distinct()), on)
+    """A blacklist in a form that many joins can share, so that it is measured only once.
+
+    Repeated keys are dropped if they would otherwise keep it from being broadcast.
+    """
+    keys = Lookup(blacklist.select(*on), on)
+    return keys if keys.is_small() else Lookup(materialize(keys.table.distinct()), on)
 
 
 def drop_blacklisted(

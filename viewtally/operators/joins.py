@@ -43,10 +43,14 @@ class Lookup:
     def __init__(self, table: DataFrame, on: Sequence[str]):
         self.table, self.on = table, list(on)
 
+    def is_small(self) -> bool:
+        """Whether the table itself may be broadcast."""
+        limit = self.table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES))
+        return self._size.bytes <= int(limit)
+
     def join(self, rows: DataFrame, how: str, regroup_by: Sequence[str] = ()) -> DataFrame:
         """Join ``rows``. Those that had to move are brought together again by ``regroup_by``."""
-        spark = rows.sparkSession
-        if self._size.bytes <= int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES))):
+        if self.is_small():
             return rows.join(F.broadcast(self.table), self.on, how)
 
         word, bits = self._filter_place()

@@ -106,6 +106,7 @@ def identify_languages(
         names, score = np.array([*model.languages, UNDETERMINED], object), score * readable
         return names[np.where(readable, best, -1)], score, score >= model.threshold
 
+    # The test for letters travels under the name of a result, which no kept column can have.
     rows = columns_of(docs, *keep, "text").withColumn("accepted", _has_letter())
     return annotate(rows, predict, "lang_pred STRING, score DOUBLE, accepted BOOLEAN", keep)
 

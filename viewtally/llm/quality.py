@@ -5,8 +5,10 @@ score the whole unlabelled corpus, and each hands the documents it is surest of
 examples. At the end each is calibrated on labels that neither has seen, and the two are combined.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from fractions import Fraction
 from typing import NamedTuple
 
 import numpy as np
@@ -28,6 +30,7 @@ VIEWS = ("content", "page")
 _INPUTS = ("text", "lang", "source", "n_chars")
 _CALIBRATION_ONE_IN = 4
 _PSEUDO_LABEL_WEIGHT = 0.25
+_TASKS_PER_LANE = 1024
 _PENALTIES = {"content": 0.02, "page": 0.5, "calibration": 0.01}
 
 
@@ -182,9 +185,11 @@ def _sigmoid(odds: np.ndarray) -> np.ndarray:
 
 def _draw(labelled: DataFrame, limit: int) -> pa.Table:
     """The rows with the lowest keys, ordered by class so that every fourth is a fair share."""
-    highest = labelled.select("key").orderBy("key").limit(limit).agg(F.max("key")).first()[0]
-    drawn = labelled.where(F.col("key") <= F.lit(highest)).select("key", "target", *VIEWS)
-    return drawn.distinct().toArrow().sort_by([("target", "ascending"), ("key", "ascending")])
+    # Keys are hashes, so the number of rows tells how low a key must be, and nothing is sorted.
+    share = min(Fraction(limit + 4 * math.isqrt(limit), max(labelled.count(), 1)), 1)
+    hopeful = labelled.where(F.col("key") <= int(share * (2**64 - 1)) - 2**63)
+    drawn = hopeful.select("key", "target", *VIEWS).distinct().toArrow().sort_by("key")[:limit]
+    return drawn.sort_by([("target", "ascending"), ("key", "ascending")])
 
 
 def _fit_view(view: str, seeds: pa.Table, given: dict[str, pa.Table]) -> Logistic:
@@ -197,7 +202,10 @@ def _fit_view(view: str, seeds: pa.Table, given: dict[str, pa.Table]) -> Logisti
 def _surest(
     pool: DataFrame, teachers: dict[str, Logistic], taken: np.ndarray, count: int, confidence: float
 ) -> pa.Table:
-    """Each ``teacher``'s surest documents of each class. Tasks pass on only their own surest."""
+    """Each ``teacher``'s surest documents of each class.
+
+    Tasks, and then lanes of tasks, pass on only their own surest, so no class meets in one place.
+    """
 
     def nominate(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
@@ -213,8 +221,10 @@ def _surest(
 
     ddl = "teacher STRING, target DOUBLE, margin DOUBLE, key LONG, content BINARY, page BINARY"
     nominees = map_batches(pool.select("key", *VIEWS), nominate, ddl)
-    surest = top_k(nominees, ["teacher", "target"], [F.desc("margin"), "key"], count)
-    return surest.toArrow().sort_by("key")
+    nominees = nominees.withColumn("lane", F.expr(f"spark_partition_id() DIV {_TASKS_PER_LANE}"))
+    for group in (["teacher", "target", "lane"], ["teacher", "target"]):
+        nominees = top_k(nominees, group, [F.desc("margin"), "key"], count)
+    return nominees.toArrow().sort_by("key")
 
 
 def _combined(views: dict[str, Logistic], held: pa.Table) -> tuple[dict[str, Logistic], Logistic]:

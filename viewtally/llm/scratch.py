@@ -10,7 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from viewtally.storage.location import Location
 from viewtally.storage.scratch import shared_folder
 
-_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WHILE_WRITING = {
+    # The shuffle files behind a written table are of no further use.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Rows are whole texts or blocks, and every batch is held outside the heap and in Python.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 Save = Callable[[DataFrame], DataFrame]
 
@@ -18,17 +23,18 @@ Save = Callable[[DataFrame], DataFrame]
 def saved(rows: DataFrame, folder: Location | None = None) -> DataFrame:
     """Write rows as a table and read them back, which cuts their lineage.
 
-    The shuffle files behind a written table are of no further use, so Spark is asked to drop
-    them at once. Without a ``folder`` the table backs a result, and stays in the shared folder.
+    Without a ``folder`` the table backs a result, and stays in the shared folder.
     """
     spark = rows.sparkSession
     table = (folder or shared_folder(spark)) / f"table-{uuid4().hex}"
-    earlier = spark.conf.get(_DROP_SHUFFLE_FILES)
-    spark.conf.set(_DROP_SHUFFLE_FILES, "true")
+    earlier = {key: spark.conf.get(key) for key in _WHILE_WRITING}
     try:
+        for key, value in _WHILE_WRITING.items():
+            spark.conf.set(key, value)
         rows.write.parquet(table.uri)
     finally:
-        spark.conf.set(_DROP_SHUFFLE_FILES, earlier)
+        for key, value in earlier.items():
+            spark.conf.set(key, value)
     return spark.read.schema(rows.schema).parquet(table.pattern)
 
 

@@ -30,7 +30,6 @@ VIEWS = ("content", "page")
 _INPUTS = ("text", "lang", "source", "n_chars")
 _CALIBRATION_ONE_IN = 4
 _PSEUDO_LABEL_WEIGHT = 0.25
-_TASKS_PER_LANE = 1024
 _PENALTIES = {"content": 0.02, "page": 0.5, "calibration": 0.01}
 
 
@@ -204,7 +203,7 @@ def _surest(
 ) -> pa.Table:
     """Each ``teacher``'s surest documents of each class.
 
-    Tasks, and then lanes of tasks, pass on only their own surest, so no class meets in one place.
+    Tasks, and then lanes of keys, pass on only their own surest, so no class meets in one place.
     """
 
     def nominate(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
@@ -221,7 +220,8 @@ def _surest(
 
     ddl = "teacher STRING, target DOUBLE, margin DOUBLE, key LONG, content BINARY, page BINARY"
     nominees = map_batches(pool.select("key", *VIEWS), nominate, ddl)
-    nominees = nominees.withColumn("lane", F.expr(f"spark_partition_id() DIV {_TASKS_PER_LANE}"))
+    lanes = math.isqrt(int(pool.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    nominees = nominees.withColumn("lane", F.pmod("key", F.lit(lanes)))
     for group in (["teacher", "target", "lane"], ["teacher", "target"]):
         nominees = top_k(nominees, group, [F.desc("margin"), "key"], count)
     return nominees.toArrow().sort_by("key")

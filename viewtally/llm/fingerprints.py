@@ -96,7 +96,8 @@ def match_positions(
     """
     with_id = docs.where(F.isnotnull("doc_id"))
     anchors = saved(with_id.select("doc_id", F.inline(closed_syncmers("text", k, s))))
-    origins = (
+    # As a table of its own, this side lets Spark split the join where one anchor is very frequent.
+    origins = saved(
         anchors.groupBy("hash")
         .agg(F.min(F.struct("doc_id", "position")).alias("origin"), F.max("doc_id").alias("last"))
         .where(F.col("origin.doc_id") < F.col("last"))

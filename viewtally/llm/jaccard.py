@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from viewtally.llm.arrays import values_of
 from viewtally.llm.corpus import ROW_KEY, row_key
+from viewtally.llm.crowds import Parts
 from viewtally.llm.incidence import Incidence
 from viewtally.llm.overlaps import linked_rows
 from viewtally.llm.scratch import Save, saved, working_tables
@@ -152,20 +153,23 @@ def _diagonal_nodes(rows: DataFrame, bound: Fraction, entries: int, save: Save)
             set_id = block.field("set_id").to_numpy()
             yield set_id[1:], set_id[component_roots(a, b, len(block))][1:]
 
-    blocks = _blocks(rows.withColumn("family", F.col("leader")), [], entries, save)
+    followers = rows.withColumn("family", F.col("leader"))
+    parts = _block_parts(followers, entries, save)
     leaders = rows.select(F.col("set_id").alias("family"), F.struct(*_ROW).alias("leader"))
-    led = blocks.join(leaders, "family").select(F.concat(F.array("leader"), "rows").alias("left"))
+    led = _gathered(parts.dealt(followers.select("family", *_ROW), "set_id"), [])
+    led = led.join(parts.copied(leaders).hint("merge"), parts.key)
+    led = led.select(F.concat(F.array("leader"), "rows").alias("left"))
     return map_batches(led, settle, "set_id BIGINT, node BIGINT")
 
 
-def _blocks(rows: DataFrame, more: Sequence[str], entries: int, save: Save) -> DataFrame:
-    """Deal the rows of each ``family`` into as many blocks as it takes to hold ``entries`` each."""
-    needed = F.ceil(F.sum(F.col("size") + _ROW_ENTRIES) / entries).alias("blocks")
-    return (
-        rows.join(save(rows.groupBy("family").agg(needed)), "family")
-        .groupBy("family", F.pmod(F.xxhash64("set_id"), "blocks").alias("block"))
-        .agg(F.collect_list(F.struct(*_ROW, *more)).alias("rows"))
-    )
+def _block_parts(rows: DataFrame, entries: int, save: Save) -> Parts:
+    """For each ``family``, as many blocks as it takes to hold ``entries`` each."""
+    return Parts(rows, "family", "block", F.col("size") + _ROW_ENTRIES, entries, save)
+
+
+def _gathered(dealt: DataFrame, more: Sequence[str]) -> DataFrame:
+    rows = F.collect_list(F.struct(*_ROW, *more)).alias("rows")
+    return dealt.groupBy("family", "block").agg(rows)
 
 
 def _block_pairs(rows: DataFrame, more: Sequence[str], entries: int, save: Save) -> DataFrame:
@@ -189,8 +193,10 @@ def _block_pairs(rows: DataFrame, more: Sequence[str], entries: int, save: Save)
         .distinct()
     )
     involved = meetings.select(F.explode(F.array("family", "other")).alias("family")).distinct()
-    blocks = save(_blocks(rows.join(involved, "family", "left_semi"), more, entries, save))
-    one, other = ["family", "block"], ["other", "other_block"]
+    parts = _block_parts(rows, entries, save)
+    one, other = parts.key, ["other", "other_block"]
+    dealt = parts.dealt(rows.select("family", *_ROW, *more), "set_id")
+    blocks = save(_gathered(dealt.join(parts.copied(involved), one, "left_semi"), more))
     return (
         meetings.join(blocks.select(*one), "family")
         .join(blocks.select(*one).toDF(*other), "other")

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewtally.llm.approximations import Approximation, matrix_of, refine, resized
+from viewtally.llm.crowds import Parts
 from viewtally.llm.scratch import Save, saved, working_tables
 from viewtally.llm.tasks import map_batches
 from viewtally.operators.ranking import top_k
@@ -62,7 +63,7 @@ def top_k_neighbours(
         queries = rows.where("is_query")
         sheets = _in_blocks(queries, asking // per_block + 1)
         outlook = save(_scan(file, sheets, total // per_block + 1, asking // per_block + 1, k))
-        found = _visit(file, _visits(outlook, queries, per_block, k, save), k)
+        found = _visit(_parties(file, save(_visits(outlook, queries, k)), per_block, save), k)
         best = top_k(found, ["row"], [F.desc("score"), "vec_id"], k)
         return saved(best.select("query_id", "rank", "vec_id", "score"))
 
@@ -106,21 +107,26 @@ def _scan(file: DataFrame, sheets: DataFrame, blocks: int, sheet_count: int, k:
     return map_batches(tiles, scan, "row LONG, block LONG, highest DOUBLE, assured ARRAY<DOUBLE>")
 
 
-def _visits(outlook: DataFrame, queries: DataFrame, size: int, k: int, save: Save) -> DataFrame:
-    """For each block, the queries that must read it, with their floors, in parties of ``size``."""
+def _visits(outlook: DataFrame, queries: DataFrame, k: int) -> DataFrame:
+    """Each query with its floor, once for every block that it must read."""
     assured = outlook.select("row", F.explode("assured").alias("floor"))
     floors = top_k(assured, ["row"], [F.desc("floor")], k).where(F.col("rank") == k)
     asking = queries.join(floors, "row", "left").fillna(float("-inf"), "floor")
-    visits = save(outlook.drop("assured").join(asking, "row").where("highest >= floor"))
-    parties = visits.groupBy("block").agg(F.ceil(F.count("*") / size).alias("parties"))
+    return outlook.drop("assured").join(asking, "row").where("highest >= floor")
+
+
+def _parties(file: DataFrame, visits: DataFrame, size: int, save: Save) -> DataFrame:
+    """Each block's visitors in parties of about ``size``, each with its own copy of the block."""
+    parts = Parts(visits, "block", "party", F.lit(1), size, save)
     return (
-        visits.join(parties, "block")
-        .groupBy("block", F.pmod(F.xxhash64("row"), "parties").alias("party"))
+        parts.dealt(visits, "row")
+        .groupBy(*parts.key)
         .agg(F.collect_list(F.struct("row", "vec_id", "vector", "floor")).alias("members"))
+        .join(parts.copied(file).hint("merge"), parts.key)
     )
 
 
-def _visit(file: DataFrame, visits: DataFrame, k: int) -> DataFrame:
+def _visit(parties: DataFrame, k: int) -> DataFrame:
     """Each visiting query's best rows of a block, with their exact scores."""
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
@@ -136,7 +142,7 @@ def _visit(file: DataFrame, visits: DataFrame, k: int) -> DataFrame:
                 yield who.field("row"), who.field("vec_id"), *hits
 
     ddl = "row LONG, query_id LONG, vec_id LONG, score LONG"
-    return map_batches(visits.join(file.hint("merge"), "block"), visit, ddl)
+    return map_batches(parties, visit, ddl)
 
 
 def _bounds(entry: dict[str, pa.Scalar]) -> Iterator[tuple[pa.StructArray, np.ndarray, np.ndarray]]:

@@ -1,4 +1,5 @@
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -14,7 +15,7 @@ from tests.llm.corpora import (
     with_odd_ids,
     words_of,
 )
-from viewtally.llm.recompression import anchored_segments
+from viewtally.llm.recompression import anchored_segments, segments_in_steps
 from viewtally.llm.repeats import remove_repeats
 from viewtally.llm.words import Words
 
@@ -66,6 +67,29 @@ def test_equal_windows_have_equal_anchors_whatever_surrounds_them(window, vocabu
                 assert anchors.setdefault(content, anchor) == anchor
 
 
+@pytest.mark.parametrize("step", [1, 34, 35, 1000])
+def test_working_in_steps_gives_every_window_the_same_anchor_once(step):
+    words = Words.of(pa.array([None, *patchwork(random.Random(step), 35, 5)[:12], ""]))
+
+    def by_window(*parts) -> Counter:
+        segments = (segment for part in parts for segment in zip(*part))
+        return bag((t, first + n, a) for t, first, count, a, _ in segments for n in range(count))
+
+    given = words.hashes(), words.offsets, 35
+    assert by_window(*segments_in_steps(*given, step)) == by_window(anchored_segments(*given))
+
+
+def test_recompressing_a_very_long_text_takes_little_memory():
+    words = np.random.default_rng(0).integers(2**63, size=2_000_000, dtype=np.uint64)
+    tracemalloc.start()
+    try:
+        steps = segments_in_steps(words, np.array([0, len(words)]), 35)
+        assert sum(found.count.sum() for found in steps) == len(words) - 34
+        assert tracemalloc.get_traced_memory()[1] < 20 << 20
+    finally:
+        tracemalloc.stop()
+
+
 def test_fresh_text_has_few_segments_and_they_share_no_anchor():
     words = Words.of(pa.array([" ".join(prose(random.Random(1), 50_000))]))
     segments = anchored_segments(words.hashes(), words.offsets, 35)

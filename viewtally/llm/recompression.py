@@ -10,12 +10,15 @@ context lies inside a window is interior to it, and arises at the same place in
 window. The window's anchor is the best of its interior symbols, so equal windows have equal ones.
 """
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 
 from viewtally.llm.arrays import combine, owners, ranges, window_hashes
 
+WINDOWS_AT_ONCE = 1 << 16
+
 _RUN_MARK = np.uint64(1 << 62)
 _INDEX_BITS = 32
 
@@ -46,6 +49,19 @@ class Segments(NamedTuple):
     digest: np.ndarray
 
 
+def segments_in_steps(
+    words: np.ndarray, offsets: np.ndarray, window: int, step: int = WINDOWS_AT_ONCE
+) -> Iterator[Segments]:
+    """The segments of ``step`` windows after another, so that memory does not grow with a text.
+
+    An anchor depends on its window alone, so a step's edge may cut a segment but changes no anchor.
+    """
+    for low in range(0, len(words) - window + 1, step):
+        high = min(low + step + window - 1, len(words))
+        found = anchored_segments(words[low:high], np.clip(offsets, low, high) - low, window)
+        yield found._replace(first=found.first + np.maximum(low - offsets[found.text], 0))
+
+
 def anchored_segments(words: np.ndarray, offsets: np.ndarray, window: int) -> Segments:
     """Cut all windows of all texts, given as word hashes and offsets, into segments.
 

@@ -18,7 +18,7 @@ from viewtally.llm.arrays import (
     window_hashes,
 )
 from viewtally.llm.corpus import ROW_KEY, ROW_KEY_DDL, join_findings, row_key
-from viewtally.llm.recompression import anchored_segments
+from viewtally.llm.recompression import segments_in_steps
 from viewtally.llm.scratch import saved, working_tables
 from viewtally.llm.tasks import annotate, map_batches, slices
 from viewtally.llm.words import Words
@@ -81,9 +81,10 @@ def _segments(docs: DataFrame, window: int) -> DataFrame:
     def recompress(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for part in slices(batches, "text"):
             words = Words.of(part["text"])
-            found = anchored_segments(words.hashes(), words.offsets, window)
-            names = found.anchor.view(np.int64), found.digest.view(np.int64)
-            yield *(part[key].take(found.text) for key in ROW_KEY), found.first, found.count, *names
+            for found in segments_in_steps(words.hashes(), words.offsets, window):
+                keys = (part[key].take(found.text) for key in ROW_KEY)
+                names = found.anchor.view(np.int64), found.digest.view(np.int64)
+                yield *keys, found.first, found.count, *names
 
     ddl = f"{ROW_KEY_DDL}, first INT, count INT, anchor BIGINT, digest BIGINT"
     return map_batches(docs.select(*row_key(), "text"), recompress, ddl)
@@ -128,7 +129,9 @@ def _without(words: Words, removed: np.ndarray) -> pa.Array:
     gone, text = np.flatnonzero(removed), owners(words.offsets)
     following = np.append(words.starts, len(words.data))[gone + 1]
     lengths = np.minimum(following, words.text_offsets[text[gone] + 1]) - words.starts[gone]
-    stays = np.ones(len(words.data), bool)
-    stays[ranges(words.starts[gone], lengths)] = False
+    edges = np.zeros(len(words.data) + 1, np.int8)
+    edges[words.starts[gone]] = 1
+    edges[words.starts[gone] + lengths] -= 1
+    stays = np.cumsum(edges[:-1], dtype=np.int8) == 0
     lost = offsets_of(lengths)[np.searchsorted(gone, words.offsets)]
     return binary_column(words.data[stays], words.text_offsets - lost).view(pa.string())

@@ -27,6 +27,13 @@ def saved(rows: DataFrame, folder: Location | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     table = (folder or shared_folder(spark)) / f"table-{uuid4().hex}"
+    write_table(rows, table)
+    return spark.read.schema(rows.schema).parquet(table.pattern)
+
+
+def write_table(rows: DataFrame, table: Location) -> None:
+    """Write rows as a new Parquet table, with the settings that suit large rows."""
+    spark = rows.sparkSession
     earlier = {key: spark.conf.get(key) for key in _WHILE_WRITING}
     try:
         for key, value in _WHILE_WRITING.items():
@@ -35,7 +42,6 @@ def saved(rows: DataFrame, folder: Location | None = None) -> DataFrame:
     finally:
         for key, value in earlier.items():
             spark.conf.set(key, value)
-    return spark.read.schema(rows.schema).parquet(table.pattern)
 
 
 @contextmanager

@@ -5,6 +5,8 @@ All but the last return ``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars
 column. Every column may hold nulls, and an empty table passes through every stage as an empty one.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,9 @@ from viewtally.llm.queries import END_ID, WORD_TOKENIZER
 from viewtally.llm.repeats import remove_repeats
 from viewtally.llm.scratch import working_tables
 from viewtally.llm.secret_scan import redact_secrets
+from viewtally.llm.stages import run_stages
 from viewtally.llm.tokens import tokenizer_file
+from viewtally.session import build_session
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -72,5 +76,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return packing(spark, docs, sf_dir)
 
 
+def main() -> None:
+    """Run all stages, keep their results, and go on from there when started again."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("--corpus", required=True, help="folder of the tables documents and labels")
+    parser.add_argument("--out", required=True, help="folder for the result of every stage")
+    args = parser.parse_args()
+    run_stages(build_session(), STAGES, args.corpus, args.out).show(truncate=False)
+
+
 def _recounted(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast("long")).select(*DOCUMENT_COLUMNS)
+
+
+if __name__ == "__main__":
+    main()

@@ -37,7 +37,7 @@ def by_plain_patterns(text: str) -> list[tuple]:
         ("hex", "[0-9a-f]+", 0, 24),
     ]
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, pattern, group, least in rules
         for match in re.finditer(pattern, text)
         if len(match[group]) >= least
@@ -81,7 +81,14 @@ def test_the_allow_list_spares_harmless_strings_but_no_known_form():
     ]
     assert not any(SCANNER.spans(pa.array(harmless)))
     assert all(SecretScanner(FORMS, CHARACTER_CLASSES, ()).spans(pa.array(harmless)))
-    assert SCANNER.spans(pa.array(["token=example"])) == [[("assign", 6, 13)]]
+    assert SCANNER.spans(pa.array(["token=example"])) == [[("assign", 0, 13)]]
+
+
+def test_an_assignment_is_reported_whole_and_only_its_value_is_masked():
+    # Made up for the test.
+    texts = pa.array([f"é API_KEY = '{'0a1b' * 6}' password=short"])
+    assert SCANNER.spans(texts) == [[("assign", 2, 37), ("hex", 13, 37)]]
+    assert SCANNER.redacted(texts, "#").to_pylist() == ["é API_KEY = '#' password=short"]
 
 
 def test_the_query_equals_plain_patterns(spark, tmp_path):

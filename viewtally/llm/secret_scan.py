@@ -17,7 +17,7 @@ from viewtally.llm.tasks import annotate
 
 @dataclass(frozen=True)
 class Form:
-    """A secret known by its form: the last group of ``pattern``, if it is long enough.
+    """A match of ``pattern`` whose last group, the secret itself, is long enough.
 
     The pattern matches ASCII only and must be valid both for Python's ``re`` and for RE2.
     """
@@ -78,9 +78,9 @@ def scan_secrets(
 
     Positions count code points and exclude the end. Spans are ordered by start, then by the order
     of ``forms`` and ``classes``, and may overlap. A form's matches are leftmost and do not overlap
-    each other; they always count. Each maximal run of a class is a candidate as well. It is added
-    if some window of it has enough Shannon entropy, unless ``allow_list`` matches it or an earlier
-    span already covers it.
+    each other; they always count, and span the whole match, such as ``token=`` and its value. Each
+    maximal run of a class is a candidate as well. It is added if some window of it has enough
+    Shannon entropy, unless ``allow_list`` matches it or an earlier span already covers it.
 
     A null or empty text has no spans, and a long text is scanned whole. Repeated rows stay
     repeated, an empty table gives an empty one, and ``spans`` replaces a kept column of that name.
@@ -100,6 +100,7 @@ def redact_secrets(
 ) -> DataFrame:
     """The columns ``keep`` and ``text``, with ``mask`` for all that ``scan_secrets`` finds in it.
 
+    Of a form's match only the secret itself is masked, so the name of an assignment stays.
     Overlapping spans share one mask. A text without secrets, null included, stays as it is.
     """
     scanner = SecretScanner(forms, classes, allow_list)
@@ -120,7 +121,7 @@ class SecretScanner:
         """The spans of each text, in code points."""
         data, offsets = bytes_of(texts)
         result = [[] for _ in range(len(texts))]
-        for row, spans in self._byte_spans(data, offsets).items():
+        for row, spans in self._byte_spans(data, offsets, whole_matches=True).items():
             kinds, *bounds = zip(*spans)
             inner_bytes = np.flatnonzero(data[offsets[row] : offsets[row + 1]] & 0xC0 == 0x80)
             starts, ends = (bounds - np.searchsorted(inner_bytes, bounds)).tolist()
@@ -130,7 +131,7 @@ class SecretScanner:
     def redacted(self, texts: pa.Array, mask: str) -> pa.Array:
         """The texts with their spans masked."""
         result = texts.cast(pa.binary()).to_pylist()
-        for row, spans in self._byte_spans(*bytes_of(texts)).items():
+        for row, spans in self._byte_spans(*bytes_of(texts), whole_matches=False).items():
             pieces, done = [], 0
             for _, start, end in spans:
                 if start >= done:
@@ -139,7 +140,9 @@ class SecretScanner:
             result[row] = mask.encode().join([*pieces, result[row][done:]])
         return pa.array(result, pa.binary()).view(pa.string())
 
-    def _byte_spans(self, data: np.ndarray, offsets: np.ndarray) -> dict[int, list[tuple]]:
+    def _byte_spans(
+        self, data: np.ndarray, offsets: np.ndarray, whole_matches: bool
+    ) -> dict[int, list[tuple]]:
         found, texts = {}, binary_column(data, offsets)
         covered = np.zeros(len(data), bool)
 
@@ -153,7 +156,7 @@ class SecretScanner:
             for row in suspects.to_pylist():
                 for match in pattern.finditer(texts[row].as_py()):
                     if len(match[pattern.groups]) >= form.min_length:
-                        add(form.kind, row, *match.span(pattern.groups))
+                        add(form.kind, row, *match.span(0 if whole_matches else pattern.groups))
         for characters in self._classes:
             for start, end in _random_runs(data, offsets, characters):
                 if not covered[start:end].all() and not self._is_allowed(data[start:end].tobytes()):

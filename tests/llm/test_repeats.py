@@ -15,6 +15,7 @@ from tests.llm.corpora import (
     with_odd_ids,
     words_of,
 )
+from viewtally.llm import repeats
 from viewtally.llm.recompression import anchored_segments, segments_in_steps
 from viewtally.llm.repeats import remove_repeats
 from viewtally.llm.words import Words
@@ -109,6 +110,21 @@ def test_removal_equals_a_count_of_every_window(spark, window, vocabulary):
     assert results == by_every_window(rows, window)
 
 
+def test_a_passage_in_every_document_is_not_shuffled_for_each(spark):
+    rng = random.Random(4)
+    passage = prose(rng, 400)
+    texts = [prose(rng, 3) + passage + prose(rng, 3) for _ in range(200)]
+    texts += [prose(rng, 40) + passage[100:136], passage[:200] + prose(rng, 1) + passage[201:]]
+    rows = list(enumerate(map(" ".join, texts)))
+    docs = documents(spark, rows).repartition(3)
+
+    assert repeats._segments(docs, 35).count() < 8 * len(rows)
+    found = remove_repeats(docs).collect()
+
+    results = bag((row.doc_id, row.n_words, row.n_removed, *words_of(row.text)) for row in found)
+    assert results == by_every_window(rows, 35)
+
+
 def test_what_stays_keeps_its_white_space_and_its_columns(spark):
     rows = [(1, " a\tb\nX Y  Z\nc\n\nd "), (2, "X\nY Z"), (3, None), (4, "X  Y\r\n")]
     docs = with_clashing_columns(documents(spark, rows))

@@ -1,6 +1,7 @@
 """Removing long passages that occur more than once in a corpus."""
 
 from collections.abc import Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -18,12 +19,13 @@ from viewtally.llm.arrays import (
     window_hashes,
 )
 from viewtally.llm.corpus import ROW_KEY, ROW_KEY_DDL, join_findings, row_key
-from viewtally.llm.recompression import segments_in_steps
+from viewtally.llm.recompression import Segments, segments_in_steps
 from viewtally.llm.scratch import saved, working_tables
 from viewtally.llm.tasks import annotate, map_batches, slices
 from viewtally.llm.words import Words
 
-_PLACE = [*ROW_KEY, "first"]
+_STRETCH = [*ROW_KEY, "first", "count"]
+_SEGMENTS = f"{ROW_KEY_DDL}, first INT, count INT, anchor BIGINT, digest BIGINT, settled BOOLEAN"
 
 
 def remove_repeats(
@@ -41,6 +43,9 @@ def remove_repeats(
     repeat. The windows of the remaining segments, at the edges of passages, are compared one by
     one. Words are compared by 64-bit hashes, under an equal anchor.
 
+    Equal segments or windows that a task sees together are settled there, and only one of them is
+    shuffled. So a passage in most documents costs each of them one stretch, and its edges.
+
     A null text stays null and has no words, and a text shorter than the window is left alone.
     Repeated rows are copies of each other; ids may be null or repeat. An empty table gives an empty
     one, and a new column replaces a kept one of its name.
@@ -64,17 +69,18 @@ def remove_repeats(
 def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
     """By row key, the repeated windows: stretches of ``count`` windows from word ``first`` on."""
     with working_tables(docs.sparkSession, "repeats") as save:
-        segments = save(_segments(docs, window))
+        segments, is_open = save(_segments(docs, window)), ~F.col("settled")
         uniform = (F.min("digest") == F.max("digest")).alias("uniform")
-        anchors = segments.groupBy("anchor").agg(uniform, F.count("*").alias("uses"))
+        anchors = segments.where(is_open).groupBy("anchor").agg(uniform, F.count("*").alias("uses"))
         shared_anchors = save(anchors.where(F.col("uses") > 1).drop("uses"))
-        shared = save(segments.drop("digest").join(shared_anchors, "anchor"))
+        places = segments.where(is_open).select(*_STRETCH, "anchor")
+        shared = save(places.join(shared_anchors, "anchor"))
 
         windows = save(_single_windows(docs, shared.where(~F.col("uniform")), window))
-        twice = windows.groupBy("anchor", "hash").count().where(F.col("count") > 1)
-        confirmed = windows.join(save(twice), ["anchor", "hash"], "left_semi")
-        stretches = shared.where("uniform").select(*_PLACE, "count")
-        return saved(_by_row(stretches.union(confirmed.select(*_PLACE, F.lit(1)))))
+        twice = windows.where(is_open).groupBy("anchor", "digest").count().where(F.col("count") > 1)
+        confirmed = windows.where(is_open).join(save(twice), ["anchor", "digest"], "left_semi")
+        repeated = segments.union(windows).where("settled"), shared.where("uniform"), confirmed
+        return saved(_by_row(reduce(DataFrame.union, (r.select(*_STRETCH) for r in repeated))))
 
 
 def _segments(docs: DataFrame, window: int) -> DataFrame:
@@ -82,16 +88,38 @@ def _segments(docs: DataFrame, window: int) -> DataFrame:
         for part in slices(batches, "text"):
             words = Words.of(part["text"])
             for found in segments_in_steps(words.hashes(), words.offsets, window):
-                keys = (part[key].take(found.text) for key in ROW_KEY)
-                names = found.anchor.view(np.int64), found.digest.view(np.int64)
-                yield *keys, found.first, found.count, *names
+                yield _columns(part, *_settle_copies(found))
+
+    return map_batches(docs.select(*row_key(), "text"), recompress, _SEGMENTS)
+
+
+def _columns(part: pa.RecordBatch, found: Segments, settled: np.ndarray) -> tuple:
+    keys = (part[key].take(found.text) for key in ROW_KEY)
+    names = found.anchor.view(np.int64), found.digest.view(np.int64)
+    return *keys, found.first, found.count, *names, settled
+
+
+def _settle_copies(segments: Segments) -> tuple[Segments, np.ndarray]:
+    """Each distinct segment once and then, marked as settled, the stretches of those seen twice.
+
+    One of several equal segments is enough for all others in the corpus to be compared with.
+    """
+    order = np.lexsort((segments.digest, segments.anchor))
+    same = (np.diff(segments.anchor[order]) == 0) & (np.diff(segments.digest[order]) == 0)
+    earlier, later = order[:-1][same], order[1:][same]
+    distinct, copies = np.delete(np.arange(len(order)), later), np.union1d(earlier, later)
 
-    ddl = f"{ROW_KEY_DDL}, first INT, count INT, anchor BIGINT, digest BIGINT"
-    return map_batches(docs.select(*row_key(), "text"), recompress, ddl)
+    text, first, count = segments.text[copies], segments.first[copies], segments.count[copies]
+    opens = np.ones(len(copies), bool)
+    opens[1:] = (np.diff(text) != 0) | (np.diff(first) != count[:-1])
+    kept = np.concatenate([distinct, copies[opens]])
+    result = Segments(*(field[kept] for field in segments))
+    result.count[len(distinct) :] = np.add.reduceat(count, np.flatnonzero(opens))
+    return result, np.arange(len(kept)) >= len(distinct)
 
 
 def _single_windows(docs: DataFrame, segments: DataFrame, window: int) -> DataFrame:
-    """Go back to the texts for the hash of every window of some segments."""
+    """Go back to the texts to make every window of some segments a segment of its own."""
     keyed = docs.select(*row_key(), "doc_id", "text")
     wanted = _by_row(segments, "anchor")
     rows, found = join_findings(keyed, [*ROW_KEY, "text"], wanted, "inner")
@@ -102,11 +130,11 @@ def _single_windows(docs: DataFrame, segments: DataFrame, window: int) -> DataFr
             text, first, count = _stretches(part[found], words)
             text, starts = np.repeat(text, count), ranges(first, count)
             anchors = np.repeat(values_of(pc.struct_field(part[found], "anchor"))[0], count)
-            hashes = window_hashes(words.hashes(), window)[starts].view(np.int64)
-            keys = (part[key].take(text) for key in ROW_KEY)
-            yield *keys, starts - words.offsets[text], anchors, hashes
+            hashes = window_hashes(words.hashes(), window)[starts]
+            places = text, starts - words.offsets[text], np.ones(len(starts), np.int64)
+            yield _columns(part, *_settle_copies(Segments(*places, anchors, hashes)))
 
-    return map_batches(rows, spell_out, f"{ROW_KEY_DDL}, first INT, anchor BIGINT, hash BIGINT")
+    return map_batches(rows, spell_out, _SEGMENTS)
 
 
 def _by_row(stretches: DataFrame, *more: str) -> DataFrame:

@@ -3,7 +3,9 @@
 import gzip
 from collections import Counter
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from datetime import datetime, timedelta
+from io import StringIO
 from pathlib import Path
 
 import pyarrow as pa
@@ -47,6 +49,13 @@ def bag(rows: DataFrame | Iterable[tuple], *columns: str) -> Counter:
     return Counter(map(tuple, rows))
 
 
+def shuffles_of(rows: DataFrame) -> int:
+    """The number of shuffles in a frame's plan."""
+    with redirect_stdout(StringIO()) as plan:
+        rows.explain()
+    return plan.getvalue().count("- Exchange ")
+
+
 def hour_at(offset: int, start: datetime = datetime(2021, 5, 1)) -> tuple[int, int]:
     """The (date, hour) so many hours after a start."""
     moment = start + timedelta(hours=offset)

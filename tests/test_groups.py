@@ -8,10 +8,12 @@ import numpy as np
 import pytest
 
 from tests.comparison import select
-from tests.helpers import bag, fact_of, frame, hour_at, ledger_of
+from tests.helpers import bag, fact_of, frame, hour_at, ledger_of, shuffles_of
 from viewtally.analytics.correlation import approx_similar_pages, co_trending_groups
 from viewtally.analytics.variants import title_variant_groups
 from viewtally.operators.components import connected_components
+from viewtally.operators.series import Timeline, across_tiles
+from viewtally.operators.views import viewed
 from viewtally.sources.snapshot import Snapshot
 
 
@@ -145,3 +147,29 @@ def test_a_crowd_of_equal_series_gets_five_matches_each(spark):
     found = approx_similar_pages(fact, ledger, tile_pages=16)
 
     assert bag(found, "page") == {(row[3],): 5 for row in crowd}
+
+
+def test_pages_without_a_match_do_not_prolong_the_search(spark, monkeypatch):
+    rng, hours, passes = random.Random(3), [hour_at(offset) for offset in range(48)], []
+    noise = [(*hour, "en", f"P{n}", rng.randint(1, 99)) for n in range(200) for hour in hours]
+    monkeypatch.setattr(
+        "viewtally.analytics.correlation.across_tiles",
+        lambda *given: passes.append(given) or across_tiles(*given),
+    )
+
+    found = approx_similar_pages(fact_of(spark, noise), ledger_of(spark, hours), tile_pages=16)
+
+    assert found.isEmpty() and len(passes) == 1
+
+
+def test_series_take_one_shuffle_and_keep_counts_of_any_size(spark):
+    hours, peaks = [hour_at(offset) for offset in range(3)], [60, 128, 40_000, 2**31 - 1]
+    rows = [(*hours[0], "en", str(peak), peak) for peak in peaks * 2]
+    rows += [(*hours[2], "en", str(peak), peak) for peak in peaks]
+    timeline = Timeline.of(ledger_of(spark, hours))
+
+    series = timeline.series(viewed(fact_of(spark, rows)), 100)
+
+    assert shuffles_of(series) == 1
+    vectors = timeline.unit_vectors(series.toArrow()["points"])
+    assert vectors == pytest.approx(np.array([[1, -1, 0]] * 4) / np.sqrt(2))

@@ -6,18 +6,18 @@ a few rows per page. The pairs it looked at never become rows.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from viewtally.functions import clock
 from viewtally.operators.joins import join_lookup
-from viewtally.operators.views import total_views, views_by
+from viewtally.operators.views import partial_views_by, total_views, views_by
 from viewtally.schemas import PAGE_KEY
 from viewtally.storage.scratch import materialize
 
@@ -40,23 +40,35 @@ class Timeline:
         return max(1, min(wanted, _TILE_CELLS // max(1, len(self.hours))))
 
     def series(self, rows: DataFrame, min_views: int) -> DataFrame:
-        """Each page's ``views`` and sparse ``points``, unless it has too few or never varies."""
+        """Each page's ``views`` and packed ``points``, unless it has too few or never varies."""
+
+        @F.arrow_udf("BINARY")
+        def packed(hours: pa.Array, views: pa.Array) -> pa.Array:
+            return pa.array(map(self._pack, hours, views), pa.binary())
+
         varies = (F.count("*") < len(self.hours)) | (F.min("views") < F.max("views"))
         points = F.collect_list(F.struct("epoch_hour", "views"))
+        sums = partial_views_by(rows, *PAGE_KEY, clock.epoch_hour().alias("epoch_hour"))
         return (
-            views_by(rows, *PAGE_KEY, clock.epoch_hour().alias("epoch_hour"))
+            views_by(sums.repartition(*PAGE_KEY), *PAGE_KEY, "epoch_hour")
             .groupBy(*PAGE_KEY)
             .agg(total_views(), points.alias("points"), varies.alias("varies"))
             .where(F.col("varies") & (F.col("views") >= min_views))
-            .drop("varies")
+            .select(*PAGE_KEY, "views", packed("points.epoch_hour", "points.views").alias("points"))
         )
 
+    def _pack(self, hours: pa.ListScalar, views: pa.ListScalar) -> bytes:
+        """The views of every hour, in the narrowest integers that hold them, compressed."""
+        counts = views.values.to_numpy()
+        dense = np.zeros(len(self.hours), np.min_scalar_type(counts.max()))
+        dense[self.hours.searchsorted(hours.values.to_numpy())] = counts
+        return zlib.compress(dense, 1)
+
     def unit_vectors(self, points: pa.Array | pa.ChunkedArray) -> np.ndarray:
         """Series centred and scaled so that their dot products are Pearson correlations."""
-        flat, rows = pc.list_flatten(points), pc.list_parent_indices(points).to_numpy()
-        hours, views = (pc.struct_field(flat, name).to_numpy() for name in ("epoch_hour", "views"))
         dense = np.zeros((len(points), len(self.hours)))
-        dense[rows, np.searchsorted(self.hours, hours)] = views
+        for row, raw in enumerate(map(zlib.decompress, points.to_pylist())):
+            dense[row] = np.frombuffer(raw, f"u{len(raw) // len(self.hours)}")
         dense -= dense.mean(axis=1, keepdims=True)
         return dense / np.linalg.norm(dense, axis=1, keepdims=True)
 

@@ -1,5 +1,8 @@
 """The sound part of the fact table, on which every analysis and model is built."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,6 +38,22 @@ def views_by(rows: DataFrame, *keys: ColumnOrName) -> DataFrame:
     return rows.groupBy(*keys).agg(total_views())
 
 
+def partial_views_by(rows: DataFrame, *keys: ColumnOrName) -> DataFrame:
+    """Sum ``views`` per key among neighbouring rows, without a shuffle, so that keys may repeat.
+
+    This thins a hot key out before rows are stored, or shuffled by only a part of their key.
+    """
+    narrow = rows.select(*keys, F.col("views").cast("bigint"))
+    names = narrow.columns[:-1]
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sums = pa.table(batch).group_by(names, use_threads=False).aggregate([("views", "sum")])
+            yield from sums.select(names).append_column("views", sums["views_sum"]).to_batches()
+
+    return narrow.mapInArrow(add_up, narrow.schema)
+
+
 def views_by_hour_of_day() -> Column:
     """The aggregate that sums ``views`` into an array of 24, one element per hour of the day."""
     sums = (f"sum(if(hour = {hour}, views, 0))" for hour in range(clock.HOURS_PER_DAY))

@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from viewtally.functions import clock
 from viewtally.functions.clock import HOURS_PER_DAY
+from viewtally.operators.sizing import tasks_sized_for
 from viewtally.operators.views import total_views, viewed, views_by
 from viewtally.schemas import PAGE_KEY
 from viewtally.storage.location import Location
+from viewtally.storage.tables import Table
 from viewtally.streaming.job import StreamJob
 from viewtally.streaming.view_log import ViewLog
 
@@ -28,18 +30,19 @@ class AttentionSpells(StreamJob):
         super().__init__(spark, root)
         self.max_gap_hours = max_gap_hours
         self.log = ViewLog(spark, self.root / "log")
-        self.spells = self.table("spells", _SPELLS, ["epoch_day"])
+        self.spells = Table(spark, self.root / "spells", _SPELLS, ["epoch_day"], rebalance=False)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return viewed(stream)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         page_day, hour = [*PAGE_KEY, "epoch_day"], F.col("epoch_hour")
-        sums = self.log.read_days(self.log.add(batch, batch_id)).repartition(*page_day)
-        hours = views_by(sums, *page_day, hour).withColumns(
+        sums = self.log.read_days(self.log.add(batch, batch_id))
+        hours = views_by(sums.repartition(*page_day), *page_day, hour).withColumns(
             {"first": hour, "last": hour, "active_hours": F.lit(1)}
         )
-        self.spells.replace_partitions(_joined(hours, page_day, self.max_gap_hours))
+        with tasks_sized_for(sums):
+            self.spells.replace_partitions(_joined(hours, page_day, self.max_gap_hours))
 
     def read(self) -> DataFrame:
         pieces, gap = self.spells.read(), self.max_gap_hours

@@ -6,13 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtally.functions import clock
-from viewtally.operators.views import total_views, views_by, views_where
+from viewtally.operators.sizing import configured
+from viewtally.operators.views import partial_views_by, total_views, views_by, views_where
 from viewtally.schemas import PAGE_KEY
 from viewtally.storage.location import Location
-from viewtally.storage.scratch import materialize
 from viewtally.streaming.deltas import Deltas
 
 _LOG = "epoch_day INT, epoch_hour INT, domain STRING, page STRING, views BIGINT"
+_KEY = ["epoch_day", "epoch_hour", *PAGE_KEY]
+_WHILE_LOGGING = {
+    # With a file open for each of its days, a task need not sort its rows.
+    "spark.sql.maxConcurrentOutputFileWriters": 16,
+    "spark.sql.parquet.compression.codec": "zstd",
+}
 
 
 class ViewLog:
@@ -22,11 +28,14 @@ class ViewLog:
         self.sums = Deltas(spark, location, _LOG, _summed, ["epoch_day"])
 
     def add(self, rows: DataFrame, batch_id: int) -> set[int]:
-        """Log a batch of rows with ``views`` and return the epoch hours that it touches."""
+        """Log a batch of rows with ``views`` and return the epoch hours that it touches.
+
+        Readers add the sums up anyway, so the rows are written where they are, without a shuffle.
+        """
         timed = rows.withColumns({"epoch_day": clock.epoch_day(), "epoch_hour": clock.epoch_hour()})
-        sums = materialize(_summed(timed))
-        hours = hours_of(sums)
-        self.sums.add(sums, batch_id, _days(hours))
+        hours = hours_of(timed)
+        with configured(rows.sparkSession, _WHILE_LOGGING):
+            self.sums.add(partial_views_by(timed, *_KEY), batch_id, _days(hours))
         return hours
 
     def read_days(self, hours: Collection[int]) -> DataFrame:
@@ -62,7 +71,7 @@ def hours_of(sums: DataFrame) -> set[int]:
 
 
 def _summed(rows: DataFrame) -> DataFrame:
-    return views_by(rows, "epoch_day", "epoch_hour", *PAGE_KEY)
+    return views_by(rows, *_KEY)
 
 
 def _days(hours: Collection[int]) -> set[tuple[int]]:

@@ -77,3 +77,19 @@ def test_only_stale_reports_are_rewritten(spark, store):
 
     changed = dict(files_under(folder).items() - before.items())
     assert [path.read_text() for path in changed] == [f"{HEADER}\nA,en,3\n"]
+
+
+def test_a_large_hour_is_summed_in_many_small_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("viewtally.operators.sizing.ROWS_PER_TASK", 100)
+    fact = fact_of(spark, [(*HOUR, "en", f"P{number}", number) for number in range(3000)])
+    settings, pages_by_task = spark.conf.getAll, {}
+
+    def watched(totals):
+        pages_by_task.update(bag(totals.selectExpr("spark_partition_id()")))
+        return top_pages_per_domain(totals, 1)
+
+    publish_reports(fact, ledger_of(spark, [HOUR]), tmp_path, watched)
+
+    assert max(pages_by_task.values()) < 150
+    assert [file.read_text().split()[1:] for file in tmp_path.glob("*.csv")] == [["P2999,en,2999"]]
+    assert spark.conf.getAll == settings

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from viewtally.operators.hours import scan_hours, select_hours
 from viewtally.operators.reports import page_totals, top_pages_per_domain
+from viewtally.operators.sizing import tasks_sized_for
 from viewtally.plans.pending import pending_reports
 from viewtally.schemas import HOUR_KEY, HOURS
 from viewtally.sources.reports import HEADER_BYTES, only_reports, read_reports, write_reports
@@ -41,7 +42,9 @@ def publish_reports(
     form: ReportForm = top_pages_per_domain,
 ) -> DataFrame:
     """Write the reports of loaded ``hours``, all in one job, and list the files."""
-    return write_reports(form(page_totals(scan_hours(fact, hours))), hours, folder)
+    rows = scan_hours(fact, hours)
+    with tasks_sized_for(rows):
+        return write_reports(form(page_totals(rows)), hours, folder)
 
 
 @writes_store

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrameWriter
 
 from tests.helpers import bag, fact_of, files_under, hour_at, shuffles_of
 from viewtally.storage.scratch import shared_folder
+from viewtally.streaming.catalogue import PageCatalogue
 from viewtally.streaming.spells import AttentionSpells
 
 
@@ -31,3 +32,15 @@ def test_a_batch_of_spells_is_shuffled_once_and_leaves_no_copy(spark, tmp_path,
     assert files_under(shared_folder(spark)).keys() <= before.keys()
     assert job.log.sums.read().count() <= 3
     assert bag(job.read(), "active_hours", "views") == {(2, 2001): 1}
+
+
+def test_a_large_batch_updates_the_catalogue_in_many_small_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("viewtally.operators.sizing.ROWS_PER_TASK", 100)
+    job = PageCatalogue(spark, tmp_path)
+    rows = [(*hour_at(0), "en", str(n), 1) for n in range(2000)]
+
+    job.apply(job.transform(fact_of(spark, rows)), 0)
+
+    pages_by_task = bag(job.pages.read().selectExpr("input_file_name()"))
+    assert max(pages_by_task.values()) < 150
+    assert bag(job.read(), "active_hours", "views") == {(1, 1): 2000}

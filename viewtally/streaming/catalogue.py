@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtally.functions import clock
+from viewtally.operators.sizing import tasks_sized_for
 from viewtally.operators.views import total_views, viewed
 from viewtally.schemas import PAGE_KEY
 from viewtally.storage.location import Location
@@ -34,7 +35,8 @@ class PageCatalogue(StreamJob):
         return viewed(stream)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        changes = self.log.changes(self.log.add(batch, batch_id), batch_id)
+        hours = self.log.add(batch, batch_id)
+        changes = self.log.changes(hours, batch_id)
         sightings = changes.groupBy(*PAGE_KEY, F.col("hour_views").alias("peak_views")).agg(
             F.min("epoch_hour").alias("first_seen"),
             F.max("epoch_hour").alias("last_seen"),
@@ -42,7 +44,8 @@ class PageCatalogue(StreamJob):
             total_views(),
             F.min("epoch_hour").alias("peak_at"),
         )
-        self.pages.add(_combined(sightings), batch_id)
+        with tasks_sized_for(self.log.read(hours)):
+            self.pages.add(_combined(sightings), batch_id)
 
     def read(self) -> DataFrame:
         times = {name: clock.start_of(name) for name in ("first_seen", "last_seen", "peak_at")}
